@@ -1,0 +1,13 @@
+"""Constants too large to build element by element."""
+
+from __future__ import annotations
+
+import json
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def json_literal(value: list | dict, spark_type: str) -> Column:
+    """A nested constant that reaches the JVM as one text, which the optimiser parses once."""
+    return F.from_json(F.lit(json.dumps(value)), spark_type)
