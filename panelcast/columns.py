@@ -5,6 +5,7 @@ STOCK = "stock_code"
 LABEL = "y"
 SCORE = "pred_prob"
 FUTURE_RET = "future_ret"
+MEDIAN_RET = "median_future_ret"
 
 # Model inputs, in the order in which models see them. The stock code is left out on purpose:
 # it lets a model memorise single stocks.
@@ -22,7 +23,7 @@ CATEGORY_FEATURES = ("industry", "market", "size_group")
 MODEL_INPUTS = NUMERIC_FEATURES + CATEGORY_FEATURES
 
 # What feature building appends to a panel. The label columns look ahead and are never inputs.
-LABEL_COLUMNS = (FUTURE_RET, "median_future_ret", LABEL)
+LABEL_COLUMNS = (FUTURE_RET, MEDIAN_RET, LABEL)
 TRAILING_COLUMNS = (
     "ret_1d",
     "ret_5d",
@@ -39,7 +40,7 @@ DERIVED_COLUMNS = LABEL_COLUMNS + TRAILING_COLUMNS
 QUOTE_COLUMNS = ("close", "volume", "turnover")
 
 # A row is complete, and fit for training, when none of these is null.
-COMPLETE_ROW_COLUMNS = (FUTURE_RET, "median_future_ret", *NUMERIC_FEATURES)
+COMPLETE_ROW_COLUMNS = (FUTURE_RET, MEDIAN_RET, *NUMERIC_FEATURES)
 
 # Stand-ins for a category column that a feed lacks and for a null category value.
 UNKNOWN_CATEGORY = "unknown"

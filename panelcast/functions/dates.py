@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from panelcast.functions.numbers import as_column
+from panelcast.functions.expressions import as_column
 
 _DATE_SHAPES = (
     r"\A(?!0000)\d{4}(?:\d{4}|/\d\d/\d\d|-\d\d-\d\d(?: \d\d:[0-5]\d:[0-5]\d)?)\z"
@@ -25,9 +25,14 @@ def to_datetime(moment: Moment) -> dt.datetime:
     return parsed
 
 
+def timestamp_sql(moment: Moment) -> str:
+    """A ``timestamp_ntz`` literal as SQL text, which no time zone can shift."""
+    return f"TIMESTAMP_NTZ '{to_datetime(moment).isoformat(sep=' ')}'"
+
+
 def timestamp(moment: Moment) -> Column:
-    """A ``timestamp_ntz`` literal. It goes through text, so no time zone can shift it."""
-    return F.lit(to_datetime(moment).isoformat(sep=" ")).cast("timestamp_ntz")
+    """A ``timestamp_ntz`` literal."""
+    return F.expr(timestamp_sql(moment))
 
 
 def is_blank(text: Column | str) -> Column:

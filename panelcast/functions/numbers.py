@@ -1,4 +1,4 @@
-"""Arithmetic in which null is the only missing value.
+"""Arithmetic on named columns in which null is the only missing value.
 
 Spark orders NaN above every number and raises on a division by zero in ANSI mode, so NaN,
 infinities and undefined ratios are all turned into null as early as possible.
@@ -9,47 +9,50 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from panelcast.functions.expressions import as_column, quoted
+
 _DECIMAL_NUMBER = r"\A *+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+ *+\z"
 
 
-def as_column(value: Column | str) -> Column:
-    """A column as it is, or the column of that exact name, even if the name holds dots."""
-    if isinstance(value, str):
-        return F.col("`" + value.replace("`", "``") + "`")
-    return value
+def _if_finite(sql: str) -> str:
+    return f"CASE WHEN abs({sql}) < double('Infinity') THEN {sql} END"
+
+
+def finite_sql(name: str) -> str:
+    """``finite`` as SQL text."""
+    return _if_finite(f"try_cast({quoted(name)} AS double)")
 
 
-def finite(value: Column | str) -> Column:
-    """The value as a double, or null if it is NaN or infinite."""
-    number = as_column(value).cast("double")
-    return F.when(F.abs(number) < float("inf"), number)
+def finite(name: str) -> Column:
+    """A column as a double, or null if it is no finite number."""
+    return F.expr(finite_sql(name))
 
 
-def ratio(numerator: Column | str, denominator: Column | str) -> Column:
+def ratio(numerator: str, denominator: str) -> Column:
     """The quotient, or null if it is undefined."""
-    return finite(F.try_divide(numerator, denominator))
+    return F.expr(_if_finite(f"try_divide({quoted(numerator)}, {quoted(denominator)})"))
 
 
-def growth(new: Column | str, old: Column | str) -> Column:
+def growth(new: str, old: str) -> Column:
     """The simple return from ``old`` to ``new``, or null if it is undefined."""
-    return ratio(new, old) - 1
+    return F.expr(_if_finite(f"try_divide({quoted(new)}, {quoted(old)}) - 1"))
 
 
-def parse_number(text: Column | str) -> Column:
+def parse_number(text: str) -> Column:
     """The finite value of an ASCII decimal number, or null for any other text.
 
     A sign, an exponent and surrounding spaces are allowed. A plain cast would also accept
     hexadecimal digits and type suffixes such as ``12d``.
     """
-    text = as_column(text)
-    return F.when(text.rlike(_DECIMAL_NUMBER), finite(text.try_cast("double")))
+    return F.when(as_column(text).rlike(_DECIMAL_NUMBER), finite(text))
 
 
-def round_to_bits(value: Column | str, bits: int) -> Column:
+def round_to_bits(name: str, bits: int) -> Column:
     """The nearest double with ``bits`` significant bits (Veltkamp's splitting).
 
     It keeps order and is equally fine at every magnitude, so it bins values of unknown range.
     """
-    bounded = F.least(F.greatest(as_column(value), F.lit(-1e290)), F.lit(1e290))
-    spread = bounded * (2.0 ** (53 - bits) + 1)
-    return F.when(as_column(value).isNotNull(), spread - (spread - bounded))
+    value = quoted(name)
+    bounded = f"if(abs({value}) > 1e290, sign({value}) * 1e290, {value})"
+    spread = f"({bounded} * {2 ** (53 - bits) + 1})"
+    return F.expr(f"{spread} - ({spread} - {bounded})")

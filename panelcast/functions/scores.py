@@ -1,53 +1,54 @@
-"""Conversions between logits, probabilities, blends and classes."""
+"""Conversions between named columns of logits, probabilities, blends and classes."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from panelcast.functions.numbers import as_column, finite, ratio
+from panelcast.functions.expressions import as_column, quoted
+from panelcast.functions.numbers import finite
 
 # The trees' share of a blended score, and the probability from which a row is class 1.
 TREE_WEIGHT = 0.6
 CLASS_THRESHOLD = 0.5
 
 
-def sigmoid(logit: Column | str) -> Column:
+def sigmoid(logit: str) -> Column:
     """The probability of a logit; very large logits give 0 or 1."""
-    return 1 / (1 + F.exp(-as_column(logit)))
+    return F.expr(f"1 / (1 + exp(-{quoted(logit)}))")
 
 
-def mean_logit(logits: Column | str) -> Column:
+def mean_logit(logits: str) -> Column:
     """The mean of a list of member logits.
 
     Null if the list is null or empty, or holds a null or non-finite value. Members are added
     in sorted order, so their order in the list cannot change the last digit.
     """
-    count = F.size(logits)
-    return F.aggregate(
-        F.sort_array(logits),
-        F.lit(0.0),
-        lambda total, logit: total + logit,
-        lambda total: ratio(total, count),
+    members = quoted(logits)
+    return F.expr(
+        f"""aggregate(
+            sort_array({members}), 0D, (total, member) -> total + member,
+            total -> if(abs(total) < double('Infinity'), try_divide(total, size({members})), NULL)
+        )"""
     )
 
 
-def blend(tree: Column | str, net: Column | str, weight: Column | float = TREE_WEIGHT) -> Column:
+def blend(tree: str, net: str, weight: Column | float = TREE_WEIGHT) -> Column:
     """The weighted mean of two probabilities; ``weight`` is the share of ``tree``."""
     return weight * as_column(tree) + (1 - weight) * as_column(net)
 
 
-def threshold_label(probability: Column | str, threshold: float = CLASS_THRESHOLD) -> Column:
+def threshold_label(probability: str, threshold: float = CLASS_THRESHOLD) -> Column:
     """1 where the probability is at least the threshold, else 0; null if it is not finite."""
     return (finite(probability) >= threshold).cast("int")
 
 
-def likelier_class(probability: Column | str) -> Column:
+def likelier_class(probability: str) -> Column:
     """The more probable class. Unlike ``threshold_label``, an even chance gives class 0."""
-    return (as_column(probability) > 0.5).cast("bigint")
+    return F.expr(f"bigint({quoted(probability)} > 0.5)")
 
 
-def cross_entropy(logit: Column | str, label: Column | str) -> Column:
+def cross_entropy(logit: str, label: str) -> Column:
     """``ln(1 + exp(z)) - y * z``, in a form that stays finite for very large logits."""
-    z = as_column(logit)
-    return F.greatest(z, F.lit(0.0)) - z * as_column(label) + F.log1p(F.exp(-F.abs(z)))
+    z, y = quoted(logit), quoted(label)
+    return F.expr(f"greatest({z}, 0) - {z} * {y} + log1p(exp(-abs({z})))")

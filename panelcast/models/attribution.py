@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelcast.columns import MODEL_INPUTS, SCORE
-from panelcast.functions.literals import json_literal
+from panelcast.functions.expressions import json_literal
 from panelcast.models.inputs import X_CAT, X_NUM, TrainingSet
 from panelcast.models.linear import LogisticModel
 from panelcast.models.neural import NeuralEnsemble

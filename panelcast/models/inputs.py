@@ -18,7 +18,7 @@ X_NUM = "x_num"
 X_CAT = "x_cat"
 
 # The most values of one category that a model keeps parameters for.
-MAX_MODEL_LEVELS = 1023
+MAX_MODEL_LEVELS = 1000
 
 # Training shards are spread over all cores once they hold this many rows each, and are
 # multiplied further rather than grow past the second figure.

@@ -4,15 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import islice
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.columns import LABEL, SCORE
+from panelcast.functions.expressions import double_sql
 from panelcast.functions.scores import sigmoid
 from panelcast.models.inputs import X_CAT, X_NUM, TrainingSet
 
@@ -21,18 +23,23 @@ from panelcast.models.inputs import X_CAT, X_NUM, TrainingSet
 class LogisticModel:
     """One intercept, one slope per number and one additive effect per category code."""
 
-    stages: PipelineModel
-    n_numeric: int
-    cardinalities: Sequence[int]
+    intercept: float
+    slopes: Sequence[float]
+    effects: Sequence[Sequence[float]]
 
     def predict(self, inputs: DataFrame, name: str = SCORE) -> DataFrame:
         """Add the probability of class 1 to rows that have model inputs."""
-        return self.with_logit(inputs).withColumn(name, sigmoid("logit")).drop("logit")
+        return self.with_logit(inputs, name).withColumn(name, sigmoid(name))
 
-    def with_logit(self, inputs: DataFrame) -> DataFrame:
-        """Add the ``logit`` of class 1 to rows that have model inputs."""
-        scored = self.stages.transform(_unpacked(inputs, self.n_numeric, self.cardinalities))
-        return scored.select(*inputs.columns, vector_to_array("_raw")[1].alias("logit"))
+    def with_logit(self, inputs: DataFrame, name: str = "logit") -> DataFrame:
+        """Add the logit of class 1 to rows that have model inputs."""
+        terms = [double_sql(self.intercept)]
+        terms += [f"{double_sql(slope)} * {X_NUM}[{i}]" for i, slope in enumerate(self.slopes)]
+        terms += [
+            f"array({', '.join(map(double_sql, effects))})[{X_CAT}[{i}]]"
+            for i, effects in enumerate(self.effects)
+        ]
+        return inputs.withColumn(name, F.expr(" + ".join(terms)))
 
 
 @dataclass(frozen=True)
@@ -43,34 +50,27 @@ class LogisticSettings:
     max_iterations: int = 100
 
     def fit(self, training: TrainingSet) -> LogisticModel:
-        codes = _code_columns(training.cardinalities)
-        indicators = [f"{name}_indicators" for name in codes]
-        encoder = OneHotEncoder(inputCols=codes, outputCols=indicators, dropLast=False)
-        assembler = VectorAssembler(inputCols=["_numbers", *indicators], outputCol="_inputs")
+        sizes = {f"code{index}": size for index, size in enumerate(training.cardinalities)}
+        indicators = [f"{name}_indicators" for name in sizes]
+        encoder = OneHotEncoder(inputCols=list(sizes), outputCols=indicators, dropLast=False)
+        assembler = VectorAssembler(inputCols=["numbers", *indicators], outputCol="features")
         regression = LogisticRegression(
-            featuresCol="_inputs",
             labelCol=LABEL,
-            rawPredictionCol="_raw",
-            probabilityCol="_probability",
-            predictionCol="_class",
             regParam=self.regularization,
             maxIter=self.max_iterations,
             family="binomial",
         )
-        stages = [encoder, assembler, regression] if codes else [assembler, regression]
-        shape = training.n_numeric, training.cardinalities
-        return LogisticModel(Pipeline(stages=stages).fit(_unpacked(training.rows, *shape)), *shape)
-
-
-def _code_columns(cardinalities: Sequence[int]) -> list[str]:
-    return [f"_code{index}" for index in range(len(cardinalities))]
-
-
-def _unpacked(inputs: DataFrame, n_numeric: int, cardinalities: Sequence[int]) -> DataFrame:
-    """Model inputs as columns whose metadata states their size, so no job has to find it."""
-    numbers = array_to_vector(X_NUM).alias("_numbers", metadata={"ml_attr": {"num_attrs": n_numeric}})
-    codes = [
-        F.col(X_CAT)[index].alias(name, metadata={"ml_attr": {"type": "nominal", "num_vals": size}})
-        for index, (name, size) in enumerate(zip(_code_columns(cardinalities), cardinalities))
-    ]
-    return inputs.select("*", numbers, *codes)
+        # The metadata states each column's size, so that no job has to find it.
+        width = {"ml_attr": {"num_attrs": training.n_numeric}}
+        codes = [
+            F.col(X_CAT)[index].alias(name, metadata={"ml_attr": {"type": "nominal", "num_vals": n}})
+            for index, (name, n) in enumerate(sizes.items())
+        ]
+        numbers = array_to_vector(X_NUM).alias("numbers", metadata=width)
+        stages = [encoder, assembler, regression] if sizes else [assembler, regression]
+        fitted = Pipeline(stages=stages).fit(training.rows.select(numbers, *codes, LABEL)).stages[-1]
+
+        coefficients = iter(fitted.coefficients.toArray().tolist())
+        slopes = list(islice(coefficients, training.n_numeric))
+        effects = [list(islice(coefficients, size)) for size in training.cardinalities]
+        return LogisticModel(fitted.intercept, slopes, effects)

@@ -70,8 +70,8 @@ class NeuralEnsemble:
 
     def predict(self, inputs: DataFrame, name: str = SCORE) -> DataFrame:
         """Add the probability of class 1 to rows that have model inputs."""
-        members = self.with_member_logits(inputs, "_members")
-        return members.withColumn(name, sigmoid(mean_logit("_members"))).drop("_members")
+        members = self.with_member_logits(inputs, name)
+        return members.withColumn(name, mean_logit(name)).withColumn(name, sigmoid(name))
 
     def save(self, spark: SparkSession, path: str) -> None:
         saved = {

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelcast.columns import LABEL, SCORE
-from panelcast.functions.literals import json_literal
+from panelcast.functions.expressions import json_literal
 from panelcast.functions.scores import sigmoid
 from panelcast.models.inputs import X_CAT, X_NUM, TrainingSet
 from panelcast.operators.splits import SEED, class_weights
@@ -25,7 +25,6 @@ from panelcast.operators.splits import SEED, class_weights
 UNLIMITED = -1
 
 _MLLIB_MAX_DEPTH = 30
-_NUMERIC_BINS = 64
 _VECTOR = "_inputs"
 
 
@@ -83,8 +82,10 @@ class BoostedTrees(TreeModel):
         margin = margins[F.col("_tree")][F.col("_leaf").cast("int")]
         so_far = Window.partitionBy(key).orderBy("_tree").rowsBetween(Window.unboundedPreceding, 0)
         # MLlib's margin is half the logit.
-        probability = sigmoid(2 * F.sum(margin).over(so_far))
-        return per_tree.select(*kept, (F.col("_tree") + 1).alias("n_rounds"), probability.alias(SCORE))
+        staged = per_tree.withColumns(
+            {"n_rounds": F.col("_tree") + 1, "_logit": 2 * F.sum(margin).over(so_far)}
+        )
+        return staged.select(*kept, "n_rounds", sigmoid("_logit").alias(SCORE))
 
     def _leaf_margins(self) -> list[list[float]]:
         """What each leaf of each tree adds to the margin. MLlib numbers leaves as it prints them."""
@@ -174,7 +175,7 @@ def _fit(
         featuresCol=_VECTOR,
         labelCol=LABEL,
         weightCol="_weight",
-        maxBins=max([_NUMERIC_BINS, *training.cardinalities]),
+        maxBins=max([estimator.getMaxBins(), *training.cardinalities]),
     )
     return estimator.fit(training.rows.select(vector, LABEL, weight.alias("_weight")))
 

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.columns import CATEGORY_FEATURES, MISSING_CATEGORY
+from panelcast.functions.expressions import quoted
 from panelcast.operators.lookup import LookupTable
 from panelcast.operators.ranking import SUM, first_rows, with_running
 from panelcast.operators.reshape import as_rows, with_every_key
@@ -25,7 +26,7 @@ LEVEL_KEYS = ("feature", "category")
 
 def filled_category(name: str) -> Column:
     """A category as text, with the word 'missing' in place of null."""
-    return F.coalesce(F.col(name).cast("string"), F.lit(MISSING_CATEGORY))
+    return F.expr(f"coalesce(string({quoted(name)}), '{MISSING_CATEGORY}')")
 
 
 def category_rows(features: Sequence[str] = CATEGORY_FEATURES, *, fill: bool = True) -> Column:

@@ -8,19 +8,25 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.columns import LABEL, SCORE
+from panelcast.functions.expressions import aggregates, formulas, over, quoted
 from panelcast.functions.numbers import finite, round_to_bits
 from panelcast.functions.scores import CLASS_THRESHOLD, cross_entropy
-from panelcast.operators.reshape import as_rows
 from panelcast.sources.scratch import materialize
 
 # Precisions, in significant bits, of the nested score ranges over which the AUC is summed.
 _RANGE_BITS = (31, 10)
 _HISTOGRAM_BITS = 13
 
+_CLASS_COUNTS = {"n_positive": "count_if(_label = 1)", "n_negative": "count_if(_label = 0)"}
+_N_PAIRS = "(double(n_positive) * n_negative)"
+_AUC = f"try_divide(wins, {_N_PAIRS}) AS auc"
+_ACCURACY = "try_divide(tp + tn, tp + fp + fn + tn) AS accuracy"
+_F1 = "coalesce(try_divide(2 * tp, 2 * tp + fp + fn), 0) AS f1"
+
 
 def classification_metrics(
     scored: DataFrame,
@@ -35,14 +41,9 @@ def classification_metrics(
     Tied scores count half in the AUC, which is null if a class is absent.
     """
     totals = _pair_counts(_score_counts(scored, score, label, by), by, threshold)
-    tp, fp = F.col("tp"), F.col("fp")
-    fn, tn = F.col("n_positive") - tp, F.col("n_negative") - fp
-    return totals.select(
-        *by,
-        F.coalesce(tp + fp + fn + tn, F.lit(0)).alias("n_rows"),
-        _share_of_pairs("wins").alias("auc"),
-        *_accuracy_and_f1(tp, fp, fn, tn),
-    )
+    cells = totals.withColumns(formulas(fn="n_positive - tp", tn="n_negative - fp"))
+    n_rows = "coalesce(n_positive + n_negative, 0) AS n_rows"
+    return cells.selectExpr(*map(quoted, by), n_rows, _AUC, _ACCURACY, _F1)
 
 
 def roc_auc(
@@ -65,38 +66,26 @@ def approx_roc_auc(
     Only a histogram of the scores is shuffled. Pairs inside one bin count as ties, which bounds
     the error; if scores crowd so closely that the bound is too wide, the exact AUC is computed.
     """
-    crowded_pairs = F.when(F.min("_score") < F.max("_score"), _n_class(1) * 1.0 * _n_class(0))
     bins = (
         _labeled_scores(scored, score, label, by)
         .groupBy(*by, round_to_bits("_score", _HISTOGRAM_BITS).alias("_range"))
-        .agg(*_class_counts(), (crowded_pairs / 2).alias("doubt"))
+        .agg(*aggregates(**_CLASS_COUNTS, all_tied="min(_score) = max(_score)"))
+        .withColumns(formulas(wins=f"{_N_PAIRS} / 2", doubt=f"if(all_tied, 0, {_N_PAIRS} / 2)"))
     )
-    totals = materialize(_merge_ranges(_with_tied_wins(bins), by, None, ["doubt"]))
-    if not totals.filter(_share_of_pairs("doubt") > tolerance).isEmpty():
+    totals = materialize(_merge_ranges(bins, by, None, ["doubt"]))
+    if not totals.filter(f"doubt > {tolerance} * {_N_PAIRS}").isEmpty():
         totals = _pair_counts(_score_counts(scored, score, label, by), by, CLASS_THRESHOLD)
-    return totals.select(*by, "n_positive", "n_negative", _share_of_pairs("wins").alias("auc"))
+    return totals.selectExpr(*map(quoted, by), *_CLASS_COUNTS, _AUC)
 
 
 def _labeled_scores(scored: DataFrame, score: str, label: str, by: Sequence[str]) -> DataFrame:
-    rows = scored.select(*by, finite(score).alias("_score"), F.col(label).alias("_label"))
-    return rows.filter(F.col("_score").isNotNull() & F.col("_label").isin(0, 1))
-
-
-def _n_class(value: int) -> Column:
-    return F.count_if(F.col("_label") == value)
-
-
-def _class_counts() -> list[Column]:
-    return [_n_class(1).alias("n_positive"), _n_class(0).alias("n_negative")]
+    rows = scored.select(*by, finite(score), label).toDF(*by, "_score", "_label")
+    return rows.filter("_score IS NOT NULL AND _label IN (0, 1)")
 
 
 def _score_counts(scored: DataFrame, score: str, label: str, by: Sequence[str]) -> DataFrame:
-    rows = _labeled_scores(scored, score, label, by)
-    return rows.groupBy(*by, F.col("_score").alias("_range")).agg(*_class_counts())
-
-
-def _with_tied_wins(counts: DataFrame) -> DataFrame:
-    return counts.withColumn("wins", F.col("n_positive") * 0.5 * F.col("n_negative"))
+    rows = _labeled_scores(scored, score, label, by).withColumnRenamed("_score", "_range")
+    return rows.groupBy(*by, "_range").agg(*aggregates(**_CLASS_COUNTS))
 
 
 def _pair_counts(score_counts: DataFrame, by: Sequence[str], threshold: float) -> DataFrame:
@@ -106,9 +95,11 @@ def _pair_counts(score_counts: DataFrame, by: Sequence[str], threshold: float) -
     total. A range holds at most 2^22 ranges of the level below, whatever the scores are, so no
     window grows with the data.
     """
-    predicted = (F.col("_range") >= threshold).cast("bigint")
-    ranges = _with_tied_wins(score_counts).withColumns(
-        {"tp": predicted * F.col("n_positive"), "fp": predicted * F.col("n_negative")}
+    predicted = f"int(_range >= {float(threshold)}D)"
+    ranges = score_counts.withColumns(
+        formulas(
+            wins=f"{_N_PAIRS} / 2", tp=f"{predicted} * n_positive", fp=f"{predicted} * n_negative"
+        )
     )
     for bits in (*_RANGE_BITS, None):
         ranges = _merge_ranges(ranges, by, bits, ["tp", "fp"])
@@ -123,32 +114,16 @@ def _merge_ranges(
     if bits is not None:
         ranges = ranges.withColumn("_wider", round_to_bits("_range", bits))
         keys.append("_wider")
-    lower = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    negatives_below = F.coalesce(F.sum("n_negative").over(lower), F.lit(0)).cast("double")
-    sums = [F.sum(name).alias(name) for name in ("n_positive", "n_negative", "wins", *also_sum)]
+    below = f"sum(n_negative) {over(keys, '_range', 'ROWS UNBOUNDED PRECEDING')} - n_negative"
+    sums = {name: f"sum({name})" for name in (*_CLASS_COUNTS, "wins", *also_sum)}
     return (
-        ranges.withColumn("wins", F.col("wins") + F.col("n_positive") * negatives_below)
+        ranges.withColumn("wins", F.expr(f"wins + double(n_positive) * ({below})"))
         .groupBy(*keys)
-        .agg(*sums)
+        .agg(*aggregates(**sums))
         .withColumnRenamed("_wider", "_range")
     )
 
 
-def _share_of_pairs(count: str) -> Column:
-    return F.try_divide(count, F.col("n_positive").cast("double") * F.col("n_negative"))
-
-
-def _or_zero(numerator: Column, denominator: Column) -> Column:
-    return F.coalesce(F.try_divide(numerator, denominator), F.lit(0.0))
-
-
-def _accuracy_and_f1(tp: Column, fp: Column, fn: Column, tn: Column) -> list[Column]:
-    return [
-        F.try_divide(tp + tn, tp + fp + fn + tn).alias("accuracy"),
-        _or_zero(2 * tp, 2 * tp + fp + fn).alias("f1"),
-    ]
-
-
 def confusion_counts(
     predicted: DataFrame, prediction: Column | str, label: str = LABEL, *, by: Sequence[str] = ()
 ) -> DataFrame:
@@ -157,12 +132,13 @@ def confusion_counts(
     A plain aggregation, so it also works on a stream.
     """
     rows = predicted.select(*by, prediction, label).toDF(*by, "_predicted", "_label")
-    cells = {"tp": (1, 1), "fp": (1, 0), "fn": (0, 1), "tn": (0, 0)}
-    counts = [
-        F.count_if((F.col("_predicted") == guess) & (F.col("_label") == truth)).alias(name)
-        for name, (guess, truth) in cells.items()
-    ]
-    return rows.groupBy(*by).agg(*counts).select("*", *_accuracy_and_f1(*map(F.col, cells)))
+    cells = aggregates(
+        tp="count_if(_predicted = 1 AND _label = 1)",
+        fp="count_if(_predicted = 1 AND _label = 0)",
+        fn="count_if(_predicted = 0 AND _label = 1)",
+        tn="count_if(_predicted = 0 AND _label = 0)",
+    )
+    return rows.groupBy(*by).agg(*cells).selectExpr("*", _ACCURACY, _F1)
 
 
 def classification_report(
@@ -173,37 +149,30 @@ def classification_report(
     A class is listed if it is true or predicted somewhere. Undefined figures are 0. The
     'accuracy' entry holds its figure in ``f1``.
     """
-    tp, fp, fn, tn = map(F.col, ("tp", "fp", "fn", "tn"))
-    negative, positive = _class_figures(tn, fn, fp), _class_figures(tp, fp, fn)
-    total = tp + fp + fn + tn
-    n_classes = negative["listed"].cast("int") + positive["listed"].cast("int")
-    figures = ("precision", "recall", "f1")
-    macro = {name: F.try_divide(negative[name] + positive[name], n_classes) for name in figures}
-    weighted = {
-        name: F.try_divide(negative[name] * (tn + fp) + positive[name] * (tp + fn), total)
-        for name in figures
-    }
-    accuracy = {"precision": None, "recall": None, "f1": F.col("accuracy")}
-    overall = {"support": total, "listed": total > 0}
-    entries = [
-        {"entry": "0"} | negative,
-        {"entry": "1"} | positive,
-        {"entry": "accuracy"} | accuracy | overall,
-        {"entry": "macro avg"} | macro | overall,
-        {"entry": "weighted avg"} | weighted | overall,
-    ]
-    counts = confusion_counts(predicted, prediction, label)
-    return counts.select(as_rows(entries)).filter("listed").drop("listed")
-
-
-def _class_figures(hits: Column, false_alarms: Column, misses: Column) -> dict[str, Column]:
-    return {
-        "precision": _or_zero(hits, hits + false_alarms),
-        "recall": _or_zero(hits, hits + misses),
-        "f1": _or_zero(2 * hits, 2 * hits + false_alarms + misses),
-        "support": hits + misses,
-        "listed": hits + false_alarms + misses > 0,
-    }
+    classes = (
+        confusion_counts(predicted, prediction, label)
+        .selectExpr("stack(2, '0', tn, fn, fp, '1', tp, fp, fn) AS (class, tp, fp, fn)")
+        .filter("tp + fp + fn > 0")
+        .selectExpr(
+            "class",
+            "coalesce(try_divide(tp, tp + fp), 0) AS precision",
+            "coalesce(try_divide(tp, tp + fn), 0) AS recall",
+            _F1,
+            "tp + fn AS support",
+        )
+    )
+    # Every entry is a weighted mean over classes. Accuracy is recall weighted by support.
+    shares = classes.selectExpr(
+        """stack(4,
+            class,          1L,      precision, recall, f1,
+            'accuracy',     support, NULL,      NULL,   recall,
+            'macro avg',    1L,      precision, recall, f1,
+            'weighted avg', support, precision, recall, f1
+        ) AS (entry, weight, precision, recall, f1)""",
+        "support",
+    )
+    means = {name: f"sum(weight * {name}) / sum(weight)" for name in ("precision", "recall", "f1")}
+    return shares.groupBy("entry").agg(*aggregates(**means, support="sum(support)"))
 
 
 def log_loss(

@@ -5,23 +5,17 @@ Windows count rows, not days, and a figure is null until its window is full of v
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import and_
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.columns import (
-    COMPLETE_ROW_COLUMNS,
-    DATE,
-    DERIVED_COLUMNS,
-    MODEL_INPUTS,
-    STOCK,
-)
-from panelcast.functions.numbers import as_column, finite, growth, ratio
+from panelcast.columns import COMPLETE_ROW_COLUMNS, DATE, DERIVED_COLUMNS, MODEL_INPUTS, STOCK
+from panelcast.functions.expressions import as_column, quoted
+from panelcast.functions.numbers import finite, growth, ratio
 from panelcast.operators.labels import NEXT_DATE, forward_return, with_median_label
 from panelcast.operators.ranking import first_rows
-from panelcast.operators.series import over_series, series_window
+from panelcast.operators.series import Series, over_series
 from panelcast.operators.skew import GroupSizes
 
 RETURN_HORIZONS = (1, 5, 20)
@@ -32,44 +26,30 @@ LONG_WINDOW = 20
 LOOKBACK = max(*RETURN_HORIZONS, LONG_WINDOW)
 
 
-def _when_full(aggregate: Column, value: str, series: WindowSpec, n_rows: int) -> Column:
-    recent = series.rowsBetween(1 - n_rows, 0)
-    return F.when(F.count(value).over(recent) == n_rows, aggregate.over(recent))
-
-
-def _rolling_mean(value: str, series: WindowSpec, n_rows: int) -> Column:
-    return _when_full(F.sum(value), value, series, n_rows) / n_rows
-
-
-def trailing_features(rows: DataFrame, series: WindowSpec) -> DataFrame:
+def trailing_features(rows: DataFrame, series: Series) -> DataFrame:
     """A series step that adds returns, volatility, moving averages and liquidity.
 
     Spark skips the windows of whichever columns the caller does not go on to use.
     """
-    history = {f"_close_{n}": F.lag("close", n).over(series) for n in RETURN_HORIZONS} | {
-        "_short_close": _rolling_mean("close", series, SHORT_WINDOW),
-        "_long_close": _rolling_mean("close", series, LONG_WINDOW),
-        "_long_turnover": _rolling_mean("turnover", series, LONG_WINDOW),
-        "_long_volume": _rolling_mean("volume", series, LONG_WINDOW),
-    }
-    short_average, long_average = finite("_short_close"), finite("_long_close")
-    features = {f"ret_{n}d": growth("close", f"_close_{n}") for n in RETURN_HORIZONS} | {
-        "ma_5": short_average,
-        "ma_20": long_average,
-        "ma_ratio": growth(short_average, long_average),
-        "turnover_20d": finite("_long_turnover"),
-        "volume_ratio": ratio("volume", finite("_long_volume")),
+    earlier_closes = {f"_close_{n}": series.shifted("close", -n) for n in RETURN_HORIZONS}
+    means = {
+        "ma_5": series.rolling("avg", "close", SHORT_WINDOW),
+        "ma_20": series.rolling("avg", "close", LONG_WINDOW),
+        "turnover_20d": series.rolling("avg", "turnover", LONG_WINDOW),
+        "_mean_volume": series.rolling("avg", "volume", LONG_WINDOW),
     }
+    returns = {f"ret_{n}d": growth("close", f"_close_{n}") for n in RETURN_HORIZONS}
+    ratios = {"ma_ratio": growth("ma_5", "ma_20"), "volume_ratio": ratio("volume", "_mean_volume")}
     return (
-        rows.withColumns(history)
-        .withColumns(features)
-        .drop(*history)
-        .withColumn("vol_20d", _when_full(F.stddev_samp("ret_1d"), "ret_1d", series, LONG_WINDOW))
-        .withColumn("vol_20d", finite("vol_20d"))
+        rows.withColumns(earlier_closes | means)
+        .withColumns(returns | {name: finite(name) for name in means})
+        .withColumn("vol_20d", series.rolling("stddev_samp", "ret_1d", LONG_WINDOW))
+        .withColumns(ratios | {"vol_20d": finite("vol_20d")})
+        .drop(*earlier_closes, "_mean_volume")
     )
 
 
-def series_features(rows: DataFrame, series: WindowSpec) -> DataFrame:
+def series_features(rows: DataFrame, series: Series) -> DataFrame:
     """A series step that adds every column that depends on one stock alone."""
     return trailing_features(forward_return(rows, series), series)
 
@@ -102,9 +82,9 @@ def build_features(
     return with_median_label(per_stock, sizes=sizes).select(*kept, *added)
 
 
-def all_present(names: tuple[str, ...]) -> Column:
+def all_present(names: Sequence[str]) -> Column:
     """Whether none of the named columns is null."""
-    return reduce(and_, [F.col(name).isNotNull() for name in names])
+    return F.expr(" AND ".join(f"{quoted(name)} IS NOT NULL" for name in names))
 
 
 def drop_incomplete_rows(features: DataFrame) -> DataFrame:
@@ -121,7 +101,7 @@ def latest_features(panel: DataFrame, row_id: str) -> DataFrame:
     keyed = panel.dropna(subset=[STOCK, DATE])
     recent = first_rows(keyed, [STOCK], newest_first, LOOKBACK + 1, "_age")
     return (
-        trailing_features(recent, series_window(row_id))
+        trailing_features(recent, Series(row_id))
         .filter(F.col("_age") == 1)
         .select(STOCK, row_id, DATE, *MODEL_INPUTS, all_present(MODEL_INPUTS).alias("is_complete"))
     )

@@ -6,22 +6,22 @@ same stock and date; it may be None if that pair is unique.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.columns import DATE, FUTURE_RET, LABEL
+from panelcast.columns import DATE, FUTURE_RET, LABEL, MEDIAN_RET
 from panelcast.functions.numbers import growth
 from panelcast.operators.quantiles import with_quantiles
-from panelcast.operators.series import over_series
+from panelcast.operators.series import Series, over_series
 from panelcast.operators.skew import GroupSizes
 
 NEXT_DATE = "next_date"
 
 
-def forward_return(rows: DataFrame, series: WindowSpec) -> DataFrame:
+def forward_return(rows: DataFrame, series: Series) -> DataFrame:
     """A series step that adds ``future_ret`` and ``next_date``, the date it becomes known."""
     ahead = rows.withColumns(
-        {NEXT_DATE: F.lead(DATE).over(series), FUTURE_RET: F.lead("close").over(series)}
+        {NEXT_DATE: series.shifted(DATE, 1), FUTURE_RET: series.shifted("close", 1)}
     )
     return ahead.withColumn(FUTURE_RET, growth(FUTURE_RET, "close"))
 
@@ -38,17 +38,20 @@ def with_median_label(returns: DataFrame, *, sizes: GroupSizes | None = None) ->
 
     ``y`` is never null: a tie, a missing return and a missing date all give 0.
     """
-    median = F.col("median_future_ret")
     return (
-        with_quantiles(returns, [DATE], FUTURE_RET, {"median_future_ret": 0.5}, sizes=sizes)
-        .withColumn("median_future_ret", F.when(F.col(DATE).isNotNull(), median))
-        .withColumn(LABEL, return_exceeds(median))
+        with_quantiles(returns, [DATE], FUTURE_RET, {MEDIAN_RET: 0.5}, sizes=sizes)
+        .withColumn(MEDIAN_RET, F.expr(f"if({DATE} IS NULL, NULL, {MEDIAN_RET})"))
+        .withColumn(LABEL, _return_exceeds(MEDIAN_RET))
     )
 
 
-def return_exceeds(hurdle: Column | float) -> Column:
-    """1 where ``future_ret`` is strictly above the hurdle, else 0."""
-    return F.when(F.col(FUTURE_RET) > hurdle, 1).otherwise(0).cast("bigint")
+def with_direction_label(returns: DataFrame) -> DataFrame:
+    """Add ``y``, 1 for rows whose forward return is positive and 0 for all others."""
+    return returns.withColumn(LABEL, _return_exceeds("0"))
+
+
+def _return_exceeds(hurdle: str) -> Column:
+    return F.expr(f"if({FUTURE_RET} > {hurdle}, 1L, 0L)")
 
 
 def label_beats_median(
@@ -63,4 +66,4 @@ def label_direction(
     panel: DataFrame, row_id: str | None, *, sizes: GroupSizes | None = None
 ) -> DataFrame:
     """Label rows by whether the stock rises."""
-    return with_forward_return(panel, row_id, sizes=sizes).withColumn(LABEL, return_exceeds(0))
+    return with_direction_label(with_forward_return(panel, row_id, sizes=sizes))

@@ -5,29 +5,19 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.operators.skew import GroupSizes, position
-from panelcast.sources.scratch import materialize
+from panelcast.sources.scratch import materialize_and_measure
 
 # Session setting for the largest lookup table that is broadcast whole, and its default.
 BROADCAST_BYTES_SETTING = "spark.panelcast.broadcastBytes"
-DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
+DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
 
-_BYTES_PER_FIELD = 16
 _KEY = "_lookup_key"
 
 
-def _row_bytes(table: DataFrame) -> Column:
-    lengths = [
-        F.coalesce(F.octet_length(F.col(name).cast("string")), F.lit(0))
-        for name, kind in table.dtypes
-        if kind.startswith(("string", "binary", "struct", "array", "map"))
-    ]
-    return sum(lengths, F.lit(_BYTES_PER_FIELD * len(table.columns)).cast("bigint"))
-
-
 @dataclass(frozen=True)
 class LookupTable:
     """A stored table with one row per key, and its measured size."""
@@ -38,10 +28,9 @@ class LookupTable:
 
     @classmethod
     def store(cls, table: DataFrame, keys: Sequence[str]) -> LookupTable:
-        """Compute the table once and measure it on the way."""
-        size = Observation()
-        stored = materialize(table.observe(size, F.sum(_row_bytes(table)).alias("n_bytes")))
-        return cls(stored, keys, size.get["n_bytes"] or 0)
+        """Compute the table once and measure it."""
+        stored, n_bytes = materialize_and_measure(table)
+        return cls(stored, keys, n_bytes)
 
     def attach(
         self,

@@ -8,15 +8,16 @@ only the slices that hold a wanted rank are sorted. Null values are ignored.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
-from operator import or_
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from panelcast.functions.expressions import aggregates, formulas, over, quoted
 from panelcast.operators.ranking import slice_counts
 from panelcast.operators.skew import GROUP, SLICE, GroupSizes, cut_large_groups, group_key
 
+_ALL_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+
 
 def with_quantiles(
     df: DataFrame,
@@ -70,34 +71,33 @@ def _ordinary_and_large(sliced: DataFrame) -> tuple[DataFrame, DataFrame]:
     return sliced.filter(~is_cut).drop(SLICE), sliced.filter(is_cut)
 
 
-def _whole_group(by: Sequence[str], value: str) -> WindowSpec:
-    ordered = Window.partitionBy(*by).orderBy(F.asc_nulls_last(value))
-    return ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-
-
 def _ranked(df: DataFrame, by: Sequence[str], value: str) -> DataFrame:
     """Add the number of values that sort before the row, and the number in its group."""
-    group = _whole_group(by, value)
-    so_far = group.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return df.withColumns(
-        {"_n_before": F.row_number().over(so_far) - 1, "_n_group": F.count(value).over(group)}
+        formulas(
+            _n_before=f"row_number() {_sorted_group(by, value)} - 1",
+            _n_group=f"count({quoted(value)}) {_sorted_group(by, value, _ALL_ROWS)}",
+        )
     )
 
 
+def _sorted_group(by: Sequence[str], value: str, frame: str = "") -> str:
+    return over(by, f"{quoted(value)} NULLS LAST", frame)
+
+
 def _attach_by_sorting(
     df: DataFrame, by: Sequence[str], value: str, quantiles: Mapping[str, float]
 ) -> DataFrame:
-    group = _whole_group(by, value)
-    neighbours = {name: pick.over(group) for name, pick in _neighbours(value, quantiles).items()}
-    ranked = _ranked(df, by, value).withColumns(neighbours)
+    group = _sorted_group(by, value, _ALL_ROWS)
+    neighbours = {name: f"{pick} {group}" for name, pick in _neighbours(value, quantiles).items()}
+    ranked = _ranked(df, by, value).withColumns(formulas(**neighbours))
     return ranked.withColumns(_interpolated(quantiles)).drop("_n_before", "_n_group", *neighbours)
 
 
 def _summarize(
     ranked: DataFrame, by: Sequence[str], value: str, quantiles: Mapping[str, float]
 ) -> DataFrame:
-    neighbours = [pick.alias(name) for name, pick in _neighbours(value, quantiles).items()]
-    groups = ranked.groupBy(*by, "_n_group").agg(*neighbours)
+    groups = ranked.groupBy(*by, "_n_group").agg(*aggregates(**_neighbours(value, quantiles)))
     return groups.withColumns(_interpolated(quantiles)).select(*by, *quantiles)
 
 
@@ -105,42 +105,42 @@ def _quantiles_of_slices(
     sliced: DataFrame, by: Sequence[str], value: str, quantiles: Mapping[str, float]
 ) -> DataFrame:
     values = sliced.select(*by, SLICE, value).dropna(subset=value)
-    first, last = F.col("_n_before"), F.col("_n_before") + F.col("_n_slice") - 1
-    places = [_place(q) for q in quantiles.values()]
-    holds_a_place = reduce(or_, [(first <= F.ceil(at)) & (last >= F.floor(at)) for at in places])
+    holds_a_place = " OR ".join(
+        f"(_n_before <= ceil({place}) AND floor({place}) < _n_before + _n_slice)"
+        for place in map(_place, quantiles.values())
+    )
     wanted = slice_counts(values, by).filter(holds_a_place)
-
-    copies = F.col("_n_copies")
-    so_far = Window.partitionBy(*by, SLICE).orderBy(value)
+    n_before = f"_n_before + sum(_n_copies) {_sorted_group([*by, SLICE], value)} - _n_copies"
     ranked = (
         values.withColumn(GROUP, group_key(by))
         .join(F.broadcast(wanted), [GROUP, SLICE])
         .groupBy(*by, SLICE, "_n_before", "_n_group", value)
         .agg(F.count("*").alias("_n_copies"))
-        .withColumn("_n_before", first + F.sum(copies).over(so_far) - copies)
+        .withColumn("_n_before", F.expr(n_before))
     )
     return _summarize(ranked, by, value, quantiles)
 
 
-def _place(q: float) -> Column:
+def _place(q: float) -> str:
     """Where a quantile lies among its group's sorted values, counted from 0."""
-    return float(q) * (F.col("_n_group") - 1)
+    return f"({float(q)}D * (_n_group - 1))"
 
 
-def _neighbours(value: str, quantiles: Mapping[str, float]) -> dict[str, Column]:
+def _neighbours(value: str, quantiles: Mapping[str, float]) -> dict[str, str]:
     """Aggregates for the values on either side of each quantile's place."""
     return {
-        f"_{side}_{name}": F.max(F.when(F.col("_n_before") <= to_rank(_place(q)), F.col(value)))
+        f"_{side}_{name}": f"max(if(_n_before <= {side}({_place(q)}), {quoted(value)}, NULL))"
         for name, q in quantiles.items()
-        for side, to_rank in (("low", F.floor), ("high", F.ceil))
+        for side in ("floor", "ceil")
     }
 
 
 def _interpolated(quantiles: Mapping[str, float]) -> dict[str, Column]:
     columns = {}
     for name, q in quantiles.items():
-        low, high = F.col(f"_low_{name}"), F.col(f"_high_{name}")
-        share = _place(q) - F.floor(_place(q))
+        low, high = quoted(f"_floor_{name}"), quoted(f"_ceil_{name}")
+        share = f"({_place(q)} - floor({_place(q)}))"
+        mix = f"(1 - {share}) * {low} + {share} * {high}"
         # Without the clamp, the mix of two equal values can differ from them in the last digit.
-        columns[name] = F.least(F.greatest((1 - share) * low + share * high, low), high)
+        columns[name] = F.expr(f"least(greatest({mix}, {low}), {high})")
     return columns

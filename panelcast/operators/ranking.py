@@ -8,6 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from panelcast.functions.expressions import over, quoted
 from panelcast.operators.skew import GROUP, SLICE, GroupSizes, cut_large_groups, group_key
 
 
@@ -138,8 +139,8 @@ def with_average_rank(
 
 
 def _average_rank(by: Sequence[str], value: str) -> Column:
-    up_to_ties = Window.partitionBy(*by).orderBy(value)
-    return (F.rank().over(up_to_ties) + F.count("*").over(up_to_ties)) / 2
+    up_to_ties = over(by, quoted(value))
+    return F.expr(f"(rank() {up_to_ties} + count(*) {up_to_ties}) / 2")
 
 
 def slice_counts(sliced: DataFrame, by: Sequence[str]) -> DataFrame:

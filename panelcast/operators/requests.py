@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.columns import CATEGORY_FEATURES, MODEL_INPUTS, NUMERIC_FEATURES
-from panelcast.functions.numbers import finite
+from panelcast.functions.expressions import formulas
 
 REQUEST_ID = "request_id"
 REQUEST_SCHEMA = "request_id bigint, sent_at timestamp_ntz, body string"
@@ -22,14 +22,14 @@ def parse_requests(requests: DataFrame) -> DataFrame:
     A field is bad if it is absent, null or of another JSON type. All fields are bad if the body
     is anything but one well-formed object. No body can fail the job.
     """
-    fields = F.col("_object")
-    inputs = [_json_number(fields[name]).alias(name) for name in NUMERIC_FEATURES]
-    inputs += [_json_string(fields[name]).alias(name) for name in CATEGORY_FEATURES]
-    faults = [F.when(F.col(name).isNull(), name) for name in sorted(MODEL_INPUTS)]
+    inputs = {name: _json_number(f"_object.{name}") for name in NUMERIC_FEATURES}
+    inputs |= {name: _json_string(f"_object.{name}") for name in CATEGORY_FEATURES}
+    faults = ", ".join(f"if({name} IS NULL, '{name}', NULL)" for name in sorted(MODEL_INPUTS))
     return (
         _with_json_object(requests.dropDuplicates([REQUEST_ID]))
-        .select(*requests.columns, *inputs)
-        .withColumn("bad_fields", F.array_compact(F.array(*faults)))
+        .withColumns(formulas(**inputs))
+        .select(*requests.columns, *MODEL_INPUTS)
+        .withColumn("bad_fields", F.expr(f"array_compact(array({faults}))"))
         .withColumn("is_valid", F.size("bad_fields") == 0)
     )
 
@@ -54,10 +54,11 @@ def _with_json_object(requests: DataFrame) -> DataFrame:
     )
 
 
-def _json_number(value: Column) -> Column:
-    # Of all JSON texts only a number casts to a double; a string keeps its quotes.
-    return finite(F.to_json(value).try_cast("double"))
+def _json_number(variant: str) -> str:
+    # Of all JSON texts only a finite number casts to a double. Strings keep their quotes, and a
+    # number too large for a double is printed in quotes as well.
+    return f"try_cast(to_json({variant}) AS double)"
 
 
-def _json_string(value: Column) -> Column:
-    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+def _json_string(variant: str) -> str:
+    return f"if(schema_of_variant({variant}) = 'STRING', string({variant}), NULL)"

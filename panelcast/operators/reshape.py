@@ -8,15 +8,12 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.functions.literals import json_literal
+from panelcast.functions.expressions import json_literal, record
 
 
 def as_rows(entries: Iterable[Mapping[str, object]]) -> Column:
     """A generator that gives one row per entry. Values are columns or constants."""
-    rows = [
-        F.struct(*[F.lit(value).alias(name) for name, value in entry.items()]) for entry in entries
-    ]
-    return F.inline(F.array(*rows))
+    return F.inline(F.array(*map(record, entries)))
 
 
 def literal_table(

@@ -7,14 +7,14 @@ its key, if there is one.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, WindowSpec
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.columns import DATE, LABEL, STOCK
+from panelcast.columns import DATE, LABEL, MEDIAN_RET, STOCK
 from panelcast.operators.labels import with_median_label
 from panelcast.operators.lookup import LookupTable
 from panelcast.operators.ranking import first_rows
-from panelcast.operators.series import SeriesStep, over_series
+from panelcast.operators.series import Series, SeriesStep, over_series
 from panelcast.operators.skew import GroupSizes, position
 from panelcast.sources.scratch import materialize
 
@@ -40,8 +40,8 @@ def revise_series(
     if stored is None:
         return over_series(changes, step, **reach)
 
-    def step_and_mark(rows: DataFrame, series: WindowSpec) -> DataFrame:
-        sees_change = F.max("_changed").over(series.rowsBetween(-lookback, lookahead))
+    def step_and_mark(rows: DataFrame, series: Series) -> DataFrame:
+        sees_change = series.any_within("_changed", lookback, lookahead)
         return step(rows.withColumn("_changed", sees_change), series)
 
     around = _surroundings(stored.select(*changes.columns), changes, tiebreak, lookback + lookahead)
@@ -85,9 +85,9 @@ def revise_labels(stored: DataFrame | None, revised: DataFrame, tiebreak: str |
     peers = (
         dates.attach(stored, [DATE], how="left_semi")
         .join(revised, [STOCK, *_order(tiebreak)], "left_anti")
-        .withColumn("_was", F.struct("median_future_ret"))
-        .drop("median_future_ret", LABEL)
+        .withColumn("_was", F.struct(MEDIAN_RET))
+        .drop(MEDIAN_RET, LABEL)
     )
     rows = revised.unionByName(peers, allowMissingColumns=True)
     labeled = with_median_label(rows, sizes=GroupSizes(rows))
-    return labeled.filter(~F.col("_was").eqNullSafe(F.struct("median_future_ret"))).drop("_was")
+    return labeled.filter(~F.col("_was").eqNullSafe(F.struct(MEDIAN_RET))).drop("_was")

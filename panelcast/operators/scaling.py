@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.columns import NUMERIC_FEATURES
-from panelcast.functions.numbers import finite
+from panelcast.functions.expressions import aggregates, double_sql, formulas
+from panelcast.functions.numbers import finite, finite_sql
 from panelcast.operators.quantiles import group_quantiles
 from panelcast.operators.reshape import as_rows
 from panelcast.operators.skew import GroupSizes
@@ -24,37 +25,33 @@ def scaler_statistics(train: DataFrame, features: Sequence[str] = NUMERIC_FEATUR
     ``scale`` is the population deviation, or 1 for a constant. A feature with no value has no
     row. ``train`` is scanned several times; store it first if it is costly to compute.
     """
-    numbers = train.select(*[finite(name).alias(name) for name in features])
+    numbers = train.withColumns({name: finite(name) for name in features})
     values = numbers.unpivot([], list(features), "feature", "value")
     medians = group_quantiles(
         values, ["feature"], "value", {"fill_value": 0.5}, sizes=GroupSizes(train)
     )
-    moments = numbers.agg(F.array(*map(_moments, features)).alias("all")).select(F.inline("all"))
-
-    # The filled values are a second population with no spread, so no second pass is needed.
-    missing_share = F.col("n_missing") / (F.col("n_present") + F.col("n_missing"))
-    shift = F.col("fill_value") - F.col("present_mean")
-    variance = (1 - missing_share) * (F.col("present_variance") + missing_share * shift * shift)
-    mean = F.col("present_mean") + missing_share * shift
-    varies = F.col("varies") & (variance > 0)
-    return moments.join(medians, "feature").select(
-        "feature",
-        "n_present",
-        "n_missing",
-        "fill_value",
-        F.when(varies, mean).otherwise(F.col("fill_value")).alias("mean"),
-        F.when(varies, F.sqrt(variance)).otherwise(1.0).alias("scale"),
+    moments = aggregates(
+        n_present="count(value)",
+        n_missing="count_if(value IS NULL)",
+        present_mean="avg(value)",
+        present_variance="var_pop(value)",
     )
-
-
-def _moments(name: str) -> Column:
-    return F.struct(
-        F.lit(name).alias("feature"),
-        F.count(name).alias("n_present"),
-        (F.count("*") - F.count(name)).alias("n_missing"),
-        F.avg(name).alias("present_mean"),
-        F.var_pop(name).alias("present_variance"),
-        (F.min(name) < F.max(name)).alias("varies"),
+    # The filled values are a second population with no spread, so no second pass is needed.
+    share, shift = "(n_missing / (n_present + n_missing))", "(fill_value - present_mean)"
+    mean = f"present_mean + {share} * {shift}"
+    variance = f"(1 - {share}) * (present_variance + {share} * {shift} * {shift})"
+    return (
+        values.groupBy("feature")
+        .agg(*moments)
+        .join(medians, "feature")
+        .selectExpr(
+            "feature",
+            "n_present",
+            "n_missing",
+            "fill_value",
+            f"if(present_variance > 0, {mean}, fill_value) AS mean",
+            f"if(present_variance > 0, sqrt({variance}), 1) AS scale",
+        )
     )
 
 
@@ -99,17 +96,20 @@ class NumericScaler:
 
     def impute(self, rows: DataFrame) -> DataFrame:
         """Fill missing values with the medians and count them per row as ``n_filled``."""
-        n_filled = sum((finite(name).isNull().cast("int") for name in self.scales), F.lit(0))
+        n_filled = " + ".join(f"int({finite_sql(name)} IS NULL)" for name in self.scales) or "0"
         filled = {name: self._filled(name) for name in self.scales}
-        return rows.withColumns(filled | {"n_filled": n_filled})
+        return rows.withColumns(formulas(**filled, n_filled=n_filled))
 
     def standardized(self) -> Column:
         """The filled, centred and scaled features as one array."""
-        values = [(self._filled(name) - fit.mean) / fit.scale for name, fit in self.scales.items()]
-        return F.array(*values).cast("array<double>")
-
-    def _filled(self, name: str) -> Column:
-        return F.coalesce(finite(name), F.lit(self.scales[name].fill_value))
+        values = [
+            f"({self._filled(name)} - {double_sql(fitted.mean)}) / {double_sql(fitted.scale)}"
+            for name, fitted in self.scales.items()
+        ]
+        return F.expr(f"CAST(array({', '.join(values)}) AS array<double>)")
+
+    def _filled(self, name: str) -> str:
+        return f"coalesce({finite_sql(name)}, {double_sql(self.scales[name].fill_value)})"
 
     def save(self, spark: SparkSession, path: str) -> None:
         filesystem.write_json(spark, path, {name: s._asdict() for name, s in self.scales.items()})

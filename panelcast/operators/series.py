@@ -3,26 +3,48 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.columns import DATE, STOCK
+from panelcast.functions.expressions import as_column, over, quoted
 from panelcast.operators.ranking import first_rows
 from panelcast.operators.skew import SAMPLE_PER_SLICE, SLICE, GroupSizes, nulls_last
 
-SeriesStep = Callable[[DataFrame, WindowSpec], DataFrame]
 
+@dataclass(frozen=True)
+class Series:
+    """Window expressions over one stock's rows. A null code is one stock like any other.
 
-def series_order(tiebreak: str | None) -> list[Column]:
-    """The order of a series: by date with undated rows last, then by ``tiebreak``."""
-    return [*nulls_last(DATE), *([F.col(tiebreak)] if tiebreak else [])]
+    Rows are ordered by date, with undated ones last, and then by ``tiebreak``.
+    """
+
+    tiebreak: str | None
+    keys: tuple[str, ...] = (STOCK,)
+
+    def shifted(self, value: str, n_rows: int) -> Column:
+        """A column's value ``n_rows`` later, or earlier if that is negative."""
+        function = "lead" if n_rows > 0 else "lag"
+        return F.expr(f"{function}({quoted(value)}, {abs(n_rows)}) {self._over()}")
+
+    def rolling(self, aggregate: str, value: str, n_rows: int) -> Column:
+        """A SQL aggregate of the last ``n_rows`` values; null unless all of them are present."""
+        recent = f"({quoted(value)}) {self._over(f'ROWS {n_rows - 1} PRECEDING')}"
+        return F.expr(f"if(count{recent} = {n_rows}, {aggregate}{recent}, NULL)")
+
+    def any_within(self, flag: str, lookback: int, lookahead: int) -> Column:
+        """Whether a flag is set on the row or on one of those around it."""
+        nearby = self._over(f"ROWS BETWEEN {lookback} PRECEDING AND {lookahead} FOLLOWING")
+        return F.expr(f"max({quoted(flag)}) {nearby}")
+
+    def _over(self, frame: str = "") -> str:
+        order = f"{DATE} NULLS LAST" + (f", {quoted(self.tiebreak)}" if self.tiebreak else "")
+        return over(self.keys, order, frame)
 
 
-def series_window(tiebreak: str | None, *extra_keys: str) -> WindowSpec:
-    """One stock's rows in series order. A null code is one stock like any other."""
-    order = [F.asc_nulls_last(DATE), *([tiebreak] if tiebreak else [])]
-    return Window.partitionBy(STOCK, *extra_keys).orderBy(*order)
+SeriesStep = Callable[[DataFrame, Series], DataFrame]
 
 
 def over_series(
@@ -34,7 +56,7 @@ def over_series(
     lookahead: int = 0,
     sizes: GroupSizes | None = None,
 ) -> DataFrame:
-    """Run ``step(rows, window)`` as if ``window`` held each stock's whole series.
+    """Run ``step(rows, series)`` as if one task held each stock's whole series.
 
     The step may look ``lookback`` rows back and ``lookahead`` rows ahead. A long series is cut
     into slices, each of which borrows that many rows from its neighbours and drops them again
@@ -42,10 +64,10 @@ def over_series(
     """
     if max(lookback, lookahead) > SAMPLE_PER_SLICE:
         raise ValueError(f"A series step may reach at most {SAMPLE_PER_SLICE} rows")
-    order = series_order(tiebreak)
+    order = [*nulls_last(DATE), *([as_column(tiebreak)] if tiebreak else [])]
     cuts = (sizes or GroupSizes(panel)).cuts(panel, [STOCK], order, distinct=True)
     if cuts is None:
-        return step(panel, series_window(tiebreak))
+        return step(panel, Series(tiebreak))
 
     sliced = cuts.assign(panel)
     rows = sliced.withColumn("_borrowed", F.lit(False))
@@ -53,7 +75,7 @@ def over_series(
         rows = rows.unionByName(_lend(sliced, [key.desc() for key in order], lookback, 1))
     if lookahead:
         rows = rows.unionByName(_lend(sliced, order, lookahead, -1))
-    computed = step(rows, series_window(tiebreak, SLICE))
+    computed = step(rows, Series(tiebreak, (STOCK, SLICE)))
     return computed.filter(~F.col("_borrowed")).drop(SLICE, "_borrowed")
 
 

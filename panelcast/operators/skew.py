@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelcast.functions.numbers import as_column
+from panelcast.functions.expressions import as_column, quoted, record
 from panelcast.sources.scratch import materialize
 
 GROUP = "_group"
@@ -37,17 +37,17 @@ SAMPLE_PER_SLICE = 32
 
 def group_key(by: Sequence[str]) -> Column:
     """A group's identity as one value. Joins on it treat null as an ordinary key."""
-    return F.struct(F.lit(0).alias("_all"), *by)
+    return F.expr(f"struct({', '.join(map(quoted, by)) or '0 AS all_rows'})")
 
 
 def nulls_last(*names: str) -> list[Column]:
     """Sort keys for an ascending order in which each column's nulls come last."""
-    return [key for name in names for key in (F.col(name).isNull(), F.col(name))]
+    return [key for name in names for key in (F.isnull(quoted(name)), as_column(name))]
 
 
 def position(order: Sequence[Column | str]) -> Column:
     """Ascending sort keys as one comparable value."""
-    return F.struct(*[as_column(key).alias(f"key{index}") for index, key in enumerate(order)])
+    return record({f"key{index}": as_column(key) for index, key in enumerate(order)})
 
 
 @dataclass(frozen=True)

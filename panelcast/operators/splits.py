@@ -2,16 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
 from dataclasses import dataclass
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelcast.columns import DATE
-from panelcast.functions.dates import Moment, timestamp, to_datetime
+from panelcast.functions.dates import Moment, timestamp_sql, to_datetime
+from panelcast.functions.expressions import quoted
 from panelcast.operators.ranking import SUM, running_over_slices
 from panelcast.operators.skew import SLICE
 
@@ -34,33 +32,28 @@ class TimeSplit:
         if to_datetime(self.train_end) > to_datetime(self.valid_end):
             raise ValueError(f"train_end {self.train_end} lies after valid_end {self.valid_end}")
 
-    def holds(self, split: str, date: str = DATE) -> Column:
-        """Whether a row lies in the named split, as a filter that reaches the file scan."""
-        day = F.col(date)
-        match split:
-            case "train":
-                return day < timestamp(self.train_end)
-            case "valid":
-                return (day >= timestamp(self.train_end)) & (day < timestamp(self.valid_end))
-            case "test":
-                return day >= timestamp(self.valid_end)
-        raise ValueError(f"Unknown split {split!r}; expected one of {SPLIT_NAMES}")
-
-    def holds_any(self, splits: Iterable[str]) -> Column:
-        """Whether a row lies in one of the named splits."""
-        return reduce(or_, map(self.holds, splits))
+    def holds(self, *splits: str, date: str = DATE) -> Column:
+        """Whether a row lies in one of the named splits, as a filter that reaches the scan."""
+        if not splits or not set(splits) <= set(SPLIT_NAMES):
+            raise ValueError(f"Expected some of the splits {SPLIT_NAMES}, not {splits}")
+        return F.expr(" OR ".join(self._conditions(date)[split] for split in splits))
 
     def name(self, date: str = DATE) -> Column:
         """The name of a row's split, or null if it has no date."""
-        return (
-            F.when(self.holds("train", date), "train")
-            .when(self.holds("test", date), "test")
-            .when(F.col(date).isNotNull(), "valid")
-        )
+        cases = [f"WHEN {holds} THEN '{split}'" for split, holds in self._conditions(date).items()]
+        return F.expr(f"CASE {' '.join(cases)} END")
+
+    def _conditions(self, date: str) -> dict[str, str]:
+        day, first, second = quoted(date), *map(timestamp_sql, (self.train_end, self.valid_end))
+        return {
+            "train": f"{day} < {first}",
+            "valid": f"{day} >= {first} AND {day} < {second}",
+            "test": f"{day} >= {second}",
+        }
 
     def assign(self, panel: DataFrame) -> DataFrame:
         """The dated rows, with a ``split`` column."""
-        return panel.filter(F.col(DATE).isNotNull()).withColumn(SPLIT, self.name())
+        return panel.filter(F.isnotnull(DATE)).withColumn(SPLIT, self.name())
 
     def cut(self, panel: DataFrame) -> dict[str, DataFrame]:
         """The three splits by name. Rows without a date are in none."""

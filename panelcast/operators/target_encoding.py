@@ -36,7 +36,7 @@ def with_ordered_target_statistics(
     """
     dated = labeled.filter(F.col(DATE).isNotNull())
     as_of = F.least(F.col(DATE), timestamp(split.train_end))
-    learned = dated.filter(F.col(FUTURE_RET).isNotNull() & split.holds("train", NEXT_DATE))
+    learned = dated.filter(F.col(FUTURE_RET).isNotNull() & split.holds("train", date=NEXT_DATE))
 
     # One timeline per category: the moments at which labels arrive or a row asks for the mean.
     arrivals = learned.select(category_rows(features), F.col(NEXT_DATE).alias("moment"), LABEL)

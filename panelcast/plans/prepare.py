@@ -16,7 +16,7 @@ from panelcast.operators.ranking import sort_with_index
 from panelcast.operators.reshape import as_rows
 from panelcast.operators.skew import nulls_last
 from panelcast.operators.splits import DEFAULT_SPLIT, SPLIT_NAMES, TimeSplit
-from panelcast.sources.files import Written, read_table, write_parquet, write_tables
+from panelcast.sources.files import Written, read_table, report_sizes, write_parquet, write_tables
 from panelcast.sources.scratch import materialize
 
 logger = logging.getLogger(__name__)
@@ -42,15 +42,15 @@ def _clean(raw: DataFrame, date_format: str | None, quarantine_dir: str | None)
     named = canonical_names(raw)
     if quarantine_dir is not None:
         unreadable = has_unreadable_date(named, date_format)
-        rejected = write_parquet(named.filter(unreadable).toDF(*raw.columns), quarantine_dir)
-        logger.info("Set aside %d lines with unreadable dates in %s", rejected.n_rows, rejected.path)
+        write_parquet(named.filter(unreadable).toDF(*raw.columns), quarantine_dir)
+        logger.info("Lines with unreadable dates are set aside in %s", quarantine_dir)
         named = named.filter(~unreadable)
     return normalize_panel(named, date_format=date_format)
 
 
 @dataclass(frozen=True)
 class PreparedDataset:
-    """The tables of one preparation run. ``outputs`` is empty if nothing was saved."""
+    """The tables of one run. ``outputs`` and their ``sizes`` are empty if nothing was saved."""
 
     raw: DataFrame
     featured: DataFrame
@@ -58,6 +58,7 @@ class PreparedDataset:
     split: TimeSplit
     row_id: str | None
     outputs: Mapping[str, Written] = field(default_factory=dict)
+    sizes: Mapping[str, int] = field(default_factory=dict)
 
     @property
     def features(self) -> DataFrame:
@@ -128,9 +129,7 @@ def prepare_dataset(
 
     features = write_parquet(dataset.features, f"{output_dir}/features")
     outputs = {"features": features} | write_tables(split.cut(features.rows), output_dir)
-    for name, output in outputs.items():
-        logger.info("Wrote %d %s rows to %s", output.n_rows, name, output.path)
-    return replace(dataset, outputs=outputs)
+    return replace(dataset, outputs=outputs, sizes=report_sizes(outputs))
 
 
 def panel_order(row_id: str | None, stock: str = STOCK, date: str = DATE) -> list[Column]:
@@ -149,5 +148,5 @@ def store_time_splits(
     panel: DataFrame, output_dir: str, split: TimeSplit = DEFAULT_SPLIT, *, date: str = DATE
 ) -> dict[str, Written]:
     """Overwrite the folders ``train``, ``valid`` and ``test`` with a panel's dated rows."""
-    splits = {name: panel.filter(split.holds(name, date)) for name in SPLIT_NAMES}
+    splits = {name: panel.filter(split.holds(name, date=date)) for name in SPLIT_NAMES}
     return write_tables(splits, output_dir)

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,11 +14,9 @@ from panelcast.operators.requests import REQUEST_ID, parse_requests
 from panelcast.operators.selection import TOP_QUANTILE, top_quantile_select
 from panelcast.operators.skew import GroupSizes
 from panelcast.plans.prepare import load_panel
-from panelcast.sources.files import read_table, write_parquet, write_tables
+from panelcast.sources.files import read_table, report_sizes, write_parquet, write_tables
 from panelcast.sources.scratch import materialize
 
-logger = logging.getLogger(__name__)
-
 
 def answer_requests(ensemble: Ensemble, parsed: DataFrame) -> dict[str, DataFrame]:
     """The ``replies`` to valid requests, and a ``quarantine`` of the others with their faults."""
@@ -39,8 +35,7 @@ def score_requests(
     ensemble = Ensemble.load(spark, model_dir)
     parsed = materialize(parse_requests(read_table(spark, requests_path)))
     outputs = write_tables(answer_requests(ensemble, parsed), output_dir)
-    for name, output in outputs.items():
-        logger.info("Wrote %d %s rows to %s", output.n_rows, name, output.path)
+    report_sizes(outputs)
     return outputs["replies"].rows
 
 
@@ -72,5 +67,5 @@ def pick_stocks(
     features = with_trailing_features(recent, row_id, sizes=sizes).filter(is_newest)
     scored = ensemble.score(features.dropna(subset=list(NUMERIC_FEATURES)))
     scored = materialize(scored.select(row_id, DATE, STOCK, BOOSTED_PROB, NEURAL_PROB, "prob_up"))
-    picks = top_quantile_select(scored, "prob_up", q=q)
+    picks = top_quantile_select(scored, "prob_up", q=q).drop("threshold")
     return write_parquet(picks, f"{output_dir}/day={newest.date()}").rows

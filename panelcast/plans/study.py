@@ -7,7 +7,6 @@ from dataclasses import dataclass, replace
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from panelcast.columns import (
     CATEGORY_FEATURES,
@@ -37,7 +36,7 @@ from panelcast.models.trees import BoostedTrees, BoostingSettings, ForestSetting
 from panelcast.operators.blending import best_blend_weight
 from panelcast.operators.classification import roc_auc
 from panelcast.operators.features import build_features, drop_incomplete_rows
-from panelcast.operators.labels import NEXT_DATE, return_exceeds
+from panelcast.operators.labels import NEXT_DATE, with_direction_label
 from panelcast.operators.reshape import with_every_key
 from panelcast.operators.splits import DEFAULT_SPLIT, SPLIT, SPLIT_NAMES, TimeSplit
 from panelcast.operators.target_encoding import (
@@ -86,9 +85,9 @@ class Study:
         """Build and store the features of a normalised panel; ``row_id`` must be unique."""
         return cls(materialize(study_features(panel, row_id)), row_id, split)
 
-    def with_direction_label(self) -> Study:
+    def of_direction(self) -> Study:
         """The same study with ``y`` saying whether the stock rises."""
-        return replace(self, features=self.features.withColumn(LABEL, return_exceeds(0)))
+        return replace(self, features=with_direction_label(self.features))
 
     def with_stock_identity(self) -> Study:
         """The same study with the stock code as a further input."""
@@ -97,7 +96,7 @@ class Study:
 
     def rows(self, *splits: str) -> DataFrame:
         """The complete rows of the named splits, with a ``split`` column."""
-        rows = drop_incomplete_rows(self.features).filter(self.split.holds_any(splits))
+        rows = drop_incomplete_rows(self.features).filter(self.split.holds(*splits))
         return self.split.assign(rows)
 
     @cached_property

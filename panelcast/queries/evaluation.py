@@ -59,7 +59,7 @@ def blend_weight_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tuned_blend_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the weight tuned on validation beats the default, and each model, in the test."""
-    later = _outcomes(spark, data_dir).filter(DEFAULT_SPLIT.holds_any(["valid", "test"]))
+    later = _outcomes(spark, data_dir).filter(DEFAULT_SPLIT.holds("valid", "test"))
     aligned = later.join(_both_scores(spark, data_dir), ROW_ID)
     periods = DEFAULT_SPLIT.cut(materialize(aligned.select(DATE, LABEL, TREE_PROB, NET_PROB)))
     tuned = blending.best_blend_weight(periods["valid"])

@@ -49,7 +49,7 @@ def validation_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def direction_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The later periods scored by trees that predict a rise instead of beating the market."""
-    study = _study(spark, data_dir).with_direction_label()
+    study = _study(spark, data_dir).of_direction()
     scored = QUICK_MODELS.boosting.fit(study.training).predict(study.inputs(*LATER_SPLITS))
     return scored.select(ROW_ID, SPLIT, LABEL, SCORE, threshold_label(SCORE).alias("label"))
 

@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping
 from functools import partial
 from typing import NamedTuple
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from panelcast.concurrency import run_together
-from panelcast.functions.numbers import as_column
+from panelcast.functions.expressions import as_column
 from panelcast.operators.ranking import sort_with_index
+from panelcast.operators.reshape import stack
+
+logger = logging.getLogger(__name__)
 
 # RFC 4180 text: quotes are doubled, and spaces and line breaks inside a field are data.
 _CSV_OPTIONS = {
@@ -25,10 +28,9 @@ _CSV_OPTIONS = {
 
 
 class Written(NamedTuple):
-    """A table that was just written: where it is, its size, and its rows as read back."""
+    """A table that was just written: where it is, and its rows as read back."""
 
     path: str
-    n_rows: int
     rows: DataFrame
 
 
@@ -57,11 +59,9 @@ def write_csv(df: DataFrame, path: str) -> None:
 
 
 def write_parquet(df: DataFrame, path: str) -> Written:
-    """Overwrite a Parquet folder, counting the rows on the way. An empty table stays readable."""
-    size = Observation()
-    df.observe(size, F.count("*").alias("n_rows")).write.mode("overwrite").parquet(str(path))
-    rows = df.sparkSession.read.schema(df.schema).parquet(str(path))
-    return Written(str(path), size.get["n_rows"], rows)
+    """Overwrite a Parquet folder. An empty table stays readable."""
+    df.write.mode("overwrite").parquet(str(path))
+    return Written(str(path), df.sparkSession.read.schema(df.schema).parquet(str(path)))
 
 
 def write_tables(tables: Mapping[str, DataFrame], folder: str) -> dict[str, Written]:
@@ -71,6 +71,15 @@ def write_tables(tables: Mapping[str, DataFrame], folder: str) -> dict[str, Writ
     return dict(zip(tables, run_together(spark, writes)))
 
 
+def report_sizes(outputs: Mapping[str, Written]) -> dict[str, int]:
+    """Count the rows of written tables, from their footers and in one job, and log them."""
+    names = stack({name: output.rows.select() for name, output in outputs.items()}, "name")
+    sizes = dict.fromkeys(outputs, 0) | dict(names.groupBy("name").count().collect())
+    for name, output in outputs.items():
+        logger.info("Wrote %d %s rows to %s", sizes[name], name, output.path)
+    return sizes
+
+
 def write_predictions(
     predicted: DataFrame, key: str, prediction: Column | str, path: str
 ) -> DataFrame:

@@ -13,6 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from panelcast.sources import filesystem
 
+_UNCOMPRESSED = {
+    "compression": "none",
+    "parquet.enable.dictionary": "false",
+    "parquet.writer.version": "v1",
+}
+
 
 def checkpoint_folder(spark: SparkSession) -> str:
     """The application's folder under ``spark.checkpoint.dir``.
@@ -35,8 +41,16 @@ def new_path(spark: SparkSession, name: str) -> str:
 
 def materialize(df: DataFrame) -> DataFrame:
     """Compute a frame once and read it back. The files last until the application ends."""
-    spark = df.sparkSession
-    path = new_path(spark, "table")
-    filesystem.create_temporary_folder(spark, path)
-    df.write.mode("append").parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return _store(df, new_path(df.sparkSession, "table"), {})
+
+
+def materialize_and_measure(df: DataFrame) -> tuple[DataFrame, int]:
+    """``materialize`` without any compression, so that the files' size is that of the values."""
+    path = new_path(df.sparkSession, "table")
+    return _store(df, path, _UNCOMPRESSED), filesystem.size(df.sparkSession, path)
+
+
+def _store(df: DataFrame, path: str, options: dict[str, str]) -> DataFrame:
+    filesystem.create_temporary_folder(df.sparkSession, path)
+    df.write.mode("append").options(**options).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
