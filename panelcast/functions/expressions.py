@@ -9,9 +9,11 @@ from __future__ import annotations
 import json
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+ALL_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+
 
 def quoted(name: str) -> str:
     """A column name as a SQL identifier, even if it holds dots or spaces."""
@@ -33,6 +35,13 @@ def formulas(**sql: str) -> dict[str, Column]:
     return {name: F.expr(text) for name, text in sql.items()}
 
 
+def extended(df: DataFrame, *layers: Mapping[str, str]) -> DataFrame:
+    """Append new columns given as SQL; each layer may use the columns of those before it."""
+    for layer in layers:
+        df = df.selectExpr("*", *[f"{sql} AS {quoted(name)}" for name, sql in layer.items()])
+    return df
+
+
 def aggregates(**sql: str) -> list[Column]:
     """Named SQL expressions, for ``agg``."""
     return [F.expr(f"{text} AS {quoted(name)}") for name, text in sql.items()]

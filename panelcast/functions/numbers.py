@@ -14,28 +14,29 @@ from panelcast.functions.expressions import as_column, quoted
 _DECIMAL_NUMBER = r"\A *+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+ *+\z"
 
 
-def _if_finite(sql: str) -> str:
-    return f"CASE WHEN abs({sql}) < double('Infinity') THEN {sql} END"
+def finite_sql(formula: str) -> str:
+    """SQL for the value of a formula, or null if it is NaN or infinite."""
+    return f"if(abs({formula}) < double('Infinity'), {formula}, NULL)"
 
 
-def finite_sql(name: str) -> str:
-    """``finite`` as SQL text."""
-    return _if_finite(f"try_cast({quoted(name)} AS double)")
+def number_sql(name: str) -> str:
+    """SQL for a column as a double, or null if it is no finite number."""
+    return finite_sql(f"try_cast({quoted(name)} AS double)")
 
 
-def finite(name: str) -> Column:
-    """A column as a double, or null if it is no finite number."""
-    return F.expr(finite_sql(name))
+def ratio_sql(numerator: str, denominator: str) -> str:
+    """SQL for the quotient of two formulas, or null if it is undefined."""
+    return finite_sql(f"try_divide({numerator}, {denominator})")
 
 
-def ratio(numerator: str, denominator: str) -> Column:
-    """The quotient, or null if it is undefined."""
-    return F.expr(_if_finite(f"try_divide({quoted(numerator)}, {quoted(denominator)})"))
+def growth_sql(new: str, old: str) -> str:
+    """SQL for the simple return from ``old`` to ``new``, or null if it is undefined."""
+    return f"({ratio_sql(new, old)} - 1)"
 
 
-def growth(new: str, old: str) -> Column:
-    """The simple return from ``old`` to ``new``, or null if it is undefined."""
-    return F.expr(_if_finite(f"try_divide({quoted(new)}, {quoted(old)}) - 1"))
+def finite(name: str) -> Column:
+    """A column as a double, or null if it is no finite number."""
+    return F.expr(number_sql(name))
 
 
 def parse_number(text: str) -> Column:

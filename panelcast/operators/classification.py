@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.columns import LABEL, SCORE
-from panelcast.functions.expressions import aggregates, formulas, over, quoted
+from panelcast.functions.expressions import aggregates, double_sql, formulas, over, quoted
 from panelcast.functions.numbers import finite, round_to_bits
 from panelcast.functions.scores import CLASS_THRESHOLD, cross_entropy
 from panelcast.sources.scratch import materialize
@@ -95,7 +95,7 @@ def _pair_counts(score_counts: DataFrame, by: Sequence[str], threshold: float) -
     total. A range holds at most 2^22 ranges of the level below, whatever the scores are, so no
     window grows with the data.
     """
-    predicted = f"int(_range >= {float(threshold)}D)"
+    predicted = f"int(_range >= {double_sql(threshold)})"
     ranges = score_counts.withColumns(
         formulas(
             wins=f"{_N_PAIRS} / 2", tp=f"{predicted} * n_positive", fp=f"{predicted} * n_negative"

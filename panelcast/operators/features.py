@@ -5,14 +5,22 @@ Windows count rows, not days, and a figure is null until its window is full of v
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.columns import COMPLETE_ROW_COLUMNS, DATE, DERIVED_COLUMNS, MODEL_INPUTS, STOCK
-from panelcast.functions.expressions import as_column, quoted
-from panelcast.functions.numbers import finite, growth, ratio
+from panelcast.columns import (
+    COMPLETE_ROW_COLUMNS,
+    DATE,
+    DERIVED_COLUMNS,
+    MODEL_INPUTS,
+    QUOTE_COLUMNS,
+    STOCK,
+    TRAILING_COLUMNS,
+)
+from panelcast.functions.expressions import as_column, extended, quoted
+from panelcast.functions.numbers import finite_sql, growth_sql, ratio_sql
 from panelcast.operators.labels import NEXT_DATE, forward_return, with_median_label
 from panelcast.operators.ranking import first_rows
 from panelcast.operators.series import Series, over_series
@@ -25,28 +33,67 @@ LONG_WINDOW = 20
 # The most rows before a row that any of its features depends on.
 LOOKBACK = max(*RETURN_HORIZONS, LONG_WINDOW)
 
+# How many rows back the members of a short window lie, and the short windows of a long one.
+_ROWS_BACK = range(SHORT_WINDOW)
+_BLOCKS_BACK = range(0, LONG_WINDOW, SHORT_WINDOW)
+_AVERAGED = (*QUOTE_COLUMNS, "ret")
+
 
 def trailing_features(rows: DataFrame, series: Series) -> DataFrame:
     """A series step that adds returns, volatility, moving averages and liquidity.
 
-    Spark skips the windows of whichever columns the caller does not go on to use.
+    Spark evaluates a sliding frame from scratch for every row. It is several times faster to
+    summarise each block of five rows once and to merge four blocks into a long window; a missing
+    value then blanks the figures that need it just by being null. Spark skips the work for
+    whichever columns the caller does not go on to use.
     """
-    earlier_closes = {f"_close_{n}": series.shifted("close", -n) for n in RETURN_HORIZONS}
-    means = {
-        "ma_5": series.rolling("avg", "close", SHORT_WINDOW),
-        "ma_20": series.rolling("avg", "close", LONG_WINDOW),
-        "turnover_20d": series.rolling("avg", "turnover", LONG_WINDOW),
-        "_mean_volume": series.rolling("avg", "volume", LONG_WINDOW),
+    rows = rows.drop(*TRAILING_COLUMNS)
+    layers = [*_block_summaries(series), *_long_summaries(series)]
+    features = {f"ret_{n}d": growth_sql("close", f"_close{n}") for n in RETURN_HORIZONS} | {
+        "vol_20d": finite_sql(f"sqrt(_scatter / {LONG_WINDOW - 1})"),
+        "ma_5": "_short_close",
+        "ma_20": "_long_close",
+        "ma_ratio": growth_sql("_short_close", "_long_close"),
+        "turnover_20d": "_long_turnover",
+        "volume_ratio": ratio_sql("volume", "_long_volume"),
     }
-    returns = {f"ret_{n}d": growth("close", f"_close_{n}") for n in RETURN_HORIZONS}
-    ratios = {"ma_ratio": growth("ma_5", "ma_20"), "volume_ratio": ratio("volume", "_mean_volume")}
-    return (
-        rows.withColumns(earlier_closes | means)
-        .withColumns(returns | {name: finite(name) for name in means})
-        .withColumn("vol_20d", series.rolling("stddev_samp", "ret_1d", LONG_WINDOW))
-        .withColumns(ratios | {"vol_20d": finite("vol_20d")})
-        .drop(*earlier_closes, "_mean_volume")
-    )
+    return extended(rows, *layers, features).selectExpr(*map(quoted, rows.columns), *features)
+
+
+def _block_summaries(series: Series) -> list[dict[str, str]]:
+    """Sums of the last five quotes and returns, and those returns' squared deviations."""
+    closes_back = sorted({*range(SHORT_WINDOW + 1), *RETURN_HORIZONS})
+    earlier = _earlier(series, ["close"], closes_back)
+    earlier |= _earlier(series, ["volume", "turnover"], _ROWS_BACK)
+    returns = {f"_ret{n}": growth_sql(f"_close{n}", f"_close{n + 1}") for n in _ROWS_BACK}
+    sums = {f"_block_{name}": _total(f"_{name}", _ROWS_BACK) for name in _AVERAGED}
+    scatter = _squares(f"_ret{n} - _block_ret / {SHORT_WINDOW}" for n in _ROWS_BACK)
+    return [earlier, returns, sums, {"_block_scatter": scatter}]
+
+
+def _long_summaries(series: Series) -> list[dict[str, str]]:
+    """Means of the last four blocks. Their scatter is that within plus that between them."""
+    earlier = _earlier(series, [f"_block_{name}" for name in (*_AVERAGED, "scatter")], _BLOCKS_BACK)
+    means = {"_short_close": finite_sql(f"_block_close / {SHORT_WINDOW}")} | {
+        f"_long_{name}": finite_sql(f"{_total(f'_block_{name}', _BLOCKS_BACK)} / {LONG_WINDOW}")
+        for name in _AVERAGED
+    }
+    between = _squares(f"_block_ret{n} / {SHORT_WINDOW} - _long_ret" for n in _BLOCKS_BACK)
+    within = _total("_block_scatter", _BLOCKS_BACK)
+    return [earlier, means, {"_scatter": f"{within} + {SHORT_WINDOW} * {between}"}]
+
+
+def _earlier(series: Series, names: Sequence[str], rows_back: Sequence[int]) -> dict[str, str]:
+    """Each column's value ``n`` rows earlier, under the name ``_<column><n>``."""
+    return {f"_{name.lstrip('_')}{n}": series.shifted(name, -n) for name in names for n in rows_back}
+
+
+def _total(prefix: str, rows_back: Sequence[int]) -> str:
+    return "(" + " + ".join(f"{prefix}{n}" for n in rows_back) + ")"
+
+
+def _squares(terms: Iterable[str]) -> str:
+    return "(" + " + ".join(f"({term}) * ({term})" for term in terms) + ")"
 
 
 def series_features(rows: DataFrame, series: Series) -> DataFrame:

@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.columns import DATE, FUTURE_RET, LABEL, MEDIAN_RET
-from panelcast.functions.numbers import growth
+from panelcast.functions.expressions import formulas
+from panelcast.functions.numbers import growth_sql
 from panelcast.operators.quantiles import with_quantiles
 from panelcast.operators.series import Series, over_series
 from panelcast.operators.skew import GroupSizes
@@ -20,10 +21,9 @@ NEXT_DATE = "next_date"
 
 def forward_return(rows: DataFrame, series: Series) -> DataFrame:
     """A series step that adds ``future_ret`` and ``next_date``, the date it becomes known."""
-    ahead = rows.withColumns(
-        {NEXT_DATE: series.shifted(DATE, 1), FUTURE_RET: series.shifted("close", 1)}
-    )
-    return ahead.withColumn(FUTURE_RET, growth(FUTURE_RET, "close"))
+    following = {NEXT_DATE: series.shifted(DATE, 1), FUTURE_RET: series.shifted("close", 1)}
+    ahead = rows.withColumns(formulas(**following))
+    return ahead.withColumn(FUTURE_RET, F.expr(growth_sql(FUTURE_RET, "close")))
 
 
 def with_forward_return(

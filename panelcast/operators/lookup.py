@@ -8,15 +8,15 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.operators.skew import GroupSizes, position
+from panelcast.functions.expressions import as_column
+from panelcast.operators.joins import join_groups
+from panelcast.operators.skew import GroupSizes
 from panelcast.sources.scratch import materialize_and_measure
 
 # Session setting for the largest lookup table that is broadcast whole, and its default.
 BROADCAST_BYTES_SETTING = "spark.panelcast.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
 
-_KEY = "_lookup_key"
-
 
 @dataclass(frozen=True)
 class LookupTable:
@@ -45,18 +45,24 @@ class LookupTable:
         that is too large to broadcast is joined by shuffle, except for the entries of the most
         common keys, which are few enough to broadcast.
         """
-        supplied = [F.col(source).alias(name) for name, source in (values or {}).items()]
-        entries = self.table.select(position(self.keys).alias(_KEY), *supplied)
-        keyed = rows.withColumn(_KEY, position(on))
+        values = values or {}
+        keys = [f"_lookup{index}" for index in range(len(self.keys))]
+        entries = self.table.select(*self.keys, *values.values()).toDF(*keys, *values)
+        keyed = rows.withColumns(dict(zip(keys, map(as_column, on), strict=True)))
         limit = rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES))
         if self.n_bytes <= int(limit):
-            return keyed.join(F.broadcast(entries), _KEY, how).drop(_KEY)
-
-        common = GroupSizes(keyed).large_groups([_KEY])
-        if common is None:
-            return keyed.join(entries, _KEY, how).drop(_KEY)
-        common = F.broadcast(common)
-        common_entries = F.broadcast(entries.join(common, _KEY, "left_semi"))
-        in_place = keyed.join(common, _KEY, "left_semi").join(common_entries, _KEY, how)
-        shuffled = keyed.join(common, _KEY, "left_anti").join(entries, _KEY, how)
-        return in_place.unionByName(shuffled).drop(_KEY)
+            return join_groups(keyed, F.broadcast(entries), keys, how).drop(*keys)
+        return _join_by_shuffle(keyed, entries, keys, how).drop(*keys)
+
+
+def _join_by_shuffle(rows: DataFrame, entries: DataFrame, keys: list[str], how: str) -> DataFrame:
+    common = GroupSizes(rows).large_groups(keys)
+    if common is None:
+        return join_groups(rows, entries, keys, how)
+
+    def restrict(df: DataFrame, side: str) -> DataFrame:
+        return join_groups(df, F.broadcast(common), keys, side)
+
+    common_entries = F.broadcast(restrict(entries, "left_semi"))
+    in_place = join_groups(restrict(rows, "left_semi"), common_entries, keys, how)
+    return in_place.unionByName(join_groups(restrict(rows, "left_anti"), entries, keys, how))

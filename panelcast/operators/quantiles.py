@@ -1,22 +1,21 @@
 """Exact, linearly interpolated quantiles per group.
 
-Spark's ``percentile`` keeps a group's values in one task's memory. Here an ordinary group is
-sorted, which can spill, and a large group is never shuffled at all: its slices are counted, and
-only the slices that hold a wanted rank are sorted. Null values are ignored.
+Spark's ``percentile`` keeps a group's values in one task's memory, so it is used only for groups
+that are known to be of ordinary size. A large group is never shuffled at all: its slices are
+counted, and only those that hold a wanted rank are sorted. Null values are ignored.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelcast.functions.expressions import aggregates, formulas, over, quoted
+from panelcast.functions.expressions import aggregates, double_sql, formulas, over, quoted
+from panelcast.operators.joins import join_groups
 from panelcast.operators.ranking import slice_counts
-from panelcast.operators.skew import GROUP, SLICE, GroupSizes, cut_large_groups, group_key
-
-_ALL_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+from panelcast.operators.skew import SLICE, GroupSizes, cut_large_groups
 
 
 def with_quantiles(
@@ -31,15 +30,14 @@ def with_quantiles(
     _check(quantiles)
     df, cuts = cut_large_groups(df, by, [value], sizes)
     if cuts is None:
-        return _attach_by_sorting(df, by, value, quantiles)
+        return _attach_in_memory(df, by, value, quantiles)
     ordinary, large = _ordinary_and_large(cuts.assign(df))
     of_large = _quantiles_of_slices(large, by, value, quantiles)
-    of_large = of_large.select(group_key(by).alias(GROUP), *quantiles)
     if by:
-        large = large.withColumn(GROUP, group_key(by)).join(F.broadcast(of_large), GROUP, "left")
+        large = join_groups(large, F.broadcast(of_large), by)
     else:
         large = large.withColumns({name: of_large.select(name).scalar() for name in quantiles})
-    return _attach_by_sorting(ordinary, by, value, quantiles).unionByName(large.drop(GROUP, SLICE))
+    return _attach_in_memory(ordinary, by, value, quantiles).unionByName(large.drop(SLICE))
 
 
 def group_quantiles(
@@ -54,9 +52,9 @@ def group_quantiles(
     _check(quantiles)
     df, cuts = cut_large_groups(df.select(*by, value).dropna(subset=value), by, [value], sizes)
     if cuts is None:
-        return _summarize(_ranked(df, by, value), by, value, quantiles)
+        return _quantiles_in_memory(df, by, value, quantiles)
     ordinary, large = _ordinary_and_large(cuts.assign(df))
-    return _summarize(_ranked(ordinary, by, value), by, value, quantiles).unionByName(
+    return _quantiles_in_memory(ordinary, by, value, quantiles).unionByName(
         _quantiles_of_slices(large, by, value, quantiles)
     )
 
@@ -71,34 +69,27 @@ def _ordinary_and_large(sliced: DataFrame) -> tuple[DataFrame, DataFrame]:
     return sliced.filter(~is_cut).drop(SLICE), sliced.filter(is_cut)
 
 
-def _ranked(df: DataFrame, by: Sequence[str], value: str) -> DataFrame:
-    """Add the number of values that sort before the row, and the number in its group."""
-    return df.withColumns(
-        formulas(
-            _n_before=f"row_number() {_sorted_group(by, value)} - 1",
-            _n_group=f"count({quoted(value)}) {_sorted_group(by, value, _ALL_ROWS)}",
-        )
-    )
+def _percentiles(value: str, quantiles: Mapping[str, float]) -> str:
+    return f"percentile({quoted(value)}, array({', '.join(map(double_sql, quantiles.values()))}))"
 
 
-def _sorted_group(by: Sequence[str], value: str, frame: str = "") -> str:
-    return over(by, f"{quoted(value)} NULLS LAST", frame)
+def _unpacked(df: DataFrame, quantiles: Mapping[str, float]) -> DataFrame:
+    each = {name: f"_quantiles[{index}]" for index, name in enumerate(quantiles)}
+    return df.withColumns(formulas(**each)).drop("_quantiles")
 
 
-def _attach_by_sorting(
+def _attach_in_memory(
     df: DataFrame, by: Sequence[str], value: str, quantiles: Mapping[str, float]
 ) -> DataFrame:
-    group = _sorted_group(by, value, _ALL_ROWS)
-    neighbours = {name: f"{pick} {group}" for name, pick in _neighbours(value, quantiles).items()}
-    ranked = _ranked(df, by, value).withColumns(formulas(**neighbours))
-    return ranked.withColumns(_interpolated(quantiles)).drop("_n_before", "_n_group", *neighbours)
+    packed = F.expr(_percentiles(value, quantiles)).over(Window.partitionBy(*by))
+    return _unpacked(df.withColumn("_quantiles", packed), quantiles)
 
 
-def _summarize(
-    ranked: DataFrame, by: Sequence[str], value: str, quantiles: Mapping[str, float]
+def _quantiles_in_memory(
+    df: DataFrame, by: Sequence[str], value: str, quantiles: Mapping[str, float]
 ) -> DataFrame:
-    groups = ranked.groupBy(*by, "_n_group").agg(*aggregates(**_neighbours(value, quantiles)))
-    return groups.withColumns(_interpolated(quantiles)).select(*by, *quantiles)
+    packed = df.groupBy(*by).agg(*aggregates(_quantiles=_percentiles(value, quantiles)))
+    return _unpacked(packed.filter("_quantiles IS NOT NULL"), quantiles)
 
 
 def _quantiles_of_slices(
@@ -110,20 +101,20 @@ def _quantiles_of_slices(
         for place in map(_place, quantiles.values())
     )
     wanted = slice_counts(values, by).filter(holds_a_place)
-    n_before = f"_n_before + sum(_n_copies) {_sorted_group([*by, SLICE], value)} - _n_copies"
+    n_before = f"_n_before + sum(_n_copies) {over([*by, SLICE], quoted(value))} - _n_copies"
     ranked = (
-        values.withColumn(GROUP, group_key(by))
-        .join(F.broadcast(wanted), [GROUP, SLICE])
+        join_groups(values, F.broadcast(wanted), [*by, SLICE], "inner")
         .groupBy(*by, SLICE, "_n_before", "_n_group", value)
         .agg(F.count("*").alias("_n_copies"))
         .withColumn("_n_before", F.expr(n_before))
     )
-    return _summarize(ranked, by, value, quantiles)
+    groups = ranked.groupBy(*by, "_n_group").agg(*aggregates(**_neighbours(value, quantiles)))
+    return groups.withColumns(_interpolated(quantiles)).select(*by, *quantiles)
 
 
 def _place(q: float) -> str:
     """Where a quantile lies among its group's sorted values, counted from 0."""
-    return f"({float(q)}D * (_n_group - 1))"
+    return f"({double_sql(q)} * (_n_group - 1))"
 
 
 def _neighbours(value: str, quantiles: Mapping[str, float]) -> dict[str, str]:

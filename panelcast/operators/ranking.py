@@ -8,8 +8,12 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelcast.functions.expressions import over, quoted
-from panelcast.operators.skew import GROUP, SLICE, GroupSizes, cut_large_groups, group_key
+from panelcast.functions.expressions import ALL_ROWS, aggregates, formulas, over, quoted
+from panelcast.operators.joins import join_groups
+from panelcast.operators.skew import SLICE, GroupSizes, cut_large_groups
+
+# Spark numbers output files with five digits; with more, name order would not be row order.
+_MAX_FILES = 90_000
 
 
 class Accumulator(NamedTuple):
@@ -76,25 +80,21 @@ def _merge_earlier_slices(
     values: Mapping[str, Column],
 ) -> DataFrame:
     """Extend slice-local results to the whole group. The broadcast has one row per slice."""
-    earlier = Window.partitionBy(GROUP).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy(*by).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
     totals = (
         sliced.filter(F.col(SLICE).isNotNull())
-        .groupBy(group_key(by).alias(GROUP), SLICE)
+        .groupBy(*by, SLICE)
         .agg(*[accumulator.aggregate(value).alias(name) for name, value in values.items()])
     )
     carried = F.struct(*[accumulator.aggregate(name).over(earlier).alias(name) for name in values])
-    carries = totals.select(GROUP, SLICE, carried.alias("_earlier"))
+    carries = totals.select(*by, SLICE, carried.alias("_earlier"))
 
     def merged(name: str) -> Column:
         before, own = F.col("_earlier")[name], F.col(name)
         return F.coalesce(accumulator.merge(before, own), own, before)
 
-    return (
-        local.withColumn(GROUP, group_key(by))
-        .join(F.broadcast(carries), [GROUP, SLICE], "left")
-        .withColumns({name: merged(name) for name in values})
-        .drop(GROUP, "_earlier")
-    )
+    joined = join_groups(local, F.broadcast(carries), [*by, SLICE])
+    return joined.withColumns({name: merged(name) for name in values}).drop("_earlier")
 
 
 def sort_with_index(df: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
@@ -104,7 +104,7 @@ def sort_with_index(df: DataFrame, order: Sequence[Column | str], name: str) ->
     is scanned more than once; store it first if it is costly to compute.
     """
     parallelism = df.sparkSession.sparkContext.defaultParallelism
-    cuts = GroupSizes(df, min_slices=parallelism).cuts(df, [], order)
+    cuts = GroupSizes(df, min_slices=parallelism, max_slices=_MAX_FILES).cuts(df, [], order)
     one = {name: F.lit(1)}
     if cuts is None:
         numbered = _running_within(df, [], order, SUM, one).sortWithinPartitions(*order)
@@ -127,15 +127,13 @@ def with_average_rank(
 
     # An odd slice holds one value, possibly millions of times. Its size gives its rank, so its
     # rows skip the window.
-    sliced = cuts.assign(df, isolate_ties=True).withColumn(GROUP, group_key(by))
+    sliced = cuts.assign(df, isolate_ties=True)
     all_tied = F.col(SLICE).bitwiseAND(1).eqNullSafe(1)
     ranked = sliced.filter(~all_tied).withColumn(name, _average_rank([*by, SLICE], value))
-    within_slice = F.coalesce(name, (F.col("_n_slice") + 1) / 2)
-    return (
-        ranked.unionByName(sliced.filter(all_tied), allowMissingColumns=True)
-        .join(F.broadcast(slice_counts(sliced, by)), [GROUP, SLICE], "left")
-        .select(*df.columns, (F.coalesce("_n_before", F.lit(0)) + within_slice).alias(name))
-    )
+    ranked = ranked.unionByName(sliced.filter(all_tied), allowMissingColumns=True)
+    counted = join_groups(ranked, F.broadcast(slice_counts(sliced, by)), [*by, SLICE])
+    rank = f"coalesce(_n_before, 0) + coalesce({quoted(name)}, (_n_slice + 1) / 2)"
+    return counted.select(*df.columns, F.expr(rank).alias(name))
 
 
 def _average_rank(by: Sequence[str], value: str) -> Column:
@@ -145,18 +143,12 @@ def _average_rank(by: Sequence[str], value: str) -> Column:
 
 def slice_counts(sliced: DataFrame, by: Sequence[str]) -> DataFrame:
     """One row per slice, with the number of rows in it, before it and in its whole group."""
-    group = Window.partitionBy(GROUP)
-    return (
-        sliced.filter(F.col(SLICE).isNotNull())
-        .groupBy(group_key(by).alias(GROUP), SLICE)
-        .agg(F.count("*").alias("_n_slice"))
-        .withColumns(
-            {
-                "_n_before": F.sum("_n_slice").over(group.orderBy(SLICE)) - F.col("_n_slice"),
-                "_n_group": F.sum("_n_slice").over(group),
-            }
-        )
+    totals = formulas(
+        _n_before=f"sum(_n_slice) {over(by, SLICE)} - _n_slice",
+        _n_group=f"sum(_n_slice) {over(by, SLICE, ALL_ROWS)}",
     )
+    slices = sliced.filter(F.isnotnull(SLICE)).groupBy(*by, SLICE)
+    return slices.agg(*aggregates(_n_slice="count(*)")).withColumns(totals)
 
 
 def first_rows(

@@ -41,7 +41,7 @@ def revise_series(
         return over_series(changes, step, **reach)
 
     def step_and_mark(rows: DataFrame, series: Series) -> DataFrame:
-        sees_change = series.any_within("_changed", lookback, lookahead)
+        sees_change = F.expr(series.any_within("_changed", lookback, lookahead))
         return step(rows.withColumn("_changed", sees_change), series)
 
     around = _surroundings(stored.select(*changes.columns), changes, tiebreak, lookback + lookahead)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from panelcast.columns import NUMERIC_FEATURES
 from panelcast.functions.expressions import aggregates, double_sql, formulas
-from panelcast.functions.numbers import finite, finite_sql
+from panelcast.functions.numbers import finite, number_sql
 from panelcast.operators.quantiles import group_quantiles
 from panelcast.operators.reshape import as_rows
 from panelcast.operators.skew import GroupSizes
@@ -27,8 +27,10 @@ def scaler_statistics(train: DataFrame, features: Sequence[str] = NUMERIC_FEATUR
     """
     numbers = train.withColumns({name: finite(name) for name in features})
     values = numbers.unpivot([], list(features), "feature", "value")
+    # Unpivoting is cheap, so a large table is scanned again instead of being stored a second time.
+    sizes = GroupSizes(train)
     medians = group_quantiles(
-        values, ["feature"], "value", {"fill_value": 0.5}, sizes=GroupSizes(train)
+        values, ["feature"], "value", {"fill_value": 0.5}, sizes=sizes if sizes.is_small else None
     )
     moments = aggregates(
         n_present="count(value)",
@@ -96,7 +98,7 @@ class NumericScaler:
 
     def impute(self, rows: DataFrame) -> DataFrame:
         """Fill missing values with the medians and count them per row as ``n_filled``."""
-        n_filled = " + ".join(f"int({finite_sql(name)} IS NULL)" for name in self.scales) or "0"
+        n_filled = " + ".join(f"int({number_sql(name)} IS NULL)" for name in self.scales) or "0"
         filled = {name: self._filled(name) for name in self.scales}
         return rows.withColumns(formulas(**filled, n_filled=n_filled))
 
@@ -109,7 +111,7 @@ class NumericScaler:
         return F.expr(f"CAST(array({', '.join(values)}) AS array<double>)")
 
     def _filled(self, name: str) -> str:
-        return f"coalesce({finite_sql(name)}, {double_sql(self.scales[name].fill_value)})"
+        return f"coalesce({number_sql(name)}, {double_sql(self.scales[name].fill_value)})"
 
     def save(self, spark: SparkSession, path: str) -> None:
         filesystem.write_json(spark, path, {name: s._asdict() for name, s in self.scales.items()})

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.columns import DATE, STOCK
@@ -24,20 +24,17 @@ class Series:
     tiebreak: str | None
     keys: tuple[str, ...] = (STOCK,)
 
-    def shifted(self, value: str, n_rows: int) -> Column:
-        """A column's value ``n_rows`` later, or earlier if that is negative."""
+    def shifted(self, value: str, n_rows: int) -> str:
+        """SQL for a column's value ``n_rows`` later, or earlier if that is negative."""
+        if n_rows == 0:
+            return quoted(value)
         function = "lead" if n_rows > 0 else "lag"
-        return F.expr(f"{function}({quoted(value)}, {abs(n_rows)}) {self._over()}")
+        return f"{function}({quoted(value)}, {abs(n_rows)}) {self._over()}"
 
-    def rolling(self, aggregate: str, value: str, n_rows: int) -> Column:
-        """A SQL aggregate of the last ``n_rows`` values; null unless all of them are present."""
-        recent = f"({quoted(value)}) {self._over(f'ROWS {n_rows - 1} PRECEDING')}"
-        return F.expr(f"if(count{recent} = {n_rows}, {aggregate}{recent}, NULL)")
-
-    def any_within(self, flag: str, lookback: int, lookahead: int) -> Column:
-        """Whether a flag is set on the row or on one of those around it."""
+    def any_within(self, flag: str, lookback: int, lookahead: int) -> str:
+        """SQL for whether a flag is set on the row or on one of those around it."""
         nearby = self._over(f"ROWS BETWEEN {lookback} PRECEDING AND {lookahead} FOLLOWING")
-        return F.expr(f"max({quoted(flag)}) {nearby}")
+        return f"max({quoted(flag)}) {nearby}"
 
     def _over(self, frame: str = "") -> str:
         order = f"{DATE} NULLS LAST" + (f", {quoted(self.tiebreak)}" if self.tiebreak else "")
@@ -59,28 +56,25 @@ def over_series(
     """Run ``step(rows, series)`` as if one task held each stock's whole series.
 
     The step may look ``lookback`` rows back and ``lookahead`` rows ahead. A long series is cut
-    into slices, each of which borrows that many rows from its neighbours and drops them again
-    afterwards, so the table is still shuffled only once.
+    into slices that overlap by that many rows, so the table is still shuffled only once.
     """
-    if max(lookback, lookahead) > SAMPLE_PER_SLICE:
-        raise ValueError(f"A series step may reach at most {SAMPLE_PER_SLICE} rows")
+    overlap = lookback + lookahead
+    if overlap > SAMPLE_PER_SLICE:
+        raise ValueError(f"A series step may span at most {SAMPLE_PER_SLICE} rows")
     order = [*nulls_last(DATE), *([as_column(tiebreak)] if tiebreak else [])]
     cuts = (sizes or GroupSizes(panel)).cuts(panel, [STOCK], order, distinct=True)
     if cuts is None:
         return step(panel, Series(tiebreak))
 
     sliced = cuts.assign(panel)
-    rows = sliced.withColumn("_borrowed", F.lit(False))
-    if lookback:
-        rows = rows.unionByName(_lend(sliced, [key.desc() for key in order], lookback, 1))
-    if lookahead:
-        rows = rows.unionByName(_lend(sliced, order, lookahead, -1))
-    computed = step(rows, Series(tiebreak, (STOCK, SLICE)))
-    return computed.filter(~F.col("_borrowed")).drop(SLICE, "_borrowed")
-
-
-def _lend(sliced: DataFrame, order: list[Column], n_rows: int, direction: int) -> DataFrame:
-    """Copy each slice's first rows in ``order`` to the neighbouring slice."""
-    long_series = sliced.filter(F.col(SLICE).isNotNull())
-    edges = first_rows(long_series, [STOCK, SLICE], order, n_rows, "_rank").drop("_rank")
-    return edges.withColumns({SLICE: F.col(SLICE) + direction, "_borrowed": F.lit(True)})
+    newest_first = [key.desc() for key in order]
+    long_series = sliced.filter(F.isnotnull(SLICE))
+    tails = first_rows(long_series, [SLICE, STOCK], newest_first, overlap, "_from_end")
+    copies = tails.withColumn(SLICE, F.col(SLICE) + 1)
+    rows = sliced.unionByName(copies, allowMissingColumns=True)
+
+    # A slice's last rows cannot look ahead, so their copies in the next slice stand in for them.
+    series = Series(tiebreak, (STOCK, SLICE))
+    rows = rows.withColumn("_ahead", F.expr(series.shifted(SLICE, lookahead)))
+    is_whole = f"coalesce(_from_end <= {lookahead}, _ahead <=> {SLICE})"
+    return step(rows, series).filter(is_whole).drop(SLICE, "_from_end", "_ahead")

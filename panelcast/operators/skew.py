@@ -15,13 +15,21 @@ from dataclasses import dataclass
 from functools import cached_property
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.functions.expressions import as_column, quoted, record
+from panelcast.functions.expressions import (
+    ALL_ROWS,
+    aggregates,
+    as_column,
+    formulas,
+    over,
+    quoted,
+    record,
+)
+from panelcast.operators.joins import join_groups
 from panelcast.sources.scratch import materialize
 
-GROUP = "_group"
 SLICE = "_slice"
 
 # Session setting for the rows that one window partition should hold, and its default.
@@ -29,17 +37,12 @@ SLICE_ROWS_SETTING = "spark.panelcast.sliceRows"
 DEFAULT_SLICE_ROWS = 125_000
 
 # Slices grow rather than exceed this count, which bounds every table with a row per slice.
-MAX_SLICES = 90_000
+MAX_SLICES = 1_000_000
 
 # Rows sampled per slice. Every slice between two cuts holds at least this many rows.
 SAMPLE_PER_SLICE = 32
 
 
-def group_key(by: Sequence[str]) -> Column:
-    """A group's identity as one value. Joins on it treat null as an ordinary key."""
-    return F.expr(f"struct({', '.join(map(quoted, by)) or '0 AS all_rows'})")
-
-
 def nulls_last(*names: str) -> list[Column]:
     """Sort keys for an ascending order in which each column's nulls come last."""
     return [key for name in names for key in (F.isnull(quoted(name)), as_column(name))]
@@ -47,6 +50,8 @@ def nulls_last(*names: str) -> list[Column]:
 
 def position(order: Sequence[Column | str]) -> Column:
     """Ascending sort keys as one comparable value."""
+    if len(order) == 1:
+        return as_column(order[0])
     return record({f"key{index}": as_column(key) for index, key in enumerate(order)})
 
 
@@ -67,24 +72,21 @@ class Cuts:
         """
         rows = df.withColumn("_position", position(self.order))
         if self.by:
-            rows = rows.withColumn(GROUP, group_key(self.by))
-            rows = rows.join(F.broadcast(self.lists), GROUP, "left")
+            rows = join_groups(rows, F.broadcast(self.lists), self.by)
         else:
-            rows = rows.withColumn("_cuts", self.lists.select("_cuts").scalar())
+            rows = rows.withColumn("_cuts", self.lists.scalar())
 
         # Binary search for the number of cuts at or before the row, one bit at a time.
-        found = F.col("_found")
-        rows = rows.withColumn("_found", F.when(F.col("_cuts").isNotNull(), 0))
+        rows = rows.withColumn("_found", F.expr("if(_cuts IS NULL, NULL, 0)"))
         for bit in reversed(range(self.most_cuts.bit_length())):
-            reached = F.get("_cuts", found + (2**bit - 1)) <= F.col("_position")
-            rows = rows.withColumn("_found", F.when(reached, found + 2**bit).otherwise(found))
-        if isolate_ties:
-            on_cut = F.get("_cuts", found - 1).eqNullSafe(F.col("_position"))
-            found = 2 * found - on_cut.cast("int")
+            step = f"if(get(_cuts, _found + {2**bit - 1}) <= _position, {2**bit}, 0)"
+            rows = rows.withColumn("_found", F.expr(f"_found + {step}"))
+        on_cut = "int(get(_cuts, _found - 1) <=> _position)"
+        number = f"2 * _found - {on_cut}" if isolate_ties else "_found"
 
         # The one-element explode stops filters on SLICE from being pushed into the search,
-        # where every step would be inlined three times into the next.
-        return rows.select(*map(as_column, df.columns), F.explode(F.array(found)).alias(SLICE))
+        # where every step would be inlined twice into the next.
+        return rows.selectExpr(*map(quoted, df.columns), f"explode(array({number})) AS {SLICE}")
 
 
 class GroupSizes:
@@ -95,10 +97,11 @@ class GroupSizes:
     computing the derived frame just to measure it.
     """
 
-    def __init__(self, df: DataFrame, *, min_slices: int = 1):
-        """``min_slices`` makes slices small enough to spread even a small frame that widely."""
+    def __init__(self, df: DataFrame, *, min_slices: int = 1, max_slices: int = MAX_SLICES):
+        """Slices are sized so that the whole frame would fill about as many as given."""
         self._df = df
         self._min_slices = min_slices
+        self._max_slices = max_slices
         self._large: dict[tuple[str, ...], DataFrame | None] = {}
 
     @cached_property
@@ -109,7 +112,7 @@ class GroupSizes:
     def slice_rows(self) -> int:
         wanted = int(self._df.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
         wanted = min(wanted, math.ceil(self.n_rows / self._min_slices))
-        return max(wanted, SAMPLE_PER_SLICE, math.ceil(self.n_rows / MAX_SLICES))
+        return max(wanted, SAMPLE_PER_SLICE, math.ceil(self.n_rows / self._max_slices))
 
     @property
     def is_small(self) -> bool:
@@ -151,24 +154,20 @@ class GroupSizes:
         """
         if self.is_small:
             return None
-        sample = self._sample(
-            df.select(group_key(by).alias(GROUP), position(order).alias("_position"))
-        )
-        group = Window.partitionBy(GROUP)
+        sample = self._sample(df.select(*by, position(order).alias("_position")))
         numbered = (sample.distinct() if distinct else sample).withColumns(
-            {
-                "_before": F.row_number().over(group.orderBy("_position")) - 1,
-                "_sampled": F.count("*").over(group),
-            }
-        )
-        before = F.col("_before")
-        starts_slice = (before % SAMPLE_PER_SLICE == 0) & before.between(
-            SAMPLE_PER_SLICE, F.col("_sampled") - SAMPLE_PER_SLICE
+            formulas(
+                _before=f"row_number() {over(by, '_position')} - 1",
+                _sampled=f"count(*) {over(by, '_position', ALL_ROWS)}",
+            )
         )
+        stride = SAMPLE_PER_SLICE
+        starts_slice = f"_before % {stride} = 0 AND _before BETWEEN {stride} AND _sampled - {stride}"
         lists = (
             numbered.filter(starts_slice)
-            .groupBy(GROUP)
-            .agg(F.sort_array(F.collect_set("_position")).alias("_cuts"))
+            .groupBy(*by, "_sampled")
+            .agg(*aggregates(_cuts="sort_array(collect_set(_position))"))
+            .drop("_sampled")
         )
         found = lists.toArrow()
         if not found.num_rows:

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 from functools import cached_property, partial
+from threading import Lock
 
 from pyspark.sql import DataFrame
 
@@ -72,13 +73,14 @@ class Study:
     """Stored features of one panel under one time split.
 
     Models learn from the complete training rows only. All families share one fitted
-    preprocessing, which is computed when it is first needed.
+    preprocessing, which is computed once, by whichever fit first needs it.
     """
 
     features: DataFrame
     row_id: str
     split: TimeSplit = DEFAULT_SPLIT
     numeric: Sequence[str] = NUMERIC_FEATURES
+    _fitting: Lock = field(default_factory=Lock, init=False, repr=False, compare=False)
 
     @classmethod
     def of_panel(cls, panel: DataFrame, row_id: str, split: TimeSplit = DEFAULT_SPLIT) -> Study:
@@ -105,11 +107,13 @@ class Study:
 
     @property
     def preprocessor(self) -> Preprocessor:
-        return self._fitted[0]
+        with self._fitting:
+            return self._fitted[0]
 
     @property
     def training(self) -> TrainingSet:
-        return self._fitted[1]
+        with self._fitting:
+            return self._fitted[1]
 
     def inputs(self, *splits: str) -> DataFrame:
         """``rows`` with their model inputs, ready for any model's ``predict``."""

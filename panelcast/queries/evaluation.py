@@ -20,13 +20,13 @@ from panelcast.sources.scratch import materialize, new_path
 STORED_MODELS = {"tree": TREE_PROB, "forest": "forest_prob", "linear": "linear_prob"}
 
 
-def _outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+def _outcomes(spark: SparkSession, data_dir: str, *splits: str) -> DataFrame:
     """The dated panel rows whose forward return is known, with label and split."""
-    return DEFAULT_SPLIT.assign(labeled_panel(spark, data_dir)).dropna(subset=FUTURE_RET)
+    return DEFAULT_SPLIT.assign(labeled_panel(spark, data_dir, *splits)).dropna(subset=FUTURE_RET)
 
 
-def _scored_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _outcomes(spark, data_dir).join(table(spark, data_dir, "model_scores"), ROW_ID)
+def _scored_outcomes(spark: SparkSession, data_dir: str, *splits: str) -> DataFrame:
+    return _outcomes(spark, data_dir, *splits).join(table(spark, data_dir, "model_scores"), ROW_ID)
 
 
 def _both_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,13 +53,13 @@ def blend_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def blend_weight_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The validation AUC of eleven blend weights, with the best one marked."""
-    valid = _outcomes(spark, data_dir).filter(DEFAULT_SPLIT.holds("valid"))
+    valid = _outcomes(spark, data_dir, "valid")
     return blending.blend_weight_search(valid.join(_both_scores(spark, data_dir), ROW_ID))
 
 
 def tuned_blend_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the weight tuned on validation beats the default, and each model, in the test."""
-    later = _outcomes(spark, data_dir).filter(DEFAULT_SPLIT.holds("valid", "test"))
+    later = _outcomes(spark, data_dir, "valid", "test")
     aligned = later.join(_both_scores(spark, data_dir), ROW_ID)
     periods = DEFAULT_SPLIT.cut(materialize(aligned.select(DATE, LABEL, TREE_PROB, NET_PROB)))
     tuned = blending.best_blend_weight(periods["valid"])
@@ -82,13 +82,13 @@ def classification_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored tree model's precision, recall and F1 per class in the test period."""
-    test = _scored_outcomes(spark, data_dir).filter(DEFAULT_SPLIT.holds("test"))
+    test = _scored_outcomes(spark, data_dir, "test")
     return classification.classification_report(test, threshold_label(TREE_PROB))
 
 
 def segment_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored tree model's test quality for each industry, market and size group."""
-    test = _scored_outcomes(spark, data_dir).filter(DEFAULT_SPLIT.holds("test"))
+    test = _scored_outcomes(spark, data_dir, "test")
     segments = test.select(category_rows(), TREE_PROB, LABEL)
     return classification.classification_metrics(segments, TREE_PROB, by=LEVEL_KEYS)
 
@@ -111,8 +111,7 @@ def log_loss(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """All stored models and the default blend, judged as classifiers and as stock pickers."""
     scored = (
-        labeled_panel(spark, data_dir)
-        .filter(DEFAULT_SPLIT.holds("test"))
+        labeled_panel(spark, data_dir, "test")
         .join(table(spark, data_dir, "model_scores"), ROW_ID, "left")
         .join(mean_member_logit(spark, data_dir), ROW_ID, "left")
     )

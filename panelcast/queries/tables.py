@@ -5,9 +5,12 @@ from __future__ import annotations
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from panelcast.columns import DATE
 from panelcast.operators.labels import label_beats_median, with_forward_return
 from panelcast.operators.skew import GroupSizes
+from panelcast.operators.splits import DEFAULT_SPLIT, SPLIT_NAMES
 from panelcast.plans.prepare import load_panel
 from panelcast.sources.files import read_table
 
@@ -50,6 +53,12 @@ def scored_returns(spark: SparkSession, data_dir: str) -> ScoredPanel:
     return ScoredPanel(returns.join(table(spark, data_dir, "model_scores"), ROW_ID), sizes)
 
 
-def labeled_panel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily panel with forward returns and beats-the-median labels."""
-    return label_beats_median(panel(spark, data_dir), ROW_ID)
+def labeled_panel(spark: SparkSession, data_dir: str, *splits: str) -> DataFrame:
+    """The daily panel, or the named splits of it, with forward returns and median labels."""
+    rows = panel(spark, data_dir)
+    if not splits:
+        return label_beats_median(rows, ROW_ID)
+    # Labels only look ahead, so earlier splits need not be read. Undated rows end each series.
+    onward = SPLIT_NAMES[min(map(SPLIT_NAMES.index, splits)) :]
+    rows = rows.filter(DEFAULT_SPLIT.holds(*onward) | F.isnull(DATE))
+    return label_beats_median(rows, ROW_ID).filter(DEFAULT_SPLIT.holds(*splits))
