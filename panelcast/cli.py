@@ -23,6 +23,7 @@ from panelcast.plans.research import run_research
 from panelcast.plans.scoring import pick_stocks, score_requests
 from panelcast.plans.study import ModelSettings
 from panelcast.plans.training import train_ensemble
+from panelcast.session import start_session
 from panelcast.sources.files import read_table
 from panelcast.streaming.batches import read_arrivals
 from panelcast.streaming.panel import PanelLabelStream, TrailingFeatureStream
@@ -196,4 +197,4 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("panelcast").setLevel(logging.INFO)
-    args.job(SparkSession.builder.appName("panelcast").getOrCreate(), args)
+    args.job(start_session(), args)
