@@ -7,6 +7,9 @@ SCORE = "pred_prob"
 FUTURE_RET = "future_ret"
 MEDIAN_RET = "median_future_ret"
 
+# In a table that is kept current, the number of the delivery that wrote a row.
+DELIVERY = "delivery"
+
 # Model inputs, in the order in which models see them. The stock code is left out on purpose:
 # it lets a model memorise single stocks.
 NUMERIC_FEATURES = (

@@ -5,11 +5,13 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.columns import CATEGORY_FEATURES, LABEL, NUMERIC_FEATURES
+from panelcast.concurrency import run_together
 from panelcast.operators.categories import CategoryEncoder
 from panelcast.operators.scaling import NumericScaler
 from panelcast.sources.scratch import checkpoint_folder
@@ -22,7 +24,7 @@ MAX_MODEL_LEVELS = 1000
 
 # Training shards are spread over all cores once they hold this many rows each, and are
 # multiplied further rather than grow past the second figure.
-_MIN_SHARD_ROWS = 16_000
+_MIN_SHARD_ROWS = 5_000
 _MAX_SHARD_ROWS = 1_000_000
 
 
@@ -42,8 +44,12 @@ class Preprocessor:
         *,
         max_levels: int | None = None,
     ) -> Preprocessor:
-        scaler = NumericScaler.fit(train, numeric)
-        return cls(scaler, CategoryEncoder.fit(train, categories, max_levels=max_levels))
+        """Learn from ``train``, which is scanned several times; store it if it is costly."""
+        fits = [
+            partial(NumericScaler.fit, train, numeric),
+            partial(CategoryEncoder.fit, train, categories, max_levels=max_levels),
+        ]
+        return cls(*run_together(train.sparkSession, fits))
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """Add ``x_num``, the filled and standardised numbers, and ``x_cat``, the codes."""
@@ -75,17 +81,19 @@ def with_plain_inputs(rows: DataFrame, numeric: Sequence[object]) -> DataFrame:
     return rows.withColumns({X_NUM: F.array(*numeric), X_CAT: F.array().cast("array<bigint>")})
 
 
-def shard(rows: DataFrame, key: str) -> DataFrame:
+def shard(rows: DataFrame, key: str, *, n_fits: int = 1) -> DataFrame:
     """Checkpoint training rows in even shards of bounded size, ordered by a unique key.
 
     Learners draw their random numbers per shard and row position. With this layout a fit
     depends on the rows and the seed alone, and a task that is rerun draws the same again.
+    ``n_fits`` is the number of fits that will share the cluster's cores.
     """
     spark = rows.sparkSession
     n_rows = rows.count()
     if n_rows == 0:
         raise ValueError("There are no training rows")
-    spread = min(math.ceil(n_rows / _MIN_SHARD_ROWS), spark.sparkContext.defaultParallelism)
+    n_cores = spark.sparkContext.defaultParallelism // n_fits
+    spread = min(math.ceil(n_rows / _MIN_SHARD_ROWS), n_cores)
     n_shards = max(2, spread, math.ceil(n_rows / _MAX_SHARD_ROWS))
     checkpoint_folder(spark)
     return rows.repartition(n_shards, key).sortWithinPartitions(key).checkpoint()

@@ -63,12 +63,14 @@ class LogisticSettings:
         # The metadata states each column's size, so that no job has to find it.
         width = {"ml_attr": {"num_attrs": training.n_numeric}}
         codes = [
-            F.col(X_CAT)[index].alias(name, metadata={"ml_attr": {"type": "nominal", "num_vals": n}})
-            for index, (name, n) in enumerate(sizes.items())
+            F.col(X_CAT)[i].alias(name, metadata={"ml_attr": {"type": "nominal", "num_vals": n}})
+            for i, (name, n) in enumerate(sizes.items())
         ]
-        numbers = array_to_vector(X_NUM).alias("numbers", metadata=width)
+        rows = training.rows.select(
+            array_to_vector(X_NUM).alias("numbers", metadata=width), *codes, LABEL
+        )
         stages = [encoder, assembler, regression] if sizes else [assembler, regression]
-        fitted = Pipeline(stages=stages).fit(training.rows.select(numbers, *codes, LABEL)).stages[-1]
+        fitted = Pipeline(stages=stages).fit(rows).stages[-1]
 
         coefficients = iter(fitted.coefficients.toArray().tolist())
         slopes = list(islice(coefficients, training.n_numeric))

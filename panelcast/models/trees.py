@@ -88,7 +88,7 @@ class BoostedTrees(TreeModel):
         return staged.select(*kept, "n_rounds", sigmoid("_logit").alias(SCORE))
 
     def _leaf_margins(self) -> list[list[float]]:
-        """What each leaf of each tree adds to the margin. MLlib numbers leaves as it prints them."""
+        """What each tree's leaves add to the margin. MLlib numbers them as it prints them."""
         return [
             [weight * float(value) for value in re.findall(r"Predict: (\S+)", tree.toDebugString)]
             for tree, weight in zip(self.model.trees, self.model.treeWeights)
@@ -154,6 +154,7 @@ class ForestSettings:
             # MLlib limits each child of a split, not the node that is split.
             minInstancesPerNode=math.ceil(self.min_split_rows / 2),
             impurity=self.criterion,
+            cacheNodeIds=True,
             seed=self.seed,
         )
         return Forest(_fit(estimator, training, self.balanced))

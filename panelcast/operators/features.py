@@ -85,7 +85,9 @@ def _long_summaries(series: Series) -> list[dict[str, str]]:
 
 def _earlier(series: Series, names: Sequence[str], rows_back: Sequence[int]) -> dict[str, str]:
     """Each column's value ``n`` rows earlier, under the name ``_<column><n>``."""
-    return {f"_{name.lstrip('_')}{n}": series.shifted(name, -n) for name in names for n in rows_back}
+    return {
+        f"_{name.lstrip('_')}{n}": series.shifted(name, -n) for name in names for n in rows_back
+    }
 
 
 def _total(prefix: str, rows_back: Sequence[int]) -> str:
@@ -118,7 +120,8 @@ def build_features(
     """Append the three label columns and the nine trailing columns to a normalised panel.
 
     Every row is kept. ``row_id`` orders rows with the same stock and date; it may be None if
-    that pair is unique. The table is shuffled twice: by stock, then by date for the median.
+    that pair is unique. The table is shuffled twice: by stock, then by date for the median. Once
+    dates outgrow a task, the medians are looked up instead and the features move only once.
     """
     sizes = sizes or GroupSizes(panel)
     per_stock = over_series(
@@ -126,7 +129,7 @@ def build_features(
     )
     added = [*DERIVED_COLUMNS, *([NEXT_DATE] if keep_next_date else [])]
     kept = [as_column(name) for name in panel.columns if name not in added]
-    return with_median_label(per_stock, sizes=sizes).select(*kept, *added)
+    return with_median_label(per_stock, sizes=sizes, is_wide=True).select(*kept, *added)
 
 
 def all_present(names: Sequence[str]) -> Column:

@@ -33,13 +33,16 @@ def with_forward_return(
     return over_series(panel, forward_return, tiebreak=row_id, lookahead=1, sizes=sizes)
 
 
-def with_median_label(returns: DataFrame, *, sizes: GroupSizes | None = None) -> DataFrame:
+def with_median_label(
+    returns: DataFrame, *, sizes: GroupSizes | None = None, is_wide: bool = False
+) -> DataFrame:
     """Add each timestamp's exact ``median_future_ret`` and ``y``, 1 for rows that beat it.
 
-    ``y`` is never null: a tie, a missing return and a missing date all give 0.
+    ``y`` is never null: a tie, a missing return and a missing date all give 0. The options are
+    those of ``with_quantiles``.
     """
     return (
-        with_quantiles(returns, [DATE], FUTURE_RET, {MEDIAN_RET: 0.5}, sizes=sizes)
+        with_quantiles(returns, [DATE], FUTURE_RET, {MEDIAN_RET: 0.5}, sizes=sizes, is_wide=is_wide)
         .withColumn(MEDIAN_RET, F.expr(f"if({DATE} IS NULL, NULL, {MEDIAN_RET})"))
         .withColumn(LABEL, _return_exceeds(MEDIAN_RET))
     )

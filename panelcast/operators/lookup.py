@@ -38,25 +38,31 @@ class LookupTable:
         on: Sequence[Column | str],
         values: Mapping[str, str] | None = None,
         how: str = "left",
+        *,
+        keys_as_in: DataFrame | None = None,
     ) -> DataFrame:
         """Match the expressions ``on`` with the table's keys; null matches null.
 
         ``values`` maps each new column's name to the table column that supplies it. A table
         that is too large to broadcast is joined by shuffle, except for the entries of the most
-        common keys, which are few enough to broadcast.
+        common keys, which are few enough to broadcast. They are found by sampling ``rows``, or
+        ``keys_as_in`` if that is given: a frame with the same keys that is cheaper to scan.
         """
         values = values or {}
-        keys = [f"_lookup{index}" for index in range(len(self.keys))]
+        keys = {f"_lookup{index}": as_column(key) for index, key in enumerate(on)}
         entries = self.table.select(*self.keys, *values.values()).toDF(*keys, *values)
-        keyed = rows.withColumns(dict(zip(keys, map(as_column, on), strict=True)))
+        keyed = rows.withColumns(keys)
         limit = rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES))
         if self.n_bytes <= int(limit):
-            return join_groups(keyed, F.broadcast(entries), keys, how).drop(*keys)
-        return _join_by_shuffle(keyed, entries, keys, how).drop(*keys)
+            return join_groups(keyed, F.broadcast(entries), list(keys), how).drop(*keys)
+        measured = keyed if keys_as_in is None else keys_as_in.withColumns(keys)
+        common = GroupSizes(measured).large_groups(list(keys))
+        return _join_by_shuffle(keyed, entries, common, list(keys), how).drop(*keys)
 
 
-def _join_by_shuffle(rows: DataFrame, entries: DataFrame, keys: list[str], how: str) -> DataFrame:
-    common = GroupSizes(rows).large_groups(keys)
+def _join_by_shuffle(
+    rows: DataFrame, entries: DataFrame, common: DataFrame | None, keys: list[str], how: str
+) -> DataFrame:
     if common is None:
         return join_groups(rows, entries, keys, how)
 

@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 
 from panelcast.functions.expressions import aggregates, double_sql, formulas, over, quoted
 from panelcast.operators.joins import join_groups
+from panelcast.operators.lookup import LookupTable
 from panelcast.operators.ranking import slice_counts
 from panelcast.operators.skew import SLICE, GroupSizes, cut_large_groups
+from panelcast.sources.scratch import materialize
 
 
 def with_quantiles(
@@ -25,19 +27,27 @@ def with_quantiles(
     quantiles: Mapping[str, float],
     *,
     sizes: GroupSizes | None = None,
+    is_wide: bool = False,
 ) -> DataFrame:
-    """Add to every row the named quantiles of ``value`` in its group."""
+    """Add to every row the named quantiles of ``value`` in its group. ``by`` is not empty.
+
+    Large groups need the values before the rows can be finished. A frame that comes with the
+    ``sizes`` of its input is stored for that, unless it ``is_wide``: then only its keys and values
+    are computed ahead and stored, and the other columns never wait on disk.
+    """
     _check(quantiles)
-    df, cuts = cut_large_groups(df, by, [value], sizes)
-    if cuts is None:
-        return _attach_in_memory(df, by, value, quantiles)
-    ordinary, large = _ordinary_and_large(cuts.assign(df))
-    of_large = _quantiles_of_slices(large, by, value, quantiles)
-    if by:
-        large = join_groups(large, F.broadcast(of_large), by)
+    if not (sizes or GroupSizes(df)).has_large(by):
+        packed = F.expr(_percentiles(value, quantiles)).over(Window.partitionBy(*by))
+        return _unpacked(df.withColumn("_quantiles", packed), quantiles)
+
+    if is_wide:
+        values = materialize(df.select(*by, value))
     else:
-        large = large.withColumns({name: of_large.select(name).scalar() for name in quantiles})
-    return _attach_in_memory(ordinary, by, value, quantiles).unionByName(large.drop(SLICE))
+        df = values = df if sizes is None else materialize(df)
+    # A lone row is its own quantile. Without those, the table stays small for intraday feeds too.
+    table = LookupTable.store(group_quantiles(values, by, value, quantiles, min_rows=2), by)
+    rows = table.attach(df, by, {name: name for name in quantiles}, keys_as_in=values)
+    return rows.withColumns({name: F.coalesce(name, value) for name in quantiles})
 
 
 def group_quantiles(
@@ -47,16 +57,18 @@ def group_quantiles(
     quantiles: Mapping[str, float],
     *,
     sizes: GroupSizes | None = None,
+    min_rows: int = 1,
 ) -> DataFrame:
-    """One row for each group that has a value, with the named quantiles."""
+    """One row with the named quantiles for each group that has a value and ``min_rows`` rows."""
     _check(quantiles)
-    df, cuts = cut_large_groups(df.select(*by, value).dropna(subset=value), by, [value], sizes)
+    df, cuts = cut_large_groups(df.select(*by, value), by, [value], sizes)
+    figures = aggregates(_quantiles=_percentiles(value, quantiles), _n_rows="count(*)")
+    packed = (df if cuts is None else cuts.uncut(df)).groupBy(*by).agg(*figures)
+    packed = packed.filter(f"_quantiles IS NOT NULL AND _n_rows >= {min_rows}").drop("_n_rows")
+    ordinary = _unpacked(packed, quantiles)
     if cuts is None:
-        return _quantiles_in_memory(df, by, value, quantiles)
-    ordinary, large = _ordinary_and_large(cuts.assign(df))
-    return _quantiles_in_memory(ordinary, by, value, quantiles).unionByName(
-        _quantiles_of_slices(large, by, value, quantiles)
-    )
+        return ordinary
+    return ordinary.unionByName(_quantiles_of_slices(cuts.assign(df), by, value, quantiles))
 
 
 def _check(quantiles: Mapping[str, float]) -> None:
@@ -64,11 +76,6 @@ def _check(quantiles: Mapping[str, float]) -> None:
         raise ValueError(f"Quantiles must lie in [0, 1]: {sorted(quantiles.values())}")
 
 
-def _ordinary_and_large(sliced: DataFrame) -> tuple[DataFrame, DataFrame]:
-    is_cut = F.col(SLICE).isNotNull()
-    return sliced.filter(~is_cut).drop(SLICE), sliced.filter(is_cut)
-
-
 def _percentiles(value: str, quantiles: Mapping[str, float]) -> str:
     return f"percentile({quoted(value)}, array({', '.join(map(double_sql, quantiles.values()))}))"
 
@@ -78,20 +85,6 @@ def _unpacked(df: DataFrame, quantiles: Mapping[str, float]) -> DataFrame:
     return df.withColumns(formulas(**each)).drop("_quantiles")
 
 
-def _attach_in_memory(
-    df: DataFrame, by: Sequence[str], value: str, quantiles: Mapping[str, float]
-) -> DataFrame:
-    packed = F.expr(_percentiles(value, quantiles)).over(Window.partitionBy(*by))
-    return _unpacked(df.withColumn("_quantiles", packed), quantiles)
-
-
-def _quantiles_in_memory(
-    df: DataFrame, by: Sequence[str], value: str, quantiles: Mapping[str, float]
-) -> DataFrame:
-    packed = df.groupBy(*by).agg(*aggregates(_quantiles=_percentiles(value, quantiles)))
-    return _unpacked(packed.filter("_quantiles IS NOT NULL"), quantiles)
-
-
 def _quantiles_of_slices(
     sliced: DataFrame, by: Sequence[str], value: str, quantiles: Mapping[str, float]
 ) -> DataFrame:

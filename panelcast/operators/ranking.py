@@ -15,6 +15,8 @@ from panelcast.operators.skew import SLICE, GroupSizes, cut_large_groups
 # Spark numbers output files with five digits; with more, name order would not be row order.
 _MAX_FILES = 90_000
 
+_GROUP_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
+
 
 class Accumulator(NamedTuple):
     """An aggregate, with the rule that merges earlier slices' result into a slice's own."""
@@ -151,16 +153,19 @@ def slice_counts(sliced: DataFrame, by: Sequence[str]) -> DataFrame:
     return slices.agg(*aggregates(_n_slice="count(*)")).withColumns(totals)
 
 
+def can_limit_early(df: DataFrame, n_rows: int) -> bool:
+    """Whether Spark applies this limit per group in every map task, before the shuffle."""
+    return n_rows <= int(df.sparkSession.conf.get(_GROUP_LIMIT_SETTING))
+
+
 def first_rows(
     df: DataFrame, by: Sequence[str], order: Sequence[Column | str], n_rows: int, rank: str
 ) -> DataFrame:
     """Each group's first ``n_rows`` rows, numbered from 1 in the column ``rank``.
 
-    Spark applies the limit in every map task, so a large group shuffles only a few rows. It
-    does so up to a configurable limit; beyond it a whole group would reach one task.
+    A large group shuffles only a few rows. A limit for which that would not hold is refused.
     """
-    setting = "spark.sql.optimizer.windowGroupLimitThreshold"
-    if not 1 <= n_rows <= int(df.sparkSession.conf.get(setting)):
-        raise ValueError(f"The number of rows per group must lie between 1 and {setting}")
+    if n_rows < 1 or not can_limit_early(df, n_rows):
+        raise ValueError(f"Rows per group must lie between 1 and {_GROUP_LIMIT_SETTING}")
     numbered = df.withColumn(rank, F.row_number().over(Window.partitionBy(*by).orderBy(*order)))
     return numbered.filter(F.col(rank) <= n_rows)

@@ -3,14 +3,19 @@
 All rows here have a stock code and a date. ``tiebreak`` names the id that tells rows with the
 same pair apart, or is None if the pair is the key. A changed row replaces the stored row with
 its key, if there is one.
+
+``stored`` may hold several versions of a row, of which the highest ``delivery`` counts. Versions
+are resolved only among the rows that a change needs, which spares a shuffle of the whole table.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelcast.columns import DATE, LABEL, MEDIAN_RET, STOCK
+from panelcast.columns import DATE, DELIVERY, LABEL, MEDIAN_RET, STOCK
 from panelcast.operators.labels import with_median_label
 from panelcast.operators.lookup import LookupTable
 from panelcast.operators.ranking import first_rows
@@ -19,6 +24,11 @@ from panelcast.operators.skew import GroupSizes, position
 from panelcast.sources.scratch import materialize
 
 
+def newest_versions(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each key's row from the last delivery. A row that has no delivery yet is newer than any."""
+    return first_rows(rows, keys, [F.desc_nulls_first(DELIVERY)], 1, "_age").drop("_age")
+
+
 def _order(tiebreak: str | None) -> list[str]:
     return [DATE, tiebreak] if tiebreak else [DATE]
 
@@ -44,33 +54,38 @@ def revise_series(
         sees_change = F.expr(series.any_within("_changed", lookback, lookahead))
         return step(rows.withColumn("_changed", sees_change), series)
 
-    around = _surroundings(stored.select(*changes.columns), changes, tiebreak, lookback + lookahead)
-    rows = changes.withColumn("_changed", F.lit(True)).unionByName(
-        around.withColumn("_changed", F.lit(False))
-    )
+    rows = _with_surroundings(changes, stored, _order(tiebreak), lookback + lookahead)
     computed = over_series(materialize(rows), step_and_mark, **reach)
     return computed.filter("_changed").drop("_changed")
 
 
-def _surroundings(
-    stored: DataFrame, changes: DataFrame, tiebreak: str | None, margin: int
+def _with_surroundings(
+    changes: DataFrame, stored: DataFrame, order: Sequence[str], margin: int
 ) -> DataFrame:
-    """Each changed stock's stored rows from its first change to its last, plus a margin.
+    """Each changed stock's rows from its first change to its last, plus a margin on both sides.
 
-    The rest of the history is scanned but, thanks to the rank limits, not shuffled.
+    The history is scanned once, and the rank limit drops most of it before the shuffle.
     """
-    order = _order(tiebreak)
     here = position(order)
     spans = changes.groupBy(STOCK).agg(F.min(here).alias("first"), F.max(here).alias("last"))
-    rows = LookupTable.store(spans, [STOCK]).attach(
-        stored, [STOCK], {"_first": "first", "_last": "last"}, "inner"
+    history = LookupTable.store(spans, [STOCK]).attach(
+        stored.select(*changes.columns, DELIVERY),
+        [STOCK],
+        {"_first": "first", "_last": "last"},
+        "inner",
     )
-    is_before, is_after = here < F.col("_first"), here > F.col("_last")
-    before = first_rows(rows.filter(is_before), [STOCK], list(map(F.desc, order)), margin, "_gap")
-    after = first_rows(rows.filter(is_after), [STOCK], order, margin, "_gap")
-    between = rows.filter(~is_before & ~is_after).join(changes, [STOCK, *order], "left_anti")
-    margins = before.unionByName(after).drop("_gap")
-    return margins.unionByName(between).select(*stored.columns)
+    side = F.when(here < F.col("_first"), "before").when(here > F.col("_last"), "after")
+    rows = history.withColumn("_side", side).drop("_first", "_last")
+    rows = rows.unionByName(changes, allowMissingColumns=True)
+
+    # Each side of a span is one group to rank. Inside a span, every key is a group of its own.
+    rows = rows.withColumn("_inside", F.when(F.isnull("_side"), here))
+    group = [STOCK, "_side", "_inside"]
+    backwards = [F.when(F.col("_side") == "before", F.col(name)).desc() for name in order]
+    distance = F.dense_rank().over(Window.partitionBy(*group).orderBy(*backwards, *order))
+    near = rows.withColumn("_distance", distance).filter(F.col("_distance") <= margin)
+    current = newest_versions(near, [*group, *order])
+    return current.select(*changes.columns, F.isnull(DELIVERY).alias("_changed"))
 
 
 def revise_labels(stored: DataFrame | None, revised: DataFrame, tiebreak: str | None) -> DataFrame:
@@ -82,12 +97,9 @@ def revise_labels(stored: DataFrame | None, revised: DataFrame, tiebreak: str |
     if stored is None:
         return with_median_label(revised)
     dates = LookupTable.store(revised.select(DATE).distinct(), [DATE])
-    peers = (
-        dates.attach(stored, [DATE], how="left_semi")
-        .join(revised, [STOCK, *_order(tiebreak)], "left_anti")
-        .withColumn("_was", F.struct(MEDIAN_RET))
-        .drop(MEDIAN_RET, LABEL)
-    )
-    rows = revised.unionByName(peers, allowMissingColumns=True)
-    labeled = with_median_label(rows, sizes=GroupSizes(rows))
-    return labeled.filter(~F.col("_was").eqNullSafe(F.struct(MEDIAN_RET))).drop("_was")
+    peers = dates.attach(stored, [DATE], how="left_semi").withColumnRenamed(MEDIAN_RET, "_was")
+    versions = revised.unionByName(peers.drop(LABEL), allowMissingColumns=True)
+    rows = newest_versions(versions, [STOCK, *_order(tiebreak)])
+    labeled = with_median_label(rows, sizes=GroupSizes(versions))
+    has_moved = ~F.col(MEDIAN_RET).eqNullSafe(F.col("_was"))
+    return labeled.filter(F.isnull(DELIVERY) | has_moved).drop(DELIVERY, "_was")

@@ -88,6 +88,12 @@ class Cuts:
         # where every step would be inlined twice into the next.
         return rows.selectExpr(*map(quoted, df.columns), f"explode(array({number})) AS {SLICE}")
 
+    def uncut(self, df: DataFrame) -> DataFrame:
+        """The rows of the groups that are not cut."""
+        if not self.by:
+            return df.limit(0)
+        return join_groups(df, F.broadcast(self.lists.select(*self.by)), self.by, "left_anti")
+
 
 class GroupSizes:
     """Answers which groups of a frame are large. Runs jobs only when asked, and only once.
@@ -162,9 +168,9 @@ class GroupSizes:
             )
         )
         stride = SAMPLE_PER_SLICE
-        starts_slice = f"_before % {stride} = 0 AND _before BETWEEN {stride} AND _sampled - {stride}"
+        is_cut = f"_before % {stride} = 0 AND _before BETWEEN {stride} AND _sampled - {stride}"
         lists = (
-            numbered.filter(starts_slice)
+            numbered.filter(is_cut)
             .groupBy(*by, "_sampled")
             .agg(*aggregates(_cuts="sort_array(collect_set(_position))"))
             .drop("_sampled")

@@ -47,7 +47,8 @@ def with_ordered_target_statistics(
         .agg(F.count(LABEL).alias("n_new"), F.count_if(F.col(LABEL) == 1).alias("n_new_positive"))
     )
     totals = {"n_known": F.col("n_new"), "n_known_positive": F.col("n_new_positive")}
-    timeline = with_running(timeline, LEVEL_KEYS, ["moment"], SUM, totals, sizes=GroupSizes(labeled))
+    sizes = GroupSizes(labeled)
+    timeline = with_running(timeline, LEVEL_KEYS, ["moment"], SUM, totals, sizes=sizes)
     stat = _smoothed_mean(
         F.col("n_known_positive") - F.col("n_new_positive"), F.col("n_known") - F.col("n_new")
     )

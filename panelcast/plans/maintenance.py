@@ -6,24 +6,34 @@ outranks a lower one, so neither the order of deliveries nor their repetition ma
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.columns import CATEGORY_FEATURES, DATE, DERIVED_COLUMNS, QUOTE_COLUMNS, STOCK
 from panelcast.operators.features import LOOKBACK, series_features
 from panelcast.operators.labels import NEXT_DATE
+from panelcast.operators.lookup import LookupTable
 from panelcast.operators.normalize import normalize_panel
 from panelcast.operators.ranking import first_rows
 from panelcast.operators.revision import revise_labels, revise_series
 from panelcast.sources.revisions import UpsertTable
-from panelcast.sources.scratch import materialize
+from panelcast.sources.scratch import materialize, short_lived_tables
 
 _KEYS = [STOCK, DATE]
 _ORIGIN = ["source", "source_id"]
 
 
-def _authority() -> Column:
-    return F.struct((F.col("source") == "update").alias("is_update"), "source_id")
+def _winners(delivered: DataFrame, stored: DataFrame | None) -> DataFrame:
+    """The delivered rows that outrank every other row of their key, stored ones included."""
+    rivals = delivered.withColumn("_is_new", F.lit(True))
+    if stored is not None:
+        keys = LookupTable.store(delivered.select(*_KEYS).distinct(), _KEYS)
+        holders = keys.attach(stored.select(*_KEYS, *_ORIGIN), _KEYS, how="left_semi")
+        holders = holders.withColumn("_is_new", F.lit(False))
+        rivals = rivals.unionByName(holders, allowMissingColumns=True)
+    strongest_first = [F.col("source") != "update", F.desc("source_id"), "_is_new"]
+    winners = first_rows(rivals, _KEYS, strongest_first, 1, "_rank")
+    return winners.filter("_is_new").select(*delivered.columns)
 
 
 class PanelStore:
@@ -54,20 +64,16 @@ class PanelStore:
         return self._quarantine.read()
 
     def _deliver(self, raw: DataFrame, source: str, source_id: str) -> None:
-        origin = [F.lit(source).alias("source"), F.col(source_id).alias("source_id")]
+        origin = [F.lit(source).alias("source"), F.col(source_id).cast("long").alias("source_id")]
         rows = normalize_panel(raw).select(*_KEYS, *QUOTE_COLUMNS, *CATEGORY_FEATURES, *origin)
         has_key = F.col(STOCK).isNotNull() & F.col(DATE).isNotNull()
         keyless = rows.filter(~has_key).dropDuplicates(_ORIGIN)
         self._quarantine.upsert(self._quarantine.next_number(), keyless)
 
-        stored = self._rows.read()
-        changes = first_rows(rows.filter(has_key), _KEYS, [F.desc("source_id")], 1, "_rank")
-        if stored is not None:
-            current = stored.select(*_KEYS, _authority().alias("_current"))
-            outranks = F.col("_current").isNull() | (_authority() > F.col("_current"))
-            changes = changes.join(current, _KEYS, "left").filter(outranks)
-        changes = changes.select(*rows.columns)
-        self._rows.upsert(self._rows.next_number(), self._affected_rows(stored, changes))
+        stored = self._rows.versions()
+        with short_lived_tables():
+            affected = self._affected_rows(stored, _winners(rows.filter(has_key), stored))
+            self._rows.upsert(self._rows.next_number(), affected)
 
     def _affected_rows(self, stored: DataFrame | None, changes: DataFrame) -> DataFrame:
         return changes

@@ -141,7 +141,8 @@ def store_sorted_panel(
     panel: DataFrame, path: str, row_id: str, *, stock: str = STOCK, date: str = DATE
 ) -> Written:
     """Overwrite a copy of a panel in panel order, with a gapless ``row_index``."""
-    return write_parquet(sort_with_index(panel, panel_order(row_id, stock, date), "row_index"), path)
+    order = panel_order(row_id, stock, date)
+    return write_parquet(sort_with_index(panel, order, "row_index"), path)
 
 
 def store_time_splits(

@@ -21,9 +21,9 @@ from panelcast.sources.scratch import materialize
 def answer_requests(ensemble: Ensemble, parsed: DataFrame) -> dict[str, DataFrame]:
     """The ``replies`` to valid requests, and a ``quarantine`` of the others with their faults."""
     scored = ensemble.score(parsed.filter("is_valid"))
-    version = F.lit(ensemble.version).alias("model")
+    replies = scored.select(REQUEST_ID, BOOSTED_PROB, NEURAL_PROB, "prob_up", "label")
     return {
-        "replies": scored.select(REQUEST_ID, BOOSTED_PROB, NEURAL_PROB, "prob_up", "label", version),
+        "replies": replies.withColumn("model", F.lit(ensemble.version)),
         "quarantine": parsed.filter(~F.col("is_valid")).select(REQUEST_ID, "body", "bad_fields"),
     }
 

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from panelcast.columns import DATE, FUTURE_RET, LABEL, SCORE, STOCK
+from panelcast.columns import CATEGORY_FEATURES, DATE, FUTURE_RET, LABEL, SCORE, STOCK
 from panelcast.functions.scores import TREE_WEIGHT, blend, threshold_label
 from panelcast.operators import blending, classification
 from panelcast.operators.blending import NET_PROB, TREE_PROB
@@ -20,13 +22,19 @@ from panelcast.sources.scratch import materialize, new_path
 STORED_MODELS = {"tree": TREE_PROB, "forest": "forest_prob", "linear": "linear_prob"}
 
 
-def _outcomes(spark: SparkSession, data_dir: str, *splits: str) -> DataFrame:
+def _outcomes(
+    spark: SparkSession, data_dir: str, *splits: str, keep: Sequence[str] = ()
+) -> DataFrame:
     """The dated panel rows whose forward return is known, with label and split."""
-    return DEFAULT_SPLIT.assign(labeled_panel(spark, data_dir, *splits)).dropna(subset=FUTURE_RET)
+    labeled = labeled_panel(spark, data_dir, *splits, keep=keep)
+    return DEFAULT_SPLIT.assign(labeled).dropna(subset=FUTURE_RET)
 
 
-def _scored_outcomes(spark: SparkSession, data_dir: str, *splits: str) -> DataFrame:
-    return _outcomes(spark, data_dir, *splits).join(table(spark, data_dir, "model_scores"), ROW_ID)
+def _scored_outcomes(
+    spark: SparkSession, data_dir: str, *splits: str, keep: Sequence[str] = ()
+) -> DataFrame:
+    outcomes = _outcomes(spark, data_dir, *splits, keep=keep)
+    return outcomes.join(table(spark, data_dir, "model_scores"), ROW_ID)
 
 
 def _both_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,7 +50,8 @@ def mean_member_logit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def align_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tree and network probabilities beside each row's realised return and label."""
-    aligned = labeled_panel(spark, data_dir).join(_both_scores(spark, data_dir), ROW_ID)
+    labeled = labeled_panel(spark, data_dir, keep=[STOCK])
+    aligned = labeled.join(_both_scores(spark, data_dir), ROW_ID)
     return aligned.select(ROW_ID, DATE, STOCK, FUTURE_RET, LABEL, TREE_PROB, NET_PROB)
 
 
@@ -88,7 +97,7 @@ def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def segment_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored tree model's test quality for each industry, market and size group."""
-    test = _scored_outcomes(spark, data_dir, "test")
+    test = _scored_outcomes(spark, data_dir, "test", keep=CATEGORY_FEATURES)
     segments = test.select(category_rows(), TREE_PROB, LABEL)
     return classification.classification_metrics(segments, TREE_PROB, by=LEVEL_KEYS)
 

@@ -12,7 +12,9 @@ from panelcast.queries.tables_sql import (
     with_threshold,
 )
 
-_SCORES = f"(SELECT 'tree' AS model, row_id, date, stock_code, future_ret, score FROM {TREE_SCORES})"
+_SCORES = f"""(
+    SELECT 'tree' AS model, row_id, date, stock_code, future_ret, score FROM {TREE_SCORES}
+)"""
 _CURVE_COLUMNS = "date, n_held, daily_ret, cumulative_ret, drawdown"
 _SUMMARY = f"""count(date) AS n_dates, arg_max(cumulative_ret, date) AS final_equity,
                {TRADING_FIGURES}"""

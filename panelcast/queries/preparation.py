@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from panelcast.columns import DATE, DERIVED_COLUMNS, STOCK
 from panelcast.operators import quality
 from panelcast.operators.reshape import stack
-from panelcast.operators.splits import DEFAULT_SPLIT, SPLIT
+from panelcast.operators.splits import SPLIT
 from panelcast.plans import prepare
 from panelcast.plans.maintenance import PanelStore
 from panelcast.queries.tables import BAR_ID, ROW_ID, bars, table, table_path
@@ -69,7 +69,7 @@ def panel_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def time_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the raw feed as train, validation and test tables; list which bar went where."""
     feed = table(spark, data_dir, "price_bars")
-    stored = prepare.store_time_splits(feed, new_path(spark, "splits"), DEFAULT_SPLIT, date="datetime")
+    stored = prepare.store_time_splits(feed, new_path(spark, "splits"), date="datetime")
     return stack({name: output.rows for name, output in stored.items()}, SPLIT).select(
         BAR_ID, F.col("datetime").alias(DATE), F.col("instrument").alias(STOCK), SPLIT
     )

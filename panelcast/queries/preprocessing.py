@@ -4,14 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from panelcast.columns import (
-    CATEGORY_FEATURES,
-    DATE,
-    FUTURE_RET,
-    LABEL,
-    MODEL_INPUTS,
-    NUMERIC_FEATURES,
-)
+from panelcast.columns import CATEGORY_FEATURES, DATE, LABEL, MODEL_INPUTS, NUMERIC_FEATURES
 from panelcast.models.inputs import X_CAT, X_NUM, Preprocessor
 from panelcast.operators import categories, scaling
 from panelcast.operators.features import build_features, with_trailing_features
@@ -92,7 +85,6 @@ def nominal_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ordered_target_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each dated row's categories as the mean of the training labels known by its date."""
-    needed = [ROW_ID, DATE, NEXT_DATE, FUTURE_RET, LABEL, *CATEGORY_FEATURES]
-    labeled = materialize(labeled_panel(spark, data_dir).select(*needed))
+    labeled = materialize(labeled_panel(spark, data_dir, keep=[NEXT_DATE, *CATEGORY_FEATURES]))
     statistics = [f"{name}_stat" for name in CATEGORY_FEATURES]
     return with_ordered_target_statistics(labeled).select(ROW_ID, DATE, *statistics)

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.columns import DATE
-from panelcast.operators.labels import label_beats_median, with_forward_return
+from panelcast.columns import DATE, FUTURE_RET
+from panelcast.operators.labels import with_forward_return, with_median_label
 from panelcast.operators.skew import GroupSizes
 from panelcast.operators.splits import DEFAULT_SPLIT, SPLIT_NAMES
 from panelcast.plans.prepare import load_panel
@@ -53,12 +54,17 @@ def scored_returns(spark: SparkSession, data_dir: str) -> ScoredPanel:
     return ScoredPanel(returns.join(table(spark, data_dir, "model_scores"), ROW_ID), sizes)
 
 
-def labeled_panel(spark: SparkSession, data_dir: str, *splits: str) -> DataFrame:
-    """The daily panel, or the named splits of it, with forward returns and median labels."""
+def labeled_panel(
+    spark: SparkSession, data_dir: str, *splits: str, keep: Sequence[str] = ()
+) -> DataFrame:
+    """The id, date, label columns and ``keep`` columns of the daily panel or of some splits."""
     rows = panel(spark, data_dir)
-    if not splits:
-        return label_beats_median(rows, ROW_ID)
-    # Labels only look ahead, so earlier splits need not be read. Undated rows end each series.
-    onward = SPLIT_NAMES[min(map(SPLIT_NAMES.index, splits)) :]
-    rows = rows.filter(DEFAULT_SPLIT.holds(*onward) | F.isnull(DATE))
-    return label_beats_median(rows, ROW_ID).filter(DEFAULT_SPLIT.holds(*splits))
+    if splits:
+        # Labels only look ahead, so earlier splits need not be read. Undated rows end a series.
+        onward = SPLIT_NAMES[min(map(SPLIT_NAMES.index, splits)) :]
+        rows = rows.filter(DEFAULT_SPLIT.holds(*onward) | F.isnull(DATE))
+    sizes = GroupSizes(rows)
+    returns = with_forward_return(rows, ROW_ID, sizes=sizes).select(ROW_ID, DATE, FUTURE_RET, *keep)
+    if splits:
+        returns = returns.filter(DEFAULT_SPLIT.holds(*splits))
+    return with_median_label(returns, sizes=sizes)

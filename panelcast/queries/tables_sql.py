@@ -148,7 +148,7 @@ def with_threshold(scored: str, by: str, percent: str) -> str:
 
 def equity_curve(holdings: str, by: str) -> str:
     return f"""(
-        SELECT *, {ratio("cumulative_ret", f"max(cumulative_ret) OVER so_far")} - 1 AS drawdown
+        SELECT *, {ratio("cumulative_ret", "max(cumulative_ret) OVER so_far")} - 1 AS drawdown
         FROM (
             SELECT {by}, date, count(*) AS n_held, avg(future_ret) AS daily_ret,
                    product(1 + avg(future_ret)) OVER (PARTITION BY {by} ORDER BY date)
@@ -160,7 +160,8 @@ def equity_curve(holdings: str, by: str) -> str:
 
 
 def quantile_curve(scored: str, by: str, percent: str = "80") -> str:
-    return equity_curve(f"(FROM {with_threshold(scored, by, percent)} WHERE score >= threshold)", by)
+    holdings = f"(FROM {with_threshold(scored, by, percent)} WHERE score >= threshold)"
+    return equity_curve(holdings, by)
 
 
 TRADING_FIGURES = f"""{ratio("avg(daily_ret)", "stddev_samp(daily_ret)")} * sqrt(252) AS sharpe,

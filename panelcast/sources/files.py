@@ -8,12 +8,13 @@ from functools import partial
 from typing import NamedTuple
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 
 from panelcast.concurrency import run_together
 from panelcast.functions.expressions import as_column
 from panelcast.operators.ranking import sort_with_index
 from panelcast.operators.reshape import stack
+from panelcast.sources import filesystem
 
 logger = logging.getLogger(__name__)
 
@@ -53,14 +54,23 @@ def read_table(
         raise
 
 
+def _replacing(df: DataFrame, path: str) -> DataFrameWriter:
+    """A writer that replaces an earlier table. A mistyped path must not cost anyone's files."""
+    if not filesystem.exists(df.sparkSession, f"{path}/_SUCCESS"):
+        names = filesystem.list_names(df.sparkSession, path)
+        if not all(name.startswith(("part-", "_temporary")) for name in names):
+            raise FileExistsError(f"{path} holds files that are not a table written by Spark")
+    return df.write.mode("overwrite")
+
+
 def write_csv(df: DataFrame, path: str) -> None:
     """Overwrite a folder with UTF-8 CSV files, each with a header."""
-    df.write.mode("overwrite").options(**_CSV_OPTIONS).csv(str(path))
+    _replacing(df, path).options(**_CSV_OPTIONS).csv(str(path))
 
 
 def write_parquet(df: DataFrame, path: str) -> Written:
     """Overwrite a Parquet folder. An empty table stays readable."""
-    df.write.mode("overwrite").parquet(str(path))
+    _replacing(df, path).parquet(str(path))
     return Written(str(path), df.sparkSession.read.schema(df.schema).parquet(str(path)))
 
 

@@ -11,14 +11,12 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from panelcast.operators.ranking import first_rows
+from panelcast.columns import DELIVERY
+from panelcast.operators.revision import newest_versions
 from panelcast.sources import filesystem
 
-_DELIVERY = "delivery"
-
 
 @dataclass(frozen=True)
 class AppendTable:
@@ -39,7 +37,7 @@ class AppendTable:
 
     def numbers(self, before: int | None = None) -> list[int]:
         """The finished deliveries, oldest first. Only the newest can be unfinished."""
-        prefix = f"{_DELIVERY}="
+        prefix = f"{DELIVERY}="
         names = filesystem.list_names(self.spark, self.path)
         found = [int(name.removeprefix(prefix)) for name in names if name.startswith(prefix)]
         found = sorted(number for number in found if before is None or number < before)
@@ -48,16 +46,16 @@ class AppendTable:
     def read(self, before: int | None = None) -> DataFrame | None:
         """All rows of the finished deliveries, or None if there is no such delivery yet."""
         numbers = self.numbers(before)
-        return self.scan(numbers).drop(_DELIVERY) if numbers else None
+        return self.scan(numbers).drop(DELIVERY) if numbers else None
 
     def scan(self, numbers: Sequence[int]) -> DataFrame:
         """The rows of some finished deliveries, each with the number of its ``delivery``."""
-        schema = StructType.fromJson(self.notes(numbers[-1])["schema"]).add(_DELIVERY, "long")
+        schema = StructType.fromJson(self.notes(numbers[-1])["schema"]).add(DELIVERY, "long")
         reader = self.spark.read.schema(schema).option("basePath", self.path)
         return reader.parquet(*map(self._folder, numbers))
 
     def _folder(self, number: int) -> str:
-        return f"{self.path}/{_DELIVERY}={number}"
+        return f"{self.path}/{DELIVERY}={number}"
 
 
 @dataclass(frozen=True)
@@ -87,13 +85,18 @@ class UpsertTable:
         live = self._live(before)
         if not live:
             return None
-        rows = self._log.scan(live[:1]).drop(_DELIVERY)
+        rows = self._log.scan(live[:1]).drop(DELIVERY)
         if len(live) == 1:
             return rows
         deltas = self._log.scan(live[1:])
         if len(live) > 2:
-            deltas = first_rows(deltas, self.keys, [F.desc(_DELIVERY)], 1, "_age").drop("_age")
-        return self._overlay(rows, deltas.drop(_DELIVERY))
+            deltas = newest_versions(deltas, self.keys)
+        return self._overlay(rows, deltas.drop(DELIVERY))
+
+    def versions(self, before: int | None = None) -> DataFrame | None:
+        """A plain scan of current and replaced rows with their ``delivery``, or None."""
+        live = self._live(before)
+        return self._log.scan(live) if live else None
 
     def upsert(self, number: int, rows: DataFrame) -> None:
         """Store one row per key as delivery ``number``."""

@@ -8,10 +8,13 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from panelcast.sources import filesystem
+from panelcast.sources.filesystem import TemporaryFolder
 
 _UNCOMPRESSED = {
     "compression": "none",
@@ -19,6 +22,8 @@ _UNCOMPRESSED = {
     "parquet.writer.version": "v1",
 }
 
+_short_lived: ContextVar[list[TemporaryFolder]] = ContextVar("short_lived")
+
 
 def checkpoint_folder(spark: SparkSession) -> str:
     """The application's folder under ``spark.checkpoint.dir``.
@@ -41,16 +46,34 @@ def new_path(spark: SparkSession, name: str) -> str:
 
 def materialize(df: DataFrame) -> DataFrame:
     """Compute a frame once and read it back. The files last until the application ends."""
-    return _store(df, new_path(df.sparkSession, "table"), {})
+    return _store(df, {})[0]
 
 
 def materialize_and_measure(df: DataFrame) -> tuple[DataFrame, int]:
     """``materialize`` without any compression, so that the files' size is that of the values."""
-    path = new_path(df.sparkSession, "table")
-    return _store(df, path, _UNCOMPRESSED), filesystem.size(df.sparkSession, path)
+    stored, folder = _store(df, _UNCOMPRESSED)
+    return stored, folder.size()
+
 
+@contextmanager
+def short_lived_tables() -> Iterator[None]:
+    """Free what this thread materialises inside the block as soon as the block ends.
 
-def _store(df: DataFrame, path: str, options: dict[str, str]) -> DataFrame:
-    filesystem.create_temporary_folder(df.sparkSession, path)
-    df.write.mode("append").options(**options).parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    A stream would otherwise leave a few tables behind for every batch it ever runs.
+    """
+    folders: list[TemporaryFolder] = []
+    outer = _short_lived.set(folders)
+    try:
+        yield
+    finally:
+        _short_lived.reset(outer)
+        for folder in folders:
+            folder.remove()
+
+
+def _store(df: DataFrame, options: dict[str, str]) -> tuple[DataFrame, TemporaryFolder]:
+    spark = df.sparkSession
+    folder = TemporaryFolder(spark, checkpoint_folder(spark))
+    _short_lived.get([]).append(folder)
+    df.write.mode("append").options(**options).parquet(folder.path)
+    return spark.read.schema(df.schema).parquet(folder.path), folder

@@ -4,10 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from panelcast.sources.scratch import short_lived_tables
+
 
 def read_arrivals(
     spark: SparkSession,
@@ -36,11 +39,24 @@ def start_deliveries(
     has caught up. Spark repeats an interrupted batch under the same number, and the checkpoint
     lies inside ``output_dir`` so that it cannot be parted from the tables it numbers.
     """
+
+    def deliver_and_tidy(batch: DataFrame, number: int) -> None:
+        with short_lived_tables():
+            deliver(batch, number)
+
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (
-        stream.writeStream.foreachBatch(deliver)
+        stream.writeStream.foreachBatch(deliver_and_tidy)
         .outputMode(output_mode)
         .option("checkpointLocation", f"{output_dir}/_checkpoint")
         .trigger(**trigger)
         .start()
     )
+
+
+def within_id_range(batch: DataFrame, row_id: str) -> Column:
+    """A filter for stored rows whose id lies between the batch's lowest and highest.
+
+    Ids mostly rise with time, so it lets Parquet skip nearly all older files.
+    """
+    return F.col(row_id).between(*batch.agg(F.min(row_id), F.max(row_id)).first())

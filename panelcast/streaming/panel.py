@@ -42,7 +42,7 @@ class TrailingFeatureStream:
         return self._table.read()
 
     def _deliver(self, batch: DataFrame, number: int) -> None:
-        stored = self._table.read(before=number)
+        stored = self._table.versions(before=number)
         revised = revise_series(
             stored, batch, trailing_features, tiebreak=self._row_id, lookback=LOOKBACK
         )
@@ -68,6 +68,6 @@ class PanelLabelStream:
         return None if stored is None else stored.filter(F.col(FUTURE_RET).isNotNull())
 
     def _deliver(self, batch: DataFrame, number: int) -> None:
-        stored = self._table.read(before=number)
+        stored = self._table.versions(before=number)
         revised = revise_series(stored, batch, forward_return, tiebreak=self._row_id, lookahead=1)
         self._table.upsert(number, revise_labels(stored, revised.drop(NEXT_DATE), self._row_id))

@@ -5,7 +5,6 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from panelcast.concurrency import run_together
@@ -14,7 +13,7 @@ from panelcast.operators.requests import REQUEST_ID, parse_requests
 from panelcast.plans.scoring import answer_requests
 from panelcast.sources.revisions import AppendTable
 from panelcast.sources.scratch import materialize
-from panelcast.streaming.batches import start_deliveries
+from panelcast.streaming.batches import start_deliveries, within_id_range
 
 
 class ScoringStream:
@@ -55,11 +54,9 @@ class ScoringStream:
         run_together(self._spark, writes)
 
     def _unanswered(self, batch: DataFrame, number: int) -> DataFrame:
-        # Ids mostly rise with time, so the range lets Parquet skip nearly all older files.
-        lowest, highest = batch.agg(F.min(REQUEST_ID), F.max(REQUEST_ID)).first()
+        may_repeat = within_id_range(batch, REQUEST_ID)
         for table in self._tables.values():
             earlier = table.read(before=number)
             if earlier is not None:
-                seen = earlier.select(REQUEST_ID).filter(F.col(REQUEST_ID).between(lowest, highest))
-                batch = batch.join(seen, REQUEST_ID, "left_anti")
+                batch = batch.join(earlier.filter(may_repeat), REQUEST_ID, "left_anti")
         return batch

@@ -13,14 +13,14 @@ from panelcast.operators.blending import NET_PROB, TREE_PROB, with_blend, with_e
 from panelcast.operators.classification import confusion_counts
 from panelcast.sources.revisions import AppendTable, UpsertTable
 from panelcast.sources.scratch import materialize
-from panelcast.streaming.batches import start_deliveries
+from panelcast.streaming.batches import start_deliveries, within_id_range
 
 
 class BlendStream:
     """Emits a row's blended probability once both models have scored it.
 
     Either score may be any amount late, so a stream-stream join could never drop a row from its
-    state. Here only the scores still waiting for their partner are carried from batch to batch.
+    state. Here a score is written down once, and only if it has to wait for its partner.
     """
 
     def __init__(
@@ -29,7 +29,7 @@ class BlendStream:
         self._output_dir = output_dir
         self._row_id = row_id
         self._weight = weight
-        self._pairs = AppendTable(spark, f"{output_dir}/pairs")
+        self._early = AppendTable(spark, f"{output_dir}/early")
         self._blended = AppendTable(spark, f"{output_dir}/blended")
 
     def start(
@@ -46,15 +46,16 @@ class BlendStream:
         return self._blended.read()
 
     def _deliver(self, batch: DataFrame, number: int) -> None:
-        is_paired = F.col(TREE_PROB).isNotNull() & F.col(NET_PROB).isNotNull()
-        earlier = self._pairs.numbers(before=number)
-        if earlier:
-            waiting = self._pairs.scan(earlier[-1:]).filter(~is_paired)
-            batch = batch.unionByName(waiting.select(*batch.columns))
-        sides = [F.max(name).alias(name) for name in (TREE_PROB, NET_PROB)]
-        self._pairs.write(number, batch.groupBy(self._row_id).agg(*sides))
-        paired = self._pairs.scan([number]).filter(is_paired).select(*batch.columns)
-        self._blended.write(number, with_blend(paired, weight=self._weight))
+        scores = batch.withColumn("_is_new", F.lit(True))
+        early = self._early.read(before=number)
+        if early is not None:
+            partners = early.filter(within_id_range(batch, self._row_id))
+            scores = scores.unionByName(partners, allowMissingColumns=True)
+        sides = [F.max(name).alias(name) for name in (TREE_PROB, NET_PROB, "_is_new")]
+        rows = scores.groupBy(self._row_id).agg(*sides)
+        rows = materialize(rows.filter("_is_new").drop("_is_new"))
+        self._early.write(number, rows.filter(F.isnull(TREE_PROB) | F.isnull(NET_PROB)))
+        self._blended.write(number, with_blend(rows.dropna(), weight=self._weight))
 
 
 class DailyMetricsStream:

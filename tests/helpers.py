@@ -55,14 +55,14 @@ def settings(spark, values):
 @contextmanager
 def stop_before_marking(path_part):
     """Expect the enclosed job to stop just before it writes a JSON file with this in its path."""
-    write_json = filesystem.write_json
+    write_json, reason = filesystem.write_json, "Stopped by the test"
 
     def write_or_stop(spark, path, document):
         if path_part in path:
-            raise RuntimeError("Stopped by the test")
+            raise RuntimeError(reason)
         write_json(spark, path, document)
 
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="Stopped by the test"):
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match=reason):
         patch.setattr(filesystem, "write_json", write_or_stop)
         yield
 

@@ -12,8 +12,9 @@ from panelcast.operators.features import (
     with_trailing_features,
 )
 from panelcast.operators.normalize import normalize_panel
+from panelcast.operators.skew import SLICE_ROWS_SETTING
 from panelcast.plans.prepare import load_panel
-from tests.helpers import assert_same_rows, column, frame, physical_plan
+from tests.helpers import assert_same_rows, column, frame, physical_plan, settings
 
 START = dt.datetime(2020, 1, 1)
 
@@ -93,6 +94,14 @@ def test_all_features_take_two_shuffles(spark, tiny_market):
     assert physical_plan(build_features(panel, "row_id")).count("Exchange") == 2
 
 
+def test_features_are_not_shuffled_by_date_once_a_date_is_large(spark, odd_market):
+    panel = load_panel(spark, f"{odd_market}/stock_panel.parquet")
+    with settings(spark, {SLICE_ROWS_SETTING: 64}):
+        looked_up = build_features(panel, "row_id")
+    assert "hashpartitioning(date" not in physical_plan(looked_up)
+    assert_same_rows(looked_up, build_features(panel, "row_id"))
+
+
 def test_a_single_feature_reads_only_its_columns(spark, tiny_market):
     bars = load_panel(spark, f"{tiny_market}/price_bars.parquet")
     plan = physical_plan(with_trailing_features(bars, "bar_id").select("ret_5d"))

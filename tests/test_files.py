@@ -9,9 +9,10 @@ from pyspark.errors import SparkRuntimeException
 
 from panelcast.operators.splits import TimeSplit
 from panelcast.plans.prepare import prepare_dataset
+from panelcast.sources import filesystem
 from panelcast.sources.files import read_table, write_csv, write_predictions
 from panelcast.sources.labeled import LINE_INDEX, TEST_FILE, TRAIN_FILE, read_labeled_csv
-from panelcast.sources.scratch import checkpoint_folder, materialize
+from panelcast.sources.scratch import checkpoint_folder, materialize, short_lived_tables
 from tests.helpers import column, frame, settings, stored
 
 
@@ -28,7 +29,7 @@ def test_text_survives_a_csv_round_trip(spark, tmp_path):
     assert column(read_table(spark, tmp_path / "export", "csv"), "text", "id") == texts
 
 
-def test_a_rerun_replaces_all_outputs_and_leaves_empty_splits_readable(spark, tiny_market, tmp_path):
+def test_a_rerun_replaces_outputs_and_leaves_empty_splits_readable(spark, tiny_market, tmp_path):
     feed = f"{tiny_market}/price_bars.parquet"
     prepare_dataset(spark, feed, str(tmp_path), row_id="bar_id", keep_incomplete=True)
     all_train = TimeSplit("2030-01-01", "2030-01-01")
@@ -63,6 +64,18 @@ def test_prediction_files_hold_a_rising_index_and_replace_earlier_ones(spark, tm
     assert written.to_dict("list") == {"Index": [*range(1000)], "Prediction": [0] * 900 + [1] * 100}
 
 
+def test_an_output_replaces_a_half_written_table_but_no_other_files(spark, tmp_path):
+    (tmp_path / "part-00000.csv").write_text("id\n9\n")
+    (tmp_path / "notes.txt").write_text("keep me")
+    with pytest.raises(FileExistsError):
+        write_csv(spark.range(1), tmp_path)
+    assert (tmp_path / "notes.txt").read_text() == "keep me"
+
+    (tmp_path / "notes.txt").unlink()
+    write_csv(spark.range(1), tmp_path)
+    assert column(read_table(spark, tmp_path, "csv"), "id") == ["0"]
+
+
 def test_labelled_csv_keeps_finite_values_exactly(spark, tmp_path):
     values = [0.1 + 0.2, 5e-324, math.inf, -math.inf, math.nan, None]
     train = frame(spark, "id long, `a.b` double, won int", [(*row, 1) for row in enumerate(values)])
@@ -91,6 +104,16 @@ def test_intermediate_tables_lie_in_the_configured_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in path for path in files)
 
 
+def test_only_short_lived_tables_are_freed_when_their_block_ends(spark):
+    lasting = materialize(spark.range(3))
+    with short_lived_tables():
+        files = materialize(lasting).inputFiles()
+        assert all(filesystem.exists(spark, path) for path in files)
+    assert files
+    assert not any(filesystem.exists(spark, path) for path in files)
+    assert lasting.count() == 3
+
+
 def test_a_cluster_never_falls_back_on_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

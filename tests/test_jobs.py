@@ -30,7 +30,8 @@ def run(*arguments):
 
 
 def test_prepare_reports_paths_and_sizes(spark, tiny_market, tmp_path, capsys):
-    run("prepare", f"{tiny_market}/price_bars.parquet", "--output-dir", tmp_path, "--row-id", "bar_id")
+    feed = f"{tiny_market}/price_bars.parquet"
+    run("prepare", feed, "--output-dir", tmp_path, "--row-id", "bar_id")
     printed = capsys.readouterr().out
     for name in ("features", "train", "valid", "test"):
         assert f"{len(pd.read_parquet(tmp_path / name))} rows in {tmp_path / name}" in printed
@@ -63,7 +64,8 @@ def test_the_test_period_does_not_shape_the_ensemble(spark, tiny_market, model_d
     requests = f"{tiny_market}/score_requests.parquet"
     run("score", tmp_path / "model", requests, tmp_path / "shorter")
     full = score_requests(spark, model_dir, requests, str(tmp_path / "full"))
-    assert sorted(read_table(spark, tmp_path / "shorter/replies").collect()) == sorted(full.collect())
+    shorter = read_table(spark, tmp_path / "shorter/replies")
+    assert sorted(shorter.collect()) == sorted(full.collect())
 
 
 def test_a_half_saved_ensemble_cannot_be_loaded(spark, model_dir, tmp_path):
@@ -90,7 +92,8 @@ def test_picking_again_replaces_only_that_day(spark, tiny_market, model_dir, tmp
 
 
 def test_research_resumes_after_a_stop_and_restarts_for_other_settings(spark, odd_market, tmp_path):
-    command = ["research", f"{odd_market}/price_bars.parquet", tmp_path, "--row-id", "bar_id", *SHORT]
+    feed = f"{odd_market}/price_bars.parquet"
+    command = ["research", feed, tmp_path, "--row-id", "bar_id", *SHORT]
     with stop_before_marking("networks.json"):
         run(*command)
     prepared = set((tmp_path / "features").iterdir())

@@ -18,6 +18,7 @@ from panelcast.operators.ranking import (
     with_average_rank,
     with_running,
 )
+from panelcast.operators.selection import top_k_select
 from panelcast.operators.series import over_series
 from panelcast.operators.skew import SAMPLE_PER_SLICE, SLICE, GroupSizes, nulls_last
 from panelcast.sources.files import write_parquet
@@ -78,10 +79,15 @@ def test_average_ranks_with_a_huge_tie(rows):
     assert column(result, "rank", "id") == list(grouped(rows).rank())
 
 
-def test_quantiles_beside_every_row(rows):
+@pytest.mark.parametrize("is_wide", [False, True])
+def test_quantiles_beside_every_row(rows, is_wide):
     gappy = rows.withColumn("value", F.expr("if(id < 900 OR name IS NULL, NULL, value)"))
+    # Groups of one row, with and without a value, and a pair of which one row has a value.
+    tiny = "CASE WHEN id IN (5, 905) THEN string(id) WHEN id IN (6, 906) THEN 'pair' ELSE name END"
+    gappy = gappy.withColumn("name", F.expr(tiny))
     quantiles = {"lowest": 0, "tenth": 0.1, "median": 0.5, "upper": 0.87, "highest": 1}
-    result = with_quantiles(gappy, ["name"], "value", quantiles).toPandas().sort_values("id")
+    result = with_quantiles(gappy, ["name"], "value", quantiles, is_wide=is_wide)
+    result = result.toPandas().sort_values("id")
     for name, q in quantiles.items():
         expected = grouped(gappy).transform("quantile", q)
         assert list(result[name]) == pytest.approx(list(expected), rel=1e-12, nan_ok=True)
@@ -112,3 +118,12 @@ def test_a_lookup_too_large_to_broadcast_loses_no_row(spark, rows):
 
 def test_first_rows_are_limited_before_the_shuffle(rows):
     assert "Partial" in physical_plan(first_rows(rows, ["name"], ["id"], 10, "rank"))
+
+
+@pytest.mark.parametrize("k", [3, 1200])
+def test_the_top_k_are_exact_also_where_spark_cannot_limit_them_early(rows, k):
+    scored = rows.selectExpr("id", "name AS stock_code", "value", "DATE '2020-01-01' AS date")
+    picks = top_k_select(scored, "value", "id", k=k)
+    expected = rows.toPandas().sort_values(["value", "name", "id"], ascending=[False, True, True])
+    assert column(picks, "id", "pick_rank") == list(expected["id"][:k])
+    assert dict(picks.dtypes)["pick_rank"] == "int"

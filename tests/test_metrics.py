@@ -61,7 +61,8 @@ def test_rank_ic_leaves_out_a_date_with_constant_scores(three_days):
 def test_a_loss_on_the_first_date_is_no_drawdown(three_days):
     curve = quantile_backtest(three_days)
     assert column(curve, "n_held", "date") == [1, 2, 3]
-    assert tuple(backtest_summary(curve).first()) == pytest.approx((3, 0.90846, -7.262519263, -0.02))
+    summary = tuple(backtest_summary(curve).first())
+    assert summary == pytest.approx((3, 0.90846, -7.262519263, -0.02))
 
 
 def test_a_row_without_a_return_still_moves_the_cut_off(spark):

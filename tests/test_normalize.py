@@ -75,7 +75,8 @@ def test_integer_dates_are_days_not_epoch_seconds(spark):
 
 
 def test_parquet_with_nanosecond_times_can_be_read(spark, tmp_path):
-    quote = {"date": pa.array([DAY], pa.timestamp("ns")), "code": ["A"], "close": [1], "volume": [1]}
+    times = pa.array([DAY], pa.timestamp("ns"))
+    quote = {"date": times, "code": ["A"], "close": [1], "volume": [1]}
     pq.write_table(pa.table(quote), tmp_path / "feed.parquet")
     with settings(spark, {"spark.sql.legacy.parquet.nanosAsLong": True}):
         panel = load_panel(spark, tmp_path / "feed.parquet", date_format=EPOCH_NANOS)

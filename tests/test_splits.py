@@ -14,7 +14,8 @@ from tests.helpers import column, frame, settings, stored
 def test_a_row_on_a_bound_goes_to_the_later_split(spark):
     dates = [dt.datetime(2020, 12, 31, 23, 59), dt.datetime(2021, 1, 1), dt.datetime(2022, 1, 1)]
     panel = frame(spark, "date timestamp_ntz", [(date,) for date in (*dates, None)])
-    assert [column(rows, "date") for rows in TimeSplit().cut(panel).values()] == [[d] for d in dates]
+    splits = TimeSplit().cut(panel).values()
+    assert [column(rows, "date") for rows in splits] == [[date] for date in dates]
     assert column(TimeSplit().assign(panel), "split", "date") == ["train", "valid", "test"]
 
 

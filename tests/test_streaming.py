@@ -24,7 +24,8 @@ def arrivals(spark, data_dir, name, folder, *, reverse=False):
     size = rows.num_rows // 3 + 1
     for number, start in enumerate(sorted(range(0, rows.num_rows, size), reverse=reverse)):
         pq.write_table(rows.slice(start, size), folder / f"{number}.parquet")
-    return read_arrivals(spark, folder, tables.table(spark, data_dir, name).schema, files_per_batch=1)
+    schema = tables.table(spark, data_dir, name).schema
+    return read_arrivals(spark, folder, schema, files_per_batch=1)
 
 
 def run_with_a_stop(start, delivery):
