@@ -9,16 +9,20 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 
+from panelcast.columns import DATE, SCORE, STOCK
+from panelcast.functions.scores import TREE_WEIGHT
 from panelcast.models.neural import NeuralSettings
 from panelcast.models.trees import BoostingSettings
 from panelcast.models.tuning import BOOSTED_GRID, FOREST_GRID
+from panelcast.operators.blending import TREE_PROB
+from panelcast.operators.labels import label_beats_median
 from panelcast.operators.normalize import EPOCH_NANOS
 from panelcast.operators.requests import REQUEST_SCHEMA
 from panelcast.operators.selection import TOP_QUANTILE
 from panelcast.operators.splits import DEFAULT_SPLIT, TimeSplit
 from panelcast.plans.experiment import run_experiment
 from panelcast.plans.maintenance import FeatureStore, PanelStore
-from panelcast.plans.prepare import prepare_dataset
+from panelcast.plans.prepare import load_panel, prepare_dataset
 from panelcast.plans.research import run_research
 from panelcast.plans.scoring import pick_stocks, score_requests
 from panelcast.plans.study import ModelSettings
@@ -28,6 +32,7 @@ from panelcast.sources.files import read_table
 from panelcast.streaming.batches import read_arrivals
 from panelcast.streaming.panel import PanelLabelStream, TrailingFeatureStream
 from panelcast.streaming.requests import ScoringStream
+from panelcast.streaming.scores import BlendStream, DailyMetricsStream
 
 Job = Callable[[SparkSession, Namespace], None]
 
@@ -120,6 +125,23 @@ def _stream_panel(spark: SparkSession, args: Namespace) -> None:
     stream.start(rows, interval=args.interval).awaitTermination()
 
 
+def _stream_blend(spark: SparkSession, args: Namespace) -> None:
+    """Blend the tree scores and the member logits that arrive in two folders."""
+    trees = read_arrivals(spark, args.scores, f"{args.row_id} bigint, {TREE_PROB} double")
+    members = read_arrivals(spark, args.logits, f"{args.row_id} bigint, logits array<double>")
+    stream = BlendStream(spark, args.output_dir, args.row_id, args.weight)
+    stream.start(trees, members, interval=args.interval).awaitTermination()
+
+
+def _stream_metrics(spark: SparkSession, args: Namespace) -> None:
+    """Keep each date's accuracy and F1 current as scores arrive in a folder."""
+    scores = read_arrivals(spark, args.arrivals, f"{args.row_id} bigint, {args.score} double")
+    closes = load_panel(spark, args.panel).select(args.row_id, DATE, STOCK, "close")
+    labeled = label_beats_median(closes, args.row_id)
+    stream = DailyMetricsStream(spark, args.output_dir, args.row_id)
+    stream.start(scores, args.score, labeled, interval=args.interval).awaitTermination()
+
+
 def _add_bounds(command: ArgumentParser) -> None:
     command.add_argument("--train-end", default=DEFAULT_SPLIT.train_end, help="validation starts")
     command.add_argument("--valid-end", default=DEFAULT_SPLIT.valid_end, help="testing starts")
@@ -187,8 +209,16 @@ def build_parser() -> ArgumentParser:
     stream = add("stream-panel", _stream_panel, "arrivals", "output_dir")
     stream.add_argument("--keep", required=True, choices=_PANEL_STREAMS)
     stream.add_argument("--schema", required=True, help="the arriving files' columns, as DDL")
-    _add_row_id(stream)
-    _add_interval(stream)
+
+    blend = add("stream-blend", _stream_blend, "scores", "logits", "output_dir")
+    blend.add_argument("--weight", type=float, default=TREE_WEIGHT, help="the trees' share")
+
+    metrics = add("stream-metrics", _stream_metrics, "panel", "arrivals", "output_dir")
+    metrics.add_argument("--score", default=SCORE, help="column of probabilities")
+
+    for command in (stream, blend, metrics):
+        _add_row_id(command)
+        _add_interval(command)
     return parser
 
 

@@ -34,6 +34,13 @@ def logistic_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select(ROW_ID, SPLIT, LABEL, "logit", sigmoid("logit").alias(SCORE))
 
 
+def forest_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The later periods scored by a class-balanced random forest."""
+    study = _study(spark, data_dir)
+    scored = QUICK_MODELS.forest.fit(study.training).predict(study.inputs(*LATER_SPLITS))
+    return scored.select(ROW_ID, SPLIT, LABEL, SCORE)
+
+
 def boosted_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """The later periods scored by the main boosted-tree model, which is saved as well."""
     study, output_dir = _study(spark, data_dir), new_path(spark, "boosted")

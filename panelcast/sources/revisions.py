@@ -89,9 +89,8 @@ class UpsertTable:
         if len(live) == 1:
             return rows
         deltas = self._log.scan(live[1:])
-        if len(live) > 2:
-            deltas = newest_versions(deltas, self.keys)
-        return self._overlay(rows, deltas.drop(DELIVERY))
+        newest = newest_versions(deltas, self.keys) if len(live) > 2 else deltas
+        return newest.drop(DELIVERY).unionByName(self._untouched(rows, deltas))
 
     def versions(self, before: int | None = None) -> DataFrame | None:
         """A plain scan of current and replaced rows with their ``delivery``, or None."""
@@ -103,7 +102,7 @@ class UpsertTable:
         live = self._live(before=number)
         is_due = len(live) > self.max_deltas
         if is_due:
-            rows = self._overlay(self.read(before=number), rows)
+            rows = rows.unionByName(self._untouched(self.read(before=number), rows))
         self._log.write(number, rows, is_full=is_due or not live)
 
     def _live(self, before: int | None) -> list[int]:
@@ -114,6 +113,5 @@ class UpsertTable:
                 return numbers[index:]
         return []
 
-    def _overlay(self, old: DataFrame, new: DataFrame) -> DataFrame:
-        untouched = old.join(new.select(*self.keys), list(self.keys), "left_anti")
-        return new.unionByName(untouched)
+    def _untouched(self, old: DataFrame, new: DataFrame) -> DataFrame:
+        return old.join(new.select(*self.keys), list(self.keys), "left_anti")

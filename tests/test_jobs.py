@@ -18,8 +18,10 @@ from panelcast.plans.prepare import load_panel
 from panelcast.plans.scoring import score_requests
 from panelcast.plans.study import Study
 from panelcast.plans.walk_forward import walk_forward_scores
+from panelcast.queries import evaluation
 from panelcast.sources.files import read_table
 from panelcast.sources.labeled import TEST_FILE, TRAIN_FILE
+from panelcast.streaming.scores import BlendStream, DailyMetricsStream
 from tests.helpers import assert_same_rows, column, stop_before_marking, stored
 
 SHORT = ["--trees", "2", "--epochs", "2"]
@@ -123,3 +125,19 @@ def test_a_store_can_be_loaded_and_updated(spark, tiny_market, tmp_path):
     run("deliver", tmp_path, f"{tiny_market}/stock_panel.parquet", "--id", "row_id", "--initial")
     sources = column(PanelStore(spark, str(tmp_path)).read(), "source")
     assert len(sources) > sources.count("update") == n_updated
+
+
+def test_score_streams_catch_up_and_stop(spark, tiny_market, tmp_path):
+    scores, logits = (tmp_path / name for name in ("model_scores", "member_logits"))
+    for folder in (scores, logits):
+        pq.write_to_dataset(stored(tiny_market, folder.name), folder)
+
+    run("stream-blend", scores, logits, tmp_path / "blend", "--row-id", "row_id")
+    blended = BlendStream(spark, str(tmp_path / "blend"), "row_id").read()
+    assert_same_rows(blended, evaluation.blend_scores(spark, tiny_market))
+
+    options = ["--row-id", "row_id", "--score", "tree_prob"]
+    run("stream-metrics", f"{tiny_market}/stock_panel.parquet", scores, tmp_path / "out", *options)
+    daily = DailyMetricsStream(spark, str(tmp_path / "out"), "row_id").read().toPandas()
+    n_rows = column(evaluation.classification_metrics(spark, tiny_market), "n_rows")
+    assert daily[["tp", "fp", "fn", "tn"]].to_numpy().sum() == sum(n_rows)

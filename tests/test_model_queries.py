@@ -45,6 +45,11 @@ def test_boosted_baseline(run, model_rows):
     assert 0.6 <= auc_in("test", scored) <= 0.8
 
 
+def test_forest_baseline(run, model_rows):
+    scored = covering(later(model_rows), run(modeling.forest_baseline))
+    assert 0.6 <= auc_in("test", scored) <= 0.8
+
+
 def test_logistic_baseline_is_additive(run, model_rows):
     rows = later(model_rows)
     scored = covering(rows, run(modeling.logistic_baseline))
@@ -175,6 +180,16 @@ def test_untuned_classifiers(run, small_market, query):
     assert 0.7 <= pairwise_auc(classified["survived"], classified[SCORE]) <= 0.9
 
 
+def test_boosted_class_report(run, small_market):
+    truth = stored(small_market, "labeled_test").to_pandas().dropna(subset="survived")
+    classified = truth.merge(run(labeled.boosted_trees), on="sample_id")
+    hits = classified["prediction"] == classified["survived"]
+    report = run(labeled.boosted_class_report).set_index("entry")
+    assert np.allclose(report["recall"][["0", "1"]], hits.groupby(classified["survived"]).mean())
+    assert report["f1"]["accuracy"] == pytest.approx(hits.mean())
+    assert report["support"]["accuracy"] == len(truth)
+
+
 @pytest.mark.parametrize("query", [labeled.boosted_grid_search, labeled.forest_grid_search])
 def test_grid_searches(run, query):
     trials = run(query)
