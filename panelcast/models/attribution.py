@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from panelcast.columns import MODEL_INPUTS, SCORE
 from panelcast.functions.expressions import json_literal
-from panelcast.models.inputs import X_CAT, X_NUM, TrainingSet
+from panelcast.models.inputs import X_CAT, X_NUM, X_RAW, TrainingSet
 from panelcast.models.linear import LogisticModel
 from panelcast.models.neural import NeuralEnsemble
 from panelcast.models.trees import TreeModel
@@ -40,24 +40,25 @@ def shapley_contributions(
     rows, and ``base_value`` is its mean prediction. A row's walks are generated, scored and
     summed inside one task, so only one row per key is shuffled.
     """
+    array = X_RAW if isinstance(model, TreeModel) else X_NUM
     drawn = training.rows.orderBy(F.xxhash64(F.lit(seed), key)).limit(n_background)
     background = model.predict(drawn).collect()
     base_value = sum(row[SCORE] for row in background) / len(background)
-    stops = _stops([row[X_NUM] + row[X_CAT] for row in background], random.Random(seed))
+    stops = _stops([row[array] + row[X_CAT] for row in background], random.Random(seed))
 
     def at_stop(field: str) -> list[Column]:
         columns = zip(*[stop[field] for stop in stops])
         return [json_literal(list(values), "array<double>")[F.col("_stop")] for values in columns]
 
     n_numeric, stand_ins = training.n_numeric, at_stop("stand_ins")
-    numbers = [F.coalesce(other, F.col(X_NUM)[i]) for i, other in enumerate(stand_ins[:n_numeric])]
+    numbers = [F.coalesce(other, F.col(array)[i]) for i, other in enumerate(stand_ins[:n_numeric])]
     codes = [F.coalesce(other, F.col(X_CAT)[i]) for i, other in enumerate(stand_ins[n_numeric:])]
     n_tasks = int(inputs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     mixed = (
-        inputs.select(key, X_NUM, X_CAT)
+        inputs.select(key, array, X_CAT)
         .repartition(n_tasks, key)
         .withColumn("_stop", F.explode(F.sequence(F.lit(0), F.lit(len(stops) - 1))))
-        .withColumns({X_NUM: F.array(*numbers), X_CAT: F.array(*codes).cast("array<bigint>")})
+        .withColumns({array: F.array(*numbers), X_CAT: F.array(*codes).cast("array<bigint>")})
     )
     credited = [
         (F.sum(sign * F.col(SCORE)) / len(background)).alias(name)

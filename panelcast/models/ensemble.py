@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from panelcast.functions.scores import TREE_WEIGHT
-from panelcast.models.inputs import X_CAT, X_NUM, Preprocessor
+from panelcast.models.inputs import INPUT_ARRAYS, Preprocessor
 from panelcast.models.neural import NeuralEnsemble
 from panelcast.models.trees import BoostedTrees
 from panelcast.operators.blending import with_blend
@@ -31,7 +31,7 @@ class Ensemble:
         """Add ``boosted_prob``, ``neural_prob``, their blend ``prob_up`` and its ``label``."""
         inputs = self.preprocessor.transform(rows)
         scored = self.networks.predict(self.trees.predict(inputs, BOOSTED_PROB), NEURAL_PROB)
-        return with_blend(scored.drop(X_NUM, X_CAT), BOOSTED_PROB, NEURAL_PROB, self.weight)
+        return with_blend(scored.drop(*INPUT_ARRAYS), BOOSTED_PROB, NEURAL_PROB, self.weight)
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Overwrite a model folder. It cannot be loaded until all parts are in place."""

@@ -1,4 +1,8 @@
-"""Model inputs: every model reads the arrays ``x_num`` and ``x_cat`` and learns ``y``."""
+"""Model inputs: arrays of numbers and of category codes, from which a model learns ``y``.
+
+Networks and linear models read the standardised numbers ``x_num``. Trees read ``x_raw``: they
+need no scaling, and centring on a mean that one wild value has spoiled would erase a feature.
+"""
 
 from __future__ import annotations
 
@@ -7,7 +11,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.columns import CATEGORY_FEATURES, LABEL, NUMERIC_FEATURES
@@ -16,8 +20,10 @@ from panelcast.operators.categories import CategoryEncoder
 from panelcast.operators.scaling import NumericScaler
 from panelcast.sources.scratch import checkpoint_folder
 
+X_RAW = "x_raw"
 X_NUM = "x_num"
 X_CAT = "x_cat"
+INPUT_ARRAYS = (X_RAW, X_NUM, X_CAT)
 
 # The most values of one category that a model keeps parameters for.
 MAX_MODEL_LEVELS = 1000
@@ -52,10 +58,11 @@ class Preprocessor:
         return cls(*run_together(train.sparkSession, fits))
 
     def transform(self, rows: DataFrame) -> DataFrame:
-        """Add ``x_num``, the filled and standardised numbers, and ``x_cat``, the codes."""
+        """Add the filled numbers ``x_raw``, their standardised ``x_num`` and codes ``x_cat``."""
         codes = self.encoder.code_columns
-        inputs = {X_NUM: self.scaler.standardized(), X_CAT: F.array(*codes)}
-        return self.encoder.encode(rows).withColumns(inputs).drop(*codes)
+        numbers = {X_RAW: self.scaler.filled(), X_NUM: self.scaler.standardized()}
+        encoded = self.encoder.encode(rows)
+        return encoded.withColumns(numbers | {X_CAT: F.array(*codes)}).drop(*codes)
 
     def save(self, spark: SparkSession, path: str) -> None:
         self.scaler.save(spark, f"{path}/scaler.json")
@@ -69,16 +76,16 @@ class Preprocessor:
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Checkpointed rows with ``x_num``, ``x_cat`` and ``y``, and the shape of those inputs."""
+    """Checkpointed rows with model inputs and ``y``, and the shape of those inputs."""
 
     rows: DataFrame
     n_numeric: int
     cardinalities: Sequence[int] = ()
 
 
-def with_plain_inputs(rows: DataFrame, numeric: Sequence[object]) -> DataFrame:
-    """Add model inputs that are just these numeric columns, with no categories."""
-    return rows.withColumns({X_NUM: F.array(*numeric), X_CAT: F.array().cast("array<bigint>")})
+def with_tree_inputs(rows: DataFrame, numeric: Sequence[Column | str]) -> DataFrame:
+    """Add inputs for trees that are just these numeric columns, with no categories."""
+    return rows.withColumns({X_RAW: F.array(*numeric), X_CAT: F.array().cast("array<bigint>")})
 
 
 def shard(rows: DataFrame, key: str, *, n_fits: int = 1) -> DataFrame:
@@ -108,6 +115,6 @@ def fit_inputs(
     """Fit the preprocessing on training rows and turn those rows into a training set."""
     rows = shard(train.select(key, *numeric, *categories, LABEL), key)
     preprocessor = Preprocessor.fit(rows, numeric, categories, max_levels=MAX_MODEL_LEVELS)
-    inputs = preprocessor.transform(rows).select(key, X_NUM, X_CAT, LABEL).checkpoint()
+    inputs = preprocessor.transform(rows).select(key, *INPUT_ARRAYS, LABEL).checkpoint()
     n_numeric, cardinalities = len(preprocessor.scaler.scales), preprocessor.encoder.cardinalities()
     return preprocessor, TrainingSet(inputs, n_numeric, cardinalities)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from panelcast.columns import LABEL, SCORE
 from panelcast.functions.expressions import json_literal
 from panelcast.functions.scores import sigmoid
-from panelcast.models.inputs import X_CAT, X_NUM, TrainingSet
+from panelcast.models.inputs import INPUT_ARRAYS, X_CAT, X_RAW, TrainingSet
 from panelcast.operators.splits import SEED, class_weights
 
 UNLIMITED = -1
@@ -74,7 +74,7 @@ class BoostedTrees(TreeModel):
         multiplied, so the running sum over the trees needs no further shuffle.
         """
         leaves = self._transform(inputs, predictionCol="_class", leafCol="_leaves")
-        kept = [name for name in inputs.columns if name not in (X_NUM, X_CAT)]
+        kept = [name for name in inputs.columns if name not in INPUT_ARRAYS]
         per_tree = leaves.repartition(key).select(
             *kept, F.posexplode(vector_to_array("_leaves")).alias("_tree", "_leaf")
         )
@@ -164,7 +164,7 @@ TreeSettings = BoostingSettings | ForestSettings
 
 
 def _vector() -> Column:
-    return array_to_vector(F.concat(X_NUM, F.col(X_CAT).cast("array<double>")))
+    return array_to_vector(F.concat(X_RAW, F.col(X_CAT).cast("array<double>")))
 
 
 def _fit(

@@ -17,6 +17,8 @@ from panelcast.functions.numbers import finite, round_to_bits
 from panelcast.functions.scores import CLASS_THRESHOLD, cross_entropy
 from panelcast.sources.scratch import materialize
 
+CONFUSION_CELLS = ("tp", "fp", "fn", "tn")
+
 # Precisions, in significant bits, of the nested score ranges over which the AUC is summed.
 _RANGE_BITS = (31, 10)
 _HISTOGRAM_BITS = 13
@@ -127,10 +129,7 @@ def _merge_ranges(
 def confusion_counts(
     predicted: DataFrame, prediction: Column | str, label: str = LABEL, *, by: Sequence[str] = ()
 ) -> DataFrame:
-    """``tp``, ``fp``, ``fn``, ``tn``, ``accuracy`` and ``f1`` of predicted classes per group.
-
-    A plain aggregation, so it also works on a stream.
-    """
+    """``tp``, ``fp``, ``fn``, ``tn``, ``accuracy`` and ``f1`` of predicted classes per group."""
     rows = predicted.select(*by, prediction, label).toDF(*by, "_predicted", "_label")
     cells = aggregates(
         tp="count_if(_predicted = 1 AND _label = 1)",
@@ -138,7 +137,12 @@ def confusion_counts(
         fn="count_if(_predicted = 0 AND _label = 1)",
         tn="count_if(_predicted = 0 AND _label = 0)",
     )
-    return rows.groupBy(*by).agg(*cells).selectExpr("*", _ACCURACY, _F1)
+    return with_accuracy_and_f1(rows.groupBy(*by).agg(*cells))
+
+
+def with_accuracy_and_f1(counts: DataFrame) -> DataFrame:
+    """Add ``accuracy`` and class 1's ``f1`` to rows of ``tp``, ``fp``, ``fn`` and ``tn``."""
+    return counts.selectExpr("*", _ACCURACY, _F1)
 
 
 def classification_report(

@@ -110,6 +110,15 @@ def with_trailing_features(
     return over_series(panel, trailing_features, tiebreak=row_id, lookback=LOOKBACK, sizes=sizes)
 
 
+def with_series_features(
+    panel: DataFrame, row_id: str | None, *, sizes: GroupSizes | None = None
+) -> DataFrame:
+    """Add the nine trailing columns, ``future_ret`` and ``next_date`` in one shuffle."""
+    return over_series(
+        panel, series_features, tiebreak=row_id, lookback=LOOKBACK, lookahead=1, sizes=sizes
+    )
+
+
 def build_features(
     panel: DataFrame,
     row_id: str | None,
@@ -124,9 +133,7 @@ def build_features(
     dates outgrow a task, the medians are looked up instead and the features move only once.
     """
     sizes = sizes or GroupSizes(panel)
-    per_stock = over_series(
-        panel, series_features, tiebreak=row_id, lookback=LOOKBACK, lookahead=1, sizes=sizes
-    )
+    per_stock = with_series_features(panel, row_id, sizes=sizes)
     added = [*DERIVED_COLUMNS, *([NEXT_DATE] if keep_next_date else [])]
     kept = [as_column(name) for name in panel.columns if name not in added]
     return with_median_label(per_stock, sizes=sizes, is_wide=True).select(*kept, *added)

@@ -102,13 +102,17 @@ class NumericScaler:
         filled = {name: self._filled(name) for name in self.scales}
         return rows.withColumns(formulas(**filled, n_filled=n_filled))
 
+    def filled(self) -> Column:
+        """The filled features as one array."""
+        return _array([self._filled(name) for name in self.scales])
+
     def standardized(self) -> Column:
         """The filled, centred and scaled features as one array."""
         values = [
             f"({self._filled(name)} - {double_sql(fitted.mean)}) / {double_sql(fitted.scale)}"
             for name, fitted in self.scales.items()
         ]
-        return F.expr(f"CAST(array({', '.join(values)}) AS array<double>)")
+        return _array(values)
 
     def _filled(self, name: str) -> str:
         return f"coalesce({number_sql(name)}, {double_sql(self.scales[name].fill_value)})"
@@ -120,3 +124,7 @@ class NumericScaler:
     def load(cls, spark: SparkSession, path: str) -> NumericScaler:
         saved = filesystem.read_json(spark, path)
         return cls({name: FeatureScale(**fitted) for name, fitted in saved.items()})
+
+
+def _array(values: Sequence[str]) -> Column:
+    return F.expr(f"CAST(array({', '.join(values)}) AS array<double>)")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -18,6 +19,12 @@ SPLIT_NAMES = ("train", "valid", "test")
 SEED = 42
 
 
+def check_split_names(splits: Sequence[str]) -> None:
+    """Reject a misspelt split, which would otherwise just select no rows."""
+    if not splits or not set(splits) <= set(SPLIT_NAMES):
+        raise ValueError(f"Expected some of the splits {SPLIT_NAMES}, not {splits}")
+
+
 @dataclass(frozen=True)
 class TimeSplit:
     """Train before ``train_end``, validate until before ``valid_end``, test from then on.
@@ -33,9 +40,8 @@ class TimeSplit:
             raise ValueError(f"train_end {self.train_end} lies after valid_end {self.valid_end}")
 
     def holds(self, *splits: str, date: str = DATE) -> Column:
-        """Whether a row lies in one of the named splits, as a filter that reaches the scan."""
-        if not splits or not set(splits) <= set(SPLIT_NAMES):
-            raise ValueError(f"Expected some of the splits {SPLIT_NAMES}, not {splits}")
+        """Whether a row lies in one of the named splits."""
+        check_split_names(splits)
         return F.expr(" OR ".join(self._conditions(date)[split] for split in splits))
 
     def name(self, date: str = DATE) -> Column:

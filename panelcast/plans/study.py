@@ -24,12 +24,12 @@ from panelcast.models.attribution import shapley_contributions
 from panelcast.models.ensemble import BOOSTED_PROB, NEURAL_PROB, Ensemble
 from panelcast.models.inputs import (
     X_CAT,
-    X_NUM,
+    X_RAW,
     Preprocessor,
     TrainingSet,
     fit_inputs,
     shard,
-    with_plain_inputs,
+    with_tree_inputs,
 )
 from panelcast.models.linear import LogisticSettings
 from panelcast.models.neural import NeuralSettings
@@ -39,7 +39,13 @@ from panelcast.operators.classification import roc_auc
 from panelcast.operators.features import build_features, drop_incomplete_rows
 from panelcast.operators.labels import NEXT_DATE, with_direction_label
 from panelcast.operators.reshape import with_every_key
-from panelcast.operators.splits import DEFAULT_SPLIT, SPLIT, SPLIT_NAMES, TimeSplit
+from panelcast.operators.splits import (
+    DEFAULT_SPLIT,
+    SPLIT,
+    SPLIT_NAMES,
+    TimeSplit,
+    check_split_names,
+)
 from panelcast.operators.target_encoding import (
     with_ordered_target_statistics,
     with_train_label_mean,
@@ -47,6 +53,7 @@ from panelcast.operators.target_encoding import (
 from panelcast.sources.scratch import materialize
 
 LATER_SPLITS = ("valid", "test")
+MODEL_FAMILIES = ("logistic", "forest", "boosted", "ordered_boosted", "neural")
 
 
 @dataclass(frozen=True)
@@ -62,15 +69,20 @@ class ModelSettings:
 DEFAULT_SETTINGS = ModelSettings()
 
 
-def study_features(panel: DataFrame, row_id: str) -> DataFrame:
-    """The keys, model inputs and labels of every row of a normalised panel."""
+def study_features(panel: DataFrame, row_id: str, split: TimeSplit = DEFAULT_SPLIT) -> DataFrame:
+    """The keys, model inputs, labels and ``split`` of a normalised panel's dated rows.
+
+    Rows are grouped by split, so that once they are stored, a scan of one split skips the others.
+    A filter on the date would not: Spark skips nothing for timestamps without a zone.
+    """
     features = build_features(panel, row_id, keep_next_date=True)
-    return features.select(row_id, DATE, STOCK, *MODEL_INPUTS, *LABEL_COLUMNS, NEXT_DATE)
+    features = features.select(row_id, DATE, STOCK, *MODEL_INPUTS, *LABEL_COLUMNS, NEXT_DATE)
+    return split.assign(features).sortWithinPartitions(SPLIT)
 
 
 @dataclass(frozen=True)
 class Study:
-    """Stored features of one panel under one time split.
+    """The stored ``study_features`` of one panel under one time split.
 
     Models learn from the complete training rows only. All families share one fitted
     preprocessing, which is computed once, by whichever fit first needs it.
@@ -85,7 +97,7 @@ class Study:
     @classmethod
     def of_panel(cls, panel: DataFrame, row_id: str, split: TimeSplit = DEFAULT_SPLIT) -> Study:
         """Build and store the features of a normalised panel; ``row_id`` must be unique."""
-        return cls(materialize(study_features(panel, row_id)), row_id, split)
+        return cls(materialize(study_features(panel, row_id, split)), row_id, split)
 
     def of_direction(self) -> Study:
         """The same study with ``y`` saying whether the stock rises."""
@@ -97,9 +109,9 @@ class Study:
         return replace(self, features=features, numeric=[*self.numeric, f"{STOCK}_stat"])
 
     def rows(self, *splits: str) -> DataFrame:
-        """The complete rows of the named splits, with a ``split`` column."""
-        rows = drop_incomplete_rows(self.features).filter(self.split.holds(*splits))
-        return self.split.assign(rows)
+        """The complete rows of the named splits."""
+        check_split_names(splits)
+        return drop_incomplete_rows(self.features).filter(self.features[SPLIT].isin(*splits))
 
     @cached_property
     def _fitted(self) -> tuple[Preprocessor, TrainingSet]:
@@ -131,7 +143,7 @@ class Study:
 
     def validation_curve(self, trees: BoostedTrees) -> DataFrame:
         """The validation AUC of a boosted model cut short after each of its trees."""
-        inputs = self.inputs("valid").select(self.row_id, X_NUM, X_CAT, LABEL)
+        inputs = self.inputs("valid").select(self.row_id, X_RAW, X_CAT, LABEL)
         aucs = roc_auc(trees.staged_predict(inputs, self.row_id), by=["n_rounds"])
         return with_every_key(aucs, "n_rounds", range(1, trees.n_rounds + 1), {"n_rows": 0})
 
@@ -145,10 +157,22 @@ class Study:
         """Score the later rows with trees that see categories as ordered target statistics."""
         encoded = with_ordered_target_statistics(self.features, split=self.split)
         numeric = [*self.numeric, *[f"{feature}_stat" for feature in CATEGORY_FEATURES]]
-        study = replace(self, features=with_plain_inputs(encoded, numeric))
-        train = study.rows("train").select(self.row_id, X_NUM, X_CAT, LABEL)
+        study = replace(self, features=with_tree_inputs(encoded, numeric))
+        train = study.rows("train").select(self.row_id, X_RAW, X_CAT, LABEL)
         trees = settings.fit(TrainingSet(shard(train, self.row_id), len(numeric)))
-        return trees.predict(study.rows(*LATER_SPLITS), name).drop(X_NUM, X_CAT)
+        return trees.predict(study.rows(*LATER_SPLITS), name).drop(X_RAW, X_CAT)
+
+    def family_scores(self, family: str, settings: ModelSettings = DEFAULT_SETTINGS) -> DataFrame:
+        """Fit one of ``MODEL_FAMILIES`` and score the later rows in a column of that name."""
+        if family == "ordered_boosted":
+            return self.ordered_boosting_scores(settings.boosting, family)
+        learners = {
+            "logistic": settings.logistic,
+            "forest": settings.forest,
+            "boosted": settings.boosting,
+            "neural": settings.neural,
+        }
+        return learners[family].fit(self.training).predict(self.inputs(*LATER_SPLITS), family)
 
     def stock_code_ablation(self, settings: BoostingSettings) -> tuple[DataFrame, DataFrame]:
         """Fit the same trees without and with the stock's identity.

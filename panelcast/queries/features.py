@@ -86,5 +86,6 @@ def feature_rank_ic(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each numeric feature ranks next returns during the training period."""
     rows = panel(spark, data_dir)
     sizes = GroupSizes(rows)
-    train = features.build_features(rows, ROW_ID, sizes=sizes).filter(DEFAULT_SPLIT.holds("train"))
+    featured = features.with_series_features(rows, ROW_ID, sizes=sizes)
+    train = featured.filter(DEFAULT_SPLIT.holds("train"))
     return screen_features(train, NUMERIC_FEATURES, sizes=sizes)

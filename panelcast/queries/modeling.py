@@ -44,8 +44,7 @@ def forest_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
 def boosted_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """The later periods scored by the main boosted-tree model, which is saved as well."""
     study, output_dir = _study(spark, data_dir), new_path(spark, "boosted")
-    scored = training.train_boosted(study, output_dir, QUICK_MODELS.boosting)
-    return scored.select(ROW_ID, DATE, STOCK, SPLIT, LABEL, SCORE)
+    return training.train_boosted(study, output_dir, QUICK_MODELS.boosting)
 
 
 def validation_curve(spark: SparkSession, data_dir: str) -> DataFrame:

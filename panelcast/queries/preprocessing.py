@@ -21,7 +21,7 @@ def _train(rows: DataFrame) -> DataFrame:
 
 
 def _train_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
-    # Trailing features never look ahead, so later rows need not even be read.
+    # Trailing features never look ahead, so later rows are dropped before the shuffle.
     return with_trailing_features(_train(panel(spark, data_dir)), ROW_ID).select(*MODEL_INPUTS)
 
 

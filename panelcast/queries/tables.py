@@ -60,7 +60,7 @@ def labeled_panel(
     """The id, date, label columns and ``keep`` columns of the daily panel or of some splits."""
     rows = panel(spark, data_dir)
     if splits:
-        # Labels only look ahead, so earlier splits need not be read. Undated rows end a series.
+        # Labels only look ahead, so earlier splits are not needed. Undated rows end a series.
         onward = SPLIT_NAMES[min(map(SPLIT_NAMES.index, splits)) :]
         rows = rows.filter(DEFAULT_SPLIT.holds(*onward) | F.isnull(DATE))
     sizes = GroupSizes(rows)

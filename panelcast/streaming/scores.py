@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -10,7 +12,11 @@ from panelcast.columns import DATE, FUTURE_RET, LABEL
 from panelcast.functions.numbers import finite
 from panelcast.functions.scores import TREE_WEIGHT, threshold_label
 from panelcast.operators.blending import NET_PROB, TREE_PROB, with_blend, with_ensemble_probability
-from panelcast.operators.classification import confusion_counts
+from panelcast.operators.classification import (
+    CONFUSION_CELLS,
+    confusion_counts,
+    with_accuracy_and_f1,
+)
 from panelcast.sources.revisions import AppendTable, UpsertTable
 from panelcast.sources.scratch import materialize
 from panelcast.streaming.batches import start_deliveries, within_id_range
@@ -59,7 +65,11 @@ class BlendStream:
 
 
 class DailyMetricsStream:
-    """Keeps each date's confusion counts, accuracy and F1 current. State is one row per date."""
+    """Keeps each date's confusion counts, accuracy and F1 current.
+
+    A stream-static join would shuffle the whole panel in every batch. Here its outcomes are
+    stored in id order, and a batch reads only its own range of them.
+    """
 
     def __init__(self, spark: SparkSession, output_dir: str, row_id: str):
         self._output_dir = output_dir
@@ -70,17 +80,22 @@ class DailyMetricsStream:
         self, scores: DataFrame, score: str, labeled: DataFrame, *, interval: str | None = None
     ) -> StreamingQuery:
         """Match a stream of scores with the rows of a labelled panel whose outcome is known."""
-        known = labeled.dropna(subset=[DATE, FUTURE_RET])
-        outcomes = materialize(known.select(self._row_id, DATE, LABEL))
-        matched = scores.filter(finite(score).isNotNull()).join(outcomes, self._row_id)
-        metrics = confusion_counts(matched, threshold_label(score), by=[DATE])
-        return start_deliveries(
-            metrics, self._deliver, self._output_dir, interval=interval, output_mode="update"
-        )
+        known = labeled.dropna(subset=[DATE, FUTURE_RET]).select(self._row_id, DATE, LABEL)
+        deliver = partial(self._deliver, materialize(known.orderBy(self._row_id)))
+        classes = scores.select(self._row_id, threshold_label(score).alias("prediction")).dropna()
+        return start_deliveries(classes, deliver, self._output_dir, interval=interval)
 
     def read(self) -> DataFrame | None:
         """The metrics so far, or None before the first batch."""
         return self._table.read()
 
-    def _deliver(self, changed_dates: DataFrame, number: int) -> None:
-        self._table.upsert(number, changed_dates)
+    def _deliver(self, outcomes: DataFrame, batch: DataFrame, number: int) -> None:
+        matched = batch.join(outcomes.filter(within_id_range(batch, self._row_id)), self._row_id)
+        counts = confusion_counts(matched, "prediction", by=[DATE])
+        counts = counts.withColumn("_is_new", F.lit(True))
+        earlier = self._table.read(before=number)
+        if earlier is not None:
+            counts = counts.unionByName(earlier, allowMissingColumns=True)
+        sums = [F.sum(cell).alias(cell) for cell in CONFUSION_CELLS]
+        totals = counts.groupBy(DATE).agg(*sums, F.max("_is_new").alias("_is_new"))
+        self._table.upsert(number, with_accuracy_and_f1(totals.filter("_is_new").drop("_is_new")))

@@ -5,7 +5,7 @@ import pandas as pd
 import pytest
 
 from panelcast.columns import MODEL_INPUTS, NUMERIC_FEATURES, SCORE
-from panelcast.plans.training import MODEL_FAMILIES
+from panelcast.plans.study import MODEL_FAMILIES
 from panelcast.queries import labeled, modeling
 from panelcast.queries.preprocessing_sql import ORDERED_TARGET_STATISTICS, REQUEST_INPUTS
 from panelcast.queries.tables_sql import DATED_FEATURES, IS_COMPLETE

@@ -11,7 +11,7 @@ import pytest
 from panelcast.columns import SCORE
 from panelcast.models import neural
 from panelcast.models.attribution import shapley_contributions
-from panelcast.models.inputs import TrainingSet, shard
+from panelcast.models.inputs import TrainingSet, fit_inputs, shard
 from panelcast.models.linear import LogisticSettings
 from panelcast.models.network import Network
 from panelcast.models.neural import NeuralEnsemble, NeuralSettings
@@ -20,11 +20,15 @@ from panelcast.models.tuning import BALANCED_BOOSTING, BOOSTED_GRID, FOREST_GRID
 from panelcast.operators.splits import stratified_folds
 from tests.helpers import column, frame, pairwise_auc
 
-INPUTS = "id long, x_num array<double>, x_cat array<long>, y long"
 SHORT_BOOSTING = BoostingSettings(n_rounds=4, learning_rate=0.2, max_leaves=8)
 SHORT_TRAINING = NeuralSettings(n_epochs=4, batch_size=16, learning_rate=0.01)
 
 
+def inputs(spark, rows):
+    schema = "id long, x_num array<double>, x_cat array<long>, y long"
+    return frame(spark, schema, rows).selectExpr("*", "x_num AS x_raw")
+
+
 def examples(spark, seed):
     """The label follows the first number and whether the code is odd. The second is constant."""
     dice = random.Random(seed)
@@ -33,7 +37,7 @@ def examples(spark, seed):
         (number, [x, 0.0], [code], int(x + 2 * (code % 2) - 1 + dice.gauss(0, 0.3) > 0))
         for number, (x, code) in enumerate(draws)
     ]
-    return frame(spark, INPUTS, rows)
+    return inputs(spark, rows)
 
 
 @pytest.fixture(scope="module")
@@ -75,7 +79,7 @@ def test_every_family_learns_the_rule_and_copes_with_wild_inputs(spark, request,
     model = request.getfixturevalue(family)
     scored = model.predict(held_out).toPandas()
     assert pairwise_auc(scored["y"], scored[SCORE]) > 0.93
-    (wild,) = scores(model, frame(spark, INPUTS, [(0, [1e308, -1e308], [0], 1)]))
+    (wild,) = scores(model, inputs(spark, [(0, [1e308, -1e308], [0], 1)]))
     assert 0 <= wild <= 1
 
 
@@ -84,6 +88,14 @@ def test_a_fit_does_not_depend_on_the_layout_of_its_input(spark, training, trees
     assert scores(SHORT_BOOSTING.fit(rearranged), held_out) == scores(trees, held_out)
 
 
+def test_one_absurd_value_does_not_hide_a_feature_from_trees(spark):
+    columns = ["id", "if(id = 0, 1e150, id) AS x", "'a' AS kind", "bigint(id > 150) AS y"]
+    rows = spark.range(300).selectExpr(*columns)
+    preprocessor, spoiled = fit_inputs(rows, "id", ["x"], ["kind"])
+    scored = SHORT_BOOSTING.fit(spoiled).predict(preprocessor.transform(rows)).toPandas()
+    assert pairwise_auc(scored["y"], scored[SCORE]) > 0.95
+
+
 def test_trees_keep_within_their_leaf_limit():
     depths = [BoostingSettings(max_leaves=leaves).depth for leaves in (15, 31, 32, 63)]
     assert depths == [3, 4, 5, 5]
@@ -143,7 +155,7 @@ def test_adding_shard_results_in_a_tree_gives_the_same_weights(training, monkeyp
 def test_contributions_approach_the_exact_shapley_values(spark, training, trees):
     background = training.rows.filter("id < 200")
     own = [0.4, 5.0, 3]
-    explained = frame(spark, INPUTS, [(0, own[:2], own[2:], 1)])
+    explained = inputs(spark, [(0, own[:2], own[2:], 1)])
     estimate = shapley_contributions(
         trees, replace(training, rows=background), explained, "id", "abc", n_background=200
     ).toPandas()
@@ -154,7 +166,7 @@ def test_contributions_approach_the_exact_shapley_values(spark, training, trees)
             (0, [x or row.x_num[0], flat or row.x_num[1]], [code or row.x_cat[0]], 0)
             for row in background.collect()
         ]
-        return np.mean(scores(trees, frame(spark, INPUTS, mixed)))
+        return np.mean(scores(trees, inputs(spark, mixed)))
 
     subsets = [kept for size in range(4) for kept in itertools.combinations(range(3), size)]
     worths = {frozenset(kept): worth(kept) for kept in subsets}
