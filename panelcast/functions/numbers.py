@@ -15,8 +15,13 @@ _DECIMAL_NUMBER = r"\A *+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9
 
 
 def finite_sql(formula: str) -> str:
-    """SQL for the value of a formula, or null if it is NaN or infinite."""
-    return f"if(abs({formula}) < double('Infinity'), {formula}, NULL)"
+    """SQL for the value of a formula, or null if it is NaN or infinite.
+
+    The remainder by infinity keeps a finite value exactly and makes any other NaN. Unlike a test,
+    it names the formula once. Nested formulas would otherwise double at every level, and the JVM
+    only interprets generated methods that grow too long.
+    """
+    return f"nanvl(({formula}) % double('Infinity'), NULL)"
 
 
 def number_sql(name: str) -> str:

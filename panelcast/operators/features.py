@@ -95,7 +95,7 @@ def _total(prefix: str, rows_back: Sequence[int]) -> str:
 
 
 def _squares(terms: Iterable[str]) -> str:
-    return "(" + " + ".join(f"({term}) * ({term})" for term in terms) + ")"
+    return "(" + " + ".join(f"pow({term}, 2)" for term in terms) + ")"
 
 
 def series_features(rows: DataFrame, series: Series) -> DataFrame:

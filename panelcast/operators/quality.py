@@ -12,6 +12,7 @@ from panelcast.functions.dates import is_blank, parse_date
 from panelcast.functions.numbers import parse_number
 from panelcast.operators.features import all_present
 from panelcast.operators.labels import NEXT_DATE, with_forward_return
+from panelcast.operators.lookup import LookupTable
 from panelcast.operators.reshape import as_rows, with_every_key
 from panelcast.operators.splits import DEFAULT_SPLIT, SPLIT, TimeSplit
 
@@ -42,9 +43,15 @@ def parse_report(
 
 
 def key_conflicts(panel: DataFrame, row_id: str) -> DataFrame:
-    """The stock and date pairs that occur more than once, and how many closes they claim."""
+    """The stock and date pairs that occur more than once, and how many closes they claim.
+
+    Only the keys of all rows are shuffled. Closes are compared for the few that repeat.
+    """
+    keys = [STOCK, DATE]
+    counts = panel.dropna(subset=keys).groupBy(*keys).count()
+    repeated = LookupTable.store(counts.filter(F.col("count") > 1).select(*keys), keys)
     return (
-        panel.dropna(subset=[STOCK, DATE])
+        repeated.attach(panel, keys, how="left_semi")
         .groupBy(STOCK, DATE)
         .agg(
             F.count("*").alias("n_rows"),
@@ -52,7 +59,6 @@ def key_conflicts(panel: DataFrame, row_id: str) -> DataFrame:
             F.min(row_id).alias(f"first_{row_id}"),
             F.max(row_id).alias(f"last_{row_id}"),
         )
-        .filter(F.col("n_rows") > 1)
     )
 
 

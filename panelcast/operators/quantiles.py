@@ -36,6 +36,7 @@ def with_quantiles(
     are computed ahead and stored, and the other columns never wait on disk.
     """
     _check(quantiles)
+    df = df.drop(*quantiles)
     if not (sizes or GroupSizes(df)).has_large(by):
         packed = F.expr(_percentiles(value, quantiles)).over(Window.partitionBy(*by))
         return _unpacked(df.withColumn("_quantiles", packed), quantiles)
@@ -62,10 +63,13 @@ def group_quantiles(
     """One row with the named quantiles for each group that has a value and ``min_rows`` rows."""
     _check(quantiles)
     df, cuts = cut_large_groups(df.select(*by, value), by, [value], sizes)
-    figures = aggregates(_quantiles=_percentiles(value, quantiles), _n_rows="count(*)")
-    packed = (df if cuts is None else cuts.uncut(df)).groupBy(*by).agg(*figures)
-    packed = packed.filter(f"_quantiles IS NOT NULL AND _n_rows >= {min_rows}").drop("_n_rows")
-    ordinary = _unpacked(packed, quantiles)
+    uncut = df if cuts is None else cuts.uncut(df)
+    if min_rows > 1:
+        # Counting first is far cheaper than setting up a percentile for every tiny group.
+        counted = uncut.withColumn("_n_rows", F.count("*").over(Window.partitionBy(*by)))
+        uncut = counted.filter(F.col("_n_rows") >= min_rows)
+    packed = uncut.groupBy(*by).agg(*aggregates(_quantiles=_percentiles(value, quantiles)))
+    ordinary = _unpacked(packed.filter("_quantiles IS NOT NULL"), quantiles)
     if cuts is None:
         return ordinary
     return ordinary.unionByName(_quantiles_of_slices(cuts.assign(df), by, value, quantiles))

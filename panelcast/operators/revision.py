@@ -54,7 +54,7 @@ def revise_series(
         sees_change = F.expr(series.any_within("_changed", lookback, lookahead))
         return step(rows.withColumn("_changed", sees_change), series)
 
-    rows = _with_surroundings(changes, stored, _order(tiebreak), lookback + lookahead)
+    rows = _with_surroundings(changes, stored, _order(tiebreak), max(lookback + lookahead, 1))
     computed = over_series(materialize(rows), step_and_mark, **reach)
     return computed.filter("_changed").drop("_changed")
 

@@ -9,8 +9,8 @@ from dataclasses import dataclass, field, replace
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from panelcast.columns import COMPLETE_ROW_COLUMNS, DATE, STOCK
-from panelcast.operators.features import all_present, build_features
+from panelcast.columns import DATE, STOCK
+from panelcast.operators.features import build_features, drop_incomplete_rows
 from panelcast.operators.normalize import canonical_names, has_unreadable_date, normalize_panel
 from panelcast.operators.ranking import sort_with_index
 from panelcast.operators.reshape import as_rows
@@ -53,8 +53,9 @@ class PreparedDataset:
     """The tables of one run. ``outputs`` and their ``sizes`` are empty if nothing was saved."""
 
     raw: DataFrame
+    panel: DataFrame
     featured: DataFrame
-    is_kept: Column
+    keep_incomplete: bool
     split: TimeSplit
     row_id: str | None
     outputs: Mapping[str, Written] = field(default_factory=dict)
@@ -65,7 +66,7 @@ class PreparedDataset:
         """The kept rows."""
         if self.outputs:
             return self.outputs["features"].rows
-        return self.featured.filter(self.is_kept)
+        return self.featured if self.keep_incomplete else drop_incomplete_rows(self.featured)
 
     @property
     def splits(self) -> dict[str, DataFrame]:
@@ -76,15 +77,23 @@ class PreparedDataset:
 
     def summary(self) -> DataFrame:
         """Rows and columns of the raw, featured and model tables and of each split."""
-        stages = {"featured": F.lit(True), "model": self.is_kept}
-        stages |= {name: self.is_kept & self.split.holds(name) for name in SPLIT_NAMES}
-        n_columns = len(self.featured.columns)
-        raw_shape = {"stage": "raw", "n_rows": F.count("*"), "n_columns": len(self.raw.columns)}
-        later_shapes = as_rows(
-            {"stage": name, "n_rows": F.count_if(member), "n_columns": n_columns}
-            for name, member in stages.items()
+
+        def shapes(rows: DataFrame, n_columns: int, **stages: Column) -> DataFrame:
+            return rows.select(
+                as_rows(
+                    {"stage": name, "n_rows": F.count_if(member), "n_columns": n_columns}
+                    for name, member in stages.items()
+                )
+            )
+
+        # Feature building keeps every row, so a saved dataset is counted without building it again.
+        every, n_columns = F.lit(True), len(self.featured.columns)
+        splits = {name: self.split.holds(name) for name in SPLIT_NAMES}
+        return (
+            shapes(self.raw, len(self.raw.columns), raw=every)
+            .union(shapes(self.panel, n_columns, featured=every))
+            .union(shapes(self.features, n_columns, model=every, **splits))
         )
-        return self.raw.select(as_rows([raw_shape])).union(self.featured.select(later_shapes))
 
     def head(self, n_rows: int = 5) -> DataFrame:
         """The first kept rows in panel order, numbered from 0 as ``row_index``."""
@@ -122,8 +131,8 @@ def prepare_dataset(
             panel = panel.withColumn(row_id, F.col(row_id).cast("bigint"))
         # Text is parsed once, and a bad date fails the run before any output is replaced.
         panel = materialize(panel)
-    is_kept = F.lit(True) if keep_incomplete else all_present(COMPLETE_ROW_COLUMNS)
-    dataset = PreparedDataset(raw, build_features(panel, row_id), is_kept, split, row_id)
+    featured = build_features(panel, row_id)
+    dataset = PreparedDataset(raw, panel, featured, keep_incomplete, split, row_id)
     if not save:
         return dataset
 

@@ -15,6 +15,7 @@ from panelcast.columns import (
     QUOTE_COLUMNS,
     STOCK,
 )
+from panelcast.functions.numbers import round_to_bits
 from panelcast.operators import features, labels, quality
 from panelcast.operators.rank_ic import screen_features
 from panelcast.operators.skew import GroupSizes
@@ -88,4 +89,6 @@ def feature_rank_ic(spark: SparkSession, data_dir: str) -> DataFrame:
     sizes = GroupSizes(rows)
     featured = features.with_series_features(rows, ROW_ID, sizes=sizes)
     train = featured.filter(DEFAULT_SPLIT.holds("train"))
+    # Turnovers have few digits, so their means often tie; rounding in the sums must not part them.
+    train = train.withColumn("turnover_20d", round_to_bits("turnover_20d", 40))
     return screen_features(train, NUMERIC_FEATURES, sizes=sizes)

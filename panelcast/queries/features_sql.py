@@ -58,8 +58,12 @@ LABELS_ACROSS_SPLITS = f"""
     WHERE future_ret IS NOT NULL AND split <> next_split
 """
 
+# Mean turnovers that agree in twelve digits are tied.
 _TRAIN_VALUES = f"""(
-    UNPIVOT (FROM {PANEL_FEATURES} WHERE {IS_TRAIN})
+    UNPIVOT (
+        SELECT * REPLACE (printf('%.11e', turnover_20d)::DOUBLE AS turnover_20d)
+        FROM {PANEL_FEATURES} WHERE {IS_TRAIN}
+    )
     ON {", ".join(NUMERIC_FEATURES)} INTO NAME feature VALUE score
 )"""
 

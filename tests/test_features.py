@@ -1,11 +1,15 @@
 """Labels and rolling features on series whose values can be worked out by hand."""
 
 import datetime as dt
+import math
+import re
 import statistics
+import sys
 
 import pytest
 
 from panelcast.columns import DERIVED_COLUMNS
+from panelcast.functions.numbers import finite
 from panelcast.operators.features import (
     build_features,
     drop_incomplete_rows,
@@ -13,7 +17,7 @@ from panelcast.operators.features import (
 )
 from panelcast.operators.normalize import normalize_panel
 from panelcast.operators.skew import SLICE_ROWS_SETTING
-from panelcast.plans.prepare import load_panel
+from panelcast.plans.prepare import load_panel, prepare_dataset
 from tests.helpers import assert_same_rows, column, frame, physical_plan, settings
 
 START = dt.datetime(2020, 1, 1)
@@ -75,6 +79,13 @@ def test_undefined_ratios_are_null_and_their_label_is_zero(spark):
     assert set(column(features, "y")) == {0}
 
 
+def test_finite_values_are_kept_to_the_last_bit(spark):
+    kept = [0.0, -0.0, 5e-324, 0.1, -7.25, sys.float_info.max, -sys.float_info.max]
+    values = [*kept, math.inf, -math.inf, math.nan, None]
+    rows = frame(spark, "id int, x double", enumerate(values)).withColumn("x", finite("x"))
+    assert repr(column(rows, "x", "id")) == repr(kept + [None] * 4)
+
+
 def test_later_prices_leave_earlier_features_alone(spark):
     closes = [100.0 + day * day for day in range(24)]
     before, after = (
@@ -102,6 +113,14 @@ def test_features_are_not_shuffled_by_date_once_a_date_is_large(spark, odd_marke
     assert_same_rows(looked_up, build_features(panel, "row_id"))
 
 
+def test_generated_methods_stay_short_enough_for_the_jvm_to_compile(spark, odd_market, capsys):
+    feed = f"{odd_market}/price_bars.parquet"
+    with settings(spark, {SLICE_ROWS_SETTING: 64, "spark.sql.adaptive.enabled": False}):
+        prepare_dataset(spark, feed, row_id="bar_id", save=False).features.explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert max(map(int, sizes)) < 8000
+
+
 def test_a_single_feature_reads_only_its_columns(spark, tiny_market):
     bars = load_panel(spark, f"{tiny_market}/price_bars.parquet")
     plan = physical_plan(with_trailing_features(bars, "bar_id").select("ret_5d"))
