@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from panelcast.columns import DATE, STOCK
 from panelcast.functions.expressions import as_column, over, quoted
 from panelcast.operators.ranking import first_rows
-from panelcast.operators.skew import SAMPLE_PER_SLICE, SLICE, GroupSizes, nulls_last
+from panelcast.operators.skew import SAMPLE_PER_SLICE, SLICE, Cuts, GroupSizes, nulls_last
 
 
 @dataclass(frozen=True)
@@ -58,23 +58,42 @@ def over_series(
     The step may look ``lookback`` rows back and ``lookahead`` rows ahead. A long series is cut
     into slices that overlap by that many rows, so the table is still shuffled only once.
     """
-    overlap = lookback + lookahead
-    if overlap > SAMPLE_PER_SLICE:
+    if lookback + lookahead > SAMPLE_PER_SLICE:
         raise ValueError(f"A series step may span at most {SAMPLE_PER_SLICE} rows")
     order = [*nulls_last(DATE), *([as_column(tiebreak)] if tiebreak else [])]
     cuts = (sizes or GroupSizes(panel)).cuts(panel, [STOCK], order, distinct=True)
     if cuts is None:
         return step(panel, Series(tiebreak))
 
+    series = Series(tiebreak, (STOCK, SLICE))
+    if lookback == 0 and lookahead <= 1:
+        rows = _with_next_first_row(panel, cuts)
+    else:
+        rows = _with_previous_last_rows(panel, cuts, series, lookback, lookahead)
+    return step(rows, series).filter("_is_kept").drop(SLICE, "_is_kept")
+
+
+def _with_next_first_row(panel: DataFrame, cuts: Cuts) -> DataFrame:
+    """Slices that end with a copy of the next one's first row.
+
+    That row lies exactly on the cut, so it is recognised without a further scan.
+    """
+    sliced = cuts.assign(panel, isolate_ties=True)
+    on_cut_twice = F.expr(f"explode(if({SLICE} % 2 = 1, array(true, false), array(true)))")
+    home = F.expr(f"({SLICE} + 1) div 2 - int(NOT _is_kept)")
+    return sliced.withColumn("_is_kept", on_cut_twice).withColumn(SLICE, home)
+
+
+def _with_previous_last_rows(
+    panel: DataFrame, cuts: Cuts, series: Series, lookback: int, lookahead: int
+) -> DataFrame:
+    """Slices that start with copies of the previous one's last rows, found by a second scan."""
     sliced = cuts.assign(panel)
-    newest_first = [key.desc() for key in order]
+    newest_first = [as_column(key).desc() for key in cuts.order]
     long_series = sliced.filter(F.isnotnull(SLICE))
-    tails = first_rows(long_series, [SLICE, STOCK], newest_first, overlap, "_from_end")
-    copies = tails.withColumn(SLICE, F.col(SLICE) + 1)
-    rows = sliced.unionByName(copies, allowMissingColumns=True)
+    tails = first_rows(long_series, [SLICE, STOCK], newest_first, lookback + lookahead, "_from_end")
+    rows = sliced.unionByName(tails.withColumn(SLICE, F.col(SLICE) + 1), allowMissingColumns=True)
 
     # A slice's last rows cannot look ahead, so their copies in the next slice stand in for them.
-    series = Series(tiebreak, (STOCK, SLICE))
-    rows = rows.withColumn("_ahead", F.expr(series.shifted(SLICE, lookahead)))
-    is_whole = f"coalesce(_from_end <= {lookahead}, _ahead <=> {SLICE})"
-    return step(rows, series).filter(is_whole).drop(SLICE, "_from_end", "_ahead")
+    is_kept = f"coalesce(_from_end <= {lookahead}, {series.shifted(SLICE, lookahead)} <=> {SLICE})"
+    return rows.withColumn("_is_kept", F.expr(is_kept)).drop("_from_end")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from panelcast.columns import CATEGORY_FEATURES, DATE, LABEL, SCORE, STOCK
+from panelcast.columns import CATEGORY_FEATURES, LABEL, SCORE
 from panelcast.functions.scores import sigmoid, threshold_label
 from panelcast.operators.reshape import literal_table
 from panelcast.operators.splits import SPLIT

@@ -15,6 +15,7 @@ from panelcast.operators.features import (
     drop_incomplete_rows,
     with_trailing_features,
 )
+from panelcast.operators.labels import with_forward_return
 from panelcast.operators.normalize import normalize_panel
 from panelcast.operators.skew import SLICE_ROWS_SETTING
 from panelcast.plans.prepare import load_panel, prepare_dataset
@@ -121,6 +122,12 @@ def test_generated_methods_stay_short_enough_for_the_jvm_to_compile(spark, odd_m
     assert max(map(int, sizes)) < 8000
 
 
+@pytest.mark.usefixtures("as_if_huge")
+def test_forward_returns_of_long_series_take_one_scan(spark, odd_market):
+    panel = load_panel(spark, f"{odd_market}/stock_panel.parquet")
+    assert physical_plan(with_forward_return(panel, "row_id")).count("FileScan") == 1
+
+
 def test_a_single_feature_reads_only_its_columns(spark, tiny_market):
     bars = load_panel(spark, f"{tiny_market}/price_bars.parquet")
     plan = physical_plan(with_trailing_features(bars, "bar_id").select("ret_5d"))

@@ -51,7 +51,7 @@ def test_only_large_groups_are_cut_and_their_slices_are_even_and_ordered(rows):
     assert cut.groupby("name", dropna=False)[SLICE].is_monotonic_increasing.all()
 
 
-@pytest.mark.parametrize(("lookback", "lookahead"), [(20, 1), (0, 3), (32, 0)])
+@pytest.mark.parametrize(("lookback", "lookahead"), [(20, 1), (0, 1), (0, 3), (32, 0)])
 def test_series_steps_see_across_slices_even_within_one_date(rows, lookback, lookahead):
     def step(df, series):
         shifts = {"back": series.shifted("id", -lookback), "ahead": series.shifted("id", lookahead)}

@@ -3,7 +3,6 @@
 import datetime as dt
 
 import pandas as pd
-import pytest
 
 from panelcast.plans.maintenance import FeatureStore
 from panelcast.queries.preparation_sql import MERGED_PANEL
