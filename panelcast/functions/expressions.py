@@ -20,6 +20,14 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def unused_name(df: DataFrame, stem: str) -> str:
+    """A name for a working column that none of the frame's columns has, in any letter case."""
+    taken = {name.lower() for name in df.columns}
+    while stem.lower() in taken:
+        stem += "_"
+    return stem
+
+
 def double_sql(number: float) -> str:
     """A number as a SQL double, to the last bit."""
     return f"double('{float(number)!r}')"

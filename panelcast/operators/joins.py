@@ -7,13 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.functions.expressions import quoted
+from panelcast.functions.expressions import quoted, unused_name
 
 
 def join_groups(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left"
 ) -> DataFrame:
     """Join on columns of the same names, with null matching null."""
-    aliases = {name: f"_table_key{index}" for index, name in enumerate(keys)}
+    aliases = {name: unused_name(rows, f"_table_key{index}") for index, name in enumerate(keys)}
     equal = " AND ".join(f"{quoted(name)} <=> {alias}" for name, alias in aliases.items())
     return rows.join(table.withColumnsRenamed(aliases), F.expr(equal), how).drop(*aliases.values())

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.functions.expressions import as_column
+from panelcast.functions.expressions import as_column, record, unused_name
 from panelcast.operators.joins import join_groups
 from panelcast.operators.skew import GroupSizes
 from panelcast.sources.scratch import materialize_and_measure
@@ -43,32 +43,56 @@ class LookupTable:
     ) -> DataFrame:
         """Match the expressions ``on`` with the table's keys; null matches null.
 
-        ``values`` maps each new column's name to the table column that supplies it. A table
-        that is too large to broadcast is joined by shuffle, except for the entries of the most
-        common keys, which are few enough to broadcast. They are found by sampling ``rows``, or
-        ``keys_as_in`` if that is given: a frame with the same keys that is cheaper to scan.
+        ``values`` maps each new column's name to the table column that supplies it. ``how`` is
+        left, inner, left_semi or left_anti. The plan reads ``rows`` once.
+
+        A table that is too large to broadcast is joined by shuffle, except for the entries of the
+        most common keys, which are few enough to broadcast. They are found by sampling ``rows``,
+        or ``keys_as_in`` if that is given: a frame with the same keys that is cheaper to scan.
         """
         values = values or {}
-        keys = {f"_lookup{index}": as_column(key) for index, key in enumerate(on)}
-        entries = self.table.select(*self.keys, *values.values()).toDF(*keys, *values)
+        keys = {unused_name(rows, f"_lookup{n}"): as_column(key) for n, key in enumerate(on)}
+        entries = self.table.select(*map(as_column, [*self.keys, *values.values()]))
+        entries = entries.toDF(*keys, *values)
         keyed = rows.withColumns(keys)
-        limit = rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES))
-        if self.n_bytes <= int(limit):
+        if self.is_small:
             return join_groups(keyed, F.broadcast(entries), list(keys), how).drop(*keys)
         measured = keyed if keys_as_in is None else keys_as_in.withColumns(keys)
         common = GroupSizes(measured).large_groups(list(keys))
-        return _join_by_shuffle(keyed, entries, common, list(keys), how).drop(*keys)
+        if common is None:
+            return join_groups(keyed, entries, list(keys), how).drop(*keys)
+        return _join_with_common_keys(keyed, entries, common, how).drop(*keys)
+
+    @property
+    def is_small(self) -> bool:
+        """Whether the whole table may be broadcast."""
+        settings = self.table.sparkSession.conf
+        limit = settings.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES))
+        return self.n_bytes <= int(limit)
 
 
-def _join_by_shuffle(
-    rows: DataFrame, entries: DataFrame, common: DataFrame | None, keys: list[str], how: str
+def _join_with_common_keys(
+    rows: DataFrame, entries: DataFrame, common: DataFrame, how: str
 ) -> DataFrame:
-    if common is None:
-        return join_groups(rows, entries, keys, how)
+    """Rows with a common key get their entry by broadcast, then cross the shuffle salted."""
+    keys = common.columns
+    values = [name for name in entries.columns if name not in keys]
+    is_common, salt, early, late = (
+        unused_name(rows, stem) for stem in ("_is_common", "_salt", "_early_entry", "_late_entry")
+    )
+    entry = record({"_found": F.lit(True), **{name: as_column(name) for name in values}})
+    common_entries = join_groups(entries, F.broadcast(common), keys, "left_semi")
+    marks = join_groups(common, common_entries.select(*keys, entry.alias(early)), keys)
+    marked = join_groups(rows, F.broadcast(marks.withColumn(is_common, F.lit(True))), keys)
 
-    def restrict(df: DataFrame, side: str) -> DataFrame:
-        return join_groups(df, F.broadcast(common), keys, side)
+    # No entry has the salt of a common row, and no salt covers more than one input partition.
+    # The explode keeps the optimiser from turning the constant salt into a mere join filter.
+    salted = marked.withColumn(salt, F.when(F.col(is_common), F.spark_partition_id()).otherwise(-1))
+    unsalted = entries.select(*keys, F.explode(F.array(F.lit(-1))).alias(salt), entry.alias(late))
+    joined = join_groups(salted, unsalted, [*keys, salt])
 
-    common_entries = F.broadcast(restrict(entries, "left_semi"))
-    in_place = join_groups(restrict(rows, "left_semi"), common_entries, keys, how)
-    return in_place.unionByName(join_groups(restrict(rows, "left_anti"), entries, keys, how))
+    found = F.coalesce(early, late)
+    if how != "left":
+        joined = joined.filter(found.isNull() if how == "left_anti" else found.isNotNull())
+    attached = joined.withColumns({name: found[name] for name in values})
+    return attached.drop(is_common, salt, early, late)
