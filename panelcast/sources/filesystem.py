@@ -47,16 +47,21 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
-def write_json(spark: SparkSession, path: str, document: Any) -> None:
-    """Write one small JSON document, replacing an earlier one."""
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write one small file, replacing an earlier one."""
     system, location = _resolve(spark, path)
     stream = system.create(location, True)
     try:
-        stream.write(json.dumps(document, default=str).encode())
+        stream.write(content)
     finally:
         stream.close()
 
 
+def write_json(spark: SparkSession, path: str, document: Any) -> None:
+    """Write one small JSON document, replacing an earlier one."""
+    write_bytes(spark, path, json.dumps(document, default=str).encode())
+
+
 def read_json(spark: SparkSession, path: str) -> Any:
     """Read a document that ``write_json`` wrote."""
     system, location = _resolve(spark, path)

@@ -44,6 +44,13 @@ def new_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_folder(spark)}/{name}-{uuid.uuid4().hex}"
 
 
+def temporary_folder(spark: SparkSession) -> TemporaryFolder:
+    """A new, empty folder in the shared one, which lasts as long as a materialised table."""
+    folder = TemporaryFolder(spark, checkpoint_folder(spark))
+    _short_lived.get([]).append(folder)
+    return folder
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute a frame once and read it back. The files last until the application ends."""
     return _store(df, {})[0]
@@ -73,7 +80,6 @@ def short_lived_tables() -> Iterator[None]:
 
 def _store(df: DataFrame, options: dict[str, str]) -> tuple[DataFrame, TemporaryFolder]:
     spark = df.sparkSession
-    folder = TemporaryFolder(spark, checkpoint_folder(spark))
-    _short_lived.get([]).append(folder)
+    folder = temporary_folder(spark)
     df.write.mode("append").options(**options).parquet(folder.path)
     return spark.read.schema(df.schema).parquet(folder.path), folder
