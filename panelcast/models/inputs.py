@@ -16,29 +16,37 @@ from pyspark.sql import functions as F
 
 from panelcast.columns import CATEGORY_FEATURES, LABEL, NUMERIC_FEATURES
 from panelcast.concurrency import run_together
+from panelcast.functions.numbers import finite
 from panelcast.operators.categories import CategoryEncoder
-from panelcast.operators.scaling import NumericScaler
-from panelcast.sources.scratch import checkpoint_folder
+from panelcast.operators.row_keys import ROW_KEY, with_content_key
+from panelcast.operators.scaling import FeatureScale, NumericScaler
+from panelcast.sources import filesystem
+from panelcast.sources.scratch import checkpoint_folder, materialize
 
 X_RAW = "x_raw"
 X_NUM = "x_num"
 X_CAT = "x_cat"
 INPUT_ARRAYS = (X_RAW, X_NUM, X_CAT)
 
-# The most values of one category that a model keeps parameters for.
-MAX_MODEL_LEVELS = 1000
+# MLlib's trees take no missing values. One that lies below every real value lets a tree split
+# the missing rows off, and needs no statistic that could leak between folds.
+_MISSING_VALUE = -1e300
 
-# Training shards are spread over all cores once they hold this many rows each, and are
-# multiplied further rather than grow past the second figure.
+# Training rows are spread over more shards once each holds this many, and shards are multiplied
+# further rather than grow past the second figure.
 _MIN_SHARD_ROWS = 5_000
 _MAX_SHARD_ROWS = 1_000_000
 
 
 @dataclass(frozen=True)
 class Preprocessor:
-    """Medians, means, scales and vocabularies, fitted once and applied unchanged afterwards."""
+    """Vocabularies, medians, means and scales, fitted once and applied unchanged afterwards.
 
-    scaler: NumericScaler
+    One that serves only trees has no ``scaler``.
+    """
+
+    numeric: Sequence[str]
+    scaler: NumericScaler | None
     encoder: CategoryEncoder
 
     @classmethod
@@ -47,31 +55,39 @@ class Preprocessor:
         train: DataFrame,
         numeric: Sequence[str] = NUMERIC_FEATURES,
         categories: Sequence[str] = CATEGORY_FEATURES,
-        *,
-        max_levels: int | None = None,
     ) -> Preprocessor:
         """Learn from ``train``, which is scanned several times; store it if it is costly."""
         fits = [
             partial(NumericScaler.fit, train, numeric),
-            partial(CategoryEncoder.fit, train, categories, max_levels=max_levels),
+            partial(CategoryEncoder.fit, train, categories),
         ]
-        return cls(*run_together(train.sparkSession, fits))
+        return cls(numeric, *run_together(train.sparkSession, fits))
 
     def transform(self, rows: DataFrame) -> DataFrame:
-        """Add the filled numbers ``x_raw``, their standardised ``x_num`` and codes ``x_cat``."""
+        """Add the filled numbers ``x_raw``, codes ``x_cat``, and with a scaler also ``x_num``."""
+        return self.assemble(self.encoder.encode(rows))
+
+    def assemble(self, encoded: DataFrame) -> DataFrame:
+        """``transform`` for rows that already have their code columns."""
+        if self.scaler is None:
+            numbers = {X_RAW: _for_trees(self.numeric)}
+        else:
+            numbers = {X_RAW: self.scaler.filled(), X_NUM: self.scaler.standardized()}
         codes = self.encoder.code_columns
-        numbers = {X_RAW: self.scaler.filled(), X_NUM: self.scaler.standardized()}
-        encoded = self.encoder.encode(rows)
         return encoded.withColumns(numbers | {X_CAT: F.array(*codes)}).drop(*codes)
 
     def save(self, spark: SparkSession, path: str) -> None:
-        self.scaler.save(spark, f"{path}/scaler.json")
+        scales = self.scaler and {name: s._asdict() for name, s in self.scaler.scales.items()}
+        numbers = {"features": list(self.numeric), "scales": scales}
+        filesystem.write_json(spark, f"{path}/numbers.json", numbers)
         self.encoder.save(spark, path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Preprocessor:
-        scaler = NumericScaler.load(spark, f"{path}/scaler.json")
-        return cls(scaler, CategoryEncoder.load(spark, path))
+        numbers, scaler = filesystem.read_json(spark, f"{path}/numbers.json"), None
+        if numbers["scales"] is not None:
+            scaler = NumericScaler({k: FeatureScale(**s) for k, s in numbers["scales"].items()})
+        return cls(numbers["features"], scaler, CategoryEncoder.load(spark, path))
 
 
 @dataclass(frozen=True)
@@ -83,38 +99,50 @@ class TrainingSet:
     cardinalities: Sequence[int] = ()
 
 
-def with_tree_inputs(rows: DataFrame, numeric: Sequence[Column | str]) -> DataFrame:
+def _for_trees(numeric: Sequence[str]) -> Column:
+    return F.array(*[F.coalesce(finite(name), F.lit(_MISSING_VALUE)) for name in numeric])
+
+
+def with_tree_inputs(rows: DataFrame, numeric: Sequence[str]) -> DataFrame:
     """Add inputs for trees that are just these numeric columns, with no categories."""
-    return rows.withColumns({X_RAW: F.array(*numeric), X_CAT: F.array().cast("array<bigint>")})
+    return rows.withColumns({X_RAW: _for_trees(numeric), X_CAT: F.array().cast("array<bigint>")})
 
 
-def shard(rows: DataFrame, key: str, *, n_fits: int = 1) -> DataFrame:
+def shard(rows: DataFrame, key: str, *, spread: int = 8) -> DataFrame:
     """Checkpoint training rows in even shards of bounded size, ordered by a unique key.
 
-    Learners draw their random numbers per shard and row position. With this layout a fit
-    depends on the rows and the seed alone, and a task that is rerun draws the same again.
-    ``n_fits`` is the number of fits that will share the cluster's cores.
+    Learners draw their random numbers per shard and row position. The layout follows from the rows
+    and from ``spread``, the most shards that a small table gets, and not from the cluster. So a
+    fit is the same on any number of cores, and a task that is rerun draws the same again.
     """
-    spark = rows.sparkSession
     n_rows = rows.count()
     if n_rows == 0:
         raise ValueError("There are no training rows")
-    n_cores = spark.sparkContext.defaultParallelism // n_fits
-    spread = min(math.ceil(n_rows / _MIN_SHARD_ROWS), n_cores)
+    spread = min(math.ceil(n_rows / _MIN_SHARD_ROWS), spread)
     n_shards = max(2, spread, math.ceil(n_rows / _MAX_SHARD_ROWS))
-    checkpoint_folder(spark)
+    checkpoint_folder(rows.sparkSession)
     return rows.repartition(n_shards, key).sortWithinPartitions(key).checkpoint()
 
 
 def fit_inputs(
     train: DataFrame,
-    key: str,
+    key: str | None,
     numeric: Sequence[str] = NUMERIC_FEATURES,
     categories: Sequence[str] = CATEGORY_FEATURES,
+    *,
+    scaled: bool = True,
 ) -> tuple[Preprocessor, TrainingSet]:
-    """Fit the preprocessing on training rows and turn those rows into a training set."""
-    rows = shard(train.select(key, *numeric, *categories, LABEL), key)
-    preprocessor = Preprocessor.fit(rows, numeric, categories, max_levels=MAX_MODEL_LEVELS)
-    inputs = preprocessor.transform(rows).select(key, *INPUT_ARRAYS, LABEL).checkpoint()
-    n_numeric, cardinalities = len(preprocessor.scaler.scales), preprocessor.encoder.cardinalities()
-    return preprocessor, TrainingSet(inputs, n_numeric, cardinalities)
+    """Fit the preprocessing on stored training rows and turn those rows into a training set.
+
+    Rows without a unique ``key`` are told apart by their values. Trees need nothing ``scaled``.
+    """
+    rows = train.select(*([key] if key else []), *numeric, *categories, LABEL)
+    encoder = CategoryEncoder.fit(rows, categories)
+    if key is None:
+        key, rows = ROW_KEY, materialize(with_content_key(rows))
+    rows = shard(encoder.encode(rows).drop(*categories), key)
+    scaler = NumericScaler.fit(rows, numeric) if scaled else None
+    preprocessor = Preprocessor(numeric, scaler, encoder)
+    inputs = preprocessor.assemble(rows).drop(*numeric)
+    n_numeric = len(scaler.scales if scaled else numeric)
+    return preprocessor, TrainingSet(inputs, n_numeric, encoder.cardinalities())

@@ -4,19 +4,21 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import islice
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.columns import LABEL, SCORE
 from panelcast.functions.expressions import double_sql
 from panelcast.functions.scores import sigmoid
 from panelcast.models.inputs import X_CAT, X_NUM, TrainingSet
+from panelcast.operators.lookup import LookupTable
 
 
 @dataclass(frozen=True)
@@ -25,7 +27,7 @@ class LogisticModel:
 
     intercept: float
     slopes: Sequence[float]
-    effects: Sequence[Sequence[float]]
+    effects: Sequence[LookupTable]
 
     def predict(self, inputs: DataFrame, name: str = SCORE) -> DataFrame:
         """Add the probability of class 1 to rows that have model inputs."""
@@ -35,11 +37,10 @@ class LogisticModel:
         """Add the logit of class 1 to rows that have model inputs."""
         terms = [double_sql(self.intercept)]
         terms += [f"{double_sql(slope)} * {X_NUM}[{i}]" for i, slope in enumerate(self.slopes)]
-        terms += [
-            f"array({', '.join(map(double_sql, effects))})[{X_CAT}[{i}]]"
-            for i, effects in enumerate(self.effects)
-        ]
-        return inputs.withColumn(name, F.expr(" + ".join(terms)))
+        rows, effects = inputs, [f"_effect{i}" for i in range(len(self.effects))]
+        for i, table in enumerate(self.effects):
+            rows = table.attach(rows, [F.col(X_CAT)[i]], {effects[i]: "effect"}, keys_as_in=inputs)
+        return rows.withColumn(name, F.expr(" + ".join(terms + effects))).drop(*effects)
 
 
 @dataclass(frozen=True)
@@ -72,7 +73,12 @@ class LogisticSettings:
         stages = [encoder, assembler, regression] if sizes else [assembler, regression]
         fitted = Pipeline(stages=stages).fit(rows).stages[-1]
 
-        coefficients = iter(fitted.coefficients.toArray().tolist())
-        slopes = list(islice(coefficients, training.n_numeric))
-        effects = [list(islice(coefficients, size)) for size in training.cardinalities]
-        return LogisticModel(fitted.intercept, slopes, effects)
+        ends = np.cumsum([training.n_numeric, *training.cardinalities])
+        slopes, *effects = np.split(fitted.coefficients.toArray(), ends[:-1])
+        tables = [_effect_table(rows.sparkSession, values) for values in effects]
+        return LogisticModel(fitted.intercept, slopes.tolist(), tables)
+
+
+def _effect_table(spark: SparkSession, effects: np.ndarray) -> LookupTable:
+    table = pa.table({"code": np.arange(len(effects)), "effect": effects})
+    return LookupTable(spark.createDataFrame(table), ["code"], table.nbytes)

@@ -1,7 +1,7 @@
 """The arithmetic that one task does for the neural ensemble, on NumPy arrays.
 
 Every parameter array has the members along its first axis, so they all advance together. The
-module is shipped to executors by value and must not import the rest of the package.
+first layer has a row per category code, which is looked up, so a vocabulary may have any size.
 """
 
 from __future__ import annotations
@@ -12,8 +12,8 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-# Standardised inputs are limited to this many deviations, so one wild value cannot overflow.
-_INPUT_LIMIT = 10.0
+# Logits that overflow, as only absurd inputs make them, stop here and can still be added.
+_LARGEST_LOGIT = 1e300
 
 # Scoring always multiplies blocks of this many rows. BLAS picks its summation order by shape,
 # so a fixed shape keeps a row's score independent of the rows around it.
@@ -30,7 +30,7 @@ def as_matrix(lists: pa.Array, width: int) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Network:
-    """The shape of an ensemble of ReLU perceptrons over numbers and one-hot codes."""
+    """The shape of an ensemble of ReLU perceptrons over numbers and category codes."""
 
     n_numeric: int
     cardinalities: list[int]
@@ -53,20 +53,22 @@ class Network:
         layers = [random.uniform(-1, 1, shape) / math.sqrt(shape[1]) for shape in self._shapes()]
         return np.concatenate([layer.ravel() for layer in layers])
 
-    def _design(self, numbers: np.ndarray, codes: np.ndarray, dtype: np.dtype) -> np.ndarray:
-        rows = np.zeros((len(numbers), self.n_numeric + sum(self.cardinalities)), dtype)
-        rows[:, : self.n_numeric] = np.clip(numbers, -_INPUT_LIMIT, _INPUT_LIMIT)
-        first_columns = np.cumsum([self.n_numeric, *self.cardinalities])[:-1]
-        np.put_along_axis(rows, codes + first_columns, 1, axis=1)
-        return rows
-
-    @staticmethod
-    def _forward(layers: list[np.ndarray], rows: np.ndarray) -> list[np.ndarray]:
-        signals = [rows[np.newaxis]]
-        for layer in layers:
+    def _code_rows(self, codes: np.ndarray) -> np.ndarray:
+        return codes + np.cumsum([self.n_numeric, *self.cardinalities])[:-1]
+
+    def _forward(
+        self, layers: list[np.ndarray], numbers: np.ndarray, codes: np.ndarray
+    ) -> list[np.ndarray]:
+        """What each layer puts out, after the ReLU for all but the last."""
+        first, *later = layers
+        signal = numbers.astype(first.dtype) @ first[:, : self.n_numeric] + first[:, -1:]
+        for rows in self._code_rows(codes).T:
+            signal += first.take(rows, axis=1)
+        signals = []
+        for layer in later:
+            signals.append(np.maximum(signal, 0))
             signal = signals[-1] @ layer[:, :-1] + layer[:, -1:]
-            signals.append(signal if layer is layers[-1] else np.maximum(signal, 0))
-        return signals
+        return [*signals, signal]
 
     def member_logits(
         self, weights: np.ndarray, numbers: np.ndarray, codes: np.ndarray
@@ -76,28 +78,36 @@ class Network:
         logits = np.empty((len(numbers), self.n_members))
         for start in range(0, len(numbers), _SCORING_BLOCK):
             block = np.minimum(np.arange(start, start + _SCORING_BLOCK), len(numbers) - 1)
-            rows = self._design(numbers[block], codes[block], weights.dtype)
-            logits[block] = self._forward(layers, rows)[-1][:, :, 0].T
-        return logits
+            with np.errstate(over="ignore", invalid="ignore"):
+                logits[block] = self._forward(layers, numbers[block], codes[block])[-1][:, :, 0].T
+        return np.clip(np.nan_to_num(logits), -_LARGEST_LOGIT, _LARGEST_LOGIT)
 
     def loss_and_gradient(
         self, weights: np.ndarray, numbers: np.ndarray, codes: np.ndarray, labels: np.ndarray
     ) -> tuple[float, np.ndarray]:
         """A batch's mean cross-entropy of the mean member logit, and its gradient."""
         layers = self._layers(weights)
-        signals = self._forward(layers, self._design(numbers, codes, weights.dtype))
+        signals = self._forward(layers, numbers, codes)
         logit = signals.pop()[:, :, 0].mean(axis=0)
         softplus = np.logaddexp(0, logit)
         slope = (np.exp(logit - softplus) - labels) / (len(labels) * self.n_members)
         error = np.tile(slope.astype(weights.dtype)[:, np.newaxis], (self.n_members, 1, 1))
 
-        gradient = np.empty_like(weights)
-        for layer, part in zip(reversed(layers), reversed(self._layers(gradient))):
+        gradient = np.zeros_like(weights)
+        first, *later = self._layers(gradient)
+        for layer, part in zip(reversed(layers), reversed(later)):
             signal = signals.pop()
             part[:, :-1] = signal.mT @ error
             part[:, -1] = error.sum(axis=1)
-            if signals:
-                error = (error @ layer[:, :-1].mT) * (signal > 0)
+            error = (error @ layer[:, :-1].mT) * (signal > 0)
+
+        # Of the first layer's rows for codes, only those that the batch uses have a gradient.
+        used, columns = np.unique(self._code_rows(codes), return_inverse=True)
+        uses = np.zeros((len(labels), len(used)), weights.dtype)
+        np.put_along_axis(uses, columns.reshape(codes.shape), 1, axis=1)
+        first[:, used] = uses.T @ error
+        first[:, : self.n_numeric] = numbers.T.astype(weights.dtype) @ error
+        first[:, -1] = error.sum(axis=1)
         return float(np.mean(softplus - labels * logit, dtype=np.float64)), gradient
 
 

@@ -1,35 +1,33 @@
 """An ensemble of neural networks, trained data-parallel and scored by its mean logit.
 
-Each epoch is one Spark job. Every shard runs mini-batch AdamW from the same starting weights,
-and the results are averaged by row count (McDonald et al., 2010). Only parameters leave the
-tasks, and a lost task repeats its epoch from the checkpointed shard with the same seed.
+In each Spark job, every shard takes a bounded number of mini-batch AdamW steps from the same
+weights, and the results are averaged by row count (McDonald et al., 2010). Only parameters leave
+the tasks, and a lost task repeats its steps from the checkpointed shard with the same seed.
 """
 
 from __future__ import annotations
 
 import logging
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import asdict, dataclass
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext, cloudpickle
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.columns import LABEL, SCORE
 from panelcast.functions.scores import mean_logit, sigmoid
-from panelcast.models import network as network_module
 from panelcast.models.inputs import X_CAT, X_NUM, TrainingSet
 from panelcast.models.network import Network, adamw_step, as_matrix
 from panelcast.operators.splits import SEED
+from panelcast.shipping import ship_package
 from panelcast.sources import filesystem
 
-# With this, executors need NumPy and PyArrow but no copy of the package.
-cloudpickle.register_pickle_by_value(network_module)
-
 logger = logging.getLogger(__name__)
 
 # The most shard results that are added up in one place.
@@ -37,7 +35,7 @@ _FAN_IN = 64
 
 
 class EpochLoss(NamedTuple):
-    """The mean loss of the rows as they were met during one pass over the training set."""
+    """The mean loss of all training rows under the averaged weights at the end of an epoch."""
 
     epoch: int
     n_rows: int
@@ -55,6 +53,7 @@ class NeuralEnsemble:
     def with_member_logits(self, inputs: DataFrame, name: str = "member_outputs") -> DataFrame:
         """Add the list of the members' logits to rows that have model inputs."""
         network, weights = self.network, self.weights
+        ship_package(inputs.sparkSession)
 
         @F.arrow_udf("array<double>")
         def member_logits(numbers: pa.Array, codes: pa.Array) -> pa.Array:
@@ -99,6 +98,7 @@ class NeuralSettings:
     learning_rate: float = 0.002
     weight_decay: float = 0.0003
     seed: int = SEED
+    steps_per_average: int = 256
 
     def fit(self, training: TrainingSet) -> NeuralEnsemble:
         network = Network(
@@ -107,49 +107,62 @@ class NeuralSettings:
         weights = network.initial_weights(self.seed)
         state = np.stack([weights, np.zeros_like(weights), np.zeros_like(weights)])
         rows = training.rows.select(X_NUM, X_CAT, LABEL)
-        n_shards = rows.select(F.spark_partition_id()).distinct().count()
+        ship_package(rows.sparkSession)
+        sizes = rows.select(F.spark_partition_id().alias("shard")).groupBy("shard").count()
+        n_shards, n_rows, largest = sizes.agg(F.count("*"), F.sum("count"), F.max("count")).first()
+        n_parts = math.ceil(largest / (self.steps_per_average * self.batch_size))
 
-        n_steps, history = 0.0, []
+        n_steps, snapshots = 0.0, []
         for epoch in range(self.n_epochs):
-            results = self._train_shards(rows, network, state, n_steps, epoch)
-            totals = _add_up(results, n_shards)
-            n_rows, means = int(totals[0]), totals[1:] / totals[0]
-            loss, n_steps, state = float(means[0]), float(means[1]), means[2:].reshape(state.shape)
-            history.append(EpochLoss(epoch, n_rows, loss))
-            logger.info("Epoch %d: loss %.6f over %d rows", epoch, loss, n_rows)
+            lot = F.xxhash64(F.lit(self.seed), F.lit(epoch), F.monotonically_increasing_id())
+            for part in range(n_parts):
+                drawn = rows.filter(F.pmod(lot, F.lit(n_parts)) == part) if n_parts > 1 else rows
+                train = partial(self._train, network, state, n_steps, epoch * n_parts + part)
+                totals = _add_up(_per_shard(drawn, network, train), n_shards)
+                means = totals[1:] / totals[0]
+                n_steps, state = float(means[0]), means[1:].reshape(state.shape)
+            snapshots.append(state[0].astype(np.float32))
+            logger.info("Finished epoch %d of %d", epoch + 1, self.n_epochs)
+
+        losses = _add_up(_per_shard(rows, network, partial(_losses, network, snapshots)), n_shards)
+        history = [EpochLoss(n, n_rows, loss / n_rows) for n, loss in enumerate(losses.tolist())]
+        logger.info("Losses by epoch: %s", [round(entry.loss, 6) for entry in history])
         return NeuralEnsemble(network, state[0], history)
 
-    def _train_shards(
-        self, rows: DataFrame, network: Network, start: np.ndarray, n_steps: float, epoch: int
-    ) -> DataFrame:
-        """One epoch. A shard returns (1, loss, steps, optimiser state) times its row count."""
-        seed, batch_size = self.seed, self.batch_size
-        rate, weight_decay = self.learning_rate, self.weight_decay
-
-        def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            shard = list(batches)
-            if not shard:
-                return
+    def _train(
+        self, network: Network, start: np.ndarray, step: float, turn: int, *shard: np.ndarray
+    ) -> np.ndarray:
+        """Pass once over some rows; return (1, steps, optimiser state) times their number."""
+        random = np.random.default_rng([self.seed, turn, TaskContext.get().partitionId()])
+        order = random.permutation(len(shard[0]))
+        state = start.astype(np.float32)
+        for first in range(0, len(order), self.batch_size):
+            batch = order[first : first + self.batch_size]
+            _, gradient = network.loss_and_gradient(state[0], *(part[batch] for part in shard))
+            step += 1
+            adamw_step(state, gradient, step, self.learning_rate, self.weight_decay)
+        return len(order) * np.concatenate([[1.0, step], state.ravel()])
+
+
+def _losses(network: Network, snapshots: Sequence[np.ndarray], *shard: np.ndarray) -> np.ndarray:
+    """A shard's summed cross-entropy under each set of weights."""
+    numbers, codes, labels = shard
+    logits = (network.member_logits(weights, numbers, codes).mean(axis=1) for weights in snapshots)
+    return np.array([np.sum(np.logaddexp(0, logit) - labels * logit) for logit in logits])
+
+
+def _per_shard(rows: DataFrame, network: Network, compute: Callable[..., np.ndarray]) -> DataFrame:
+    """The packed vector ``compute(numbers, codes, labels)`` of each shard that has rows."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if shard := list(batches):
             numbers, codes, labels = pa.concat_batches(shard).columns
             numbers = as_matrix(numbers, network.n_numeric)
             codes = as_matrix(codes, len(network.cardinalities))
-            labels = labels.to_numpy().astype(np.float32)
-
-            random = np.random.default_rng([seed, epoch, TaskContext.get().partitionId()])
-            order = random.permutation(len(labels))
-            state, step, mean_loss = start.astype(np.float32), n_steps, 0.0
-            for first in range(0, len(order), batch_size):
-                batch = order[first : first + batch_size]
-                loss, gradient = network.loss_and_gradient(
-                    state[0], numbers[batch], codes[batch], labels[batch]
-                )
-                step += 1
-                adamw_step(state, gradient, step, rate, weight_decay)
-                mean_loss += loss * len(batch) / len(order)
-            totals = len(order) * np.concatenate([[1.0, mean_loss, step], state.ravel()])
+            totals = compute(numbers, codes, labels.to_numpy().astype(np.float32))
             yield pa.record_batch({"totals": [totals.tobytes()]})
 
-        return rows.mapInArrow(train, "totals binary")
+    return rows.mapInArrow(run, "totals binary")
 
 
 def _add_up(vectors: DataFrame, n_partitions: int) -> np.ndarray:

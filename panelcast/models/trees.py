@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 import math
-import re
+from collections.abc import Iterable
 from dataclasses import dataclass, replace
+from itertools import groupby, zip_longest
+from operator import itemgetter
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.classification import (
     GBTClassificationModel,
     GBTClassifier,
@@ -13,7 +17,7 @@ from pyspark.ml.classification import (
     RandomForestClassifier,
 )
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.columns import LABEL, SCORE
@@ -21,6 +25,7 @@ from panelcast.functions.expressions import json_literal
 from panelcast.functions.scores import sigmoid
 from panelcast.models.inputs import INPUT_ARRAYS, X_CAT, X_RAW, TrainingSet
 from panelcast.operators.splits import SEED, class_weights
+from panelcast.sources.scratch import short_lived_tables, temporary_folder
 
 UNLIMITED = -1
 
@@ -67,32 +72,42 @@ class BoostedTrees(TreeModel):
     def n_rounds(self) -> int:
         return self.model.getNumTrees
 
-    def staged_predict(self, inputs: DataFrame, key: str) -> DataFrame:
-        """Each row once per ``n_rounds``, with the ``pred_prob`` of that many first trees.
+    def staged_predict(self, inputs: DataFrame, lengths: Iterable[int] | None = None) -> DataFrame:
+        """Each row once per length ``n_rounds``, with the ``pred_prob`` of that many first trees.
 
-        Every tree is evaluated once. Rows are shuffled by their unique ``key`` before they are
-        multiplied, so the running sum over the trees needs no further shuffle.
+        Every tree is evaluated once and the sums are taken within the row, so nothing is shuffled.
+        By default all lengths are given.
         """
-        leaves = self._transform(inputs, predictionCol="_class", leafCol="_leaves")
+        lengths = sorted(lengths or range(1, self.n_rounds + 1))
+        leaf_logits = self._leaf_logits(inputs.sparkSession)
+
+        @F.arrow_udf("array<double>")
+        def running_logits(leaf_lists: pa.Array) -> pa.Array:
+            leaves = leaf_lists.flatten().to_numpy().reshape(len(leaf_lists), -1)
+            sums = leaf_logits[np.arange(len(leaf_logits)), leaves].cumsum(axis=1)
+            offsets = len(lengths) * np.arange(len(leaves) + 1, dtype=np.int32)
+            return pa.ListArray.from_arrays(offsets, sums[:, np.subtract(lengths, 1)].ravel())
+
+        routed = self._transform(inputs, predictionCol="_class", leafCol="_leaves")
+        logits = running_logits(vector_to_array("_leaves").cast("array<int>"))
         kept = [name for name in inputs.columns if name not in INPUT_ARRAYS]
-        per_tree = leaves.repartition(key).select(
-            *kept, F.posexplode(vector_to_array("_leaves")).alias("_tree", "_leaf")
-        )
-        margins = json_literal(self._leaf_margins(), "array<array<double>>")
-        margin = margins[F.col("_tree")][F.col("_leaf").cast("int")]
-        so_far = Window.partitionBy(key).orderBy("_tree").rowsBetween(Window.unboundedPreceding, 0)
-        # MLlib's margin is half the logit.
-        staged = per_tree.withColumns(
-            {"n_rounds": F.col("_tree") + 1, "_logit": 2 * F.sum(margin).over(so_far)}
-        )
-        return staged.select(*kept, "n_rounds", sigmoid("_logit").alias(SCORE))
+        staged = routed.select(*kept, F.posexplode(logits).alias("_stage", "_logit"))
+        n_rounds = json_literal(lengths, "array<int>")[F.col("_stage")].alias("n_rounds")
+        return staged.select(*kept, n_rounds, sigmoid("_logit").alias(SCORE))
 
-    def _leaf_margins(self) -> list[list[float]]:
-        """What each tree's leaves add to the margin. MLlib numbers them as it prints them."""
-        return [
-            [weight * float(value) for value in re.findall(r"Predict: (\S+)", tree.toDebugString)]
-            for tree, weight in zip(self.model.trees, self.model.treeWeights)
-        ]
+    def _leaf_logits(self, spark: SparkSession) -> np.ndarray:
+        """What each leaf of each tree adds to the logit, from the node table that MLlib saves.
+
+        Leaves are numbered in the order of their node ids, and MLlib's margin is half the logit.
+        """
+        with short_lived_tables():
+            path = f"{temporary_folder(spark).path}/model"
+            self.model.save(path)
+            nodes = spark.read.parquet(f"{path}/data").select("treeID", "nodeData.*")
+            leaves = nodes.filter("leftChild < 0").select("treeID", "id", "prediction").collect()
+        trees = [[leaf[2] for leaf in own] for _, own in groupby(sorted(leaves), itemgetter(0))]
+        values = np.array(list(zip_longest(*trees, fillvalue=0.0)))
+        return (2 * values * self.model.treeWeights).T
 
 
 @dataclass(frozen=True)
@@ -172,29 +187,27 @@ def _fit(
 ) -> GBTClassificationModel | RandomForestClassificationModel:
     weight = _balancing_weight(training.rows) if balanced else F.lit(1.0)
     vector = _vector().alias(_VECTOR, metadata=_attributes(training))
-    estimator.setParams(
-        featuresCol=_VECTOR,
-        labelCol=LABEL,
-        weightCol="_weight",
-        maxBins=max([estimator.getMaxBins(), *training.cardinalities]),
-    )
-    return estimator.fit(training.rows.select(vector, LABEL, weight.alias("_weight")))
+    # There are two classes even if the rows show only one.
+    label = F.col(LABEL).alias(LABEL, metadata={"ml_attr": {"type": "nominal", "num_vals": 2}})
+    rows = training.rows.select(vector, label, weight.alias("_weight"))
+
+    # MLlib wants at least as many rows as codes. If every row has a value of its own, the code for
+    # unseen values is one too many, and a row without weight makes up for it.
+    n_codes = max(training.cardinalities, default=0)
+    if n_codes and n_codes > rows.count():
+        rows = rows.union(rows.limit(1).withColumn("_weight", F.lit(0.0)))
+    bins = max(estimator.getMaxBins(), n_codes)
+    estimator.setParams(featuresCol=_VECTOR, labelCol=LABEL, weightCol="_weight", maxBins=bins)
+    return estimator.fit(rows)
 
 
 def _attributes(training: TrainingSet) -> dict:
-    """ML metadata that makes trees split category codes as unordered sets.
-
-    MLlib refuses a category with more codes than there are rows; such a one stays a number.
-    """
-    n_rows = training.rows.count() if training.cardinalities else 0
-    attributes: dict[str, list[dict]] = {}
-    sizes = [None] * training.n_numeric + list(training.cardinalities)
-    for index, n_codes in enumerate(sizes):
-        if n_codes is None or n_codes > n_rows:
-            attributes.setdefault("numeric", []).append({"idx": index})
-        else:
-            attributes.setdefault("nominal", []).append({"idx": index, "num_vals": n_codes})
-    return {"ml_attr": {"attrs": attributes, "num_attrs": len(sizes)}}
+    """ML metadata that makes trees split category codes as unordered sets."""
+    numeric = [{"idx": index} for index in range(training.n_numeric)]
+    sizes = enumerate(training.cardinalities, training.n_numeric)
+    nominal = [{"idx": index, "num_vals": n_codes} for index, n_codes in sizes]
+    kinds = {kind: found for kind, found in (("numeric", numeric), ("nominal", nominal)) if found}
+    return {"ml_attr": {"attrs": kinds, "num_attrs": len(numeric) + len(nominal)}}
 
 
 def _balancing_weight(rows: DataFrame) -> Column:

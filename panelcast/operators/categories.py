@@ -6,20 +6,22 @@ tables, so a category column may have any number of values.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.columns import CATEGORY_FEATURES, MISSING_CATEGORY
-from panelcast.functions.expressions import quoted
+from panelcast.functions.expressions import aggregates, quoted
 from panelcast.operators.lookup import LookupTable
-from panelcast.operators.ranking import SUM, first_rows, with_running
+from panelcast.operators.ranking import SUM, with_running
 from panelcast.operators.reshape import as_rows, with_every_key
 from panelcast.operators.skew import GroupSizes
 from panelcast.operators.splits import SPLIT, SPLIT_NAMES
 from panelcast.sources import filesystem
+from panelcast.sources.scratch import materialize
 
 LEVEL_KEYS = ("feature", "category")
 
@@ -37,61 +39,60 @@ def category_rows(features: Sequence[str] = CATEGORY_FEATURES, *, fill: bool = T
     )
 
 
+class VocabularySize(NamedTuple):
+    """How many values a feature has, and the bytes that they and their codes take."""
+
+    n_values: int
+    n_bytes: int
+
+
 @dataclass(frozen=True)
 class CategoryEncoder:
     """Gives each feature's sorted training values the codes 1 to K, and any other value 0."""
 
-    features: Sequence[str]
-    levels: LookupTable
+    levels: DataFrame
+    vocabularies: Mapping[str, VocabularySize]
 
     @classmethod
-    def fit(
-        cls,
-        train: DataFrame,
-        features: Sequence[str] = CATEGORY_FEATURES,
-        *,
-        max_levels: int | None = None,
-    ) -> CategoryEncoder:
-        """Learn the vocabularies.
-
-        A model holds parameters for every code. ``max_levels`` bounds its size by giving codes
-        to that many of each feature's most frequent values; rarer ones share code 0.
-        """
-        levels = train.select(category_rows(features)).groupBy(*LEVEL_KEYS).count()
-        if max_levels is not None:
-            commonest_first = [F.desc("count"), "category"]
-            levels = first_rows(levels, ["feature"], commonest_first, max_levels, "_rank")
+    def fit(cls, train: DataFrame, features: Sequence[str] = CATEGORY_FEATURES) -> CategoryEncoder:
+        """Learn the vocabularies, and measure each so that a small one can be broadcast."""
+        levels = train.select(category_rows(features)).distinct()
         coded = with_running(
             levels, ["feature"], ["category"], SUM, {"code": F.lit(1)}, sizes=GroupSizes(train)
         )
-        return cls(features, LookupTable.store(coded.select(*LEVEL_KEYS, "code"), LEVEL_KEYS))
+        coded = materialize(coded)
+        sizes = aggregates(n_values="count(*)", n_bytes="sum(octet_length(category) + 16)")
+        measured = {row[0]: row[1:] for row in coded.groupBy("feature").agg(*sizes).collect()}
+        return cls(coded, {name: VocabularySize(*measured.get(name, (0, 0))) for name in features})
 
     @property
     def code_columns(self) -> list[str]:
-        return [f"{name}_code" for name in self.features]
+        return [f"{name}_code" for name in self.vocabularies]
 
     def encode(self, rows: DataFrame) -> DataFrame:
         """Add a ``<feature>_code`` column for each feature."""
-        for name, column in zip(self.features, self.code_columns):
-            rows = self.levels.attach(rows, [F.lit(name), filled_category(name)], {column: "code"})
-        return rows.withColumns({name: F.coalesce(name, F.lit(0)) for name in self.code_columns})
+        coded = rows
+        for (name, size), column in zip(self.vocabularies.items(), self.code_columns):
+            levels = self.levels.filter(F.col("feature") == name)
+            codes = LookupTable(levels, ["category"], size.n_bytes)
+            coded = codes.attach(coded, [filled_category(name)], {column: "code"}, keys_as_in=rows)
+        return coded.withColumns({name: F.coalesce(name, F.lit(0)) for name in self.code_columns})
 
     def cardinalities(self) -> list[int]:
         """The number of codes of each feature, 0 included."""
-        n_levels = dict(self.levels.table.groupBy("feature").count().collect())
-        return [n_levels.get(name, 0) + 1 for name in self.features]
+        return [size.n_values + 1 for size in self.vocabularies.values()]
 
     def save(self, spark: SparkSession, path: str) -> None:
-        self.levels.table.write.mode("overwrite").parquet(f"{path}/levels")
-        summary = {"features": list(self.features), "n_bytes": self.levels.n_bytes}
-        filesystem.write_json(spark, f"{path}/encoder.json", summary)
+        self.levels.write.mode("overwrite").parquet(f"{path}/levels")
+        sizes = {name: size._asdict() for name, size in self.vocabularies.items()}
+        filesystem.write_json(spark, f"{path}/encoder.json", sizes)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> CategoryEncoder:
-        summary = filesystem.read_json(spark, f"{path}/encoder.json")
+        sizes = filesystem.read_json(spark, f"{path}/encoder.json")
         reader = spark.read.schema("feature string, category string, code bigint")
-        levels = LookupTable(reader.parquet(f"{path}/levels"), LEVEL_KEYS, summary["n_bytes"])
-        return cls(summary["features"], levels)
+        vocabularies = {name: VocabularySize(**size) for name, size in sizes.items()}
+        return cls(reader.parquet(f"{path}/levels"), vocabularies)
 
 
 def _usage(rows: DataFrame, features: Sequence[str], *, fill: bool) -> DataFrame:

@@ -55,10 +55,11 @@ def with_ordered_target_statistics(
     keys = [*LEVEL_KEYS, "moment"]
     statistics = LookupTable.store(timeline.select(*keys, stat.alias("stat")), keys)
 
+    encoded = dated
     for name in features:
         on = [F.lit(name), filled_category(name), as_of]
-        dated = statistics.attach(dated, on, {f"{name}_stat": "stat"})
-    return dated
+        encoded = statistics.attach(encoded, on, {f"{name}_stat": "stat"}, keys_as_in=dated)
+    return encoded
 
 
 def with_train_label_mean(rows: DataFrame, train: DataFrame, feature: str) -> DataFrame:

@@ -7,7 +7,7 @@ from dataclasses import dataclass, field, replace
 from functools import cached_property, partial
 from threading import Lock
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from panelcast.columns import (
     CATEGORY_FEATURES,
@@ -38,7 +38,8 @@ from panelcast.operators.blending import best_blend_weight
 from panelcast.operators.classification import roc_auc
 from panelcast.operators.features import build_features, drop_incomplete_rows
 from panelcast.operators.labels import NEXT_DATE, with_direction_label
-from panelcast.operators.reshape import with_every_key
+from panelcast.operators.reshape import stack, with_every_key
+from panelcast.operators.row_keys import keyed_panel
 from panelcast.operators.splits import (
     DEFAULT_SPLIT,
     SPLIT,
@@ -50,7 +51,8 @@ from panelcast.operators.target_encoding import (
     with_ordered_target_statistics,
     with_train_label_mean,
 )
-from panelcast.sources.scratch import materialize
+from panelcast.sources.files import read_table
+from panelcast.sources.scratch import lasting_tables, materialize
 
 LATER_SPLITS = ("valid", "test")
 MODEL_FAMILIES = ("logistic", "forest", "boosted", "ordered_boosted", "neural")
@@ -89,16 +91,33 @@ class Study:
     """
 
     features: DataFrame
-    row_id: str
+    row_id: str | None
     split: TimeSplit = DEFAULT_SPLIT
     numeric: Sequence[str] = NUMERIC_FEATURES
+    scaled: bool = True
     _fitting: Lock = field(default_factory=Lock, init=False, repr=False, compare=False)
 
     @classmethod
-    def of_panel(cls, panel: DataFrame, row_id: str, split: TimeSplit = DEFAULT_SPLIT) -> Study:
-        """Build and store the features of a normalised panel; ``row_id`` must be unique."""
+    def of_panel(
+        cls, panel: DataFrame, row_id: str | None = None, split: TimeSplit = DEFAULT_SPLIT
+    ) -> Study:
+        """Build and store the features of a normalised panel.
+
+        ``row_id`` must be unique. A panel that has none gets the key of ``keyed_panel``.
+        """
+        panel, row_id = keyed_panel(panel, row_id)
         return cls(materialize(study_features(panel, row_id, split)), row_id, split)
 
+    @classmethod
+    def of_splits(cls, spark: SparkSession, dataset_dir: str, row_id: str | None = None) -> Study:
+        """The splits that ``prepare_dataset`` stored, for fitting and scoring as they are."""
+        splits = {name: read_table(spark, f"{dataset_dir}/{name}") for name in SPLIT_NAMES}
+        return cls(stack(splits, SPLIT), row_id)
+
+    def for_trees(self) -> Study:
+        """The same study without the medians and scales that only other models need."""
+        return replace(self, scaled=False) if self.scaled else self
+
     def of_direction(self) -> Study:
         """The same study with ``y`` saying whether the stock rises."""
         return replace(self, features=with_direction_label(self.features))
@@ -115,7 +134,8 @@ class Study:
 
     @cached_property
     def _fitted(self) -> tuple[Preprocessor, TrainingSet]:
-        return fit_inputs(self.rows("train"), self.row_id, self.numeric)
+        with lasting_tables():
+            return fit_inputs(self.rows("train"), self.row_id, self.numeric, scaled=self.scaled)
 
     @property
     def preprocessor(self) -> Preprocessor:
@@ -143,8 +163,8 @@ class Study:
 
     def validation_curve(self, trees: BoostedTrees) -> DataFrame:
         """The validation AUC of a boosted model cut short after each of its trees."""
-        inputs = self.inputs("valid").select(self.row_id, X_RAW, X_CAT, LABEL)
-        aucs = roc_auc(trees.staged_predict(inputs, self.row_id), by=["n_rounds"])
+        inputs = self.inputs("valid").select(X_RAW, X_CAT, LABEL)
+        aucs = roc_auc(trees.staged_predict(inputs), by=["n_rounds"])
         return with_every_key(aucs, "n_rounds", range(1, trees.n_rounds + 1), {"n_rows": 0})
 
     def explain(self, model: TreeModel, **effort: int) -> DataFrame:
@@ -180,11 +200,12 @@ class Study:
         Returns ``prob_without`` and ``prob_with`` for the rows of all splits, and both models'
         AUC per split. A gain in training that is gone later is memorisation.
         """
-        named = self.with_stock_identity()
-        fits = [lambda: settings.fit(self.training), lambda: settings.fit(named.training)]
+        plain = self.for_trees()
+        named = plain.with_stock_identity()
+        fits = [lambda: settings.fit(plain.training), lambda: settings.fit(named.training)]
         plain_trees, named_trees = run_together(self.features.sparkSession, fits)
         scored = named_trees.predict(named.inputs(*SPLIT_NAMES), "prob_with")
-        scored = plain_trees.predict(self.preprocessor.transform(scored), "prob_without")
+        scored = plain_trees.predict(plain.preprocessor.transform(scored), "prob_without")
         scores = ["prob_without", "prob_with"]
         scored = materialize(scored.select(self.row_id, STOCK, SPLIT, LABEL, *scores))
         by_model = scored.unpivot([SPLIT, LABEL], scores, "model", SCORE)

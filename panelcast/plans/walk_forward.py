@@ -38,7 +38,7 @@ def walk_forward_scores(study: Study, settings: BoostingSettings, *, months: int
         known = study.rows(*SPLIT_NAMES).filter(F.col(NEXT_DATE) < begins)
         class_sizes = dict(known.groupBy(LABEL).count().collect())
         if len(class_sizes) == 2:
-            preprocessor, training = fit_inputs(known, study.row_id, study.numeric)
+            preprocessor, training = fit_inputs(known, study.row_id, study.numeric, scaled=False)
             rows = settings.fit(training).predict(preprocessor.transform(rows))
         return result(rows, sum(class_sizes.values()))
 

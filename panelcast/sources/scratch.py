@@ -28,14 +28,16 @@ _short_lived: ContextVar[list[TemporaryFolder]] = ContextVar("short_lived")
 def checkpoint_folder(spark: SparkSession) -> str:
     """The application's folder under ``spark.checkpoint.dir``.
 
-    Only a local session may leave the setting out; it then gets a temporary folder.
+    Only a local session may leave the setting out; it then gets a folder that ends with it.
     """
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         configured = spark.conf.get("spark.checkpoint.dir", None)
         if configured is None and context.master.split("[")[0] != "local":
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="panelcast-"))
+        if configured is None:
+            configured = TemporaryFolder(spark, f"file:{tempfile.gettempdir()}").path
+        context.setCheckpointDir(configured)
     return context.getCheckpointDir()
 
 
@@ -78,6 +80,16 @@ def short_lived_tables() -> Iterator[None]:
             folder.remove()
 
 
+@contextmanager
+def lasting_tables() -> Iterator[None]:
+    """Exempt a block from an enclosing ``short_lived_tables``, for results that are cached."""
+    outer = _short_lived.set([])
+    try:
+        yield
+    finally:
+        _short_lived.reset(outer)
+
+
 def _store(df: DataFrame, options: dict[str, str]) -> tuple[DataFrame, TemporaryFolder]:
     spark = df.sparkSession
     folder = temporary_folder(spark)

@@ -18,7 +18,7 @@ from panelcast.models.neural import NeuralEnsemble, NeuralSettings
 from panelcast.models.trees import UNLIMITED, BoostedTrees, BoostingSettings, Forest, ForestSettings
 from panelcast.models.tuning import BALANCED_BOOSTING, BOOSTED_GRID, FOREST_GRID, Grid, grid_search
 from panelcast.operators.splits import stratified_folds
-from tests.helpers import column, frame, pairwise_auc
+from tests.helpers import column, frame, pairwise_auc, physical_plan
 
 SHORT_BOOSTING = BoostingSettings(n_rounds=4, learning_rate=0.2, max_leaves=8)
 SHORT_TRAINING = NeuralSettings(n_epochs=4, batch_size=16, learning_rate=0.01)
@@ -88,6 +88,54 @@ def test_a_fit_does_not_depend_on_the_layout_of_its_input(spark, training, trees
     assert scores(SHORT_BOOSTING.fit(rearranged), held_out) == scores(trees, held_out)
 
 
+def test_a_fit_does_not_depend_on_the_number_of_cores(spark, held_out, monkeypatch):
+    rows = examples(spark, 1).selectExpr("*", "explode(sequence(0, 19)) AS copy")
+    rows = rows.withColumn("id", rows.id * 20 + rows["copy"])
+    learners, found = (SHORT_BOOSTING, NeuralSettings(n_epochs=1)), []
+    for n_cores in (2, 64):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", n_cores)
+        training = TrainingSet(shard(rows, "id"), 2, [7])
+        found.append([scores(learner.fit(training), held_out) for learner in learners])
+    assert found[0] == found[1]
+
+
+@pytest.mark.parametrize(
+    "learner", [LogisticSettings(), SHORT_BOOSTING, replace(SHORT_TRAINING, batch_size=128)]
+)
+def test_a_signal_that_only_rare_values_carry_is_learned(spark, learner):
+    common = spark.range(6000).selectExpr("id", "id % 1000 AS kind", "id div 3000 AS y")
+    rare = spark.range(6000, 8000).selectExpr("id", "1000 + id % 500 AS kind", "id % 2 AS y")
+    rows = common.union(rare).selectExpr("*", "1.0 AS x")
+    preprocessor, training = fit_inputs(rows, "id", ["x"], ["kind"])
+    assert training.cardinalities == [1501]
+    model = learner.fit(training)
+    scored = model.predict(preprocessor.transform(rows.filter("kind >= 1000"))).toPandas()
+    assert pairwise_auc(scored["y"], scored[SCORE]) > 0.99
+
+
+def test_a_category_stays_unordered_when_each_row_has_its_own_value(spark):
+    rows = spark.range(10, 70).selectExpr("id", "1.0 AS x", "id AS kind", "id % 2 AS y")
+    preprocessor, training = fit_inputs(rows, "id", ["x"], ["kind"], scaled=False)
+    stump = BoostingSettings(n_rounds=1, max_leaves=2, row_sampling=1, column_sampling=1)
+    scored = stump.fit(training).predict(preprocessor.transform(rows)).toPandas()
+    assert pairwise_auc(scored["y"], scored[SCORE]) == 1
+
+
+@pytest.mark.parametrize("label", [0, 1])
+def test_trees_fitted_to_a_lone_class_predict_it(training, held_out, label):
+    lone = replace(training, rows=training.rows.filter(f"y = {label}"))
+    for learner in (ForestSettings(n_trees=2), replace(BALANCED_BOOSTING, n_rounds=2)):
+        assert {round(score) for score in scores(learner.fit(lone), held_out)} == {label}
+
+
+def test_averaging_within_an_epoch_reports_the_loss_of_the_averaged_model(training):
+    networks = replace(SHORT_TRAINING, n_epochs=2, steps_per_average=10).fit(training)
+    scored = networks.predict(training.rows).toPandas()
+    loss = -np.log(np.where(scored["y"], scored[SCORE], 1 - scored[SCORE])).mean()
+    assert networks.history[-1] == (1, 800, pytest.approx(loss, abs=1e-5))
+    assert loss < 0.3
+
+
 def test_one_absurd_value_does_not_hide_a_feature_from_trees(spark):
     columns = ["id", "if(id = 0, 1e150, id) AS x", "'a' AS kind", "bigint(id > 150) AS y"]
     rows = spark.range(300).selectExpr(*columns)
@@ -103,7 +151,9 @@ def test_trees_keep_within_their_leaf_limit():
 
 
 def test_a_model_cut_short_equals_a_shorter_fit(training, trees, held_out):
-    staged = trees.staged_predict(held_out, "id")
+    staged = trees.staged_predict(held_out)
+    assert "Exchange" not in physical_plan(staged)
+    assert trees.staged_predict(held_out, [3, 1]).count() == 2 * held_out.count()
     shorter = replace(SHORT_BOOSTING, n_rounds=2).fit(training)
     for model in (shorter, trees):
         cut = staged.filter(f"n_rounds = {model.n_rounds}")
