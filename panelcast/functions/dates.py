@@ -63,7 +63,8 @@ def _parse_with_pattern(text: Column, date_format: str) -> Column:
 
 def from_epoch_nanos(nanos: Column | str) -> Column:
     """Nanoseconds since 1970, as pandas stores times, as a ``timestamp_ntz``."""
-    micros = F.call_function("div", as_column(nanos), F.lit(1000))
+    nanos = as_column(nanos)
+    micros = F.call_function("div", nanos, F.lit(1000)) - (nanos % 1000 < 0).cast("long")
     return F.timestamp_add("MICROSECOND", micros, timestamp("1970-01-01"))
 
 

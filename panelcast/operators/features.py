@@ -136,7 +136,8 @@ def build_features(
     per_stock = with_series_features(panel, row_id, sizes=sizes)
     added = [*DERIVED_COLUMNS, *([NEXT_DATE] if keep_next_date else [])]
     kept = [as_column(name) for name in panel.columns if name not in added]
-    return with_median_label(per_stock, sizes=sizes, is_wide=True).select(*kept, *added)
+    labeled = with_median_label(per_stock, sizes=sizes, is_wide=True, row_id=row_id)
+    return labeled.select(*kept, *added)
 
 
 def all_present(names: Sequence[str]) -> Column:

@@ -33,16 +33,14 @@ def with_forward_return(
     return over_series(panel, forward_return, tiebreak=row_id, lookahead=1, sizes=sizes)
 
 
-def with_median_label(
-    returns: DataFrame, *, sizes: GroupSizes | None = None, is_wide: bool = False
-) -> DataFrame:
+def with_median_label(returns: DataFrame, **options) -> DataFrame:
     """Add each timestamp's exact ``median_future_ret`` and ``y``, 1 for rows that beat it.
 
     ``y`` is never null: a tie, a missing return and a missing date all give 0. The options are
     those of ``with_quantiles``.
     """
     return (
-        with_quantiles(returns, [DATE], FUTURE_RET, {MEDIAN_RET: 0.5}, sizes=sizes, is_wide=is_wide)
+        with_quantiles(returns, [DATE], FUTURE_RET, {MEDIAN_RET: 0.5}, **options)
         .withColumn(MEDIAN_RET, F.expr(f"if({DATE} IS NULL, NULL, {MEDIAN_RET})"))
         .withColumn(LABEL, _return_exceeds(MEDIAN_RET))
     )
@@ -62,7 +60,8 @@ def label_beats_median(
 ) -> DataFrame:
     """Label rows by beating the market, which a general rise or fall does not affect."""
     sizes = sizes or GroupSizes(panel)
-    return with_median_label(with_forward_return(panel, row_id, sizes=sizes), sizes=sizes)
+    returns = with_forward_return(panel, row_id, sizes=sizes)
+    return with_median_label(returns, sizes=sizes, row_id=row_id)
 
 
 def label_direction(

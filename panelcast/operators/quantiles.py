@@ -12,7 +12,14 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelcast.functions.expressions import aggregates, double_sql, formulas, over, quoted
+from panelcast.functions.expressions import (
+    aggregates,
+    as_column,
+    double_sql,
+    formulas,
+    over,
+    quoted,
+)
 from panelcast.operators.joins import join_groups
 from panelcast.operators.lookup import LookupTable
 from panelcast.operators.ranking import slice_counts
@@ -28,17 +35,22 @@ def with_quantiles(
     *,
     sizes: GroupSizes | None = None,
     is_wide: bool = False,
+    row_id: str | None = None,
 ) -> DataFrame:
     """Add to every row the named quantiles of ``value`` in its group. ``by`` is not empty.
 
     Large groups need the values before the rows can be finished. A frame that comes with the
     ``sizes`` of its input is stored for that, unless it ``is_wide``: then only its keys and values
     are computed ahead and stored, and the other columns never wait on disk.
+
+    Given a unique ``row_id``, each row with a null key is a group of its own.
     """
     _check(quantiles)
     df = df.drop(*quantiles)
-    if not (sizes or GroupSizes(df)).has_large(by):
-        packed = F.expr(_percentiles(value, quantiles)).over(Window.partitionBy(*by))
+    is_alone = F.lit(bool(row_id)) & F.expr(" OR ".join(f"{quoted(key)} IS NULL" for key in by))
+    if not (sizes or GroupSizes(df)).has_large(by, count_nulls=not row_id):
+        groups = [*by, F.when(is_alone, as_column(row_id))] if row_id else by
+        packed = F.expr(_percentiles(value, quantiles)).over(Window.partitionBy(*groups))
         return _unpacked(df.withColumn("_quantiles", packed), quantiles)
 
     if is_wide:
@@ -46,7 +58,8 @@ def with_quantiles(
     else:
         df = values = df if sizes is None else materialize(df)
     # A lone row is its own quantile. Without those, the table stays small for intraday feeds too.
-    table = LookupTable.store(group_quantiles(values, by, value, quantiles, min_rows=2), by)
+    shared = group_quantiles(values.filter(~is_alone), by, value, quantiles, min_rows=2)
+    table = LookupTable.store(shared, by)
     rows = table.attach(df, by, {name: name for name in quantiles}, keys_as_in=values)
     return rows.withColumns({name: F.coalesce(name, value) for name in quantiles})
 

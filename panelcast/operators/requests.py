@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import json
+import math
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.columns import CATEGORY_FEATURES, MODEL_INPUTS, NUMERIC_FEATURES
 from panelcast.functions.expressions import formulas
+from panelcast.shipping import ship_package
 
 REQUEST_ID = "request_id"
 REQUEST_SCHEMA = "request_id bigint, sent_at timestamp_ntz, body string"
@@ -15,6 +20,9 @@ REQUEST_SCHEMA = "request_id bigint, sent_at timestamp_ntz, body string"
 _LIST_OF_OBJECTS = f"array<struct<{', '.join(f'{name}: variant' for name in MODEL_INPUTS)}>>"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# Spark's parser refuses deeper nesting and longer numbers than this, and much longer names.
+_PARSER_LIMIT = 1000
+
 
 def parse_requests(requests: DataFrame) -> DataFrame:
     """One row per request id with the typed inputs, ``bad_fields`` and ``is_valid``.
@@ -26,7 +34,7 @@ def parse_requests(requests: DataFrame) -> DataFrame:
     inputs |= {name: _json_string(f"_object.{name}") for name in CATEGORY_FEATURES}
     faults = ", ".join(f"if({name} IS NULL, '{name}', NULL)" for name in sorted(MODEL_INPUTS))
     return (
-        _with_json_object(requests.dropDuplicates([REQUEST_ID]))
+        _with_json_object(requests.dropDuplicates([REQUEST_ID]), _parsable_body(requests))
         .withColumns(formulas(**inputs))
         .select(*requests.columns, *MODEL_INPUTS)
         .withColumn("bad_fields", F.expr(f"array_compact(array({faults}))"))
@@ -34,16 +42,50 @@ def parse_requests(requests: DataFrame) -> DataFrame:
     )
 
 
-def _with_json_object(requests: DataFrame) -> DataFrame:
+def _parsable_body(requests: DataFrame) -> Column:
+    """The body, without its extra fields if they may exceed the limits of Spark's parser.
+
+    Only long bodies can, and only if the parser refuses one of them do those go through Python.
+    """
+    body = F.col("body")
+    is_long = (F.length(body) > _PARSER_LIMIT) & body.rlike(r"\}\s*\z")
+    if _with_json_object(requests.filter(is_long), body).filter("_object IS NULL").isEmpty():
+        return body
+    ship_package(requests.sparkSession)
+    return F.coalesce(F.arrow_udf(_inputs_only, "string")(F.when(is_long, body)), body)
+
+
+def _inputs_only(bodies: pa.Array) -> pa.Array:
+    """Each body with only its scalar model inputs; null unless it is one well-formed object."""
+
+    def refuse(constant: str) -> None:
+        raise ValueError(f"{constant} is not JSON")
+
+    def reduced(body: str) -> str | None:
+        try:
+            fields = json.loads(body, parse_int=float, parse_constant=refuse)
+            inputs = {name: fields.get(name) for name in MODEL_INPUTS}
+        except (ValueError, RecursionError, AttributeError):
+            return None
+        return json.dumps({name: value for name, value in inputs.items() if _is_scalar(value)})
+
+    return pa.array([body and reduced(body) for body in bodies.to_pylist()], pa.string())
+
+
+def _is_scalar(value: object) -> bool:
+    return isinstance(value, str) or isinstance(value, float) and math.isfinite(value)
+
+
+def _with_json_object(requests: DataFrame, body: Column) -> DataFrame:
     """Add the body's fields as ``_object``, or null if the body is not exactly one object.
 
     Spark's parser ignores whatever follows the first JSON value. The body is therefore parsed
     as the first item of a list whose second item holds the body's hash: the parser only gets
     that far if nothing trails the object, and a body cannot contain its own hash.
     """
-    seal, seal_field = F.xxhash64("body"), MODEL_INPUTS[0]
+    seal, seal_field = F.xxhash64(body), MODEL_INPUTS[0]
     sealed = F.concat(
-        F.lit("["), "body", F.lit(f',{{"{seal_field}":'), seal.cast("string"), F.lit("}]")
+        F.lit("["), body, F.lit(f',{{"{seal_field}":'), seal.cast("string"), F.lit("}]")
     )
     items = F.col("_items")
     is_intact = F.get(items, 1)[seal_field].try_cast("bigint") == seal

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from panelcast.columns import DATE, STOCK
 from panelcast.functions.expressions import as_column, over, quoted
 from panelcast.operators.ranking import first_rows
-from panelcast.operators.skew import SAMPLE_PER_SLICE, SLICE, Cuts, GroupSizes, nulls_last
+from panelcast.operators.skew import SLICE, Cuts, GroupSizes, nulls_last
 
 
 @dataclass(frozen=True)
@@ -58,10 +58,9 @@ def over_series(
     The step may look ``lookback`` rows back and ``lookahead`` rows ahead. A long series is cut
     into slices that overlap by that many rows, so the table is still shuffled only once.
     """
-    if lookback + lookahead > SAMPLE_PER_SLICE:
-        raise ValueError(f"A series step may span at most {SAMPLE_PER_SLICE} rows")
     order = [*nulls_last(DATE), *([as_column(tiebreak)] if tiebreak else [])]
-    cuts = (sizes or GroupSizes(panel)).cuts(panel, [STOCK], order, distinct=True)
+    sizes = sizes or GroupSizes(panel)
+    cuts = sizes.cuts(panel, [STOCK], order, distinct=True, min_rows=lookback + lookahead)
     if cuts is None:
         return step(panel, Series(tiebreak))
 

@@ -125,13 +125,17 @@ class GroupSizes:
         """Whether even all rows together make no large group."""
         return self.n_rows < 2 * self.slice_rows
 
-    def has_large(self, by: Sequence[str]) -> bool:
+    def has_large(self, by: Sequence[str], *, count_nulls: bool = True) -> bool:
         """Whether a group may fill two slices or more.
 
         Keys that the measured frame lacks can only divide groups further, so they are ignored.
+        Without ``count_nulls``, so are the groups that have a null key.
         """
         known = [name for name in by if name in self._df.columns]
-        return self.large_groups(known) is not None if known else not self.is_small
+        if not known:
+            return not self.is_small
+        large = self.large_groups(known)
+        return large is not None and (count_nulls or not large.dropna().isEmpty())
 
     def large_groups(self, by: Sequence[str]) -> DataFrame | None:
         """The keys of the large groups, fewer than ``MAX_SLICES``; None if there are none."""
@@ -152,11 +156,12 @@ class GroupSizes:
         order: Sequence[Column | str],
         *,
         distinct: bool = False,
+        min_rows: int = 0,
     ) -> Cuts | None:
         """Cut the large groups of ``df`` into slices of similar size; None if none is large.
 
         With ``distinct``, equal positions count once, which guarantees each slice
-        ``SAMPLE_PER_SLICE`` different positions even if positions repeat.
+        ``SAMPLE_PER_SLICE`` different positions, or ``min_rows``, even if positions repeat.
         """
         if self.is_small:
             return None
@@ -167,7 +172,7 @@ class GroupSizes:
                 _sampled=f"count(*) {over(by, '_position', ALL_ROWS)}",
             )
         )
-        stride = SAMPLE_PER_SLICE
+        stride = max(SAMPLE_PER_SLICE, min_rows)
         is_cut = f"_before % {stride} = 0 AND _before BETWEEN {stride} AND _sampled - {stride}"
         lists = (
             numbered.filter(is_cut)

@@ -13,10 +13,12 @@ from panelcast.functions.numbers import finite
 from panelcast.operators.features import (
     build_features,
     drop_incomplete_rows,
+    with_series_features,
     with_trailing_features,
 )
-from panelcast.operators.labels import with_forward_return
+from panelcast.operators.labels import with_forward_return, with_median_label
 from panelcast.operators.normalize import normalize_panel
+from panelcast.operators.series import over_series
 from panelcast.operators.skew import SLICE_ROWS_SETTING
 from panelcast.plans.prepare import load_panel, prepare_dataset
 from tests.helpers import assert_same_rows, column, frame, physical_plan, settings
@@ -128,6 +130,34 @@ def test_forward_returns_of_long_series_take_one_scan(spark, odd_market):
     assert physical_plan(with_forward_return(panel, "row_id")).count("FileScan") == 1
 
 
+@pytest.mark.usefixtures("as_if_huge")
+def test_the_wide_windows_are_computed_once_beside_a_huge_lookup(spark, odd_market):
+    panel = load_panel(spark, f"{odd_market}/stock_panel.parquet")
+    plans = [physical_plan(add(panel, "row_id")) for add in (with_series_features, build_features)]
+    assert "_salt" in plans[1]
+    assert plans[0].count("Window [") == plans[1].count("Window [")
+
+
+def test_many_undated_rows_need_no_separate_pass_for_medians(spark):
+    date = "if(id % 2 = 0, timestampadd(DAY, id div 20, TIMESTAMP_NTZ '2020-01-01'), NULL) AS date"
+    returns = spark.range(2000).selectExpr("id", date, "id / 10 AS future_ret")
+    with settings(spark, {SLICE_ROWS_SETTING: 64}):
+        labeled = with_median_label(returns, row_id="id")
+    assert "Join" not in physical_plan(labeled)
+    assert_same_rows(labeled, with_median_label(returns))
+
+
+def test_a_window_may_be_longer_than_a_slice(spark):
+    def step(rows, series):
+        return rows.selectExpr("*", f"{series.shifted('id', -100)} AS earlier")
+
+    panel = spark.range(1000).selectExpr("id", "'A' AS stock_code", "timestamp(NULL) AS date")
+    with settings(spark, {SLICE_ROWS_SETTING: 32}):
+        shifted = over_series(panel, step, tiebreak="id", lookback=100)
+    assert "_slice" in physical_plan(shifted)
+    assert column(shifted, "earlier", "id") == [None] * 100 + list(range(900))
+
+
 def test_a_single_feature_reads_only_its_columns(spark, tiny_market):
     bars = load_panel(spark, f"{tiny_market}/price_bars.parquet")
     plan = physical_plan(with_trailing_features(bars, "bar_id").select("ret_5d"))

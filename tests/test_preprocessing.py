@@ -10,7 +10,7 @@ from panelcast.operators.categories import CategoryEncoder
 from panelcast.operators.requests import parse_requests
 from panelcast.queries import preprocessing
 from panelcast.queries.tables_sql import IS_TRAIN, PANEL_FEATURES
-from tests.helpers import column, frame, run_sql
+from tests.helpers import column, frame, physical_plan, run_sql, settings
 
 ROWS = "id int, x double, flat double, absent double, kind string"
 
@@ -37,9 +37,12 @@ def test_a_reloaded_preprocessor_applies_the_training_state(spark, train, tmp_pa
     assert column(inputs, "x_cat", "id") == [[1], [0], [3]]
 
 
-def test_a_bounded_vocabulary_keeps_the_commonest_values_and_all_rows(train):
-    encoded = CategoryEncoder.fit(train, ["kind"], max_levels=2).encode(train)
-    assert column(encoded, "kind_code", "id") == [1, 1, 0, 2, 2]
+@pytest.mark.usefixtures("as_if_huge")
+def test_huge_vocabularies_are_attached_in_one_scan_of_the_panel(spark, odd_market):
+    with settings(spark, {"spark.sql.maxMetadataStringLength": 1000}):
+        plan = physical_plan(preprocessing.ordinal_encode(spark, odd_market))
+    assert "_salt" in plan
+    assert plan.count("stock_panel.parquet") == 1
 
 
 @pytest.mark.usefixtures("as_if_huge")
@@ -59,6 +62,15 @@ def test_estimated_medians_keep_their_rank_error(spark, small_market):
         assert (values[feature] > median + 1e-9).sum() <= 0.501 * n_present + 1
 
 
+def test_oversized_extra_fields_do_not_matter(spark):
+    extras = ['"deep": ' + "[" * 1200 + "]" * 1200, '"n": ' + "7" * 1200, f'"{"x" * 60_000}": 1']
+    bodies = [BODY.replace("{", f"{{{extra}, ") for extra in extras]
+    bodies += [bodies[0].replace('"ret_5d": 1', f'"ret_5d": {v}') for v in ("true", "1e999", "NaN")]
+    requests = frame(spark, "request_id long, body string", enumerate([*bodies, BODY]))
+    faults = column(parse_requests(requests), "bad_fields", "request_id")
+    assert faults == [[], [], [], ["ret_5d"], ["ret_5d"], sorted(MODEL_INPUTS), []]
+
+
 def test_request_faults(spark):
     everything = sorted(MODEL_INPUTS)
     # Bodies broken on purpose, with the fields that should be named.
