@@ -12,16 +12,17 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.columns import DATE, DELIVERY, LABEL, MEDIAN_RET, STOCK
+from panelcast.columns import DATE, DELIVERY, LABEL, MEDIAN_RET
 from panelcast.operators.labels import with_median_label
 from panelcast.operators.lookup import LookupTable
 from panelcast.operators.ranking import first_rows
 from panelcast.operators.series import Series, SeriesStep, over_series
-from panelcast.operators.skew import GroupSizes, position
-from panelcast.sources.scratch import materialize
+from panelcast.operators.skew import GroupSizes
+
+CHANGED = "_changed"
 
 
 def newest_versions(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -29,77 +30,37 @@ def newest_versions(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return first_rows(rows, keys, [F.desc_nulls_first(DELIVERY)], 1, "_age").drop("_age")
 
 
-def _order(tiebreak: str | None) -> list[str]:
-    return [DATE, tiebreak] if tiebreak else [DATE]
-
-
 def revise_series(
-    stored: DataFrame | None,
-    changes: DataFrame,
-    step: SeriesStep,
-    *,
-    tiebreak: str | None,
-    lookback: int = 0,
-    lookahead: int = 0,
+    rows: DataFrame, step: SeriesStep, *, tiebreak: str | None, lookback: int, lookahead: int
 ) -> DataFrame:
-    """The result of a series step for the changed rows and for the stored rows that see them.
+    """The result of a series step for the rows marked ``CHANGED`` and for those that see them.
 
-    ``changes`` is scanned several times; store it first if it is costly to compute.
+    ``rows`` holds at least ``lookback + lookahead`` neighbours on either side of each change, as
+    far as they exist. The step is run on just those, however far apart a stock's changes lie.
     """
-    reach = {"tiebreak": tiebreak, "lookback": lookback, "lookahead": lookahead}
-    if stored is None:
-        return over_series(changes, step, **reach)
+    margin = lookback + lookahead
 
-    def step_and_mark(rows: DataFrame, series: Series) -> DataFrame:
-        sees_change = F.expr(series.any_within("_changed", lookback, lookahead))
-        return step(rows.withColumn("_changed", sees_change), series)
-
-    rows = _with_surroundings(changes, stored, _order(tiebreak), max(lookback + lookahead, 1))
-    computed = over_series(materialize(rows), step_and_mark, **reach)
-    return computed.filter("_changed").drop("_changed")
+    def step_near_changes(rows: DataFrame, series: Series) -> DataFrame:
+        near = rows.withColumn("_is_near", F.expr(series.any_within(CHANGED, margin, margin)))
+        sees_change = F.expr(series.any_within(CHANGED, lookback, lookahead))
+        return step(near.withColumn(CHANGED, sees_change).filter("_is_near"), series)
 
+    # Slices need no wider overlap: a row that is kept has all that it sees in its own slice.
+    reach = {"tiebreak": tiebreak, "lookback": lookback, "lookahead": lookahead}
+    return over_series(rows, step_near_changes, **reach).filter(CHANGED).drop(CHANGED, "_is_near")
 
-def _with_surroundings(
-    changes: DataFrame, stored: DataFrame, order: Sequence[str], margin: int
-) -> DataFrame:
-    """Each changed stock's rows from its first change to its last, plus a margin on both sides.
 
-    The history is scanned once, and the rank limit drops most of it before the shuffle.
-    """
-    here = position(order)
-    spans = changes.groupBy(STOCK).agg(F.min(here).alias("first"), F.max(here).alias("last"))
-    history = LookupTable.store(spans, [STOCK]).attach(
-        stored.select(*changes.columns, DELIVERY),
-        [STOCK],
-        {"_first": "first", "_last": "last"},
-        "inner",
-    )
-    side = F.when(here < F.col("_first"), "before").when(here > F.col("_last"), "after")
-    rows = history.withColumn("_side", side).drop("_first", "_last")
-    rows = rows.unionByName(changes, allowMissingColumns=True)
-
-    # Each side of a span is one group to rank. Inside a span, every key is a group of its own.
-    rows = rows.withColumn("_inside", F.when(F.isnull("_side"), here))
-    group = [STOCK, "_side", "_inside"]
-    backwards = [F.when(F.col("_side") == "before", F.col(name)).desc() for name in order]
-    distance = F.dense_rank().over(Window.partitionBy(*group).orderBy(*backwards, *order))
-    near = rows.withColumn("_distance", distance).filter(F.col("_distance") <= margin)
-    current = newest_versions(near, [*group, *order])
-    return current.select(*changes.columns, F.isnull(DELIVERY).alias("_changed"))
-
-
-def revise_labels(stored: DataFrame | None, revised: DataFrame, tiebreak: str | None) -> DataFrame:
+def revise_labels(stored: DataFrame | None, revised: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Label revised rows, and relabel the stored rows whose date's median has moved.
 
-    ``revised`` has the stored columns except ``median_future_ret`` and ``y``.
+    ``revised`` is stored, and has the columns of the table except ``median_future_ret`` and ``y``.
     """
-    revised = materialize(revised)
     if stored is None:
         return with_median_label(revised)
     dates = LookupTable.store(revised.select(DATE).distinct(), [DATE])
     peers = dates.attach(stored, [DATE], how="left_semi").withColumnRenamed(MEDIAN_RET, "_was")
     versions = revised.unionByName(peers.drop(LABEL), allowMissingColumns=True)
-    rows = newest_versions(versions, [STOCK, *_order(tiebreak)])
+    rows = newest_versions(versions, keys)
     labeled = with_median_label(rows, sizes=GroupSizes(versions))
     has_moved = ~F.col(MEDIAN_RET).eqNullSafe(F.col("_was"))
     return labeled.filter(F.isnull(DELIVERY) | has_moved).drop(DELIVERY, "_was")

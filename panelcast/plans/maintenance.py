@@ -15,8 +15,8 @@ from panelcast.operators.labels import NEXT_DATE
 from panelcast.operators.lookup import LookupTable
 from panelcast.operators.normalize import normalize_panel
 from panelcast.operators.ranking import first_rows
-from panelcast.operators.revision import revise_labels, revise_series
-from panelcast.sources.revisions import UpsertTable
+from panelcast.sources.panel_table import PanelTable
+from panelcast.sources.revisions import DEFAULT_LAYOUT, DeliveredTable, Layout
 from panelcast.sources.scratch import materialize, short_lived_tables
 
 _KEYS = [STOCK, DATE]
@@ -43,9 +43,10 @@ class PanelStore:
     was interrupted has no effect on the panel and can simply be made again.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
-        self._rows = UpsertTable(spark, f"{path}/rows", _KEYS)
-        self._quarantine = UpsertTable(spark, f"{path}/quarantine", _ORIGIN)
+    def __init__(self, spark: SparkSession, path: str, layout: Layout = DEFAULT_LAYOUT):
+        self._panel = PanelTable(spark, f"{path}/rows", None, layout)
+        by_id = layout.by_id("source_id")
+        self._quarantine = DeliveredTable(spark, f"{path}/quarantine", by_id, _ORIGIN)
 
     def load(self, panel: DataFrame, row_id: str) -> None:
         """Store the initial panel. Of rows with one key, the highest ``row_id`` wins."""
@@ -57,7 +58,7 @@ class PanelStore:
 
     def read(self) -> DataFrame | None:
         """The current rows, or None before the first delivery."""
-        return self._rows.read()
+        return self._panel.rows.read()
 
     def quarantined(self) -> DataFrame | None:
         """The delivered rows that lack a stock code or a date."""
@@ -68,14 +69,15 @@ class PanelStore:
         rows = normalize_panel(raw).select(*_KEYS, *QUOTE_COLUMNS, *CATEGORY_FEATURES, *origin)
         has_key = F.col(STOCK).isNotNull() & F.col(DATE).isNotNull()
         keyless = rows.filter(~has_key).dropDuplicates(_ORIGIN)
-        self._quarantine.upsert(self._quarantine.next_number(), keyless)
+        self._quarantine.write(self._quarantine.next_number(), keyless)
 
-        stored = self._rows.versions()
+        table = self._panel.rows
+        number, keyed = table.next_number(), rows.filter(has_key)
         with short_lived_tables():
-            affected = self._affected_rows(stored, _winners(rows.filter(has_key), stored))
-            self._rows.upsert(self._rows.next_number(), affected)
+            changes = _winners(keyed, table.versions(number, table.partitions_of(keyed)))
+            table.write(number, self._affected_rows(number, changes))
 
-    def _affected_rows(self, stored: DataFrame | None, changes: DataFrame) -> DataFrame:
+    def _affected_rows(self, number: int, changes: DataFrame) -> DataFrame:
         return changes
 
 
@@ -86,14 +88,8 @@ class FeatureStore(PanelStore):
     stocks on the dates whose median it moves. Only those rows are rewritten.
     """
 
-    def _affected_rows(self, stored: DataFrame | None, changes: DataFrame) -> DataFrame:
-        revised = revise_series(
-            stored,
-            materialize(changes),
-            series_features,
-            tiebreak=None,
-            lookback=LOOKBACK,
-            lookahead=1,
-        )
-        labeled = revise_labels(stored, revised.drop(NEXT_DATE), tiebreak=None)
+    def _affected_rows(self, number: int, changes: DataFrame) -> DataFrame:
+        changes = materialize(changes)
+        revised = self._panel.revised_series(number, changes, series_features, LOOKBACK, 1)
+        labeled = self._panel.revised_labels(number, revised.drop(NEXT_DATE))
         return labeled.select(*changes.columns, *DERIVED_COLUMNS)

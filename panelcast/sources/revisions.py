@@ -1,117 +1,156 @@
-"""Parquet tables that grow by numbered deliveries and survive a stop at any moment.
+"""Partitioned Parquet tables that grow by numbered deliveries and survive a stop at any moment.
 
 Each delivery has a folder of its own, and writing it again replaces only that folder. A job
 that replays delivery n reads the table as it was ``before`` n, so the replay gives the same
-rows as the first attempt.
+rows as the first attempt. A delivery reads and writes only the partitions that it touches.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from panelcast.columns import DELIVERY
+from panelcast.functions.expressions import quoted
 from panelcast.operators.revision import newest_versions
 from panelcast.sources import filesystem
 
+PART = "part"
 
-@dataclass(frozen=True)
-class AppendTable:
-    """A table to which each delivery adds new rows."""
-
-    spark: SparkSession
-    path: str
 
-    def write(self, number: int, rows: DataFrame, **notes: object) -> None:
-        """Store a delivery. It counts only once its marker is written, which happens last."""
-        rows.write.mode("overwrite").parquet(self._folder(number))
-        marker = {"schema": rows.schema.jsonValue(), **notes}
-        filesystem.write_json(self.spark, f"{self._folder(number)}/_delivered.json", marker)
+@dataclass(frozen=True)
+class Layout:
+    """How tables are cut into partitions. Aim at a few gigabytes each; it cannot change later."""
 
-    def notes(self, number: int) -> dict | None:
-        """What was noted about a delivery, or None if it is unfinished."""
-        return filesystem.read_marker(self.spark, f"{self._folder(number)}/_delivered.json")
+    period_days: int = 182
+    stock_buckets: int = 2
+    id_span: int = 10_000_000
+    id_ranges: int = 4096
 
-    def numbers(self, before: int | None = None) -> list[int]:
-        """The finished deliveries, oldest first. Only the newest can be unfinished."""
-        prefix = f"{DELIVERY}="
-        names = filesystem.list_names(self.spark, self.path)
-        found = [int(name.removeprefix(prefix)) for name in names if name.startswith(prefix)]
-        found = sorted(number for number in found if before is None or number < before)
-        return found if not found or self.notes(found[-1]) else found[:-1]
+    def by_id(self, name: str) -> str:
+        """SQL for an id's partition. Ranges wrap around, so there are never too many."""
+        return f"pmod(coalesce({quoted(name)}, 0) div {self.id_span}, {self.id_ranges})"
 
-    def read(self, before: int | None = None) -> DataFrame | None:
-        """All rows of the finished deliveries, or None if there is no such delivery yet."""
-        numbers = self.numbers(before)
-        return self.scan(numbers).drop(DELIVERY) if numbers else None
+    def by_date(self, name: str) -> str:
+        """SQL for the number of a date's period."""
+        return f"floor(unix_date(date({quoted(name)})) / {self.period_days})"
 
-    def scan(self, numbers: Sequence[int]) -> DataFrame:
-        """The rows of some finished deliveries, each with the number of its ``delivery``."""
-        schema = StructType.fromJson(self.notes(numbers[-1])["schema"]).add(DELIVERY, "long")
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*map(self._folder, numbers))
 
-    def _folder(self, number: int) -> str:
-        return f"{self.path}/{DELIVERY}={number}"
+DEFAULT_LAYOUT = Layout()
 
 
 @dataclass(frozen=True)
-class UpsertTable:
-    """A table with one row per non-null key, in which a delivery adds and replaces rows.
+class DeliveredTable:
+    """A table to which deliveries add rows; given non-null ``keys``, they replace rows too.
 
-    A delivery stores only its own rows, and readers lay them over the last full copy. After
-    ``max_deltas`` of them a new full copy is written. Folders older than the last full copy but
-    one are no longer read; they are left for the owner's retention policy.
+    ``partition`` is SQL for an integer that all versions of a row share. A partition is a base
+    folder and the folders of later deliveries. Once it has more than ``max_deltas`` of those they
+    are merged into a new base, which keeps the rows for which the SQL ``retain`` holds.
     """
 
     spark: SparkSession
     path: str
-    keys: Sequence[str]
+    partition: str
+    keys: Sequence[str] = ()
+    retain: str = "true"
     max_deltas: int = 16
 
-    @property
-    def _log(self) -> AppendTable:
-        return AppendTable(self.spark, self.path)
-
     def next_number(self) -> int:
         """The number that the next delivery takes; that of an unfinished one is used again."""
-        return max(self._log.numbers(), default=-1) + 1
-
-    def read(self, before: int | None = None) -> DataFrame | None:
-        """The current row of every key, or None if nothing has been delivered yet."""
-        live = self._live(before)
-        if not live:
-            return None
-        rows = self._log.scan(live[:1]).drop(DELIVERY)
-        if len(live) == 1:
-            return rows
-        deltas = self._log.scan(live[1:])
-        newest = newest_versions(deltas, self.keys) if len(live) > 2 else deltas
-        return newest.drop(DELIVERY).unionByName(self._untouched(rows, deltas))
-
-    def versions(self, before: int | None = None) -> DataFrame | None:
-        """A plain scan of current and replaced rows with their ``delivery``, or None."""
-        live = self._live(before)
-        return self._log.scan(live) if live else None
-
-    def upsert(self, number: int, rows: DataFrame) -> None:
-        """Store one row per key as delivery ``number``."""
-        live = self._live(before=number)
-        is_due = len(live) > self.max_deltas
-        if is_due:
-            rows = rows.unionByName(self._untouched(self.read(before=number), rows))
-        self._log.write(number, rows, is_full=is_due or not live)
-
-    def _live(self, before: int | None) -> list[int]:
-        """The last full copy and the deliveries since."""
-        numbers = self._log.numbers(before)
-        for index in reversed(range(len(numbers))):
-            if self._log.notes(numbers[index])["is_full"]:
-                return numbers[index:]
-        return []
-
-    def _untouched(self, old: DataFrame, new: DataFrame) -> DataFrame:
-        return old.join(new.select(*self.keys), list(self.keys), "left_anti")
+        state = self._state(None)
+        return state["number"] + 1 if state else 0
+
+    def partitions_of(self, rows: DataFrame) -> set[int]:
+        """The partitions that these rows belong to."""
+        return {row[0] for row in rows.selectExpr(self.partition).distinct().collect()}
+
+    def read(
+        self, before: int | None = None, only: Collection[int] | None = None
+    ) -> DataFrame | None:
+        """The current rows of all or ``only`` some partitions; None before the first delivery."""
+        state = self._state(before)
+        return state and self._current(state, only).drop(DELIVERY)
+
+    def versions(
+        self, before: int | None = None, only: Collection[int] | None = None
+    ) -> DataFrame | None:
+        """Like ``read``, but a plain scan of current and replaced rows with their ``delivery``."""
+        state = self._state(before)
+        return state and self._scan(state, _folders(state, only))
+
+    def write(self, number: int, rows: DataFrame) -> None:
+        """Store a delivery. It counts only once its marker is written, which happens last."""
+        rows = rows.withColumn(DELIVERY, F.lit(number).cast("long"))
+        earlier = self._state(number)
+        live = earlier["partitions"] if earlier else {}
+        for part, folder in self._store(rows, f"{DELIVERY}={number}").items():
+            live.setdefault(part, []).append(folder)
+        layout = {"partition": self.partition, "schema": rows.schema.jsonValue()}
+        state = {"number": number, **layout, "partitions": live}
+
+        if due := [int(part) for part in live if len(live[part]) > 1 + self.max_deltas]:
+            kept = self._current(state, due).filter(self.retain)
+            bases = self._store(kept, f"{DELIVERY}={number}/_merged")
+            state["partitions"] = {part: live[part] for part in live if int(part) not in due}
+            state["partitions"] |= {part: [folder] for part, folder in bases.items()}
+        filesystem.write_json(self.spark, self._marker(number), state)
+
+    def live_folders(self) -> list[str]:
+        """The data folders that readers use now. Others are left to a retention policy."""
+        state = self._state(None)
+        return sorted(self._paths(_folders(state, None))) if state else []
+
+    def _store(self, rows: DataFrame, folder: str) -> dict[str, str]:
+        placed = rows.withColumn(PART, F.expr(self.partition)).hint("rebalance", PART)
+        writer = placed.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        writer.partitionBy(PART).parquet(f"{self.path}/{folder}")
+        names = filesystem.list_names(self.spark, f"{self.path}/{folder}")
+        return {n.partition("=")[2]: f"{folder}/{n}" for n in names if n.startswith(f"{PART}=")}
+
+    def _current(self, state: dict, only: Collection[int] | None) -> DataFrame:
+        live = _folders(state, only)
+        revised = [folders for folders in live if len(folders) > 1]
+        if not self.keys or not revised:
+            return self._scan(state, live)
+        bases = self._scan(state, (folders[:1] for folders in revised))
+        deltas = self._scan(state, (folders[1:] for folders in revised))
+        return (
+            self._scan(state, (folders for folders in live if len(folders) == 1))
+            .unionByName(bases.join(deltas.select(*self.keys), list(self.keys), "left_anti"))
+            .unionByName(newest_versions(deltas, self.keys))
+        )
+
+    def _scan(self, state: dict, folder_lists: Iterable[list[str]]) -> DataFrame:
+        reader = self.spark.read.schema(StructType.fromJson(state["schema"]))
+        return reader.parquet(*self._paths(folder_lists))
+
+    def _paths(self, folder_lists: Iterable[list[str]]) -> list[str]:
+        return [f"{self.path}/{folder}" for folders in folder_lists for folder in folders]
+
+    def _state(self, before: int | None) -> dict | None:
+        """The marker of the last finished delivery, which lists every partition's folders."""
+
+        def newest_first() -> Iterable[int]:
+            if before:
+                yield before - 1
+            names = filesystem.list_names(self.spark, self.path)
+            found = [int(n.partition("=")[2]) for n in names if n.startswith(f"{DELIVERY}=")]
+            yield from sorted((n for n in found if before is None or n < before), reverse=True)
+
+        markers = (filesystem.read_marker(self.spark, self._marker(n)) for n in newest_first())
+        state = next(filter(None, markers), None)
+        if state and state.get("partition") != self.partition:
+            raise ValueError(f"{self.path} was written with another layout")
+        return state
+
+    def _marker(self, number: int) -> str:
+        return f"{self.path}/{DELIVERY}={number}/_delivered.json"
+
+
+def _folders(state: dict, only: Collection[int] | None) -> list[list[str]]:
+    live = state["partitions"]
+    return [live[part] for part in live if only is None or int(part) in only]

@@ -15,8 +15,8 @@ from panelcast.columns import DATE, FUTURE_RET, QUOTE_COLUMNS, STOCK
 from panelcast.operators.features import LOOKBACK, trailing_features
 from panelcast.operators.labels import NEXT_DATE, forward_return
 from panelcast.operators.normalize import normalize_panel
-from panelcast.operators.revision import revise_labels, revise_series
-from panelcast.sources.revisions import UpsertTable
+from panelcast.sources.panel_table import PanelTable
+from panelcast.sources.revisions import DEFAULT_LAYOUT, Layout
 from panelcast.streaming.batches import start_deliveries
 
 
@@ -27,10 +27,12 @@ def _keyed_rows(feed: DataFrame, row_id: str, *values: str) -> DataFrame:
 class TrailingFeatureStream:
     """Keeps each bar's trailing features current. ``row_id`` must be unique in the feed."""
 
-    def __init__(self, spark: SparkSession, output_dir: str, row_id: str):
+    def __init__(
+        self, spark: SparkSession, output_dir: str, row_id: str, layout: Layout = DEFAULT_LAYOUT
+    ):
         self._output_dir = output_dir
         self._row_id = row_id
-        self._table = UpsertTable(spark, f"{output_dir}/features", [row_id])
+        self._table = PanelTable(spark, f"{output_dir}/features", row_id, layout)
 
     def start(self, bars: DataFrame, *, interval: str | None = None) -> StreamingQuery:
         """Consume a stream of raw bars; those without a stock code or a date are ignored."""
@@ -39,23 +41,22 @@ class TrailingFeatureStream:
 
     def read(self) -> DataFrame | None:
         """The features of all bars so far, or None before the first batch."""
-        return self._table.read()
+        return self._table.rows.read()
 
     def _deliver(self, batch: DataFrame, number: int) -> None:
-        stored = self._table.versions(before=number)
-        revised = revise_series(
-            stored, batch, trailing_features, tiebreak=self._row_id, lookback=LOOKBACK
-        )
-        self._table.upsert(number, revised)
+        revised = self._table.revised_series(number, batch, trailing_features, LOOKBACK, 0)
+        self._table.rows.write(number, revised)
 
 
 class PanelLabelStream:
     """Labels each row once its stock's next close has arrived. ``row_id`` must be unique."""
 
-    def __init__(self, spark: SparkSession, output_dir: str, row_id: str):
+    def __init__(
+        self, spark: SparkSession, output_dir: str, row_id: str, layout: Layout = DEFAULT_LAYOUT
+    ):
         self._output_dir = output_dir
         self._row_id = row_id
-        self._table = UpsertTable(spark, f"{output_dir}/labels", [row_id])
+        self._table = PanelTable(spark, f"{output_dir}/labels", row_id, layout)
 
     def start(self, panel: DataFrame, *, interval: str | None = None) -> StreamingQuery:
         """Consume a stream of panel rows; those without a stock code or a date are ignored."""
@@ -64,10 +65,9 @@ class PanelLabelStream:
 
     def read(self) -> DataFrame | None:
         """The rows whose forward return is known, or None before the first batch."""
-        stored = self._table.read()
+        stored = self._table.rows.read()
         return None if stored is None else stored.filter(F.col(FUTURE_RET).isNotNull())
 
     def _deliver(self, batch: DataFrame, number: int) -> None:
-        stored = self._table.versions(before=number)
-        revised = revise_series(stored, batch, forward_return, tiebreak=self._row_id, lookahead=1)
-        self._table.upsert(number, revise_labels(stored, revised.drop(NEXT_DATE), self._row_id))
+        revised = self._table.revised_series(number, batch, forward_return, 0, 1)
+        self._table.rows.write(number, self._table.revised_labels(number, revised.drop(NEXT_DATE)))

@@ -11,9 +11,9 @@ from panelcast.concurrency import run_together
 from panelcast.models.ensemble import Ensemble
 from panelcast.operators.requests import REQUEST_ID, parse_requests
 from panelcast.plans.scoring import answer_requests
-from panelcast.sources.revisions import AppendTable
+from panelcast.sources.revisions import DEFAULT_LAYOUT, DeliveredTable, Layout
 from panelcast.sources.scratch import materialize
-from panelcast.streaming.batches import start_deliveries, within_id_range
+from panelcast.streaming.batches import start_deliveries
 
 
 class ScoringStream:
@@ -23,11 +23,12 @@ class ScoringStream:
     from the stored tables themselves, so no ever-growing set of ids is held in memory.
     """
 
-    def __init__(self, spark: SparkSession, output_dir: str):
+    def __init__(self, spark: SparkSession, output_dir: str, layout: Layout = DEFAULT_LAYOUT):
         self._spark = spark
         self._output_dir = output_dir
         self._tables = {
-            name: AppendTable(spark, f"{output_dir}/{name}") for name in ("replies", "quarantine")
+            name: DeliveredTable(spark, f"{output_dir}/{name}", layout.by_id(REQUEST_ID))
+            for name in ("replies", "quarantine")
         }
 
     def start(
@@ -54,9 +55,9 @@ class ScoringStream:
         run_together(self._spark, writes)
 
     def _unanswered(self, batch: DataFrame, number: int) -> DataFrame:
-        may_repeat = within_id_range(batch, REQUEST_ID)
+        may_repeat = self._tables["replies"].partitions_of(batch)
         for table in self._tables.values():
-            earlier = table.read(before=number)
+            earlier = table.read(before=number, only=may_repeat)
             if earlier is not None:
-                batch = batch.join(earlier.filter(may_repeat), REQUEST_ID, "left_anti")
+                batch = batch.join(earlier, REQUEST_ID, "left_anti")
         return batch

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from panelcast.columns import DATE, FUTURE_RET, LABEL
+from panelcast.columns import DATE, DELIVERY, FUTURE_RET, LABEL
 from panelcast.functions.numbers import finite
 from panelcast.functions.scores import TREE_WEIGHT, threshold_label
 from panelcast.operators.blending import NET_PROB, TREE_PROB, with_blend, with_ensemble_probability
@@ -17,26 +17,35 @@ from panelcast.operators.classification import (
     confusion_counts,
     with_accuracy_and_f1,
 )
-from panelcast.sources.revisions import AppendTable, UpsertTable
-from panelcast.sources.scratch import materialize
-from panelcast.streaming.batches import start_deliveries, within_id_range
+from panelcast.sources.revisions import DEFAULT_LAYOUT, DeliveredTable, Layout
+from panelcast.sources.scratch import materialize, temporary_folder
+from panelcast.streaming.batches import start_deliveries
+
+_IS_WAITING = f"{TREE_PROB} IS NULL OR {NET_PROB} IS NULL"
 
 
 class BlendStream:
     """Emits a row's blended probability once both models have scored it.
 
     Either score may be any amount late, so a stream-stream join could never drop a row from its
-    state. Here a score is written down once, and only if it has to wait for its partner.
+    state. Here a score is written down only if it has to wait for its partner, and is dropped
+    when its partition is next merged after that partner has come.
     """
 
     def __init__(
-        self, spark: SparkSession, output_dir: str, row_id: str, weight: float = TREE_WEIGHT
+        self,
+        spark: SparkSession,
+        output_dir: str,
+        row_id: str,
+        weight: float = TREE_WEIGHT,
+        layout: Layout = DEFAULT_LAYOUT,
     ):
         self._output_dir = output_dir
         self._row_id = row_id
         self._weight = weight
-        self._early = AppendTable(spark, f"{output_dir}/early")
-        self._blended = AppendTable(spark, f"{output_dir}/blended")
+        by_id = layout.by_id(row_id)
+        self._early = DeliveredTable(spark, f"{output_dir}/early", by_id, [row_id], _IS_WAITING)
+        self._blended = DeliveredTable(spark, f"{output_dir}/blended", by_id)
 
     def start(
         self, trees: DataFrame, members: DataFrame, *, interval: str | None = None
@@ -53,35 +62,42 @@ class BlendStream:
 
     def _deliver(self, batch: DataFrame, number: int) -> None:
         scores = batch.withColumn("_is_new", F.lit(True))
-        early = self._early.read(before=number)
+        early = self._early.versions(number, self._early.partitions_of(batch))
         if early is not None:
-            partners = early.filter(within_id_range(batch, self._row_id))
-            scores = scores.unionByName(partners, allowMissingColumns=True)
+            scores = scores.unionByName(early.drop(DELIVERY).withColumn("_is_new", F.lit(False)))
         sides = [F.max(name).alias(name) for name in (TREE_PROB, NET_PROB, "_is_new")]
-        rows = scores.groupBy(self._row_id).agg(*sides)
-        rows = materialize(rows.filter("_is_new").drop("_is_new"))
-        self._early.write(number, rows.filter(F.isnull(TREE_PROB) | F.isnull(NET_PROB)))
-        self._blended.write(number, with_blend(rows.dropna(), weight=self._weight))
+        rows = scores.groupBy(self._row_id).agg(*sides, F.min("_is_new").alias("_is_all_new"))
+        rows = materialize(rows.filter("_is_new"))
+        noted = rows.filter(f"{_IS_WAITING} OR NOT _is_all_new").select(*batch.columns)
+        self._early.write(number, noted)
+        paired = rows.select(*batch.columns).dropna()
+        self._blended.write(number, with_blend(paired, weight=self._weight))
 
 
 class DailyMetricsStream:
     """Keeps each date's confusion counts, accuracy and F1 current.
 
     A stream-static join would shuffle the whole panel in every batch. Here its outcomes are
-    stored in id order, and a batch reads only its own range of them.
+    stored by id range, and a batch reads only the ranges that it has ids in.
     """
 
-    def __init__(self, spark: SparkSession, output_dir: str, row_id: str):
+    def __init__(
+        self, spark: SparkSession, output_dir: str, row_id: str, layout: Layout = DEFAULT_LAYOUT
+    ):
         self._output_dir = output_dir
         self._row_id = row_id
-        self._table = UpsertTable(spark, f"{output_dir}/metrics", [DATE])
+        self._by_id = layout.by_id(row_id)
+        self._table = DeliveredTable(spark, f"{output_dir}/metrics", layout.by_date(DATE), [DATE])
 
     def start(
         self, scores: DataFrame, score: str, labeled: DataFrame, *, interval: str | None = None
     ) -> StreamingQuery:
         """Match a stream of scores with the rows of a labelled panel whose outcome is known."""
         known = labeled.dropna(subset=[DATE, FUTURE_RET]).select(self._row_id, DATE, LABEL)
-        deliver = partial(self._deliver, materialize(known.orderBy(self._row_id)))
+        spark = labeled.sparkSession
+        outcomes = DeliveredTable(spark, temporary_folder(spark).path, self._by_id)
+        outcomes.write(0, known)
+        deliver = partial(self._deliver, outcomes)
         classes = scores.select(self._row_id, threshold_label(score).alias("prediction")).dropna()
         return start_deliveries(classes, deliver, self._output_dir, interval=interval)
 
@@ -89,13 +105,13 @@ class DailyMetricsStream:
         """The metrics so far, or None before the first batch."""
         return self._table.read()
 
-    def _deliver(self, outcomes: DataFrame, batch: DataFrame, number: int) -> None:
-        matched = batch.join(outcomes.filter(within_id_range(batch, self._row_id)), self._row_id)
+    def _deliver(self, outcomes: DeliveredTable, batch: DataFrame, number: int) -> None:
+        matched = batch.join(outcomes.read(only=outcomes.partitions_of(batch)), self._row_id)
         counts = confusion_counts(matched, "prediction", by=[DATE])
-        counts = counts.withColumn("_is_new", F.lit(True))
-        earlier = self._table.read(before=number)
+        counts = materialize(counts).withColumn("_is_new", F.lit(True))
+        earlier = self._table.read(number, self._table.partitions_of(counts))
         if earlier is not None:
             counts = counts.unionByName(earlier, allowMissingColumns=True)
         sums = [F.sum(cell).alias(cell) for cell in CONFUSION_CELLS]
         totals = counts.groupBy(DATE).agg(*sums, F.max("_is_new").alias("_is_new"))
-        self._table.upsert(number, with_accuracy_and_f1(totals.filter("_is_new").drop("_is_new")))
+        self._table.write(number, with_accuracy_and_f1(totals.filter("_is_new").drop("_is_new")))

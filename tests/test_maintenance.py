@@ -3,33 +3,86 @@
 import datetime as dt
 
 import pandas as pd
+import pytest
 
+from panelcast.operators.features import LOOKBACK, trailing_features, with_trailing_features
+from panelcast.operators.normalize import normalize_panel
 from panelcast.plans.maintenance import FeatureStore
 from panelcast.queries.preparation_sql import MERGED_PANEL
 from panelcast.queries.tables_sql import DERIVED, with_features
 from panelcast.sources.files import read_table
-from panelcast.sources.revisions import UpsertTable
+from panelcast.sources.panel_table import PanelTable
+from panelcast.sources.revisions import DeliveredTable, Layout
 from tests.helpers import (
     AS_IF_HUGE,
     assert_same_rows,
+    column,
     frame,
     run_sql,
     settings,
     stop_before_marking,
 )
 
+BARS = "id long, stock_code string, date timestamp_ntz, close double, volume double"
 
-def test_upserts_survive_replays_and_full_copies(spark, tmp_path):
-    table = UpsertTable(spark, str(tmp_path), ["key"], max_deltas=2)
+
+def test_upserts_survive_replays_and_only_busy_partitions_are_merged(spark, tmp_path):
+    table = DeliveredTable(spark, str(tmp_path), "key div 100", ["key"], max_deltas=2)
     expected = {}
     for number in range(5):
-        rows = {number: "new", number // 2: f"revised by {number}"}
+        rows = {number: "new", number // 2: f"revised by {number}"} | ({} if number else {100: ""})
         for _ in range(2):
-            table.upsert(number, frame(spark, "key int, value string", rows.items()))
+            table.write(number, frame(spark, "key int, value string", rows.items()))
         expected |= rows
         assert sorted(map(tuple, table.read().collect())) == sorted(expected.items())
-    assert len(pd.read_parquet(tmp_path / "delivery=3")) == 4
+    live = ["delivery=0/part=1", "delivery=3/_merged/part=0", "delivery=4/part=0"]
+    assert table.live_folders() == [f"{tmp_path}/{folder}" for folder in live]
+    assert len(pd.read_parquet(tmp_path / live[1])) == 4
     assert table.read(before=0) is None
+    assert table.read(only=[7]).collect() == []
+    with pytest.raises(ValueError, match="another layout"):
+        DeliveredTable(spark, str(tmp_path), "key div 10").read()
+
+
+def test_appended_rows_are_merged_and_may_be_retired(spark, tmp_path):
+    table = DeliveredTable(spark, str(tmp_path), "id % 2", retain="id % 2 = 0", max_deltas=1)
+    for number in range(3):
+        table.write(number, spark.range(2 * number, 2 * number + 2))
+    assert column(table.read(), "id", "id") == [0, 2, 4]
+    assert len(table.live_folders()) == 1
+
+
+def test_distant_changes_touch_only_the_rows_and_partitions_around_them(spark, tmp_path):
+    days = [dt.datetime(1990, 1, 1) + dt.timedelta(n + 3000 * (n >= 2010)) for n in range(10_001)]
+    history = [(n, "A", day, 100.0 + n % 7, 1.0) for n, day in enumerate(days)]
+    table = PanelTable(spark, str(tmp_path), "id", Layout(period_days=1000))
+    computed = []
+
+    def step(rows, series):
+        computed.append(rows.count())
+        return trailing_features(rows, series)
+
+    def deliver(number, rows):
+        changes = normalize_panel(frame(spark, BARS, rows))
+        table.rows.write(number, table.revised_series(number, changes, step, LOOKBACK, 0))
+
+    deliver(0, history[:-1])
+    # Files far from both changes are deliberately corrupted, so that reading them would fail.
+    far = [file for part in (14, 15, 32, 33) for file in tmp_path.glob(f"d*/part={part}/part*")]
+    contents = [file.read_bytes() for file in far]
+    for file in far:
+        file.write_bytes(b"unreadable")
+    history[2000] = (2000, "A", days[2000], 7.0, 1.0)
+    deliver(1, [history[2000], history[-1]])
+    for file, content in zip(far, contents, strict=True):
+        file.write_bytes(content)
+
+    assert len(far) == 2
+    assert computed == [10_000, 41 + 21]
+    assert len(pd.read_parquet(tmp_path / "delivery=1")) == 21 + 1
+    assert len(list(tmp_path.glob("delivery=1/part=*"))) == 3
+    rebuilt = with_trailing_features(normalize_panel(frame(spark, BARS, history)), "id")
+    assert_same_rows(table.rows.read(), rebuilt)
 
 
 def test_features_equal_a_rebuild_whatever_happens_to_deliveries(spark, odd_market, tmp_path):
@@ -55,12 +108,11 @@ def test_features_equal_a_rebuild_whatever_happens_to_deliveries(spark, odd_mark
 
 
 def test_a_correction_rewrites_only_the_rows_it_affects(spark, tmp_path):
-    schema = "id long, stock_code string, date timestamp_ntz, close double, volume double"
     days = [dt.datetime(2020, 1, 1) + dt.timedelta(days=n) for n in range(90)]
     rows = [(n, code, day, 100.0 + n, 1.0) for code in "AB" for n, day in enumerate(days)]
     store = FeatureStore(spark, str(tmp_path))
-    store.load(frame(spark, schema, rows), "id")
-    store.update(frame(spark, schema, [(1, "A", days[40], 7.0, 1.0)]), "id")
+    store.load(frame(spark, BARS, rows), "id")
+    store.update(frame(spark, BARS, [(1, "A", days[40], 7.0, 1.0)]), "id")
 
     rewritten = pd.read_parquet(tmp_path / "rows" / "delivery=1").sort_values("date")
     assert rewritten.notna().all(axis=None)

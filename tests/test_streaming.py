@@ -9,12 +9,15 @@ from panelcast.operators.labels import label_beats_median
 from panelcast.plans.scoring import score_requests
 from panelcast.queries import evaluation, tables
 from panelcast.sources.files import read_table
+from panelcast.sources.revisions import Layout
 from panelcast.streaming.batches import read_arrivals
 from panelcast.streaming.panel import PanelLabelStream, TrailingFeatureStream
 from panelcast.streaming.requests import ScoringStream
 from panelcast.streaming.scores import BlendStream, DailyMetricsStream
 from tests.helpers import assert_same_rows, stop_before_marking, stored
 
+NARROW_RANGES = Layout(id_span=50, id_ranges=8)
+
 
 def arrivals(spark, data_dir, name, folder, *, reverse=False):
     """A table as a stream of three batches. Its rows are in no order of time."""
@@ -55,7 +58,7 @@ def test_labels(spark, odd_market, tmp_path):
 
 
 def test_blends_whichever_score_comes_first(spark, odd_market, tmp_path):
-    job = BlendStream(spark, str(tmp_path / "out"), "row_id")
+    job = BlendStream(spark, str(tmp_path / "out"), "row_id", layout=NARROW_RANGES)
     trees = arrivals(spark, odd_market, "model_scores", tmp_path)
     members = arrivals(spark, odd_market, "member_logits", tmp_path, reverse=True)
     run_with_a_stop(lambda: job.start(trees, members), "blended/delivery=1")
@@ -63,7 +66,7 @@ def test_blends_whichever_score_comes_first(spark, odd_market, tmp_path):
 
 
 def test_daily_metrics(spark, odd_market, tmp_path):
-    job = DailyMetricsStream(spark, str(tmp_path / "out"), "row_id")
+    job = DailyMetricsStream(spark, str(tmp_path / "out"), "row_id", NARROW_RANGES)
     labels = tables.labeled_panel(spark, odd_market)
     scores = arrivals(spark, odd_market, "model_scores", tmp_path)
     run_with_a_stop(lambda: job.start(scores, "tree_prob", labels), "delivery=1")
@@ -75,7 +78,7 @@ def test_daily_metrics(spark, odd_market, tmp_path):
 
 
 def test_each_request_is_answered_once_as_in_a_batch(spark, odd_market, model_dir, tmp_path):
-    job = ScoringStream(spark, str(tmp_path / "out"))
+    job = ScoringStream(spark, str(tmp_path / "out"), NARROW_RANGES)
     requests = arrivals(spark, odd_market, "score_requests", tmp_path)
     run_with_a_stop(lambda: job.start(requests, model_dir), "quarantine/delivery=1")
 
