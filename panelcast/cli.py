@@ -24,11 +24,12 @@ from panelcast.plans.experiment import run_experiment
 from panelcast.plans.maintenance import FeatureStore, PanelStore
 from panelcast.plans.prepare import load_panel, prepare_dataset
 from panelcast.plans.research import run_research
-from panelcast.plans.scoring import pick_stocks, score_requests
+from panelcast.plans.scoring import pick_stocks, score_feed, score_requests
 from panelcast.plans.study import ModelSettings
-from panelcast.plans.training import train_ensemble
+from panelcast.plans.training import train_ensemble, train_from_feed, train_from_splits
 from panelcast.session import start_session
 from panelcast.sources.files import read_table
+from panelcast.sources.revisions import Layout
 from panelcast.streaming.batches import read_arrivals
 from panelcast.streaming.panel import PanelLabelStream, TrailingFeatureStream
 from panelcast.streaming.requests import ScoringStream
@@ -44,11 +45,25 @@ def _split(args: Namespace) -> TimeSplit:
     return TimeSplit(args.train_end, args.valid_end)
 
 
+def _feed_options(args: Namespace) -> dict[str, object]:
+    return {
+        "row_id": args.row_id,
+        "file_format": args.format,
+        "date_format": args.date_format,
+        "quarantine_dir": args.quarantine_dir,
+        "multi_line": not args.single_line,
+    }
+
+
+def _layout(args: Namespace) -> Layout:
+    return Layout(args.period_days, args.stock_buckets, args.id_span)
+
+
 def _study_options(args: Namespace) -> dict[str, object]:
     settings = ModelSettings(
         boosting=BoostingSettings(n_rounds=args.trees), neural=NeuralSettings(n_epochs=args.epochs)
     )
-    return {"row_id": args.row_id, "split": _split(args), "settings": settings}
+    return {**_feed_options(args), "split": _split(args), "settings": settings}
 
 
 def _prepare(spark: SparkSession, args: Namespace) -> None:
@@ -57,13 +72,10 @@ def _prepare(spark: SparkSession, args: Namespace) -> None:
         spark,
         args.feed,
         args.output_dir,
-        row_id=args.row_id,
         split=_split(args),
         keep_incomplete=args.keep_incomplete,
         save=not args.no_save,
-        file_format=args.format,
-        date_format=args.date_format,
-        quarantine_dir=args.quarantine_dir,
+        **_feed_options(args),
     )
     dataset.summary().show()
     for name, output in dataset.outputs.items():
@@ -81,6 +93,18 @@ def _experiment(spark: SparkSession, args: Namespace) -> None:
     print(json.dumps(experiment.report, indent=2))
 
 
+def _train(spark: SparkSession, args: Namespace) -> None:
+    """Prepare a feed, then train and save boosted trees with their validation curve."""
+    options = {"split": _split(args), "settings": BoostingSettings(n_rounds=args.trees)}
+    train_from_feed(spark, args.feed, args.output_dir, **options, **_feed_options(args))
+
+
+def _train_prepared(spark: SparkSession, args: Namespace) -> None:
+    """Train and save boosted trees from the splits that prepare has stored."""
+    settings = BoostingSettings(n_rounds=args.trees)
+    train_from_splits(spark, args.dataset_dir, args.output_dir, settings)
+
+
 def _ensemble(spark: SparkSession, args: Namespace) -> None:
     """Train, tune and save the tree and network ensemble."""
     train_ensemble(spark, args.panel, args.output_dir, **_study_options(args))
@@ -97,16 +121,21 @@ def _score(spark: SparkSession, args: Namespace) -> None:
     score_requests(spark, args.model_dir, args.requests, args.output_dir)
 
 
+def _score_feed(spark: SparkSession, args: Namespace) -> None:
+    """Score the whole history of a raw feed with a saved ensemble."""
+    score_feed(spark, args.model_dir, args.feed, args.output, **_feed_options(args))
+
+
 def _picks(spark: SparkSession, args: Namespace) -> None:
     """Score a panel's newest date with a saved ensemble and mark the stocks to buy."""
     pick_stocks(
-        spark, args.model_dir, args.panel, args.output_dir, row_id=args.row_id, q=args.quantile
+        spark, args.model_dir, args.panel, args.output_dir, q=args.quantile, **_feed_options(args)
     )
 
 
 def _deliver(spark: SparkSession, args: Namespace) -> None:
     """Load a panel into a store, or merge updates into it."""
-    store = (FeatureStore if args.features else PanelStore)(spark, args.store)
+    store = (FeatureStore if args.features else PanelStore)(spark, args.store, _layout(args))
     deliver = store.load if args.initial else store.update
     deliver(read_table(spark, args.rows), args.id)
 
@@ -114,14 +143,14 @@ def _deliver(spark: SparkSession, args: Namespace) -> None:
 def _stream_requests(spark: SparkSession, args: Namespace) -> None:
     """Answer the requests that arrive in a folder."""
     requests = read_arrivals(spark, args.arrivals, REQUEST_SCHEMA)
-    stream = ScoringStream(spark, args.output_dir)
+    stream = ScoringStream(spark, args.output_dir, _layout(args))
     stream.start(requests, args.model_dir, interval=args.interval).awaitTermination()
 
 
 def _stream_panel(spark: SparkSession, args: Namespace) -> None:
     """Keep the features or the labels of the rows that arrive in a folder current."""
     rows = read_arrivals(spark, args.arrivals, args.schema)
-    stream = _PANEL_STREAMS[args.keep](spark, args.output_dir, args.row_id)
+    stream = _PANEL_STREAMS[args.keep](spark, args.output_dir, args.row_id, _layout(args))
     stream.start(rows, interval=args.interval).awaitTermination()
 
 
@@ -129,7 +158,7 @@ def _stream_blend(spark: SparkSession, args: Namespace) -> None:
     """Blend the tree scores and the member logits that arrive in two folders."""
     trees = read_arrivals(spark, args.scores, f"{args.row_id} bigint, {TREE_PROB} double")
     members = read_arrivals(spark, args.logits, f"{args.row_id} bigint, logits array<double>")
-    stream = BlendStream(spark, args.output_dir, args.row_id, args.weight)
+    stream = BlendStream(spark, args.output_dir, args.row_id, args.weight, _layout(args))
     stream.start(trees, members, interval=args.interval).awaitTermination()
 
 
@@ -138,7 +167,7 @@ def _stream_metrics(spark: SparkSession, args: Namespace) -> None:
     scores = read_arrivals(spark, args.arrivals, f"{args.row_id} bigint, {args.score} double")
     closes = load_panel(spark, args.panel).select(args.row_id, DATE, STOCK, "close")
     labeled = label_beats_median(closes, args.row_id)
-    stream = DailyMetricsStream(spark, args.output_dir, args.row_id)
+    stream = DailyMetricsStream(spark, args.output_dir, args.row_id, _layout(args))
     stream.start(scores, args.score, labeled, interval=args.interval).awaitTermination()
 
 
@@ -147,6 +176,22 @@ def _add_bounds(command: ArgumentParser) -> None:
     command.add_argument("--valid-end", default=DEFAULT_SPLIT.valid_end, help="testing starts")
 
 
+def _add_feed_options(command: ArgumentParser) -> None:
+    command.add_argument("--row-id", help="column of unique integer ids, if the feed has one")
+    command.add_argument("--format", default="parquet", choices=["parquet", "orc", "csv"])
+    command.add_argument("--date-format", help=f"a Spark datetime pattern, or {EPOCH_NANOS}")
+    command.add_argument("--quarantine-dir", help="set unreadable dates aside instead of stopping")
+    splittable = "no CSV field holds a line break, so large files can be split"
+    command.add_argument("--single-line", action="store_true", help=splittable)
+
+
+def _add_layout(command: ArgumentParser) -> None:
+    layout = command.add_argument_group("partitions of the stored tables; keep them the same")
+    layout.add_argument("--period-days", type=int, default=Layout.period_days)
+    layout.add_argument("--stock-buckets", type=int, default=Layout.stock_buckets)
+    layout.add_argument("--id-span", type=int, default=Layout.id_span)
+
+
 def _add_row_id(command: ArgumentParser) -> None:
     command.add_argument("--row-id", required=True, help="column of unique integer ids")
 
@@ -171,13 +216,8 @@ def build_parser() -> ArgumentParser:
     destination = prepare.add_mutually_exclusive_group(required=True)
     destination.add_argument("--output-dir")
     destination.add_argument("--no-save", action="store_true", help="only report sizes")
-    prepare.add_argument("--row-id", help="orders rows that have the same stock and date")
     prepare.add_argument("--keep-incomplete", action="store_true", help="drop no rows")
-    prepare.add_argument("--format", default="parquet", choices=["parquet", "orc", "csv"])
-    prepare.add_argument("--date-format", help=f"a Spark datetime pattern, or {EPOCH_NANOS}")
-    prepare.add_argument("--quarantine-dir", help="set unreadable dates aside instead of stopping")
     prepare.add_argument("--head", type=int, default=5, help="rows to preview")
-    _add_bounds(prepare)
 
     experiment = add("experiment", _experiment, "data_dir", "output")
     experiment.add_argument("--target", required=True, help="column of 0/1 labels")
@@ -186,25 +226,30 @@ def build_parser() -> ArgumentParser:
     experiment.add_argument("--grid", type=json.loads, default={}, help="JSON of values to try")
     experiment.add_argument("--folds", type=int, default=5)
 
-    for name, job in (("ensemble", _ensemble), ("research", _research)):
-        study = add(name, job, "panel", "output_dir")
-        study.add_argument("--trees", type=int, default=BoostingSettings.n_rounds)
-        study.add_argument("--epochs", type=int, default=NeuralSettings.n_epochs)
-        _add_row_id(study)
-        _add_bounds(study)
+    train = add("train", _train, "feed", "output_dir")
+    train_prepared = add("train-prepared", _train_prepared, "dataset_dir", "output_dir")
+    ensemble = add("ensemble", _ensemble, "panel", "output_dir")
+    research = add("research", _research, "panel", "output_dir")
+    for command in (train, train_prepared, ensemble, research):
+        command.add_argument("--trees", type=int, default=BoostingSettings.n_rounds)
+    for command in (ensemble, research):
+        command.add_argument("--epochs", type=int, default=NeuralSettings.n_epochs)
+    for command in (prepare, train, ensemble, research):
+        _add_bounds(command)
 
     add("score", _score, "model_dir", "requests", "output_dir")
-
+    history = add("score-feed", _score_feed, "model_dir", "feed", "output")
     picks = add("picks", _picks, "model_dir", "panel", "output_dir")
     picks.add_argument("--quantile", type=float, default=TOP_QUANTILE)
-    _add_row_id(picks)
+    for command in (prepare, train, ensemble, research, history, picks):
+        _add_feed_options(command)
 
     deliver = add("deliver", _deliver, "store", "rows")
     deliver.add_argument("--id", required=True, help="integer column; the highest id wins")
     deliver.add_argument("--initial", action="store_true", help="the rows are the initial panel")
     deliver.add_argument("--features", action="store_true", help="the store also keeps features")
 
-    _add_interval(add("stream-requests", _stream_requests, "model_dir", "arrivals", "output_dir"))
+    requests = add("stream-requests", _stream_requests, "model_dir", "arrivals", "output_dir")
 
     stream = add("stream-panel", _stream_panel, "arrivals", "output_dir")
     stream.add_argument("--keep", required=True, choices=_PANEL_STREAMS)
@@ -218,7 +263,10 @@ def build_parser() -> ArgumentParser:
 
     for command in (stream, blend, metrics):
         _add_row_id(command)
+    for command in (requests, stream, blend, metrics):
         _add_interval(command)
+    for command in (deliver, requests, stream, blend, metrics):
+        _add_layout(command)
     return parser
 
 

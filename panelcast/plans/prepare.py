@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
+from typing import TypedDict, Unpack
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from panelcast.operators.features import build_features, drop_incomplete_rows
 from panelcast.operators.normalize import canonical_names, has_unreadable_date, normalize_panel
 from panelcast.operators.ranking import sort_with_index
 from panelcast.operators.reshape import as_rows
+from panelcast.operators.row_keys import keyed_panel
 from panelcast.operators.skew import nulls_last
 from panelcast.operators.splits import DEFAULT_SPLIT, SPLIT_NAMES, TimeSplit
 from panelcast.sources.files import Written, read_table, report_sizes, write_parquet, write_tables
@@ -22,6 +24,15 @@ from panelcast.sources.scratch import materialize
 logger = logging.getLogger(__name__)
 
 
+class FeedOptions(TypedDict, total=False):
+    """How to read a feed. Every job that takes a feed passes these on to ``load_panel``."""
+
+    file_format: str
+    date_format: str | None
+    quarantine_dir: str | None
+    multi_line: bool
+
+
 def load_panel(
     spark: SparkSession,
     path: str,
@@ -29,23 +40,37 @@ def load_panel(
     *,
     date_format: str | None = None,
     quarantine_dir: str | None = None,
+    multi_line: bool = True,
+    row_id: str | None = None,
 ) -> DataFrame:
-    """Read a stored feed as a normalised panel.
+    """Read a Parquet, ORC or CSV feed as a normalised panel.
 
     An unreadable date stops the job, unless ``quarantine_dir`` names a folder to overwrite with
-    such lines.
+    such lines. CSV text is parsed once and stored, and its ``row_id`` column becomes an integer.
+    While fields may hold line breaks, each file is one task; switch ``multi_line`` off to let Spark
+    split large files that have none.
     """
-    return _clean(read_table(spark, path, file_format), date_format, quarantine_dir)
+    raw = _read_feed(spark, path, file_format, multi_line)
+    is_text = file_format == "csv"
+    named = canonical_names(raw)
+    if is_text and row_id is not None:
+        named = named.withColumn(row_id, F.col(row_id).cast("bigint"))
+    if quarantine_dir is None:
+        panel = normalize_panel(named, date_format=date_format)
+        return materialize(panel) if is_text else panel
 
+    named = materialize(named) if is_text else named
+    unreadable = has_unreadable_date(named, date_format)
+    write_parquet(named.filter(unreadable).toDF(*raw.columns), quarantine_dir)
+    logger.info("Lines with unreadable dates are set aside in %s", quarantine_dir)
+    return normalize_panel(named.filter(~unreadable), date_format=date_format)
 
-def _clean(raw: DataFrame, date_format: str | None, quarantine_dir: str | None) -> DataFrame:
-    named = canonical_names(raw)
-    if quarantine_dir is not None:
-        unreadable = has_unreadable_date(named, date_format)
-        write_parquet(named.filter(unreadable).toDF(*raw.columns), quarantine_dir)
-        logger.info("Lines with unreadable dates are set aside in %s", quarantine_dir)
-        named = named.filter(~unreadable)
-    return normalize_panel(named, date_format=date_format)
+
+def _read_feed(
+    spark: SparkSession, path: str, file_format: str = "parquet", multi_line: bool = True, **_
+) -> DataFrame:
+    options = {"multiLine": multi_line} if file_format == "csv" else {}
+    return read_table(spark, path, file_format, **options)
 
 
 @dataclass(frozen=True)
@@ -111,27 +136,22 @@ def prepare_dataset(
     split: TimeSplit = DEFAULT_SPLIT,
     keep_incomplete: bool = False,
     save: bool = True,
-    file_format: str = "parquet",
-    date_format: str | None = None,
-    quarantine_dir: str | None = None,
+    **feed: Unpack[FeedOptions],
 ) -> PreparedDataset:
     """Normalise a feed, add labels and features, drop incomplete rows and split by time.
 
     Medians are taken before anything is dropped. Unless ``save`` is off, the folders
     ``features``, ``train``, ``valid`` and ``test`` under ``output_dir`` are overwritten, so a
     run that stopped midway is simply repeated. ``row_id`` names the integer column that orders
-    rows with the same stock and date; without it, that pair must be unique.
+    rows with the same stock and date; without it, close and then volume order them.
     """
     if save and output_dir is None:
         raise ValueError("Give an output folder, or switch saving off")
-    raw = read_table(spark, input_path, file_format)
-    panel = _clean(raw, date_format, quarantine_dir)
-    if file_format == "csv":
-        if row_id is not None:
-            panel = panel.withColumn(row_id, F.col(row_id).cast("bigint"))
-        # Text is parsed once, and a bad date fails the run before any output is replaced.
-        panel = materialize(panel)
-    featured = build_features(panel, row_id)
+    raw = _read_feed(spark, input_path, **feed)
+    panel, tiebreak = keyed_panel(load_panel(spark, input_path, row_id=row_id, **feed), row_id)
+    featured = build_features(panel, tiebreak)
+    if row_id is None:
+        featured = featured.drop(tiebreak)
     dataset = PreparedDataset(raw, panel, featured, keep_incomplete, split, row_id)
     if not save:
         return dataset

@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
+from typing import Unpack
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.columns import DATE, NUMERIC_FEATURES, STOCK
+from panelcast.columns import DATE, FUTURE_RET, LABEL, NUMERIC_FEATURES, STOCK
 from panelcast.functions.dates import timestamp
 from panelcast.models.ensemble import BOOSTED_PROB, NEURAL_PROB, Ensemble
-from panelcast.operators.features import LOOKBACK, with_trailing_features
+from panelcast.operators.features import LOOKBACK, build_features, with_trailing_features
 from panelcast.operators.ranking import first_rows
 from panelcast.operators.requests import REQUEST_ID, parse_requests
+from panelcast.operators.row_keys import keyed_panel
 from panelcast.operators.selection import TOP_QUANTILE, top_quantile_select
 from panelcast.operators.skew import GroupSizes
-from panelcast.plans.prepare import load_panel
+from panelcast.plans.prepare import FeedOptions, load_panel
 from panelcast.sources.files import read_table, report_sizes, write_parquet, write_tables
 from panelcast.sources.scratch import materialize
 
@@ -39,14 +42,38 @@ def score_requests(
     return outputs["replies"].rows
 
 
+def score_feed(
+    spark: SparkSession,
+    model_dir: str,
+    feed_path: str,
+    output_path: str,
+    *,
+    row_id: str | None = None,
+    **feed: Unpack[FeedOptions],
+) -> DataFrame:
+    """Score every dated row of a feed with a saved ensemble, and overwrite a table of them.
+
+    Nothing is fitted or dropped: a missing feature takes its training median, and ``n_filled``
+    counts those. Rows keep their forward return and label, ready for evaluation and backtests.
+    """
+    ensemble = Ensemble.load(spark, model_dir)
+    panel, tiebreak = keyed_panel(load_panel(spark, feed_path, row_id=row_id, **feed), row_id)
+    features = build_features(panel, tiebreak).dropna(subset=DATE)
+    scored = ensemble.score(ensemble.preprocessor.scaler.impute(features))
+    known = [*([row_id] if row_id else []), DATE, STOCK, FUTURE_RET, LABEL, *NUMERIC_FEATURES]
+    scored = scored.select(*known, "n_filled", BOOSTED_PROB, NEURAL_PROB, "prob_up", "label")
+    return write_parquet(scored, output_path).rows
+
+
 def pick_stocks(
     spark: SparkSession,
     model_dir: str,
     panel_path: str,
     output_dir: str,
     *,
-    row_id: str,
+    row_id: str | None = None,
     q: float = TOP_QUANTILE,
+    **feed: Unpack[FeedOptions],
 ) -> DataFrame:
     """Score the panel's newest date and mark the stocks from its ``q`` quantile up as selected.
 
@@ -54,7 +81,7 @@ def pick_stocks(
     that date.
     """
     ensemble = Ensemble.load(spark, model_dir)
-    panel = load_panel(spark, panel_path)
+    panel, row_id = keyed_panel(load_panel(spark, panel_path, row_id=row_id, **feed), row_id)
     newest = panel.agg(F.max(DATE)).first()[0]
     if newest is None:
         raise ValueError(f"The panel at {panel_path} has no dated rows")

@@ -1,16 +1,18 @@
-"""Queries that train models on the daily panel, and explain and serve them."""
+"""Queries that train models, and explain and serve them. ``settings`` sets the models' sizes."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from panelcast.columns import CATEGORY_FEATURES, LABEL, SCORE
+from panelcast.columns import CATEGORY_FEATURES, FUTURE_RET, LABEL, SCORE
 from panelcast.functions.scores import sigmoid, threshold_label
+from panelcast.operators.normalize import EPOCH_NANOS
 from panelcast.operators.reshape import literal_table
 from panelcast.operators.splits import SPLIT
 from panelcast.plans import scoring, training, walk_forward
+from panelcast.plans.prepare import prepare_dataset
 from panelcast.plans.research import run_research
-from panelcast.plans.study import LATER_SPLITS, Study
+from panelcast.plans.study import LATER_SPLITS, ModelSettings, Study
 from panelcast.queries.settings import QUICK_MODELS
 from panelcast.queries.tables import BAR_ID, ROW_ID, panel, table_path
 from panelcast.sources.scratch import new_path
@@ -20,110 +22,143 @@ def _study(spark: SparkSession, data_dir: str) -> Study:
     return Study.of_panel(panel(spark, data_dir), ROW_ID)
 
 
-def save_panel_ensemble(spark: SparkSession, data_dir: str) -> str:
+def save_panel_ensemble(
+    spark: SparkSession, data_dir: str, settings: ModelSettings = QUICK_MODELS
+) -> str:
     """Train the ensemble with its default blend, save it, and return the model folder."""
     model_dir = new_path(spark, "ensemble")
-    _study(spark, data_dir).fit_ensemble(QUICK_MODELS).save(spark, model_dir)
+    _study(spark, data_dir).fit_ensemble(settings).save(spark, model_dir)
     return model_dir
 
 
-def logistic_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
+def logistic_baseline(
+    spark: SparkSession, data_dir: str, settings: ModelSettings = QUICK_MODELS
+) -> DataFrame:
     """The later periods scored by a linear model."""
     study = _study(spark, data_dir)
-    scored = QUICK_MODELS.logistic.fit(study.training).with_logit(study.inputs(*LATER_SPLITS))
+    scored = settings.logistic.fit(study.training).with_logit(study.inputs(*LATER_SPLITS))
     return scored.select(ROW_ID, SPLIT, LABEL, "logit", sigmoid("logit").alias(SCORE))
 
 
-def forest_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
+def forest_baseline(
+    spark: SparkSession, data_dir: str, settings: ModelSettings = QUICK_MODELS
+) -> DataFrame:
     """The later periods scored by a class-balanced random forest."""
-    study = _study(spark, data_dir)
-    scored = QUICK_MODELS.forest.fit(study.training).predict(study.inputs(*LATER_SPLITS))
+    study = _study(spark, data_dir).for_trees()
+    scored = settings.forest.fit(study.training).predict(study.inputs(*LATER_SPLITS))
     return scored.select(ROW_ID, SPLIT, LABEL, SCORE)
 
 
-def boosted_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
+def boosted_baseline(
+    spark: SparkSession, data_dir: str, settings: ModelSettings = QUICK_MODELS
+) -> DataFrame:
     """The later periods scored by the main boosted-tree model, which is saved as well."""
     study, output_dir = _study(spark, data_dir), new_path(spark, "boosted")
-    return training.train_boosted(study, output_dir, QUICK_MODELS.boosting)
+    scored = training.train_boosted(study, output_dir, settings.boosting, with_curve=False)
+    return scored.drop(FUTURE_RET)
 
 
-def validation_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+def validation_curve(
+    spark: SparkSession, data_dir: str, settings: ModelSettings = QUICK_MODELS
+) -> DataFrame:
     """The validation AUC after each boosted tree, to see where more trees stop helping."""
     study, output_dir = _study(spark, data_dir), new_path(spark, "validation-curve")
-    return training.trace_boosting(study, output_dir, QUICK_MODELS.boosting)
+    return training.trace_boosting(study, output_dir, settings.boosting)
 
 
-def direction_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def direction_model(
+    spark: SparkSession, data_dir: str, settings: ModelSettings = QUICK_MODELS
+) -> DataFrame:
     """The later periods scored by trees that predict a rise instead of beating the market."""
-    study = _study(spark, data_dir).of_direction()
-    scored = QUICK_MODELS.boosting.fit(study.training).predict(study.inputs(*LATER_SPLITS))
+    study = _study(spark, data_dir).for_trees().of_direction()
+    scored = settings.boosting.fit(study.training).predict(study.inputs(*LATER_SPLITS))
     return scored.select(ROW_ID, SPLIT, LABEL, SCORE, threshold_label(SCORE).alias("label"))
 
 
-def ordered_target_boosting(spark: SparkSession, data_dir: str) -> DataFrame:
+def ordered_target_boosting(
+    spark: SparkSession, data_dir: str, settings: ModelSettings = QUICK_MODELS
+) -> DataFrame:
     """The later periods scored by trees that see categories as time-ordered label means."""
-    scored = _study(spark, data_dir).ordered_boosting_scores(QUICK_MODELS.boosting)
+    scored = _study(spark, data_dir).ordered_boosting_scores(settings.boosting)
     statistics = [f"{name}_stat" for name in CATEGORY_FEATURES]
     return scored.select(ROW_ID, SPLIT, LABEL, *statistics, SCORE)
 
 
-def stock_code_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
+def stock_code_ablation(
+    spark: SparkSession, data_dir: str, settings: ModelSettings = QUICK_MODELS
+) -> DataFrame:
     """Scores of all splits from trees fitted without and with the stock's identity."""
-    scored, aucs = _study(spark, data_dir).stock_code_ablation(QUICK_MODELS.boosting)
+    scored, aucs = _study(spark, data_dir).stock_code_ablation(settings.boosting)
     training.report(aucs, f"{new_path(spark, 'ablation')}/auc.json")
     return scored
 
 
-def walk_forward_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def walk_forward_scores(
+    spark: SparkSession, data_dir: str, settings: ModelSettings = QUICK_MODELS
+) -> DataFrame:
     """Each half-year scored by trees refitted on the labels known when it began."""
-    return walk_forward.walk_forward_scores(_study(spark, data_dir), QUICK_MODELS.boosting)
+    return walk_forward.walk_forward_scores(_study(spark, data_dir), settings.boosting)
 
 
-def neural_ensemble(spark: SparkSession, data_dir: str) -> DataFrame:
+def neural_ensemble(
+    spark: SparkSession, data_dir: str, settings: ModelSettings = QUICK_MODELS
+) -> DataFrame:
     """The later periods scored by the network ensemble, which is saved as well."""
     study, output_dir = _study(spark, data_dir), new_path(spark, "networks")
-    scored = training.train_neural(study, output_dir, QUICK_MODELS.neural)
+    scored = training.train_neural(study, output_dir, settings.neural)
     return scored.select(ROW_ID, SPLIT, LABEL, "member_outputs", "logit", SCORE)
 
 
-def neural_training_loss(spark: SparkSession, data_dir: str) -> DataFrame:
+def neural_training_loss(
+    spark: SparkSession, data_dir: str, settings: ModelSettings = QUICK_MODELS
+) -> DataFrame:
     """The network ensemble's training loss in each of its thirty epochs."""
-    history = QUICK_MODELS.neural.fit(_study(spark, data_dir).training).history
+    history = settings.neural.fit(_study(spark, data_dir).training).history
     epochs = [epoch._asdict() for epoch in history]
     return literal_table(spark, epochs, "epoch int, n_rows bigint, loss double")
 
 
-def ensemble_experiment(spark: SparkSession, data_dir: str) -> DataFrame:
+def ensemble_experiment(
+    spark: SparkSession, data_dir: str, settings: ModelSettings = QUICK_MODELS
+) -> DataFrame:
     """The later periods scored by trees, networks and their validation-tuned blend."""
     return training.train_ensemble(
         spark,
         table_path(data_dir, "stock_panel"),
         new_path(spark, "ensemble-experiment"),
         row_id=ROW_ID,
-        settings=QUICK_MODELS,
+        settings=settings,
     )
 
 
-def trained_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+def trained_model_comparison(
+    spark: SparkSession, data_dir: str, settings: ModelSettings = QUICK_MODELS
+) -> DataFrame:
     """Five freshly trained model families and the blend, compared on the test period."""
     study, output_dir = _study(spark, data_dir), new_path(spark, "model-comparison")
-    return training.compare_families(study, output_dir, QUICK_MODELS).drop("rank_ic_std")
+    return training.compare_families(study, output_dir, settings).drop("rank_ic_std")
 
 
-def feature_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_attribution(
+    spark: SparkSession, data_dir: str, settings: ModelSettings = QUICK_MODELS
+) -> DataFrame:
     """What each input contributes to each test prediction of the boosted model."""
-    study = _study(spark, data_dir)
-    return study.explain(QUICK_MODELS.boosting.fit(study.training))
+    study = _study(spark, data_dir).for_trees()
+    return study.explain(settings.boosting.fit(study.training))
 
 
-def attribution_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+def attribution_importance(
+    spark: SparkSession, data_dir: str, settings: ModelSettings = QUICK_MODELS
+) -> DataFrame:
     """The boosted model's inputs ranked by their mean absolute contribution."""
-    study = _study(spark, data_dir)
-    trees = QUICK_MODELS.boosting.fit(study.training)
+    study = _study(spark, data_dir).for_trees()
+    trees = settings.boosting.fit(study.training)
     return training.explain_model(study, trees, new_path(spark, "attribution"))
 
 
-def batch_score(spark: SparkSession, data_dir: str) -> DataFrame:
+def batch_score(
+    spark: SparkSession, data_dir: str, settings: ModelSettings = QUICK_MODELS
+) -> DataFrame:
     """The saved ensemble's reply to each valid scoring request."""
     return scoring.score_requests(
         spark,
@@ -133,7 +168,9 @@ def batch_score(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def daily_stock_picks(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_stock_picks(
+    spark: SparkSession, data_dir: str, settings: ModelSettings = QUICK_MODELS
+) -> DataFrame:
     """The newest trading day scored by the saved ensemble, with its top fifth marked."""
     return scoring.pick_stocks(
         spark,
@@ -144,12 +181,43 @@ def daily_stock_picks(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def research_run(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_from_feed(
+    spark: SparkSession, data_dir: str, settings: ModelSettings = QUICK_MODELS
+) -> DataFrame:
+    """The later periods of a vendor feed without ids, scored by trees fitted to its own splits."""
+    return training.train_from_feed(
+        spark,
+        table_path(data_dir, "vendor_feed"),
+        new_path(spark, "vendor-model"),
+        settings=settings.boosting,
+        date_format=EPOCH_NANOS,
+    )
+
+
+def score_feed(
+    spark: SparkSession, data_dir: str, settings: ModelSettings = QUICK_MODELS
+) -> DataFrame:
+    """The vendor feed's whole history, scored by an ensemble saved from the price feed."""
+    folder = new_path(spark, "feed-scoring")
+    prepare_dataset(spark, table_path(data_dir, "price_bars"), folder, row_id=BAR_ID)
+    Study.of_splits(spark, folder, BAR_ID).fit_ensemble(settings).save(spark, f"{folder}/model")
+    return scoring.score_feed(
+        spark,
+        f"{folder}/model",
+        table_path(data_dir, "vendor_feed"),
+        f"{folder}/scored",
+        date_format=EPOCH_NANOS,
+    )
+
+
+def research_run(
+    spark: SparkSession, data_dir: str, settings: ModelSettings = QUICK_MODELS
+) -> DataFrame:
     """The whole study on the raw price feed; returns the comparison of its models."""
     return run_research(
         spark,
         table_path(data_dir, "price_bars"),
         new_path(spark, "research"),
         row_id=BAR_ID,
-        settings=QUICK_MODELS,
+        settings=settings,
     )

@@ -1,7 +1,8 @@
 """The model sizes that the ready-made queries train.
 
 Boosting costs several Spark jobs per tree, so the queries fit short models and search a corner
-of each grid. The jobs in ``panelcast.plans`` default to the full sizes.
+of each grid unless they are given other settings. The jobs in ``panelcast.plans`` and the command
+line default to the full sizes.
 """
 
 from __future__ import annotations
@@ -13,13 +14,13 @@ from panelcast.models.tuning import BALANCED_BOOSTING, BOOSTED_GRID, FOREST_GRID
 from panelcast.plans.study import ModelSettings
 
 QUICK_FOREST = ForestSettings(n_trees=50, max_depth=8, min_split_rows=20)
-QUICK_BALANCED_BOOSTING = replace(BALANCED_BOOSTING, n_rounds=20)
-QUICK_MODELS = ModelSettings(boosting=BoostingSettings(n_rounds=20), forest=QUICK_FOREST)
+QUICK_BALANCED_BOOSTING = replace(BALANCED_BOOSTING, n_rounds=30)
+QUICK_MODELS = ModelSettings(boosting=BoostingSettings(n_rounds=30), forest=QUICK_FOREST)
 
 QUICK_BOOSTED_GRID = BOOSTED_GRID.with_choices(
-    n_rounds=[50],
-    learning_rate=[0.05, 0.1],
-    max_leaves=[15],
+    n_rounds=[50, 100],
+    learning_rate=[0.1],
+    max_leaves=[15, 31],
     max_depth=[UNLIMITED],
     min_leaf_rows=[20],
 )

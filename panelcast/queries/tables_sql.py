@@ -82,6 +82,13 @@ NORMALIZED_PANEL = f"""(
     FROM stock_panel
 )"""
 
+NORMALIZED_VENDOR_FEED = f"""(
+    SELECT make_timestamp(datetime // 1000) AS date, instrument AS stock_code,
+           {finite("close")} AS close, {finite("volume")} AS volume, {finite("volume")} AS turnover
+    FROM vendor_feed
+)"""
+
+VENDOR_FEATURES = with_features(NORMALIZED_VENDOR_FEED, "close NULLS LAST, volume NULLS LAST")
 BAR_FEATURES = with_features(NORMALIZED_BARS, "bar_id")
 PANEL_FEATURES = with_features(NORMALIZED_PANEL, "row_id")
 

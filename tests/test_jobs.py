@@ -1,6 +1,7 @@
 """Whole jobs, mostly started from the command line: their outputs, reruns and leakage."""
 
 import datetime as dt
+import itertools
 import json
 
 import pandas as pd
@@ -13,6 +14,7 @@ from panelcast.models.ensemble import Ensemble
 from panelcast.models.trees import BoostingSettings
 from panelcast.operators.features import build_features
 from panelcast.operators.splits import TimeSplit
+from panelcast.plans import training
 from panelcast.plans.maintenance import PanelStore
 from panelcast.plans.prepare import load_panel
 from panelcast.plans.scoring import score_requests
@@ -22,9 +24,13 @@ from panelcast.queries import evaluation
 from panelcast.sources.files import read_table
 from panelcast.sources.labeled import TEST_FILE, TRAIN_FILE
 from panelcast.streaming.scores import BlendStream, DailyMetricsStream
-from tests.helpers import assert_same_rows, column, stop_before_marking, stored
+from tests.helpers import assert_same_rows, column, pairwise_auc, stop_before_marking, stored
 
 SHORT = ["--trees", "2", "--epochs", "2"]
+GRIDS = {
+    "forest": {"n_trees": [3], "max_depth": [2], "min_split_rows": [5]},
+    "boosted": {"n_rounds": [1, 2], "learning_rate": [0.1], "max_leaves": [4]},
+}
 
 
 def run(*arguments):
@@ -39,15 +45,15 @@ def test_prepare_reports_paths_and_sizes(spark, tiny_market, tmp_path, capsys):
         assert f"{len(pd.read_parquet(tmp_path / name))} rows in {tmp_path / name}" in printed
 
 
-@pytest.mark.parametrize("has_labels", [True, False])
+@pytest.mark.parametrize(("model", "has_labels"), itertools.product(GRIDS, [True, False]))
 def test_an_experiment_reports_on_test_labels_only_if_there_are_any(
-    spark, tmp_path, capsys, has_labels
+    spark, tmp_path, capsys, model, has_labels
 ):
     table = pd.DataFrame({"x": [*range(99), None], "won": [0] * 30 + [1] * 69 + [0]})
     table.to_csv(tmp_path / TRAIN_FILE, index=False)
     table.loc[[90, 5, 80], ["x", "won"][: 1 + has_labels]].to_csv(tmp_path / TEST_FILE, index=False)
-    grid = {"n_trees": [3], "max_depth": [2], "min_split_rows": [5]}
-    options = ["--target", "won", "--model", "forest", "--folds", 2, "--grid", json.dumps(grid)]
+    grid = json.dumps(GRIDS[model])
+    options = ["--target", "won", "--model", model, "--folds", 2, "--grid", grid]
     run("experiment", tmp_path, tmp_path / "out", *options)
 
     report = json.loads(capsys.readouterr().out)
@@ -62,6 +68,11 @@ def test_the_test_period_does_not_shape_the_ensemble(spark, tiny_market, model_d
     panel = stored(tiny_market, "stock_panel")
     pq.write_table(panel.filter(pc.field("date") < dt.datetime(2022, 5, 1)), tmp_path / "panel")
     run("ensemble", tmp_path / "panel", tmp_path, "--row-id", "row_id", *SHORT)
+    assert json.loads((tmp_path / "run.json").read_text()) == {"finished": True}
+    test = pd.read_parquet(tmp_path / "scores").query("split == 'test'")
+    [auc] = pd.read_parquet(tmp_path / "metrics")["auc"]
+    assert auc == pytest.approx(pairwise_auc(test["y"], test["pred_prob"]))
+    assert len(pd.read_parquet(tmp_path / "validation_curve")) == 2
 
     requests = f"{tiny_market}/score_requests.parquet"
     run("score", tmp_path / "model", requests, tmp_path / "shorter")
@@ -111,6 +122,22 @@ def test_research_resumes_after_a_stop_and_restarts_for_other_settings(spark, od
         run(*command, "--train-end", "2021-02-01")
 
 
+def test_reported_aucs_are_those_of_the_written_scores(spark, tiny_market, tmp_path):
+    study = Study.of_panel(load_panel(spark, f"{tiny_market}/stock_panel.parquet"), "row_id")
+    short = BoostingSettings(n_rounds=3)
+    curve = column(training.trace_boosting(study, str(tmp_path), short), "auc", "n_rounds")
+    written = pd.read_parquet(tmp_path / "validation_scores")
+    assert curve[-1] == pytest.approx(pairwise_auc(written["y"], written["pred_prob"]), abs=1e-9)
+
+    scored, aucs = study.stock_code_ablation(short)
+    training.report(aucs, f"{tmp_path}/auc.json")
+    scored, entries = scored.toPandas(), json.loads((tmp_path / "auc.json").read_text())
+    assert len(entries) == 6
+    for entry in entries:
+        rows = scored[scored["split"] == entry["split"]]
+        assert entry["auc"] == pytest.approx(pairwise_auc(rows["y"], rows[entry["model"]]))
+
+
 def test_walking_forward_leaves_a_period_without_known_labels_unscored(spark, odd_market):
     panel = load_panel(spark, f"{odd_market}/stock_panel.parquet").filter("date < '2020-07-01'")
     study = Study.of_panel(panel, "row_id", TimeSplit("2019-01-01", "2019-01-01"))

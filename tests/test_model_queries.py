@@ -1,15 +1,19 @@
 """The queries that train models, judged by held-out accuracy and by what must hold exactly."""
 
+from dataclasses import replace
+
 import numpy as np
 import pandas as pd
 import pytest
 
 from panelcast.columns import MODEL_INPUTS, NUMERIC_FEATURES, SCORE
-from panelcast.plans.study import MODEL_FAMILIES
-from panelcast.queries import labeled, modeling
+from panelcast.models.neural import NeuralSettings
+from panelcast.models.trees import BoostingSettings
+from panelcast.plans.study import MODEL_FAMILIES, ModelSettings, Study
+from panelcast.queries import labeled, modeling, tables
 from panelcast.queries.preprocessing_sql import ORDERED_TARGET_STATISTICS, REQUEST_INPUTS
 from panelcast.queries.tables_sql import DATED_FEATURES, IS_COMPLETE
-from tests.helpers import pairwise_auc, run_sql, stored
+from tests.helpers import AS_IF_HUGE, assert_same_rows, pairwise_auc, run_sql, settings, stored
 
 
 @pytest.fixture(scope="module")
@@ -20,7 +24,7 @@ def model_rows(small_market):
 
 @pytest.fixture
 def run(spark, small_market):
-    return lambda query: query(spark, small_market).toPandas()
+    return lambda query, *sizes: query(spark, small_market, *sizes).toPandas()
 
 
 def auc_in(split, scored, score=SCORE):
@@ -45,6 +49,20 @@ def test_boosted_baseline(run, model_rows):
     assert 0.6 <= auc_in("test", scored) <= 0.8
 
 
+def test_a_model_is_the_same_on_the_plans_for_large_tables(spark, tiny_market):
+    short = ModelSettings(BoostingSettings(n_rounds=2))
+    with settings(spark, AS_IF_HUGE):
+        sliced = modeling.boosted_baseline(spark, tiny_market, short)
+    assert_same_rows(sliced, modeling.boosted_baseline(spark, tiny_market, short))
+
+
+def test_networks_trained_on_many_shards_stay_accurate(spark, small_market):
+    study = Study.of_panel(tables.panel(spark, small_market), "row_id")
+    rows = study.training.rows.repartition(64, "row_id").checkpoint()
+    networks = NeuralSettings(n_epochs=10).fit(replace(study.training, rows=rows))
+    assert 0.6 <= auc_in("test", networks.predict(study.inputs("test")).toPandas()) <= 0.8
+
+
 def test_forest_baseline(run, model_rows):
     scored = covering(later(model_rows), run(modeling.forest_baseline))
     assert 0.6 <= auc_in("test", scored) <= 0.8
