@@ -37,8 +37,11 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask credentials in place, keeping every row, and count ``n_chars`` again."""
-    return SecretScanner.fit(docs).redact(docs).withColumn("n_chars", F.length("text").cast("long"))
+    """Mask credentials in place, keeping every row. ``n_chars`` follows a text that changes."""
+    before, now = unused_name(docs, "_length"), F.length("text").cast("long")
+    masked = SecretScanner.fit(docs).redact(docs.withColumn(before, now))
+    n_chars = F.when(now != F.col(before), now).otherwise(F.col("n_chars"))
+    return masked.withColumn("n_chars", n_chars).drop(before)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
