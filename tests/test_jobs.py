@@ -1,7 +1,6 @@
 """Whole jobs, mostly started from the command line: their outputs, reruns and leakage."""
 
 import datetime as dt
-import itertools
 import json
 
 import pandas as pd
@@ -45,7 +44,8 @@ def test_prepare_reports_paths_and_sizes(spark, tiny_market, tmp_path, capsys):
         assert f"{len(pd.read_parquet(tmp_path / name))} rows in {tmp_path / name}" in printed
 
 
-@pytest.mark.parametrize(("model", "has_labels"), itertools.product(GRIDS, [True, False]))
+@pytest.mark.parametrize("model", GRIDS)
+@pytest.mark.parametrize("has_labels", [True, False])
 def test_an_experiment_reports_on_test_labels_only_if_there_are_any(
     spark, tmp_path, capsys, model, has_labels
 ):
