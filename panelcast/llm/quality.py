@@ -188,6 +188,7 @@ def _recency(hashes: np.ndarray, owners: np.ndarray) -> np.ndarray:
     """How far back in its text each run of three words last stood, on a log scale; 0 if never."""
     runs = mix(hashes ^ owners.astype(np.uint64))
     runs[2:] += 3 * runs[1:-1] + 9 * runs[:-2]
+    runs[:2] = np.arange(len(runs[:2]))
     order = hash_order(runs)
     again = np.flatnonzero(runs[order[1:]] == runs[order[:-1]])
     gaps = order[again + 1] - order[again]
