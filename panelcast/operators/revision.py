@@ -1,8 +1,7 @@
 """Recomputing only the rows that new or corrected rows affect.
 
 All rows here have a stock code and a date. ``tiebreak`` names the id that tells rows with the
-same pair apart, or is None if the pair is the key. A changed row replaces the stored row with
-its key, if there is one.
+same pair apart, or is None if the pair is the key.
 
 ``stored`` may hold several versions of a row, of which the highest ``delivery`` counts. Versions
 are resolved only among the rows that a change needs, which spares a shuffle of the whole table.
