@@ -1,7 +1,8 @@
 """One segment of an inverted index, and block-max WAND over it (Ding and Suel, 2011).
 
-A segment numbers its documents by length, so that neighbours score alike and maxima are tight. A
-block is a term's postings within one range of 64 numbers, and stores the most any of them scores.
+Blocks vary in size with their list (Mallia et al., 2017). A dense list has a block per range of 64
+documents, which are numbered by length so that neighbours score alike. In a sparse list, each
+posting is a block of its own. A block's maximum is one byte, rounded up.
 
 Cursors move by array operations rather than one posting at a time, but WAND's rule is unchanged: a
 document is scored only if the upper bounds of the lists at or behind it reach the current k-th
@@ -22,10 +23,10 @@ RANGE_DOCS = 64
 # documents tie exactly, whichever shards hold them.
 SCORE_STEP = 2.0**-30
 
-_MAXIMUM_STEPS = 255
+_MAXIMUM_STEPS = 254
 
-# Only a list with this many postings per block is worth leaving behind.
-_LAGGING_DENSITY = 6
+# A list is dense from this many postings per range.
+_DENSE_POSTINGS = 12
 
 
 class TopK:
@@ -50,18 +51,24 @@ class TopK:
 
 @dataclass(frozen=True)
 class Segment:
-    """Sorted term hashes, each with a run of blocks, each of those with a run of postings."""
+    """Sorted term hashes, each with a run of postings.
+
+    A dense term also has a row in the three ``block_`` tables, with one entry per range. Each bit
+    of ``block_members`` is a document, so a cursor jumps to a pivot without reading postings.
+    """
 
     doc_ids: np.ndarray
     doc_norms: np.ndarray
     terms: np.ndarray
-    term_blocks: np.ndarray
+    term_postings: np.ndarray
     term_maxima: np.ndarray
-    block_postings: np.ndarray
-    block_ranges: np.ndarray
-    block_maxima: np.ndarray
     posting_docs: np.ndarray
     posting_counts: np.ndarray
+    posting_maxima: np.ndarray
+    dense_terms: np.ndarray
+    block_postings: np.ndarray
+    block_maxima: np.ndarray
+    block_members: np.ndarray
 
     @classmethod
     def build(
@@ -77,25 +84,39 @@ class Segment:
         postings = run_starts(terms, docs)
         counts = narrowed(np.diff(postings, append=len(terms)))
         terms, docs, norms = terms[postings], docs[postings], norms[by_length]
-        blocks = run_starts(terms, docs // RANGE_DOCS)
-        lists = run_starts(terms[blocks])
-        steps = (counts / (counts + norms[docs]) * _MAXIMUM_STEPS).astype(np.uint16) + 1
-        block_maxima = narrowed(np.maximum.reduceat(steps, blocks))
+        steps = (counts / (counts + norms[docs]) * _MAXIMUM_STEPS).astype(np.uint8) + 1
+        lists = run_starts(terms)
+        sizes = np.diff(lists, append=len(terms))
+
+        n_ranges = _n_ranges(len(lengths))
+        dense = np.flatnonzero(sizes >= _DENSE_POSTINGS * n_ranges)
+        in_dense = ranges(lists[dense], sizes[dense])
+        cells = np.repeat(np.arange(len(dense)) * n_ranges, sizes[dense])
+        cells += docs[in_dense] // RANGE_DOCS
+        blocks = run_starts(cells)
+
+        def per_block(values: np.ndarray) -> np.ndarray:
+            table = np.zeros(len(dense) * n_ranges, values.dtype)
+            table[cells[blocks]] = values
+            return table
+
         return cls(
             doc_ids=doc_ids[by_length],
             doc_norms=norms,
-            terms=terms[blocks[lists]],
-            term_blocks=np.append(lists, len(blocks)).astype(np.int32),
-            term_maxima=np.maximum.reduceat(block_maxima, lists),
-            block_postings=np.append(blocks, len(docs)).astype(np.int32),
-            block_ranges=narrowed(docs[blocks] // RANGE_DOCS),
-            block_maxima=block_maxima,
+            terms=terms[lists],
+            term_postings=offsets_of(sizes).astype(np.int32),
+            term_maxima=np.maximum.reduceat(steps, lists),
             posting_docs=docs,
             posting_counts=counts,
+            posting_maxima=steps,
+            dense_terms=dense,
+            block_postings=per_block(in_dense[blocks].astype(np.int32)),
+            block_maxima=per_block(np.maximum.reduceat(steps[in_dense], blocks)),
+            block_members=per_block(np.bitwise_or.reduceat(_bit_of(docs[in_dense]), blocks)),
         )
 
     def document_frequencies(self) -> np.ndarray:
-        return np.diff(self.block_postings[self.term_blocks])
+        return np.diff(self.term_postings)
 
     def locate(self, terms: np.ndarray) -> np.ndarray:
         """The number of each term's list, or -1."""
@@ -104,78 +125,103 @@ class Segment:
 
     def search(self, lists: np.ndarray, weights: np.ndarray, best: TopK) -> None:
         """Offer ``best`` every document that could enter it, for the query of these lists."""
-        first, end = self.term_blocks.take(lists), self.term_blocks.take(lists + 1)
-        n_blocks = end - first
-        density = (self.block_postings.take(end) - self.block_postings.take(first)) / n_blocks
-        order = np.argsort(-density)
-        lists, weights, first, n_blocks = (a.take(order) for a in (lists, weights, first, n_blocks))
-        step_bounds = weights / _MAXIMUM_STEPS + 2 * SCORE_STEP
-
-        # The densest lists lag behind as long as their bounds together stay under the threshold.
-        # They cannot hold a pivot, so their postings are read only where another list finds one.
-        list_bounds = np.cumsum(step_bounds * self.term_maxima.take(lists))
-        n_lagging = np.searchsorted(list_bounds, best.threshold)
-        if n_lagging == len(lists):
+        sizes = self.term_postings.take(lists + 1) - self.term_postings.take(lists)
+        order = np.argsort(-sizes)
+        lists, weights, sizes = lists.take(order), weights.take(order), sizes.take(order)
+
+        # The longest lists lag behind as long as their bounds together stay under the threshold.
+        # They cannot hold a pivot alone, so they move only to where another list finds one.
+        list_bounds = np.cumsum(_step_bounds(weights) * self.term_maxima.take(lists))
+        lag = np.searchsorted(list_bounds, best.threshold)
+        if lag == len(lists):
             return
-        n_lagging = min(n_lagging, np.count_nonzero(density >= _LAGGING_DENSITY))
+        lag = min(lag, np.count_nonzero(sizes >= _DENSE_POSTINGS * _n_ranges(len(self.doc_ids))))
+        lagging = _LaggingCursors(self, lists[:lag], weights[:lag])
+        leading = _LeadingCursors(self, lists[lag:], weights[lag:], sizes[lag:])
 
-        blocks = ranges(first, n_blocks)
-        block_ranges = self.block_ranges.take(blocks).astype(np.int64)
-        block_bounds = np.repeat(step_bounds, n_blocks) * self.block_maxima.take(blocks)
-        lag = n_blocks[:n_lagging].sum()
-        pivots, bounds = self._pivots(blocks, block_ranges, block_bounds, lag, best.threshold)
+        # A lagging block first counts for its whole range, then only for the documents it holds.
+        bounds = leading.bounds()
+        shallow = bounds.reshape(-1, RANGE_DOCS) + lagging.range_bounds()[:, None]
+        pivots = np.flatnonzero(shallow >= best.threshold)
+        bounds = bounds.take(pivots) + lagging.bounds(pivots)
+        passed = np.flatnonzero(bounds >= best.threshold)
 
         # The likeliest pivots are scored first, since they raise the threshold for the others.
-        n_next = 2 * best.k
-        while len(pivots):
-            chosen = pivots[:n_next]
-            is_needed = np.zeros(self._n_ranges, bool)
-            is_needed[chosen // RANGE_DOCS] = True
-            read = np.flatnonzero(is_needed.take(block_ranges))
-            read_weights = np.repeat(weights, n_blocks).take(read)
-            best.offer(self.doc_ids[chosen], self._scores(chosen, blocks.take(read), read_weights))
-            still_open = slice(n_next, np.count_nonzero(bounds >= best.threshold))
-            pivots, bounds, n_next = pivots[still_open], bounds[still_open], 16 * n_next
+        passed, n_next = passed[np.argsort(-bounds[passed])], 4 * best.k
+        while len(passed):
+            docs, passed, n_next = pivots[passed[:n_next]], passed[n_next:], 8 * n_next
+            best.offer(self.doc_ids[docs], leading.scores(docs) + lagging.scores(docs))
+            passed = passed[bounds[passed] >= best.threshold]
+
+    def score(self, postings: np.ndarray, docs: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """What each of these postings adds to its document's score."""
+        counts = self.posting_counts.take(postings).astype(np.float64)
+        saturation = counts / (counts + self.doc_norms.take(docs))
+        return np.ceil(weights * saturation / SCORE_STEP) * SCORE_STEP
+
+
+class _LeadingCursors:
+    """Lists whose every document is a possible pivot. Only pivots' postings are ever scored."""
+
+    def __init__(self, segment: Segment, lists: np.ndarray, weights: np.ndarray, sizes: np.ndarray):
+        self._segment, self._weights, self._sizes = segment, weights, sizes
+        self._postings = ranges(segment.term_postings.take(lists), sizes)
+        self._docs = segment.posting_docs.take(self._postings).astype(np.int64)
+        self._n_slots = _n_ranges(len(segment.doc_ids)) * RANGE_DOCS
+
+    def bounds(self) -> np.ndarray:
+        """For every document, the sum of the maxima of the blocks that hold it."""
+        bounds = np.repeat(_step_bounds(self._weights), self._sizes)
+        bounds *= self._segment.posting_maxima.take(self._postings)
+        return np.bincount(self._docs, bounds, self._n_slots)
+
+    def scores(self, docs: np.ndarray) -> np.ndarray:
+        is_wanted = np.zeros(self._n_slots, bool)
+        is_wanted[docs] = True
+        hits = np.flatnonzero(is_wanted.take(self._docs))
+        weights = np.repeat(self._weights, np.diff(np.searchsorted(hits, offsets_of(self._sizes))))
+        scores = self._segment.score(self._postings[hits], self._docs[hits], weights)
+        return np.bincount(self._docs[hits], scores, self._n_slots)[docs]
+
+
+class _LaggingCursors:
+    """Dense lists, of which only the blocks' maxima and members are read until a pivot passes."""
+
+    def __init__(self, segment: Segment, lists: np.ndarray, weights: np.ndarray):
+        self._segment, self._weights = segment, weights
+        rows = np.searchsorted(segment.dense_terms, lists)
+        self._starts, self._members, self._maxima = (
+            table.reshape(-1, _n_ranges(len(segment.doc_ids))).take(rows, axis=0)
+            for table in (segment.block_postings, segment.block_members, segment.block_maxima)
+        )
 
-    @property
-    def _n_ranges(self) -> int:
-        return -(-len(self.doc_ids) // RANGE_DOCS)
-
-    def _pivots(
-        self, blocks: np.ndarray, places: np.ndarray, bounds: np.ndarray, lag: int, threshold: float
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """The documents whose block maxima reach the threshold, with those sums, highest first.
-
-        The first ``lag`` blocks are those of lagging lists, and count for their whole range. A
-        range is skipped unread if all its blocks together fall short.
-        """
-        lagging = np.bincount(places[:lag], bounds[:lag], self._n_ranges)
-        is_live = lagging + np.bincount(places[lag:], bounds[lag:], self._n_ranges) >= threshold
-        read = lag + np.flatnonzero(is_live.take(places[lag:]))
-        postings, owners = self._postings(blocks.take(read))
-        docs = self.posting_docs.take(postings)
-        leading = np.bincount(docs, bounds.take(read).take(owners), self._n_ranges * RANGE_DOCS)
-        sums = (leading.reshape(-1, RANGE_DOCS) + lagging[:, None]).ravel()
-        pivots = np.flatnonzero((sums >= threshold) & (leading > 0))
-        pivots = pivots[np.argsort(-sums[pivots])]
-        return pivots, sums[pivots]
-
-    def _scores(self, docs: np.ndarray, blocks: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        slots = np.full(len(self.doc_ids), -1, np.int32)
-        slots[docs] = np.arange(len(docs))
-        postings, owners = self._postings(blocks)
-        slots = slots.take(self.posting_docs.take(postings))
-        hits = np.flatnonzero(slots >= 0)
-        slots, counts = slots.take(hits), self.posting_counts.take(postings.take(hits))
-        saturation = counts / (counts + self.doc_norms.take(docs).take(slots))
-        steps = np.ceil(weights.take(owners.take(hits)) * saturation / SCORE_STEP)
-        return np.bincount(slots, steps, len(docs)) * SCORE_STEP
-
-    def _postings(self, blocks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The postings of these blocks, and which of the blocks each one is from."""
-        starts = self.block_postings.take(blocks)
-        offsets = offsets_of(self.block_postings.take(blocks + 1) - starts)
-        owners = np.zeros(offsets[-1], np.int64)
-        owners[offsets[1:-1]] = 1
-        owners = owners.cumsum()
-        return (starts - offsets[:-1]).take(owners) + np.arange(len(owners)), owners
+    def range_bounds(self) -> np.ndarray:
+        return _step_bounds(self._weights) @ self._maxima
+
+    def bounds(self, docs: np.ndarray) -> np.ndarray:
+        maxima = self._maxima.take(docs // RANGE_DOCS, axis=1)
+        return _step_bounds(self._weights) @ (maxima * self._holds(docs))
+
+    def scores(self, docs: np.ndarray) -> np.ndarray:
+        rows, which = np.nonzero(self._holds(docs))
+        blocks, held = (rows, docs[which] // RANGE_DOCS), docs[which]
+        n_before = np.bitwise_count(self._members[blocks] & (_bit_of(held) - 1))
+        scores = self._segment.score(self._starts[blocks] + n_before, held, self._weights[rows])
+        return np.bincount(which, scores, len(docs))
+
+    def _holds(self, docs: np.ndarray) -> np.ndarray:
+        eights = self._members.view(np.uint8).take(docs >> 3, axis=1)
+        return eights & (1 << (docs & 7)).astype(np.uint8) != 0
+
+
+def _n_ranges(n_docs: int) -> int:
+    return -(-n_docs // RANGE_DOCS)
+
+
+def _step_bounds(weights: np.ndarray) -> np.ndarray:
+    """What one step of a stored maximum is worth, with room for the rounding of scores."""
+    return weights / _MAXIMUM_STEPS + 2 * SCORE_STEP
+
+
+def _bit_of(docs: np.ndarray) -> np.ndarray:
+    return np.uint64(1) << (docs & (RANGE_DOCS - 1)).astype(np.uint64)
