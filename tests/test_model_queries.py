@@ -12,6 +12,7 @@ from panelcast.models.trees import BoostingSettings
 from panelcast.plans.study import MODEL_FAMILIES, ModelSettings, Study
 from panelcast.queries import labeled, modeling, tables
 from panelcast.queries.preprocessing_sql import ORDERED_TARGET_STATISTICS, REQUEST_INPUTS
+from panelcast.queries.settings import QUICK_BOOSTED_GRID, QUICK_FOREST_GRID
 from panelcast.queries.tables_sql import DATED_FEATURES, IS_COMPLETE
 from tests.helpers import AS_IF_HUGE, assert_same_rows, pairwise_auc, run_sql, settings, stored
 
@@ -208,9 +209,16 @@ def test_boosted_class_report(run, small_market):
     assert report["support"]["accuracy"] == len(truth)
 
 
-@pytest.mark.parametrize("query", [labeled.boosted_grid_search, labeled.forest_grid_search])
-def test_grid_searches(run, query):
-    trials = run(query)
+@pytest.mark.parametrize(
+    ("query", "grid"),
+    [
+        (labeled.boosted_grid_search, QUICK_BOOSTED_GRID.with_choices(n_rounds=[50])),
+        (labeled.forest_grid_search, QUICK_FOREST_GRID),
+    ],
+)
+def test_grid_searches(run, query, grid):
+    trials = run(query, grid)
+    assert len(trials) == len(grid.candidates())
     assert np.allclose(np.stack(trials["fold_aucs"]) @ np.full(5, 0.2), trials["mean_auc"])
     assert list(trials.index[trials["is_best"]]) == [trials["mean_auc"].idxmax()]
     assert 0.7 <= trials["mean_auc"].max() <= 0.9
