@@ -11,7 +11,7 @@ used. Junk shows in those whatever its language.
 from __future__ import annotations
 
 import string
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from functools import partial
 
@@ -69,12 +69,12 @@ class LatentSpace:
         uses = _summed(texts, lambda piece: (_term_counts(piece) > 0).sum(axis=0), (N_TERMS,))
         idf = np.log((1 + texts.count()) / (1 + uses)).astype(np.float32) + 1
         shape = (N_TERMS, n_dimensions + _SPARE_DIMENSIONS)
-        image = np.random.default_rng(seed).standard_normal(shape)
+        image = np.random.default_rng(seed).standard_normal(shape, np.float32)
         for _ in range(_POWER_STEPS):
             trial = cls(idf, np.linalg.qr(image).Q.astype(np.float32))
             image = _summed(texts, trial._gram_times_basis, shape)
         basis, strengths, _ = np.linalg.svd(image, full_matrices=False)
-        basis *= strengths > 1e-6 * strengths[0]
+        basis *= strengths > 1e-5 * strengths[0]
         return cls(idf, basis[:, :n_dimensions].astype(np.float32))
 
     def embed(self, texts: pa.Array) -> np.ndarray:
@@ -204,11 +204,22 @@ def _unit_rows(rows: np.ndarray) -> np.ndarray:
 def _summed(
     texts: DataFrame, compute: Callable[[pa.Array], np.ndarray], shape: tuple[int, ...]
 ) -> np.ndarray:
-    """The sum of ``compute`` over all pieces of the texts; a few tasks return one array each."""
+    """The sum of ``compute`` over all pieces of the texts.
+
+    A few tasks make one array each. Another adds those up, so that only one is collected.
+    """
+
+    def packed(parts: Iterable[np.ndarray]) -> Batches:
+        total = sum(parts, np.zeros(shape)).astype(np.float32)
+        yield pa.record_batch({"total": [total.tobytes()]})
 
     def per_task(batches: Batches) -> Batches:
-        parts = (compute(piece) for batch in batches for piece in pieces(batch[TEXT]))
-        yield pa.record_batch({"total": [sum(parts, np.zeros(shape)).tobytes()]})
+        return packed(compute(piece) for batch in batches for piece in pieces(batch[TEXT]))
+
+    def overall(batches: Batches) -> Batches:
+        totals = sorted(total for batch in batches for total in batch["total"].to_pylist())
+        return packed(np.frombuffer(total, np.float32).reshape(shape) for total in totals)
 
-    totals = map_batches(texts.coalesce(_FIT_TASKS), per_task, "total binary").collect()
-    return sum((np.frombuffer(row.total).reshape(shape) for row in totals), np.zeros(shape))
+    totals = map_batches(texts.coalesce(_FIT_TASKS), per_task, "total binary")
+    found = map_batches(totals.repartition(1), overall, totals.schema).collect()
+    return np.frombuffer(found[0].total, np.float32).reshape(shape) if found else np.zeros(shape)
