@@ -100,13 +100,17 @@ def with_group_minimum(
 ) -> DataFrame:
     """Add to stored rows with a ``fingerprint`` the least ``value`` in their linked group."""
     least = F.min(value).alias(value)
-    distinct = materialize(rows.groupBy("fingerprint").agg(least))
+    distinct = materialize(rows.groupBy("fingerprint").agg(least, F.count("*").alias("n_rows")))
     roots = connected_components(_links(distinct, max_distance, cell_size))
-    linked = materialize(distinct.join(roots.table, F.col("fingerprint") == F.col("node"), "left"))
+
+    # Most rows are alone in their group, and need no entry in any lookup.
+    linked = distinct.join(roots.table, F.col("fingerprint") == F.col("node"), "left")
+    linked = materialize(linked.filter("root IS NOT NULL OR n_rows > 1"))
     group = F.coalesce("root", "fingerprint").alias("group")
     minima = LookupTable.store(linked.groupBy(group).agg(least), ["group"])
     resolved = minima.attach(linked, [group], {name: value}).select("fingerprint", name)
-    return LookupTable.store(resolved, ["fingerprint"]).attach(rows, ["fingerprint"], {name: name})
+    rows = LookupTable.store(resolved, ["fingerprint"]).attach(rows, ["fingerprint"], {name: name})
+    return rows.withColumn(name, F.coalesce(name, value))
 
 
 def _fingerprint(text: bytes, shingle_words: int) -> int:
