@@ -27,18 +27,23 @@ def connected_components(links: DataFrame, *, task_links: int = 1_000_000) -> Lo
     of a node with very many neighbours are spread over tasks.
     """
     steps = []
+
+    def local_roots(placed: DataFrame) -> DataFrame:
+        contract = partial(_local_roots, seed=len(steps), task_links=task_links)
+        return map_batches(placed, contract, "node long, root long")
+
     links = materialize(links.distinct())
-    while not steps or not links.isEmpty():
+    while not steps or links.count() > task_links:
         both_ways = links.selectExpr("inline(array(struct(a, b), struct(b AS a, a AS b)))")
         placed = both_ways.repartitionByRange("a", "b").sortWithinPartitions("a", "b")
-        contract = partial(_local_roots, seed=len(steps), task_links=task_links)
-        found = materialize(map_batches(placed, contract, "node long, root long"))
+        found = materialize(local_roots(placed))
         step = LookupTable.store(found.groupBy("node").agg(F.min("root").alias("root")), ["node"])
         steps.append(step)
         shared = step.attach(found, ["node"], {"a": "root"}).selectExpr("a", "root AS b")
         links = materialize(shared.filter("a <> b").distinct())
 
-    roots = steps.pop()
+    # What is left is within one task's limit, and spreading it would only add steps.
+    roots = LookupTable.store(local_roots(links.coalesce(1)), ["node"])
     for step in reversed(steps):
         lifted = roots.attach(step.table, ["root"], {"final": "root"})
         lifted = lifted.select("node", F.coalesce("final", "root").alias("root"))
