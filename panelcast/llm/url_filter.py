@@ -8,9 +8,9 @@ from __future__ import annotations
 
 import math
 from collections import Counter, defaultdict
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from itertools import combinations
+from itertools import chain, combinations, product
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -18,8 +18,8 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.functions.expressions import as_column, record
-from panelcast.llm.tasks import Batches, broadcast, map_batches, whole_text, with_fields
+from panelcast.functions.expressions import aggregates, as_column, record
+from panelcast.llm.tasks import Batches, broadcast, gathered, map_batches, whole_text, with_fields
 from panelcast.sources.scratch import materialize, short_lived_tables
 
 ALLOW = "allow"
@@ -32,6 +32,8 @@ _TOKEN = r"[\p{L}\p{N}]+"
 # A frequent basket of n tokens holds 2^n frequent sets, so a longer URL is mined as several.
 _BASKET_TOKENS = 12
 
+_ITEMS_AT_ONCE = 1 << 16
+
 
 def url_parts(url: str) -> dict[str, Column]:
     """The host (A-Z lower-cased), path and query; all are empty for null or without ``://``."""
@@ -129,16 +131,24 @@ class AssociationRules:
         A rule needs the share ``min_support`` of the labelled rows, and at least ``min_urls``,
         which bounds the number of rules whatever the number of rows. Repeated rows count again.
         A rule is left out if some of its tokens alone are as confident. Without labels there are
-        no rules. In a URL of over 12 tokens, combinations are proposed among each 12 neighbours;
-        support and confidence are always counted on whole URLs.
+        no rules. Every combination of up to ``max_tokens`` tokens is considered, however far apart
+        they stand in a URL.
         """
+        if max_tokens < 1:
+            raise ValueError("A rule has at least one token")
         examples = labelled.select(url_tokens(url), as_column(verdict)).toDF("tokens", "verdict")
         with short_lived_tables():
             examples = materialize(examples.filter(F.col("verdict").isin(ALLOW, BLOCK)))
             needed = max(min_urls, math.ceil(min_support * examples.count()), 1)
-            counted = _counted_rules(examples, _frequent_token_sets(examples, needed, max_tokens))
+            stands_for = _frequent_tokens(examples, needed)
+            baskets = materialize(_baskets(examples, frozenset(stands_for), max_tokens))
+            counted = _counted_rules(examples, _frequent_token_sets(baskets, needed, max_tokens))
         strong = [r for r in counted if r.support >= needed and r.confidence >= min_confidence]
-        kept = _without_redundant(strong)
+        kept = [
+            rule._replace(tokens=tuple(sorted(tokens)))
+            for rule in _without_redundant(strong)
+            for tokens in product(*map(stands_for.get, rule.tokens))
+        ]
         return cls(sorted(kept, key=lambda r: (-r.confidence, -r.support, len(r.tokens), r)))
 
     def strongest(self, spark: SparkSession, url: str) -> Column:
@@ -181,14 +191,44 @@ def judge_urls(
     return with_fields(judged, record(outcome))
 
 
-def _frequent_token_sets(
-    examples: DataFrame, needed: int, max_tokens: int
-) -> list[tuple[str, ...]]:
-    """The token sets that FP-growth finds beside one verdict in at least ``needed`` baskets."""
-    starts = f"sequence(1, greatest(size(tokens), 1), {_BASKET_TOKENS})"
-    baskets = examples.selectExpr("*", f"explode({starts}) AS start").selectExpr(
-        f"array_append(slice(tokens, start, {_BASKET_TOKENS}), verdict) AS items"
-    )
+def _frequent_tokens(examples: DataFrame, needed: int) -> dict[str, list[str]]:
+    """The tokens beside one verdict in ``needed`` rows, grouped if they occur in the same URLs.
+
+    Tokens of a group add nothing to each other in a rule, so the first is mined in place of all.
+    """
+    hashed = examples.withColumn("url", F.xxhash64("tokens").cast("decimal(19, 0)"))
+    uses = hashed.select("verdict", "url", F.explode("tokens").alias("token"))
+    support = f"greatest(count_if(verdict = '{ALLOW}'), count_if(verdict = '{BLOCK}'))"
+    counted = uses.groupBy("token").agg(*aggregates(urls="sum(url)", support=support))
+    groups = defaultdict(list)
+    for token, urls, _ in sorted(counted.filter(F.col("support") >= needed).collect()):
+        groups[urls].append(token)
+    return {group[0]: group for group in groups.values()}
+
+
+def _baskets(examples: DataFrame, frequent: frozenset[str], max_tokens: int) -> DataFrame:
+    """Short ``items``: any ``max_tokens`` frequent tokens of a URL share one with its verdict."""
+    shared = broadcast(examples.sparkSession, frequent)
+    width = max(1, _BASKET_TOKENS // max_tokens)
+
+    def of_url(row: dict) -> Iterator[list[str]]:
+        tokens = sorted(shared.value.intersection(row["tokens"]))
+        runs = [tokens[start : start + width] for start in range(0, len(tokens), width)]
+        for chosen in combinations(runs, min(max_tokens, len(runs))):
+            yield [*chain(*chosen), row["verdict"]]
+
+    def of_urls(batches: Batches) -> Batches:
+        found = (items for batch in batches for row in batch.to_pylist() for items in of_url(row))
+        return (pa.record_batch({"items": held}) for held in gathered(found, len, _ITEMS_AT_ONCE))
+
+    return map_batches(examples, of_urls, "items array<string>")
+
+
+def _frequent_token_sets(baskets: DataFrame, needed: int, max_tokens: int) -> list[tuple[str, ...]]:
+    """The token sets that FP-growth finds beside one verdict in at least ``needed`` baskets.
+
+    The baskets of a long URL overlap, so these counts can be too high, but never too low.
+    """
     n_baskets = baskets.count()
     if n_baskets < needed:
         return []

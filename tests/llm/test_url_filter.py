@@ -92,3 +92,28 @@ def test_the_query_extends_the_curated_rules_to_other_hosts(spark, small_market)
         assert row["host"] + row["path"] == re.search("://([^?#]*)", page["url"])[1]
         assert row["verdict"] == queries.CURATED_URL_RULES.get(row["rule"], row["verdict"])
     assert {row["verdict"] for row in judged if not row["rule"]} == {ALLOW, BLOCK}
+
+
+def test_tokens_far_apart_in_long_urls_make_a_rule(spark):
+    draw = random.Random(7)
+    rows = []
+    for n in range(400):
+        first, last = "ab"[n % 2], "yz"[n // 2 % 2]
+        middle = "/".join(f"m{k}" for k in range(20) if draw.random() < 0.9)
+        verdict = BLOCK if first + last in ("ay", "bz") else ALLOW
+        rows.append((f"https://{first}.example/{middle}?{last}", verdict))
+    mined = AssociationRules.mine(frame(spark, LABELLED, rows), min_support=0.1)
+    assert set(mined.rules) == {
+        (("host:a", "query:y"), BLOCK, 100, 1.0),
+        (("host:b", "query:z"), BLOCK, 100, 1.0),
+        (("host:a", "query:z"), ALLOW, 100, 1.0),
+        (("host:b", "query:y"), ALLOW, 100, 1.0),
+    }
+
+
+def test_a_very_long_path_under_both_verdicts_gives_a_rule_per_token(spark):
+    path = "/".join(f"p{n}" for n in range(3000))
+    rows = [(f"https://a/{path}", BLOCK), (f"https://b/{path}", ALLOW), ("https://a/", ALLOW)]
+    mined = AssociationRules.mine(frame(spark, LABELLED, rows * 5))
+    blocking = {(("host:a", f"path:p{n}"), BLOCK, 5, 1.0) for n in range(3000)}
+    assert set(mined.rules) == blocking | {(("host:b",), ALLOW, 5, 1.0)}
