@@ -6,7 +6,7 @@ import os
 import re
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from dataclasses import dataclass
 
 import numpy as np
@@ -39,9 +39,14 @@ def create_file(path: str) -> Iterator[pa.NativeFile]:
     folder = location.rpartition("/")[0]
     system.create_dir(folder)
     unfinished = f"{folder}/_unfinished-{uuid.uuid4().hex}"
-    with system.open_output_stream(unfinished, compression=None, buffer_size=1 << 20) as stream:
-        yield stream
-    system.move(unfinished, location)
+    try:
+        with system.open_output_stream(unfinished, compression=None, buffer_size=1 << 20) as stream:
+            yield stream
+        system.move(unfinished, location)
+    except BaseException:
+        with suppress(OSError):
+            system.delete_file(unfinished)
+        raise
 
 
 @dataclass(frozen=True)
