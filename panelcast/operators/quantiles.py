@@ -113,7 +113,7 @@ def _quantiles_of_slices(
     wanted = slice_counts(values, by).filter(holds_a_place)
     n_before = f"_n_before + sum(_n_copies) {over([*by, SLICE], quoted(value))} - _n_copies"
     ranked = (
-        join_groups(values, F.broadcast(wanted), [*by, SLICE], "inner")
+        join_groups(values, F.broadcast(wanted), [SLICE], "inner")
         .groupBy(*by, SLICE, "_n_before", "_n_group", value)
         .agg(F.count("*").alias("_n_copies"))
         .withColumn("_n_before", F.expr(n_before))

@@ -46,7 +46,9 @@ def with_running(
     df, cuts = cut_large_groups(df, by, order, sizes)
     if cuts is None:
         return _running_within(df, by, order, accumulator, values)
-    return running_over_slices(cuts.assign(df), by, order, accumulator, values).drop(SLICE)
+    sliced = cuts.assign(df)
+    local = _running_within(sliced, [*by, SLICE], order, accumulator, values)
+    return _merge_earlier_slices(local, sliced, by, accumulator, values).drop(SLICE)
 
 
 def running_over_slices(
@@ -58,7 +60,7 @@ def running_over_slices(
 ) -> DataFrame:
     """``with_running`` for rows that already carry a ``SLICE`` that rises with ``order``."""
     local = _running_within(sliced, [*by, SLICE], order, accumulator, values)
-    return _merge_earlier_slices(local, sliced, by, accumulator, values)
+    return _merge_earlier_slices(local, sliced, by, accumulator, values, slice_key=[*by, SLICE])
 
 
 def _running_within(
@@ -80,6 +82,7 @@ def _merge_earlier_slices(
     by: Sequence[str],
     accumulator: Accumulator,
     values: Mapping[str, Column],
+    slice_key: Sequence[str] = (SLICE,),
 ) -> DataFrame:
     """Extend slice-local results to the whole group. The broadcast has one row per slice."""
     earlier = Window.partitionBy(*by).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
@@ -89,13 +92,13 @@ def _merge_earlier_slices(
         .agg(*[accumulator.aggregate(value).alias(name) for name, value in values.items()])
     )
     carried = F.struct(*[accumulator.aggregate(name).over(earlier).alias(name) for name in values])
-    carries = totals.select(*by, SLICE, carried.alias("_earlier"))
+    carries = totals.select(*slice_key, carried.alias("_earlier"))
 
     def merged(name: str) -> Column:
         before, own = F.col("_earlier")[name], F.col(name)
         return F.coalesce(accumulator.merge(before, own), own, before)
 
-    joined = join_groups(local, F.broadcast(carries), [*by, SLICE])
+    joined = join_groups(local, F.broadcast(carries), slice_key)
     return joined.withColumns({name: merged(name) for name in values}).drop("_earlier")
 
 
@@ -133,7 +136,7 @@ def with_average_rank(
     all_tied = F.col(SLICE).bitwiseAND(1).eqNullSafe(1)
     ranked = sliced.filter(~all_tied).withColumn(name, _average_rank([*by, SLICE], value))
     ranked = ranked.unionByName(sliced.filter(all_tied), allowMissingColumns=True)
-    counted = join_groups(ranked, F.broadcast(slice_counts(sliced, by)), [*by, SLICE])
+    counted = join_groups(ranked, F.broadcast(slice_counts(sliced, by)), [SLICE])
     rank = f"coalesce(_n_before, 0) + coalesce({quoted(name)}, (_n_slice + 1) / 2)"
     return counted.select(*df.columns, F.expr(rank).alias(name))
 
@@ -150,7 +153,7 @@ def slice_counts(sliced: DataFrame, by: Sequence[str]) -> DataFrame:
         _n_group=f"sum(_n_slice) {over(by, SLICE, ALL_ROWS)}",
     )
     slices = sliced.filter(F.isnotnull(SLICE)).groupBy(*by, SLICE)
-    return slices.agg(*aggregates(_n_slice="count(*)")).withColumns(totals)
+    return slices.agg(*aggregates(_n_slice="count(*)")).withColumns(totals).drop(*by)
 
 
 def can_limit_early(df: DataFrame, n_rows: int) -> bool:

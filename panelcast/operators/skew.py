@@ -13,6 +13,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -69,12 +70,15 @@ class Cuts:
 
         Rows at equal positions share a slice. With ``isolate_ties``, those that lie exactly on
         a cut get an odd-numbered slice of their own; a very common position is always a cut.
+
+        No two groups share a number. A table with a row per slice therefore needs no group keys,
+        and its size in bytes is bounded however long those are.
         """
         rows = df.withColumn("_position", position(self.order))
         if self.by:
             rows = join_groups(rows, F.broadcast(self.lists), self.by)
         else:
-            rows = rows.withColumn("_cuts", self.lists.scalar())
+            rows = rows.withColumn("_cuts", self.lists.select("_cuts").scalar())
 
         # Binary search for the number of cuts at or before the row, one bit at a time.
         rows = rows.withColumn("_found", F.expr("if(_cuts IS NULL, NULL, 0)"))
@@ -82,7 +86,8 @@ class Cuts:
             step = f"if(get(_cuts, _found + {2**bit - 1}) <= _position, {2**bit}, 0)"
             rows = rows.withColumn("_found", F.expr(f"_found + {step}"))
         on_cut = "int(get(_cuts, _found - 1) <=> _position)"
-        number = f"2 * _found - {on_cut}" if isolate_ties else "_found"
+        reached = "(_first_slice + _found)" if self.by else "_found"
+        number = f"2 * {reached} - {on_cut}" if isolate_ties else reached
 
         # The one-element explode stops filters on SLICE from being pushed into the search,
         # where every step would be inlined twice into the next.
@@ -183,7 +188,11 @@ class GroupSizes:
         found = lists.toArrow()
         if not found.num_rows:
             return None
-        return Cuts(by, order, _constant(lists, found), max(map(len, found["_cuts"])))
+        n_cuts = list(map(len, found["_cuts"]))
+        firsts = accumulate((n + 1 for n in n_cuts[:-1]), initial=0)
+        found = found.append_column("_first_slice", pa.array(firsts, pa.int32()))
+        lists = _constant(lists.withColumn("_first_slice", F.lit(0)), found)
+        return Cuts(by, order, lists, max(n_cuts))
 
     def _sample(self, df: DataFrame) -> DataFrame:
         return df.sample(SAMPLE_PER_SLICE / self.slice_rows, seed=0)

@@ -14,6 +14,7 @@ from panelcast.operators.ranking import (
     PRODUCT,
     SUM,
     first_rows,
+    slice_counts,
     sort_with_index,
     with_average_rank,
     with_running,
@@ -51,6 +52,14 @@ def test_only_large_groups_are_cut_and_their_slices_are_even_and_ordered(rows):
     assert cut.groupby("name", dropna=False)[SLICE].is_monotonic_increasing.all()
 
 
+@pytest.mark.parametrize("isolate_ties", [False, True])
+def test_a_slice_is_known_by_its_number_without_its_group(rows, isolate_ties):
+    sliced = GroupSizes(rows).cuts(rows, ["name"], ["id"]).assign(rows, isolate_ties=isolate_ties)
+    owners = sliced.dropna(subset=SLICE).select("name", SLICE).distinct().toPandas()
+    assert owners[SLICE].is_unique and set(owners["name"]) == {"hot", None}
+    assert {kind for _, kind in slice_counts(sliced, ["name"]).dtypes} == {"int", "bigint"}
+
+
 @pytest.mark.parametrize(("lookback", "lookahead"), [(20, 1), (0, 1), (0, 3), (32, 0)])
 def test_series_steps_see_across_slices_even_within_one_date(rows, lookback, lookahead):
     def step(df, series):
