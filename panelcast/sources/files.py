@@ -9,6 +9,7 @@ from typing import NamedTuple
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 
 from panelcast.concurrency import run_together
 from panelcast.functions.expressions import as_column
@@ -101,3 +102,10 @@ def write_predictions(
     numbered = sort_with_index(classes, [key], "Index").select("Index", "Prediction")
     write_csv(numbered, path)
     return read_table(predicted.sparkSession, path, "csv", schema=numbered.schema, multiLine=False)
+
+
+def files_digest(spark: SparkSession, *paths: str) -> int | None:
+    """A hash of the names, sizes and ages of the tables' files; None if there are no files."""
+    listing = spark.read.load(list(map(str, paths)), "binaryFile", recursiveFileLookup=True)
+    files = listing.select("path", "length", "modificationTime")
+    return files.agg(F.bit_xor(F.xxhash64(*files.columns))).first()[0]
