@@ -6,6 +6,8 @@ Each stage takes ``(spark, docs, sf_dir)`` and works on everything the stage bef
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,8 +17,12 @@ from panelcast.llm.mixing import Mix
 from panelcast.llm.queries import MIN_QUALITY, SOURCE_WEIGHTS, fit_quality
 from panelcast.llm.secret_scan import SecretScanner
 from panelcast.llm.simhash import drop_near_duplicates
-from panelcast.queries.tables import table
-from panelcast.sources.scratch import materialize
+from panelcast.queries.tables import table, table_path
+from panelcast.sources import filesystem
+from panelcast.sources.files import files_digest
+from panelcast.sources.scratch import short_lived_tables, temporary_folder
+
+INPUT_TABLES = ("documents", "labels", "benchmark")
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,8 +65,38 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents, storing each result as Parquet for the next."""
+    """Apply all stages to the folder's documents, storing each result as Parquet for the next.
+
+    When a stage ends, its working tables and its predecessor's result are freed, so the shared
+    folder never holds more than two results. The last one stays until the application ends.
+    """
+    docs, previous = table(spark, sf_dir, "documents"), None
+    for name, stage in STAGES:
+        folder = temporary_folder(spark)
+        with short_lived_tables():
+            stage(spark, docs, sf_dir).write.parquet(f"{folder.path}/{name}")
+        if previous:
+            previous.remove()
+        docs, previous = spark.read.parquet(f"{folder.path}/{name}"), folder
+    return docs
+
+
+def run_restartably(spark: SparkSession, sf_dir: str, work_dir: str) -> DataFrame:
+    """``run``, keeping every stage's result under ``work_dir`` so that a rerun can skip the stage.
+
+    ``<stage>.json`` names a finished stage's folder and the input it had. All stages run again if
+    an input table's files have changed. Every attempt writes a new folder, and none is removed.
+    """
     docs = table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    version = files_digest(spark, *(table_path(sf_dir, name) for name in INPUT_TABLES))
+    for name, stage in STAGES:
+        marker = f"{work_dir}/{name}.json"
+        finished = filesystem.read_marker(spark, marker)
+        if finished is None or finished["input"] != version:
+            finished = {"input": version, "folder": f"{name}-{uuid.uuid4().hex}"}
+            with short_lived_tables():
+                stage(spark, docs, sf_dir).write.parquet(f"{work_dir}/{finished['folder']}")
+            filesystem.write_json(spark, marker, finished)
+        version = finished["folder"]
+        docs = spark.read.parquet(f"{work_dir}/{version}")
     return docs

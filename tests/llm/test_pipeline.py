@@ -1,9 +1,14 @@
 """Every stage's decisions take effect, on ordinary, odd and no rows."""
 
+import shutil
+
+import pytest
+
 import corpus_pipeline
 from panelcast.llm.secret_scan import MASK
-from panelcast.sources.scratch import materialize
-from tests.helpers import frame, stored
+from panelcast.sources.filesystem import list_names
+from panelcast.sources.scratch import checkpoint_folder, materialize
+from tests.helpers import assert_same_rows, frame, stored
 from tests.llm.corpus import rows_by, with_clashing_columns
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -59,3 +64,34 @@ def test_a_run_keeps_no_junk_copies_or_leaks(spark, small_market):
     assert mixed.merge(stored(small_market, "labels").to_pandas()).quality.mean() > 0.98
     for item in stored(small_market, "benchmark")["text"].to_pylist():
         assert not mixed.text.str.contains(item, regex=False).any()
+
+
+def test_a_run_leaves_only_its_result_in_the_shared_folder(spark, tiny_market):
+    before = set(list_names(spark, checkpoint_folder(spark)))
+    mixed = corpus_pipeline.run(spark, tiny_market)
+    (left,) = set(list_names(spark, checkpoint_folder(spark))) - before
+    assert mixed.count() > 0 and all(left in path for path in mixed.inputFiles())
+
+
+def test_a_stopped_run_resumes_unless_its_input_changed(spark, tiny_market, tmp_path, monkeypatch):
+    for name in corpus_pipeline.INPUT_TABLES:
+        shutil.copyfile(f"{tiny_market}/{name}.parquet", tmp_path / f"{name}.parquet")
+    expected, stages = corpus_pipeline.run(spark, tiny_market), corpus_pipeline.STAGES
+
+    def stop(*_):
+        raise InterruptedError
+
+    def run_only(*numbers):
+        allowed = [(name, work if n in numbers else stop) for n, (name, work) in enumerate(stages)]
+        monkeypatch.setattr(corpus_pipeline, "STAGES", allowed)
+        return corpus_pipeline.run_restartably(spark, str(tmp_path), f"{tmp_path}/work")
+
+    with pytest.raises(InterruptedError):
+        run_only(0, 1, 2)
+    assert_same_rows(run_only(3, 4), expected)
+    assert_same_rows(run_only(), expected)
+
+    (tmp_path / "benchmark.parquet").touch()
+    for incomplete in ([1, 2, 3, 4], [0]):
+        with pytest.raises(InterruptedError):
+            run_only(*incomplete)
