@@ -29,7 +29,8 @@ def credentials(kind, n, seed):
 
 def base_spans(text):
     assign = r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
-    found = [("assign", *m.span(2)) for m in re.finditer(assign, text, re.I | re.A)]
+    assignments = re.finditer(assign, text, re.I | re.A)
+    found = [("assign", *m.span()) for m in assignments if len(m[2]) >= 8]
     found += [("access", *m.span()) for m in re.finditer("AKIA[A-Z0-9]+", text)]
     found += [("hex", *m.span()) for m in re.finditer("[0-9a-f]+", text)]
     least = {"assign": 8, "access": 16, "hex": 32}
@@ -90,7 +91,16 @@ def test_redaction_masks_overlapping_spans_once_and_nothing_else(spark):
 def test_without_rows_only_the_fixed_patterns_apply(spark):
     scanner = SecretScanner.fit(documents(spark, []))
     assert scanner.scan(documents(spark, [])).collect() == []
-    assert scanner.spans(f"passwd=12345678 {credentials('upper', 1, 0)}") == [("assign", 7, 15)]
+    assert scanner.spans(f"passwd=12345678 {credentials('upper', 1, 0)}") == [("assign", 0, 15)]
+
+
+def test_an_assignment_is_reported_from_its_name_on(spark, tmp_path):
+    texts = [f'é Token = "{"ab12" * 8}"', "password=1234567"]
+    documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    found, too_short = rows_by(queries.secret_spans(spark, str(tmp_path)))
+    assert found["spans"] == "assign:2:43,hex:11:43"
+    assert found["base_sha256"] == hashlib.sha256(b"assign:2:43,hex:11:43").hexdigest()
+    assert (found["n_assign"], too_short["n_assign"]) == (1, 0)
 
 
 def test_the_query_digests_the_fixed_spans_and_leaves_clean_documents_alone(spark, small_market):
