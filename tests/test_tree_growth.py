@@ -1,6 +1,26 @@
 """What fitting trees holds in memory as the rows grow."""
 
-from panelcast.models.inputs import shard
+from panelcast.models import tuning
+from panelcast.models.inputs import TrainingSet, shard, with_tree_inputs
+from panelcast.models.trees import ForestSettings
+
+
+def test_a_search_caches_no_more_than_keeps_the_cores_busy(spark, monkeypatch):
+    rows = with_tree_inputs(spark.range(200).selectExpr("id", "bigint(id > 99) AS y"), ["id"])
+    widths, run_together = [], tuning.run_together
+
+    def recorded(spark, fits, at_once):
+        widths.append(at_once)
+        return run_together(spark, fits, at_once=at_once)
+
+    monkeypatch.setattr(tuning, "run_together", recorded)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 2)
+    monkeypatch.setattr(tuning, "MAX_SHARD_ROWS", 100)
+    grid = tuning.Grid(ForestSettings(n_trees=2), {"max_depth": [2, 3]})
+    search = tuning.grid_search(TrainingSet(shard(rows, "id"), 1), "id", grid, n_folds=2)
+    assert widths == [2]
+    assert not search.model.model.getCacheNodeIds()
+    assert all(auc > 0.9 for trial in search.trials for auc in trial.fold_aucs)
 
 
 def test_more_rows_make_more_shards_and_not_larger_ones(spark):
