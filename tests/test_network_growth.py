@@ -31,3 +31,16 @@ def test_a_large_shard_is_read_once_per_epoch_and_all_its_rows_count(spark, monk
     loss = -np.log(np.where(scored["y"], scored[SCORE], 1 - scored[SCORE])).mean()
     assert networks.history == [(0, 250_000, pytest.approx(loss, abs=1e-5))]
     assert loss < 0.1
+
+
+def test_the_results_of_many_shards_are_added_before_they_are_collected(spark, monkeypatch):
+    training, collected = one_shard_per_partition(spark, 3000, 30), []
+    collect = type(training.rows).collect
+
+    def recorded(frame):
+        collected.append(collect(frame))
+        return collected[-1]
+
+    monkeypatch.setattr(type(training.rows), "collect", recorded)
+    assert ONE_EPOCH.fit(training).history[0].n_rows == 3000
+    assert max(map(len, collected)) <= 2
