@@ -14,15 +14,21 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.columns import DATE, DELIVERY, LABEL, MEDIAN_RET
-from panelcast.operators.labels import with_median_label
+from panelcast.columns import DATE, DELIVERY, FUTURE_RET, LABEL, MEDIAN_RET
+from panelcast.operators.labels import return_exceeds, with_median_label
 from panelcast.operators.lookup import LookupTable
+from panelcast.operators.quantiles import group_quantiles
 from panelcast.operators.ranking import first_rows
 from panelcast.operators.series import Series, SeriesStep, over_series
 from panelcast.operators.skew import GroupSizes
+from panelcast.sources.scratch import materialize
 
 CHANGED = "_changed"
 
+# A few corrections move the medians of most dates. A date with more rows than this has its median
+# listed instead of its rows rewritten, which keeps the list small for intraday feeds too.
+_MAX_RELABELED_ROWS = 64
+
 
 def newest_versions(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each key's row from the last delivery. A row that has no delivery yet is newer than any."""
@@ -49,17 +55,56 @@ def revise_series(
     return over_series(rows, step_near_changes, **reach).filter(CHANGED).drop(CHANGED, "_is_near")
 
 
-def revise_labels(stored: DataFrame | None, revised: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Label revised rows, and relabel the stored rows whose date's median has moved.
+def first_labels(rows: DataFrame) -> DataFrame:
+    """Label a table's first rows. Only their dates and returns are stored and shuffled for it."""
+    returns = materialize(rows.select(DATE, FUTURE_RET))
+    medians = LookupTable.store(_medians(returns), [DATE])
+    return _labeled(medians.attach(rows, [DATE], {MEDIAN_RET: MEDIAN_RET}, keys_as_in=returns))
+
+
+def revise_labels(
+    stored: DataFrame, revised: DataFrame, keys: Sequence[str], listed: DataFrame | None
+) -> tuple[DataFrame, DataFrame]:
+    """The labelled rows to write, and the medians to list for ``with_listed_medians``.
 
-    ``revised`` is stored, and has the columns of the table except ``median_future_ret`` and ``y``.
+    Stored rows whose date's median has moved are relabelled, unless the date has many rows or is
+    ``listed`` already. ``revised`` is stored, and has the columns of the table except
+    ``median_future_ret`` and ``y``.
     """
-    if stored is None:
-        return with_median_label(revised)
     dates = LookupTable.store(revised.select(DATE).distinct(), [DATE])
     peers = dates.attach(stored, [DATE], how="left_semi").withColumnRenamed(MEDIAN_RET, "_was")
     versions = revised.unionByName(peers.drop(LABEL), allowMissingColumns=True)
-    rows = newest_versions(versions, keys)
-    labeled = with_median_label(rows, sizes=GroupSizes(versions))
+    sizes = GroupSizes(versions)
+    wide = versions.groupBy(DATE).count().filter(F.col("count") > _MAX_RELABELED_ROWS).select(DATE)
+    if listed is not None:
+        wide = wide.union(dates.attach(listed.select(DATE), [DATE], how="left_semi")).distinct()
+    wide = LookupTable.store(wide, [DATE])
+
+    returns = wide.attach(versions.select(*keys, FUTURE_RET, DELIVERY), [DATE], how="left_semi")
+    if not sizes.has_large([DATE]):
+        # One shuffle then serves both to resolve the versions and to find the medians.
+        returns = returns.repartition(DATE)
+    found = _medians(newest_versions(returns, keys), sizes)
+    medians = LookupTable.store(wide.table.join(found, DATE, "left"), [DATE])
+    on_wide_dates = _labeled(medians.attach(revised, [DATE], {MEDIAN_RET: MEDIAN_RET}, "inner"))
+
+    others = newest_versions(wide.attach(versions, [DATE], how="left_anti"), keys)
     has_moved = ~F.col(MEDIAN_RET).eqNullSafe(F.col("_was"))
-    return labeled.filter(F.isnull(DELIVERY) | has_moved).drop(DELIVERY, "_was")
+    others = with_median_label(others, sizes=sizes).filter(F.isnull(DELIVERY) | has_moved)
+    return others.drop(DELIVERY, "_was").unionByName(on_wide_dates), medians.table
+
+
+def with_listed_medians(rows: DataFrame, listed: DataFrame) -> DataFrame:
+    """Relabel the rows whose date has a listed median."""
+    medians = LookupTable.store(listed.select(DATE, F.struct(MEDIAN_RET).alias("entry")), [DATE])
+    median = F.expr(f"if(_entry IS NULL, {MEDIAN_RET}, _entry.{MEDIAN_RET})")
+    rows = medians.attach(rows, [DATE], {"_entry": "entry"})
+    return _labeled(rows.withColumn(MEDIAN_RET, median).drop("_entry"))
+
+
+def _medians(returns: DataFrame, sizes: GroupSizes | None = None) -> DataFrame:
+    return group_quantiles(returns, [DATE], FUTURE_RET, {MEDIAN_RET: 0.5}, sizes=sizes)
+
+
+def _labeled(rows: DataFrame) -> DataFrame:
+    return rows.withColumn(LABEL, return_exceeds(MEDIAN_RET))

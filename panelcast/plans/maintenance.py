@@ -22,6 +22,9 @@ from panelcast.sources.scratch import materialize, short_lived_tables
 _KEYS = [STOCK, DATE]
 _ORIGIN = ["source", "source_id"]
 
+# A delivery to at most this many partitions is written by the tasks that computed it.
+_MAX_FILES_PER_TASK = 32
+
 
 def _winners(delivered: DataFrame, stored: DataFrame | None) -> DataFrame:
     """The delivered rows that outrank every other row of their key, stored ones included."""
@@ -58,7 +61,7 @@ class PanelStore:
 
     def read(self) -> DataFrame | None:
         """The current rows, or None before the first delivery."""
-        return self._panel.rows.read()
+        return self._panel.read()
 
     def quarantined(self) -> DataFrame | None:
         """The delivered rows that lack a stock code or a date."""
@@ -74,8 +77,9 @@ class PanelStore:
         table = self._panel.rows
         number, keyed = table.next_number(), rows.filter(has_key)
         with short_lived_tables():
-            changes = _winners(keyed, table.versions(number, table.partitions_of(keyed)))
-            table.write(number, self._affected_rows(number, changes))
+            parts = table.partitions_of(keyed)
+            affected = self._affected_rows(number, _winners(keyed, table.versions(number, parts)))
+            table.write(number, affected, regroup=len(parts) > _MAX_FILES_PER_TASK)
 
     def _affected_rows(self, number: int, changes: DataFrame) -> DataFrame:
         return changes
@@ -85,7 +89,8 @@ class FeatureStore(PanelStore):
     """A stored panel whose labels and features always equal those of a full rebuild.
 
     A changed close revises the row before it, the twenty rows after it, and the labels of other
-    stocks on the dates whose median it moves. Only those rows are rewritten.
+    stocks on the dates whose median it moves. Only those rows are rewritten; for a date with many
+    stocks, only its median is, and ``read`` derives their labels from it.
     """
 
     def _affected_rows(self, number: int, changes: DataFrame) -> DataFrame:

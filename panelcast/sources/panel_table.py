@@ -2,7 +2,7 @@
 
 Rows are partitioned by period and by a bucket of their stock. A second, much smaller table counts
 each stock's rows per period. It tells how many periods to read on either side of a change, however
-long the gaps in a series are.
+long the gaps in a series are. A third lists the current median returns of dates with many rows.
 """
 
 from __future__ import annotations
@@ -13,7 +13,14 @@ from pyspark.sql import functions as F
 from panelcast.columns import DATE, DELIVERY, STOCK
 from panelcast.functions.expressions import aggregates, extended, over
 from panelcast.operators.lookup import LookupTable
-from panelcast.operators.revision import CHANGED, newest_versions, revise_labels, revise_series
+from panelcast.operators.revision import (
+    CHANGED,
+    first_labels,
+    newest_versions,
+    revise_labels,
+    revise_series,
+    with_listed_medians,
+)
 from panelcast.operators.series import SeriesStep, over_series
 from panelcast.sources.revisions import DeliveredTable, Layout
 from panelcast.sources.scratch import materialize
@@ -32,6 +39,13 @@ class PanelTable:
         keys = [STOCK, DATE, *([tiebreak] if tiebreak else [])]
         self.rows = DeliveredTable(spark, path, self._partition(self._period), keys)
         self._counts = DeliveredTable(spark, f"{path}/_counts", self._bucket, [STOCK, _PERIOD])
+        self._medians = DeliveredTable(spark, f"{path}/_medians", "int(0)", [DATE])
+
+    def read(self) -> DataFrame | None:
+        """The current rows with their current labels; None before the first delivery."""
+        number = self.rows.next_number()
+        rows, listed = self.rows.read(number), self._medians.read(number)
+        return rows if listed is None else with_listed_medians(rows, listed)
 
     def revised_series(
         self, number: int, changes: DataFrame, step: SeriesStep, lookback: int, lookahead: int
@@ -61,11 +75,19 @@ class PanelTable:
         return revise_series(rows, step, **reach)
 
     def revised_labels(self, number: int, revised: DataFrame) -> DataFrame:
-        """Label revised rows, and relabel the stored rows whose date's median they move."""
+        """Label revised rows, and relabel the stored rows whose date's median they move.
+
+        The stored rows of a date that has many are not returned; ``read`` relabels those.
+        """
+        if self.rows.versions(number, ()) is None:
+            return first_labels(revised)
         revised = materialize(revised)
         periods = [row[0] for row in revised.selectExpr(self._period).distinct().collect()]
         parts = {period * self._n_buckets + n for period in periods for n in range(self._n_buckets)}
-        return revise_labels(self.rows.versions(number, parts), revised, self.rows.keys)
+        stored, listed = self.rows.versions(number, parts), self._medians.read(number)
+        labeled, medians = revise_labels(stored, revised, self.rows.keys, listed)
+        self._medians.write(number, medians)
+        return labeled
 
     def _partition(self, period: str) -> str:
         return f"{period} * {self._n_buckets} + {self._bucket}"

@@ -82,12 +82,15 @@ class DeliveredTable:
         state = self._state(before)
         return state and self._scan(state, _folders(state, only))
 
-    def write(self, number: int, rows: DataFrame) -> None:
-        """Store a delivery. It counts only once its marker is written, which happens last."""
+    def write(self, number: int, rows: DataFrame, *, regroup: bool = True) -> None:
+        """Store a delivery. It counts only once its marker is written, which happens last.
+
+        Without ``regroup`` the rows are not shuffled, and each task writes a file per partition.
+        """
         rows = rows.withColumn(DELIVERY, F.lit(number).cast("long"))
         earlier = self._state(number)
         live = earlier["partitions"] if earlier else {}
-        for part, folder in self._store(rows, f"{DELIVERY}={number}").items():
+        for part, folder in self._store(rows, f"{DELIVERY}={number}", regroup).items():
             live.setdefault(part, []).append(folder)
         layout = {"partition": self.partition, "schema": rows.schema.jsonValue()}
         state = {"number": number, **layout, "partitions": live}
@@ -104,8 +107,9 @@ class DeliveredTable:
         state = self._state(None)
         return sorted(self._paths(_folders(state, None))) if state else []
 
-    def _store(self, rows: DataFrame, folder: str) -> dict[str, str]:
-        placed = rows.withColumn(PART, F.expr(self.partition)).hint("rebalance", PART)
+    def _store(self, rows: DataFrame, folder: str, regroup: bool = True) -> dict[str, str]:
+        placed = rows.withColumn(PART, F.expr(self.partition))
+        placed = placed.hint("rebalance", PART) if regroup else placed
         writer = placed.write.mode("overwrite").option("partitionOverwriteMode", "static")
         writer.partitionBy(PART).parquet(f"{self.path}/{folder}")
         names = filesystem.list_names(self.spark, f"{self.path}/{folder}")

@@ -5,7 +5,13 @@ import datetime as dt
 import pandas as pd
 import pytest
 
-from panelcast.operators.features import LOOKBACK, trailing_features, with_trailing_features
+from panelcast.columns import DERIVED_COLUMNS
+from panelcast.operators.features import (
+    LOOKBACK,
+    build_features,
+    trailing_features,
+    with_trailing_features,
+)
 from panelcast.operators.normalize import normalize_panel
 from panelcast.plans.maintenance import FeatureStore
 from panelcast.queries.preparation_sql import MERGED_PANEL
@@ -118,3 +124,33 @@ def test_a_correction_rewrites_only_the_rows_it_affects(spark, tmp_path):
     assert rewritten.notna().all(axis=None)
     dates = rewritten.groupby("stock_code")["date"].agg(list)
     assert dates.to_dict() == {"A": days[39:61], "B": days[39:41]}
+
+
+def test_a_moved_median_relabels_a_wide_date_without_rewriting_it(spark, tmp_path):
+    days = [dt.datetime(2020, 1, 1) + dt.timedelta(days=n) for n in range(3)]
+    rows = {
+        (code, n): (n, f"S{code}", day, 100.0 + n * code, 1.0)
+        for code in range(100)
+        for n, day in enumerate(days)
+    }
+    store = FeatureStore(spark, str(tmp_path))
+    store.load(frame(spark, BARS, rows.values()), "id")
+
+    def assert_equals_a_rebuild():
+        rebuilt = build_features(normalize_panel(frame(spark, BARS, rows.values())), "id")
+        compared = ["stock_code", "date", *DERIVED_COLUMNS]
+        assert_same_rows(store.read().select(*compared), rebuilt.select(*compared))
+
+    with stop_before_marking("rows/delivery=1"):
+        store.update(frame(spark, BARS, [(1, "S0", days[1], 900.0, 1.0)]), "id")
+    assert_equals_a_rebuild()
+
+    rows[99, 1] = (2, "S99", days[1], 7.0, 1.0)
+    store.update(frame(spark, BARS, [rows[99, 1]]), "id")
+    assert set(pd.read_parquet(tmp_path / "rows" / "delivery=1")["stock_code"]) == {"S99"}
+    assert_equals_a_rebuild()
+
+    withdrawn = {(code, 2): (3 + code, f"S{code}", days[2], None, 1.0) for code in range(100)}
+    rows |= withdrawn
+    store.update(frame(spark, BARS, withdrawn.values()), "id")
+    assert_equals_a_rebuild()
