@@ -15,7 +15,14 @@ from panelcast.models.inputs import TrainingSet, fit_inputs, shard
 from panelcast.models.linear import LogisticSettings
 from panelcast.models.network import Network
 from panelcast.models.neural import NeuralEnsemble, NeuralSettings
-from panelcast.models.trees import UNLIMITED, BoostedTrees, BoostingSettings, Forest, ForestSettings
+from panelcast.models.trees import (
+    UNLIMITED,
+    BoostedTrees,
+    BoostingSettings,
+    Forest,
+    ForestSettings,
+    TreeModel,
+)
 from panelcast.models.tuning import BALANCED_BOOSTING, BOOSTED_GRID, FOREST_GRID, Grid, grid_search
 from panelcast.operators.splits import stratified_folds
 from tests.helpers import column, frame, pairwise_auc, physical_plan
@@ -232,6 +239,18 @@ def test_contributions_approach_the_exact_shapley_values(spark, training, trees)
     assert contributions.sum() == pytest.approx(exact.sum(), abs=1e-12)
 
 
+def test_boosted_trees_are_explained_alike_without_a_row_per_stop(training, trees, held_out):
+    within_rows = shapley_contributions(trees, training, held_out, "id", "abc")
+    as_rows = shapley_contributions(TreeModel(trees.model), training, held_out, "id", "abc")
+    assert "_stop" in physical_plan(as_rows)
+    assert "_stop" not in physical_plan(within_rows)
+    found, expected = (
+        each.toPandas().set_index(["id", "feature"]).sort_index() for each in (within_rows, as_rows)
+    )
+    assert found.index.equals(expected.index)
+    assert found.to_numpy() == pytest.approx(expected.to_numpy(), abs=1e-14)
+
+
 def test_the_default_grids_are_complete():
     boosted = BOOSTED_GRID.candidates()
     assert (len(set(boosted)), len(set(FOREST_GRID.candidates()))) == (162, 54)
