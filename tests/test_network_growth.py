@@ -6,6 +6,7 @@ import pytest
 from panelcast.columns import SCORE
 from panelcast.models import neural
 from panelcast.models.inputs import TrainingSet
+from panelcast.models.network import adamw_step
 from panelcast.models.neural import NeuralSettings
 
 ONE_EPOCH = NeuralSettings(n_members=2, hidden=(4,), n_epochs=1, learning_rate=0.02)
@@ -44,3 +45,11 @@ def test_the_results_of_many_shards_are_added_before_they_are_collected(spark, m
     monkeypatch.setattr(type(training.rows), "collect", recorded)
     assert ONE_EPOCH.fit(training).history[0].n_rows == 3000
     assert max(map(len, collected)) <= 2
+
+
+def test_the_moments_of_an_idle_weight_never_become_subnormal():
+    state = np.array([[0.5], [1e-3], [1e-30]], np.float32)
+    with np.errstate(under="raise"):
+        for step in range(1, 1000):
+            adamw_step(state, np.zeros(1, np.float32), step, 1e-9, 0.0003)
+    assert state[1] == 0
