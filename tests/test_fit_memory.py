@@ -10,7 +10,7 @@ from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 from panelcast.concurrency import SharedCache, run_together
 from panelcast.models.inputs import TrainingSet, shard, with_tree_inputs
 from panelcast.models.trees import FIT_BYTES_SETTING, BoostingSettings, ForestSettings
-from tests.helpers import settings
+from tests.helpers import column, settings
 
 
 @pytest.fixture(scope="module")
@@ -42,3 +42,13 @@ def test_a_failed_action_gives_its_room_back():
     with pytest.raises(RuntimeError), cache.room_for(5, limit=1):
         raise RuntimeError
     assert cache._held == 0
+
+
+def test_a_forest_without_room_for_node_ids_grows_the_same_trees(spark, training):
+    deep = ForestSettings(n_trees=3, max_depth=10)
+    roomy = deep.fit(training)
+    with settings(spark, {FIT_BYTES_SETTING: 1}):
+        cramped = deep.fit(training)
+    assert (roomy.model.getCacheNodeIds(), cramped.model.getCacheNodeIds()) == (True, False)
+    scores = [column(each.predict(training.rows), "pred_prob", "id") for each in (roomy, cramped)]
+    assert scores[0] == scores[1]
