@@ -167,6 +167,14 @@ def test_a_model_cut_short_equals_a_shorter_fit(training, trees, held_out):
         assert column(cut, SCORE, "id") == pytest.approx(scores(model, held_out), abs=1e-12)
 
 
+def test_boosted_trees_score_whole_batches_as_mllib_scores_vectors(trees, held_out):
+    by_vector = TreeModel(trees.model)
+    assert scores(trees, held_out) == pytest.approx(scores(by_vector, held_out), abs=1e-15)
+    assert "UDF(" in physical_plan(by_vector.predict(held_out.repartition(2)))
+    for scored in (trees.predict, trees.staged_predict):
+        assert "UDF(" not in physical_plan(scored(held_out.repartition(2)))
+
+
 def test_reloading_changes_no_score(spark, trees, forest, networks, held_out, tmp_path):
     trees.save(f"{tmp_path}/trees")
     forest.save(f"{tmp_path}/forest")
