@@ -1,5 +1,6 @@
 """Boosting on packed rows grows the trees that MLlib grows."""
 
+import gc
 from dataclasses import replace
 
 import pytest
@@ -55,6 +56,19 @@ def test_packed_rows_give_the_same_model(spark, training, monkeypatch, tmp_path,
     assert scores(BoostedTrees.load(f"{tmp_path}/trees"), training) == scores(packed, training)
 
 
+def test_workers_do_not_walk_their_libraries_between_levels(training, monkeypatch):
+    histograms = boosting.histograms
+
+    def in_a_settled_worker(*arguments):
+        if gc.get_freeze_count() < 10_000:
+            raise RuntimeError("Every task would end with a full garbage collection")
+        return histograms(*arguments)
+
+    pack_every_table(monkeypatch)
+    monkeypatch.setattr(boosting, "histograms", in_a_settled_worker)
+    assert BoostingSettings(n_rounds=1, max_leaves=2).fit(training).n_rounds == 1
+
+
 def test_packed_rows_may_show_one_class_and_leave_shards_empty(training, monkeypatch):
     lone = replace(training, rows=training.rows.filter("y = 1 AND spark_partition_id() = 0"))
     learner = replace(BALANCED_BOOSTING, n_rounds=2, max_leaves=4)
