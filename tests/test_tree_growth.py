@@ -1,8 +1,10 @@
 """What fitting trees holds in memory as the rows grow."""
 
+from threading import Barrier
+
 from panelcast.models import tuning
 from panelcast.models.inputs import TrainingSet, shard, with_tree_inputs
-from panelcast.models.trees import ForestSettings
+from panelcast.models.trees import BoostingSettings, ForestSettings
 
 
 def test_a_search_caches_no_more_than_keeps_the_cores_busy(spark, monkeypatch):
@@ -23,6 +25,22 @@ def test_a_search_caches_no_more_than_keeps_the_cores_busy(spark, monkeypatch):
     assert all(auc > 0.9 for trial in search.trials for auc in trial.fold_aucs)
 
 
+def test_a_large_boosted_search_starts_all_its_fits_together(spark, monkeypatch):
+    rows = with_tree_inputs(spark.range(200).selectExpr("id", "bigint(id > 99) AS y"), ["id"])
+    all_started, fold_aucs = Barrier(4, timeout=60), tuning._fold_aucs
+
+    def once_all_started(*run):
+        all_started.wait()
+        return fold_aucs(*run)
+
+    monkeypatch.setattr(tuning, "_fold_aucs", once_all_started)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 2)
+    monkeypatch.setattr(tuning, "_BOOSTING_SHARD_ROWS", 100)
+    grid = tuning.Grid(BoostingSettings(n_rounds=1), {"max_depth": [1, 2]})
+    search = tuning.grid_search(TrainingSet(shard(rows, "id"), 1), "id", grid, n_folds=2)
+    assert all(auc > 0.9 for trial in search.trials for auc in trial.fold_aucs)
+
+
 def test_more_rows_make_more_shards_and_not_larger_ones(spark):
     shards = shard(spark.range(1_000_000), "id", spread=2)
     sizes = shards.selectExpr("spark_partition_id() AS shard").groupBy("shard").count().collect()
