@@ -1,5 +1,7 @@
 """What training the networks costs as the rows grow."""
 
+import gc
+
 import numpy as np
 import pytest
 
@@ -47,6 +49,12 @@ def test_the_results_of_many_shards_are_added_before_they_are_collected(spark, m
     assert max(map(len, collected)) <= 2
 
 
+def test_workers_do_not_walk_their_libraries_between_epochs(spark, monkeypatch):
+    monkeypatch.setattr(neural, "_losses", lambda *_: np.array([gc.get_freeze_count()], float))
+    (epoch,) = ONE_EPOCH.fit(one_shard_per_partition(spark, 1, 1)).history
+    assert epoch.loss > 10_000
+
+
 def test_the_moments_of_an_idle_weight_never_become_subnormal():
     state = np.array([[0.5], [1e-3], [1e-30]], np.float32)
     with np.errstate(under="raise"):
